@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcast.models.forest import Forest, ForestSettings
-from callcast.models.forest_training import Block, Bootstrap, broadcast_trees, read_blocks, row_draws
+from callcast.models.forest_cells import Block, Cells, read_blocks
+from callcast.models.forest_training import broadcast_trees, grow_forests
 from callcast.models.trees import Tree
 from callcast.operators.encoding import Predictor
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import borrow_values
-from callcast.runtime import small_frame, spread
+from callcast.runtime import small_frame
 
 _TALLY = ("n", "judged", "fp", "fn")
 
 
-def _judge_block(block: Block, trees: Sequence[Tree], settings: ForestSettings, sizes: Sequence[int]) -> np.ndarray:
+def _judge_block(block: Block, trees: Sequence[Tree], seed: int, sizes: Sequence[int]) -> np.ndarray:
     """The ``_TALLY`` of a block's rows after each of the ascending ``sizes`` of trees."""
     label, cells = np.repeat(block.label == 1, block.rows), np.arange(len(block.rows))
     judges, votes, tallies = np.zeros(len(label), np.int32), np.zeros(len(label), np.int32), []
-    for size, (tree, draws) in enumerate(zip(trees, row_draws(settings, block.number, len(label)), strict=True), 1):
-        left_out = draws == 0
+    for number, tree in enumerate(trees):
+        left_out = block.row_draws(seed, number) == 0
         judges += left_out
         votes += left_out & np.repeat(tree.majority[tree.route(block.bins, cells)], block.rows)
-        if size in sizes:
+        if number + 1 in sizes:
             wrong = (judges > 0) & ((2 * votes > judges) != label)
             tallies.append([len(label), np.count_nonzero(judges), (wrong & ~label).sum(), (wrong & label).sum()])
     return np.array(tallies)
@@ -46,17 +47,17 @@ def out_of_bag_errors(
     sizes = sorted(set(sizes))
     if not 1 <= sizes[0] <= sizes[-1] <= settings.trees:
         raise ValueError(f"sizes must lie between 1 and {settings.trees}")
-    bootstrap = Bootstrap.draw(rows, label, predictors, settings, track_rows=True)
-    shipped = broadcast_trees(rows.sparkSession, bootstrap.grow().trees)
+    cells = Cells.of(rows, label, predictors, settings.max_bins, tracked=True)
+    shipped = broadcast_trees(rows.sparkSession, grow_forests(cells, settings)[0].trees)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, tally = [Tree(*values) for values in shipped.value], np.zeros((len(sizes), len(_TALLY)), np.int64)
         for batch in batches:
             for block in read_blocks(batch):
-                tally += _judge_block(block, trees, settings, sizes)
+                tally += _judge_block(block, trees, settings.seed, sizes)
         yield pa.record_batch({"trees": np.int32(sizes), **dict(zip(_TALLY, tally.T, strict=True))})
 
-    tallies = bootstrap.blocks.mapInArrow(judge, "trees int, n long, judged long, fp long, fn long")
+    tallies = cells.blocks.mapInArrow(judge, "trees int, n long, judged long, fp long, fn long")
     totals = tallies.groupBy("trees").agg(*(F.sum(name).alias(name) for name in _TALLY))
     return totals.withColumn("error_rate", F.try_divide(F.col("fp") + F.col("fn"), "judged"))
 
@@ -64,7 +65,7 @@ def out_of_bag_errors(
 def predictor_importance(forest: Forest, held_out: DataFrame, key: str, label: str) -> DataFrame:
     """Per predictor: its share of the Gini decrease, and the ROC area lost when its values are shuffled."""
     names = [predictor.name for predictor in forest.binning.predictors]
-    rows = spread(borrow_values(held_out.select(key, label, *names), key, names, "borrowed", forest.settings.seed))
+    rows = borrow_values(held_out.select(key, label, *names), key, names, "borrowed", forest.settings.seed)
     variants = rows.withColumn("shuffled", F.explode(F.lit(["", *names]))).withColumns(
         {name: F.when(F.col("shuffled") == name, F.col("borrowed")[name]).otherwise(F.col(name)) for name in names}
     )
@@ -92,14 +93,13 @@ def tune_forest(
     The best has the highest test ROC area; ties go to the lower depth, then to fewer predictors. Only
     it is shown the validate rows. A shallow forest is the top of a deep one, so only the deepest are grown.
     """
-    deepest = replace(settings, max_depth=max(max_depths))
-    bootstrap = Bootstrap.draw(rows.where(F.col("split") == "train"), label, predictors, deepest)
-    grown = bootstrap.grow_several(sorted(predictors_per_split))
+    cells = Cells.of(rows.where(F.col("split") == "train"), label, predictors, settings.max_bins)
+    grown = grow_forests(cells, replace(settings, max_depth=max(max_depths)), sorted(predictors_per_split))
     forests = [forest.cut(depth) for depth in sorted(max_depths) for forest in grown]
 
     def areas(chosen: Sequence[Forest], *splits: str) -> dict[tuple[int, str], float | None]:
         votes = F.posexplode(F.array(*(forest.votes() for forest in chosen))).alias("forest", "votes")
-        voted = spread(rows.where(F.col("split").isin(*splits))).select("split", label, votes)
+        voted = rows.where(F.col("split").isin(*splits)).select("split", label, votes)
         found = roc_area(labelled_scores(voted, "votes", label, ["forest", "split"])).collect()
         return {(row.forest, row.split): row.auc for row in found}
 

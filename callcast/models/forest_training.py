@@ -1,21 +1,16 @@
-"""Growing a random forest, all trees together and one level per Spark job.
+"""Growing random forests from a table's cells.
 
-Rows that agree in every bin and in the label are the same to a tree, so Spark first counts them into
-*cells*. A bootstrap sample takes each row a Poisson(1) number of times, and therefore a cell of n rows
-a Poisson(n) number of times. From there on the work depends on the number of cells, not of rows.
-
-Cells lie in blocks across the cluster. For each level, tasks count their blocks into histograms per
-tree, a shuffle brings each tree's histograms together, and its nodes are split there. Only the trees
-are collected. Blocks follow from the cells' values, so a seed gives the same forest on any cluster.
+While the cells are few enough for a task to hold, as they are for a handful of predictors however many
+rows they sum up, the trees are divided among the tasks and grown in one job. Beyond that the cells stay
+divided and all trees grow one level per job: tasks count their cells into histograms, and a shuffle
+adds these up per tree. Both ways give the same trees, and only the trees are collected.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,52 +18,50 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.models.forest import Binning, Forest, ForestSettings
-from callcast.models.trees import Tree
+from callcast.models.forest import Forest, ForestSettings
+from callcast.models.forest_cells import Block, Cells, pack, read_blocks, samples, seeded, unpack
+from callcast.models.trees import Frontier, Sample, Tree
 from callcast.operators.encoding import Predictor
-from callcast.runtime import cached, checkpoint
 
+MAX_CELLS_PER_TASK = 3_000_000
 MAX_FOREST_BYTES = 1 << 30
-_CELLS_PER_BLOCK = 2_048
-_BLOCKS_PER_TASK = 64
-_TRACKED_ROWS_PER_CELL = 512
-_BOOTSTRAP, _PREDICTORS = 0, 1
-
-
-class Block(NamedTuple):
-    """Some cells: their bins, label and number of rows, and their weight in each tree's sample."""
-
-    number: int
-    bins: np.ndarray
-    label: np.ndarray
-    rows: np.ndarray
-    weights: np.ndarray
-
-
-def _pack(*values: object) -> list[bytes]:
-    return [pickle.dumps(values, pickle.HIGHEST_PROTOCOL)]
-
+_PACKED_BY_TREE = "tree long, packed binary"
 
-def _unpack(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple]:
-    return (pickle.loads(value.as_buffer()) for value in column)
 
+@dataclass(frozen=True)
+class _Growth:
+    """What tasks need to know to grow forests that differ only in the number of predictors tried per split.
 
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
-
+    Trees are numbered on through the forests, and the same place in each forest has the same draws.
+    """
 
-def _random(seed: int, *stream: int) -> np.random.Generator:
-    return np.random.default_rng([seed % 2**64, *stream])
+    settings: ForestSettings
+    tries: Sequence[int]
+    unordered: np.ndarray
+    width: int
 
+    @property
+    def total(self) -> int:
+        return self.settings.trees * len(self.tries)
 
-def read_blocks(batch: pa.RecordBatch) -> list[Block]:
-    return [Block(*values) for values in _unpack(batch["block"])]
+    def samples(self, blocks: Sequence[Block], numbers: Sequence[int]) -> Iterator[tuple[int, Sample]]:
+        places = (number % self.settings.trees for number in numbers)
+        return zip(numbers, samples(blocks, self.settings.seed, places), strict=True)
 
+    def frontier(self, number: int, tree: Tree, depth: int) -> Frontier:
+        (forest, place), nodes = divmod(number, self.settings.trees), tree.open_nodes(depth)
+        draws = seeded(self.settings.seed, place, depth, 0).random((len(self.unordered), len(nodes)))
+        return Frontier(nodes, draws.argsort(axis=0)[: self.tries[forest]])
 
-def row_draws(settings: ForestSettings, block_number: int, rows: int) -> Iterator[np.ndarray]:
-    """For each tree in turn, how often its sample takes each row of a block whose rows are tracked."""
-    random = _random(settings.seed, _BOOTSTRAP, block_number)
-    return (random.poisson(1.0, rows) for _ in range(settings.trees))
+    def whole_tree(self, number: int, sample: Sample) -> Tree:
+        tree, node = Tree.root(self.width), np.zeros(len(sample.rows), np.intp)
+        for depth in range(self.settings.max_depth):
+            frontier = self.frontier(number, tree, depth)
+            if not len(frontier.nodes):
+                break
+            node = tree.descend(node, sample.bins, sample.rows) if depth else node
+            tree = tree.split(frontier, tree.histogram(frontier, sample, node), self.unordered)
+        return tree
 
 
 def broadcast_trees(spark: SparkSession, trees: Sequence[Tree]) -> Broadcast:
@@ -79,121 +72,74 @@ def broadcast_trees(spark: SparkSession, trees: Sequence[Tree]) -> Broadcast:
     return spark.sparkContext.broadcast([tuple(tree) for tree in trees])
 
 
-def _sampled_blocks(
-    rows: DataFrame, label: str, binning: Binning, settings: ForestSettings, track_rows: bool
-) -> DataFrame:
-    names = [f"bin_{place}" for place in range(len(binning.predictors))]
-    binned = rows.select(*binning.columns(), label).toDF(*names, "label")
-    cells, total = binned.groupBy(*binned.columns).agg(F.count("*").alias("rows")), rows.count()
-    identity, most_cells = binned.columns, min(total, 2 * math.prod(binning.sizes))
-    if track_rows:
-        # Rows are drawn one by one here, so a large cell is cut into pieces that different tasks take.
-        first = F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(_TRACKED_ROWS_PER_CELL)))
-        piece = F.least(F.col("rows") - F.col("first"), F.lit(_TRACKED_ROWS_PER_CELL))
-        cells = cells.withColumn("first", first).withColumn("rows", piece)
-        identity, most_cells = [*identity, "first"], most_cells + total // _TRACKED_ROWS_PER_CELL
-
-    def sample(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in identity])
-        number, sizes = block["block"][0].as_py(), block["rows"].to_numpy()
-        if track_rows:
-            starts = np.cumsum(sizes) - sizes
-            weights = np.array([np.add.reduceat(draws, starts) for draws in row_draws(settings, number, sizes.sum())])
-        else:
-            weights = _random(settings.seed, _BOOTSTRAP, number).poisson(sizes, (settings.trees, len(sizes)))
-        bins = np.array([block[name].to_numpy() for name in names], np.int16)
-        return pa.table({"block": _pack(number, bins, _narrow(block["label"].to_numpy()), sizes, _narrow(weights))})
-
-    blocks = max(1, math.ceil(most_cells / _CELLS_PER_BLOCK))
-    tasks = min(blocks, max(rows.sparkSession.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK))
-    placed = cells.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(blocks)).cast("int"))
-    return checkpoint(placed.repartitionById(tasks, "block").groupBy("block").applyInArrow(sample, "block binary"))
-
-
-def _deepen(bootstrap: Bootstrap, trees: Sequence[Tree], tries: Sequence[int], depth: int) -> list[Tree]:
-    """Split the nodes at ``depth``. Tree ``i`` tries ``tries[i]`` predictors; samples repeat for further forests."""
-    seed, samples = bootstrap.settings.seed, bootstrap.settings.trees
-    unordered = np.array([predictor.categorical for predictor in bootstrap.binning.predictors])
-    shipped = broadcast_trees(bootstrap.blocks.sparkSession, trees)
-
-    def frontier(number: int) -> tuple[Tree, np.ndarray, np.ndarray]:
-        tree = Tree(*shipped.value[number])
-        nodes = tree.open_nodes(depth)
-        draws = _random(seed, _PREDICTORS, number % samples, depth).random((len(unordered), len(nodes)))
-        return tree, nodes, draws.argsort(axis=0)[: tries[number]]
+def _collect(grown: DataFrame, trees: Sequence[Tree]) -> list[Tree]:
+    """``trees``, with those that ``grown`` holds replaced."""
+    table = grown.toArrow()
+    found = dict(zip(table["tree"].to_pylist(), unpack(table["packed"]), strict=True))
+    return [Tree(*found.get(number, tree)) for number, tree in enumerate(trees)]
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, bins, label, _, weights = map(np.hstack, zip(*read_blocks(batch), strict=True))
-            numbers, histograms = [], []
-            for number in range(len(tries)):
-                tree, nodes, tried = frontier(number)
-                if len(nodes):
-                    counts = tree.histogram(nodes, tried, bins, label, weights[number % samples])
-                    filled = counts > 0
-                    numbers.append(number)
-                    histograms += _pack(np.packbits(filled), _narrow(counts[filled]))
-            yield pa.record_batch({"tree": numbers, "packed": histograms})
 
-    def split(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = key[0].as_py()
-        tree, nodes, tried = frontier(number)
-        histogram = np.zeros((*tried.shape, tree.goes_right.shape[1], 2))
-        for batch in batches:
-            for filled, counts in _unpack(batch["packed"]):
-                histogram.ravel()[np.flatnonzero(np.unpackbits(filled).view(bool))] += counts
-        yield pa.record_batch({"tree": [number], "packed": _pack(*tree.split(nodes, tried, histogram, unordered))})
+def _grow_in_tasks(blocks: DataFrame, growth: _Growth, roots: Sequence[Tree]) -> list[Tree]:
+    tasks = min(growth.total, blocks.sparkSession.sparkContext.defaultParallelism)
 
-    histograms = bootstrap.blocks.mapInArrow(count, "tree long, packed binary")
-    results = histograms.groupBy("tree").applyInArrow(split, histograms.schema).toArrow()
-    shipped.destroy()
-    grown = dict(zip(results["tree"].to_pylist(), _unpack(results["packed"]), strict=True))
-    return [Tree(*grown.get(number, tree)) for number, tree in enumerate(trees)]
+    def grow(share: pa.Table) -> pa.Table:
+        numbers = range(share["task"][0].as_py(), growth.total, tasks)
+        trees = (growth.whole_tree(number, sample) for number, sample in growth.samples(read_blocks(share), numbers))
+        return pa.table({"tree": numbers, "packed": [pack(*tree) for tree in trees]})
 
+    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return _collect(copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(grow, _PACKED_BY_TREE), roots)
 
-@dataclass(frozen=True)
-class Bootstrap:
-    """A table's cells with the bootstrap samples of all trees, from which forests can be grown."""
 
-    binning: Binning
-    settings: ForestSettings
-    blocks: DataFrame
-
-    @classmethod
-    def draw(
-        cls,
-        rows: DataFrame,
-        label: str,
-        predictors: Sequence[Predictor],
-        settings: ForestSettings,
-        track_rows: bool = False,
-    ) -> Bootstrap:
-        """Sample ``rows``, which must have a 0/1 label and no nulls.
-
-        With ``track_rows`` each row is drawn on its own, so that ``row_draws`` can tell who was left out.
-        """
-        with cached(rows.select(label, *(predictor.name for predictor in predictors))) as table:
-            binning = Binning.of(table, predictors, settings.max_bins)
-            return cls(binning, settings, _sampled_blocks(table, label, binning, settings, track_rows))
-
-    def grow_several(self, predictors_per_split: Sequence[int]) -> list[Forest]:
-        """One forest for each number of predictors to try per split, all in the same passes."""
-        size = self.settings.trees
-        tries = [count for count in predictors_per_split for _ in range(size)]
-        trees = [Tree.root(max(self.binning.sizes))] * len(tries)
-        for depth in range(self.settings.max_depth):
-            if any(len(tree.open_nodes(depth)) for tree in trees):
-                trees = _deepen(self, trees, tries, depth)
-        return [
-            Forest(self.binning, replace(self.settings, predictors_per_split=count), trees[i * size : (i + 1) * size])
-            for i, count in enumerate(predictors_per_split)
-        ]
+def _add_level(blocks: DataFrame, growth: _Growth, trees: Sequence[Tree], depth: int) -> list[Tree]:
+    growing = [number for number, tree in enumerate(trees) if len(tree.open_nodes(depth))]
+    if not growing:
+        return list(trees)
+    shipped = broadcast_trees(blocks.sparkSession, trees)
 
-    def grow(self) -> Forest:
-        default = math.isqrt(len(self.binning.predictors))
-        return self.grow_several([self.settings.predictors_per_split or default])[0]
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, sample in growth.samples(read_blocks(batch), growing):
+                tree = Tree(*shipped.value[number])
+                counts = tree.histogram(growth.frontier(number, tree, depth), sample, tree.route(sample.bins, sample.rows))
+                yield pa.record_batch({"tree": [number], "packed": [pack(counts)]})
+
+    def split(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = key[0].as_py()
+        tree = Tree(*shipped.value[number])
+        histogram = sum(counts for batch in batches for (counts,) in unpack(batch["packed"]))
+        deeper = tree.split(growth.frontier(number, tree, depth), histogram, growth.unordered)
+        yield pa.record_batch({"tree": [number], "packed": [pack(*deeper)]})
+
+    try:
+        histograms = blocks.mapInArrow(count, _PACKED_BY_TREE)
+        return _collect(histograms.groupBy("tree").applyInArrow(split, _PACKED_BY_TREE), trees)
+    finally:
+        shipped.destroy()
+
+
+def grow_forests(
+    cells: Cells,
+    settings: ForestSettings,
+    predictors_per_split: Sequence[int] = (),
+    max_cells_per_task: int = MAX_CELLS_PER_TASK,
+) -> list[Forest]:
+    """One forest for each of ``predictors_per_split``, in the same jobs; by default just the one of ``settings``."""
+    binning = cells.binning
+    tries = predictors_per_split or [settings.predictors_per_split or math.isqrt(len(binning.predictors))]
+    growth = _Growth(settings, tries, np.array([p.categorical for p in binning.predictors]), max(binning.sizes))
+    trees = [Tree.root(growth.width)] * growth.total
+    if cells.at_most <= max_cells_per_task:
+        trees = _grow_in_tasks(cells.blocks, growth, trees)
+    else:
+        for depth in range(settings.max_depth):
+            trees = _add_level(cells.blocks, growth, trees, depth)
+    return [
+        Forest(binning, replace(settings, predictors_per_split=count), trees[first : first + settings.trees])
+        for count, first in zip(tries, range(0, growth.total, settings.trees), strict=True)
+    ]
 
 
 def fit_forest(rows: DataFrame, label: str, predictors: Sequence[Predictor], settings: ForestSettings) -> Forest:
     """Grow a forest with bootstrap samples, Gini splits and a random choice of predictors at each node."""
-    return Bootstrap.draw(rows, label, predictors, settings).grow()
+    return grow_forests(Cells.of(rows, label, predictors, settings.max_bins), settings)[0]

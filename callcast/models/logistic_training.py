@@ -30,7 +30,7 @@ from callcast.models.newton import (
     sums_size,
 )
 from callcast.operators.encoding import INTERCEPT, Levels, Predictor, find_levels, level_code, term_name
-from callcast.runtime import cached, spread
+from callcast.runtime import cached
 
 log = logging.getLogger(__name__)
 
@@ -187,7 +187,7 @@ def logistic_trainer(
     ``part`` names an integer column, such as a fold or a month, by which fits choose their rows.
     """
     parted = rows.select(label, *(p.name for p in predictors), (F.col(part) if part else F.lit(0)).alias("_part"))
-    with cached(spread(parted)) as table:
+    with cached(parted) as table:
         design = Design(tuple(predictors), find_levels(table, predictors))
         yield LogisticTrainer(design.encode(table, label, "_part"), design)
 

@@ -14,6 +14,22 @@ LEAF = -1
 _ROWS_PER_LOOKUP = 128
 
 
+class Sample(NamedTuple):
+    """The columns ``rows`` of ``bins`` that a tree trains on, each with its label and weight."""
+
+    bins: np.ndarray
+    rows: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+
+
+class Frontier(NamedTuple):
+    """The nodes that may still be split; ``tried[t, i]`` is the ``t``-th predictor on trial for ``nodes[i]``."""
+
+    nodes: np.ndarray
+    tried: np.ndarray
+
+
 class Tree(NamedTuple):
     """Arrays by node, in order of depth. A node's right child follows its left one; a leaf points to itself."""
 
@@ -34,7 +50,7 @@ class Tree(NamedTuple):
         return self.class_weights[:, 1] > self.class_weights[:, 0]
 
     def open_nodes(self, depth: int) -> np.ndarray:
-        """The nodes at ``depth`` that may still hold both classes."""
+        """The nodes at ``depth`` that may hold both classes."""
         return np.flatnonzero((self.depth == depth) & (self.class_weights.all(axis=1) | (depth == 0)))
 
     def cut(self, depth: int) -> Tree:
@@ -50,38 +66,40 @@ class Tree(NamedTuple):
         gains = impurity[inner] - impurity[self.left[inner]] - impurity[self.left[inner] + 1]
         return np.bincount(self.predictor[inner], gains, minlength=predictors)
 
+    def descend(self, node: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Move each of ``rows`` from its ``node`` one level down."""
+        start = np.maximum(self.predictor, 0) * bins.shape[1]
+        child = self.left[:, None] + self.goes_right
+        return child.take(node * child.shape[1] + bins.take(start.take(node) + rows))
+
     def route(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` ends in."""
-        width, flat = self.goes_right.shape[1], bins.ravel()
-        child = (self.left[:, None] + self.goes_right).ravel()
-        start = np.maximum(self.predictor, 0) * bins.shape[1]
         node = np.zeros(len(rows), np.intp)
         for _ in range(self.depth[-1]):
-            node = child.take(node * width + flat.take(start.take(node) + rows))
+            node = self.descend(node, bins, rows)
         return node
 
-    def histogram(
-        self, nodes: np.ndarray, tried: np.ndarray, bins: np.ndarray, label: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """The rows' weights by try, node, bin and class, where ``tried[t, i]`` is a predictor for ``nodes[i]``."""
-        rows, span = np.flatnonzero(weights), 2 * self.goes_right.shape[1]
-        places = np.full(len(self.left), len(nodes))
-        places[nodes] = np.arange(len(nodes))
-        place = places.take(self.route(bins, rows))
-        slot, weights, size = place * span + label.take(rows), weights.take(rows).astype(float), len(nodes) * span
-        counts = []
-        for predictors in tried:
-            start = np.append(predictors, 0) * bins.shape[1]
-            counts.append(np.bincount(slot + 2 * bins.ravel().take(start.take(place) + rows), weights, size)[:size])
-        return np.reshape(counts, (len(tried), len(nodes), -1, 2))
-
-    def split(self, nodes: np.ndarray, tried: np.ndarray, histogram: np.ndarray, unordered: np.ndarray) -> Tree:
-        """The tree one level deeper: each of ``nodes`` takes its best split, if that lowers the impurity."""
-        predictor, goes_right, sides = _best_splits(tried, histogram, unordered)
+    def histogram(self, frontier: Frontier, sample: Sample, node: np.ndarray) -> np.ndarray:
+        """The sample's weights by try, frontier node, bin and class, given the ``node`` that each row is in."""
+        shape = (len(frontier.nodes), self.goes_right.shape[1], 2)
+        size, span = shape[0] * shape[1] * 2, shape[1] * 2
+        # Rows in other nodes are counted past the end, and cut off.
+        offset, start = np.full(len(self.left), size), np.zeros(len(self.left), np.intp)
+        offset[frontier.nodes] = np.arange(0, size, span)
+        slot, counts = offset.take(node) + sample.label, []
+        for predictors in frontier.tried:
+            start[frontier.nodes] = predictors * sample.bins.shape[1]
+            bins = sample.bins.take(start.take(node) + sample.rows)
+            counts.append(np.bincount(slot + 2 * bins, sample.weight, size)[:size].reshape(shape))
+        return np.stack(counts)
+
+    def split(self, frontier: Frontier, histogram: np.ndarray, unordered: np.ndarray) -> Tree:
+        """The tree one level deeper: each frontier node takes its best split, if that lowers the impurity."""
+        predictor, goes_right, sides = _best_splits(frontier.tried, histogram, unordered)
         class_weights = self.class_weights.copy()
-        class_weights[nodes] = sides.sum(axis=1)
-        useful = _impurity(sides).sum(axis=1) < _impurity(class_weights[nodes]) * (1 - 1e-12)
-        parents, children = nodes[useful], len(self.left) + np.arange(2 * useful.sum())
+        class_weights[frontier.nodes] = sides[:, 0] + sides[:, 1]
+        useful = _impurity(sides).sum(axis=1) < _impurity(class_weights[frontier.nodes]) * (1 - 1e-12)
+        parents, children = frontier.nodes[useful], len(self.left) + np.arange(2 * useful.sum())
         tree = Tree(
             np.append(self.predictor, np.full_like(children, LEAF)),
             np.append(self.left, children),
@@ -119,28 +137,29 @@ def _impurity(class_weights: np.ndarray) -> np.ndarray:
 def _best_splits(tried: np.ndarray, histogram: np.ndarray, unordered: np.ndarray) -> tuple[np.ndarray, ...]:
     """Per node: the best predictor, the bins that it sends right, and both sides' class weights."""
     nodes, width = np.arange(histogram.shape[1]), histogram.shape[2]
+    weight = histogram[..., 0] + histogram[..., 1]
     # With two classes, the best of all subsets of levels is a run of them in order of their class 1 rate.
-    order = np.tile(np.arange(width), (*tried.shape, 1))
-    of_levels = histogram[unordered[tried]]
-    order[unordered[tried]] = np.argsort(of_levels[..., 1] / np.maximum(of_levels.sum(axis=-1), 1), kind="stable")
-    left = np.take_along_axis(histogram, order[..., None], axis=2).cumsum(axis=2)
+    order, by_rate = np.tile(np.arange(width), (*tried.shape, 1)), unordered[tried]
+    order[by_rate] = np.argsort(histogram[..., 1][by_rate] / np.maximum(weight[by_rate], 1), kind="stable")
+    starts = np.arange(0, order.size, width).reshape(*tried.shape, 1)
+    left = histogram.reshape(-1, 2).take(starts + order, axis=0).cumsum(axis=2)
     impurity = _impurity(left) + _impurity(left[:, :, -1:] - left)
-    best_try, last_left = np.divmod(impurity.transpose(1, 0, 2).reshape(len(nodes), -1).argmin(axis=1), width)
+    best_try, last_left = np.divmod(np.hstack(impurity).argmin(axis=1), width)
 
-    predictor, chosen = tried[best_try, nodes], histogram[best_try, nodes]
-    goes_right = order[best_try, nodes].argsort(axis=1) > last_left[:, None]
+    best = best_try, nodes
+    goes_right = order[best].argsort(axis=1) > last_left[:, None]
     # Levels that a node never saw go right, so make that the side where most of its rows go.
-    weight, categorical = chosen.sum(axis=-1), unordered[predictor][:, None]
-    left_is_heavier = 2 * (weight * goes_right).sum(axis=1, keepdims=True) < weight.sum(axis=1, keepdims=True)
-    goes_right = (goes_right ^ (categorical & left_is_heavier)) | (categorical & (weight == 0))
-    return predictor, goes_right, np.stack([~goes_right, goes_right], axis=1) @ chosen
+    weight, by_rate = weight[best], by_rate[best][:, None]
+    left_is_heavier = np.where(goes_right, -weight, weight).sum(axis=1, keepdims=True) > 0
+    goes_right = (goes_right ^ (by_rate & left_is_heavier)) | (by_rate & (weight == 0))
+    return tried[best], goes_right, np.stack([~goes_right, goes_right], axis=1) @ histogram[best]
 
 
 def vote_index(trees: Sequence[Tree], predictors: int) -> np.ndarray:
     """By predictor and bin, a bit set of the class 1 regions of all trees that the bin can lie in."""
-    regions = np.concatenate([tree.class_1_regions(predictors) for tree in trees])
-    padded = np.pad(regions, [(0, 64 - len(regions) % 64), (0, 0), (0, 0)])
-    return np.packbits(np.ascontiguousarray(padded.transpose(1, 2, 0)), axis=-1).view(np.uint64)
+    packed = np.concatenate([np.packbits(tree.class_1_regions(predictors), axis=0) for tree in trees])
+    padded = np.pad(packed, [(0, 8 - len(packed) % 8), (0, 0), (0, 0)])
+    return np.ascontiguousarray(padded.transpose(1, 2, 0)).view(np.uint64)
 
 
 def count_votes(index: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -151,5 +170,5 @@ def count_votes(index: np.ndarray, bins: np.ndarray) -> np.ndarray:
         inside = index[0][bins[0, rows]]
         for predictor in range(1, len(bins)):
             inside &= index[predictor][bins[predictor, rows]]
-        votes[rows] = np.bitwise_count(inside).sum(axis=1)
+        votes[rows] = np.bitwise_count(inside).sum(axis=1, dtype=np.int32)
     return votes

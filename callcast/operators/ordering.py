@@ -55,8 +55,11 @@ def running_totals(
         outside[f"_{name}_through"] = F.sum(name).over(earlier_slices)
         outside[f"_{name}_total"] = F.sum(name).over(all_slices) - F.col(name)
 
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.withColumns(local)
     corrections = _corrections(sliced, by, [F.sum(name).alias(name) for name in columns], outside)
-    summed = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), SLICE).withColumns(local)
+    summed = sliced.repartitionById(slices, SLICE).withColumns(local)
     corrected = {name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in local}
     return null_safe_join(summed, corrections, [SLICE, *by], "left").withColumns(corrected).drop(*outside)
 

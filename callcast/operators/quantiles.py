@@ -1,32 +1,35 @@
-"""Exact quantile groups, and sketched percentiles."""
+"""Exact quantile groups, repeatable bin edges, and sketched percentiles."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcast.functions.numbers import whole_divide
 from callcast.operators.ordering import running_totals
 
+# Histogram buckets per doubling of the value: at first, and in each refinement.
+_LOG_SCALES = (2**6, 2**16, 2**26, 2**36)
+
 
 def long_form(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per non-null value of ``columns``, as ``value``, with the column's name under ``name``."""
     return rows.unpivot(list(keep), list(columns), name, "value").where(F.col("value").isNotNull())
 
 
-def _ranked_values(values: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
-    ties = values.groupBy(*by, "value").agg(F.count("*").alias("n"), *measures)
-    return running_totals(ties, by, ["value"], ["n"])
-
-
 def quantile_groups(values: DataFrame, by: Sequence[str], label: str, groups: int = 10) -> DataFrame:
     """Cut ``value`` into exact quantile groups, and give each one's size, range and mean label.
 
     Equal values share the group in which the first of them falls, so a group may be missing.
     """
-    ranked = _ranked_values(values, by, F.sum(label).alias("label_sum"))
+    ties = values.groupBy(*by, "value").agg(F.count("*").alias("n"), F.sum(label).alias("label_sum"))
+    ranked = running_totals(ties, by, ["value"], ["n"])
     group = 1 + whole_divide(groups * (F.col("n_through") - F.col("n")), F.col("n_total"))
     return ranked.groupBy(*by, group.cast("int").alias("group")).agg(
         F.sum("n").alias("n"),
@@ -36,20 +39,42 @@ def quantile_groups(values: DataFrame, by: Sequence[str], label: str, groups: in
     )
 
 
+class _Bucket(NamedTuple):
+    column: str
+    least: float
+    greatest: float
+    n: int
+
+
+def _log_histogram(values: DataFrame, per_doubling: int) -> list[_Bucket]:
+    value = F.col("value")
+    buckets = values.groupBy("column", F.signum(value), F.floor(F.log2(F.abs(value)) * per_doubling))
+    return [_Bucket(row.column, *row[-3:]) for row in buckets.agg(F.min(value), F.max(value), F.count("*")).collect()]
+
+
 def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Per column, the greatest value of every bin but the last, for up to ``bins`` bins of similar size.
 
-    The edges are exact and so do not depend on how the rows are partitioned. A value goes by its middle
-    rank, which keeps the rare value of a lopsided flag apart from the common one.
+    The edges come from a histogram on a log scale, refined where values crowd. Unlike a quantile sketch,
+    it does not depend on how the rows are partitioned.
     """
-    edges: dict[str, list[float]] = {name: [] for name in columns}
-    if columns:
-        numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-        ranked = _ranked_values(long_form(numbers, columns, "column"), ["column"])
-        place = F.floor(bins * (F.col("n_through") - F.col("n") / 2) / F.col("n_total"))
-        for column, _, greatest in sorted(ranked.groupBy("column", place).agg(F.max("value")).collect()):
-            edges[column].append(greatest)
-    return {name: values[:-1] for name, values in edges.items()}
+    if not columns:
+        return {}
+    values = long_form(rows.select(*(F.col(name).cast("double") for name in columns)), columns, "column")
+    buckets, totals = _log_histogram(values, _LOG_SCALES[0]), Counter()
+    for bucket in buckets:
+        totals[bucket.column] += bucket.n
+    for scale in _LOG_SCALES[1:]:
+        if crowded := {b for b in buckets if b.least < b.greatest and b.n * bins > totals[b.column]}:
+            inside = reduce(or_, ((F.col("column") == b.column) & F.col("value").between(*b[1:3]) for b in crowded))
+            buckets = [b for b in buckets if b not in crowded] + _log_histogram(values.where(inside), scale)
+
+    # A bucket goes by its middle rank, which keeps the rare value of a lopsided flag apart from the common one.
+    tops, before = {name: {} for name in columns}, Counter()
+    for column, _, greatest, n in sorted(buckets):
+        tops[column][bins * (2 * before[column] + n) // (2 * totals[column])] = greatest
+        before[column] += n
+    return {name: list(found.values())[:-1] for name, found in tops.items()}
 
 
 def approx_percentiles(

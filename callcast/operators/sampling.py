@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.operators.ordering import rank_rows
-from callcast.runtime import checkpoint
+from callcast.runtime import cached, checkpoint
 
 DEFAULT_SEED = 42
 SPLITS = ("train", "test", "validate")
@@ -84,10 +84,10 @@ def random_parts(rows: DataFrame, draw: Column, ends: Callable[[int], Sequence[i
 
     ``ends`` maps the number of rows to the ascending ranks at which all parts but the last one end.
     """
-    draws = rows.select(draw.alias("draw"))
-    histogram = _histogram(draws, 64 - _HISTOGRAM_BITS)
-    ranks = ends(sum(size for _, size in histogram))
-    last_draws = _draws_at(draws, histogram, [rank for rank in ranks if rank])
+    with cached(rows.select(draw.alias("draw"))) as draws:
+        histogram = _histogram(draws, 64 - _HISTOGRAM_BITS)
+        ranks = ends(sum(size for _, size in histogram))
+        last_draws = _draws_at(draws, histogram, [rank for rank in ranks if rank])
     empty_parts = len(ranks) - len(last_draws)
     return sum(((draw > last).cast("int") for last in last_draws), F.lit(empty_parts))
 

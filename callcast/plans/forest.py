@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.domain.features import CALL_TIME_PREDICTORS, KEY, LABEL, usable_calls
+from callcast.domain.features import CALL_TIME_PREDICTORS, KEY, LABEL
 from callcast.models import forest_selection, forest_training
 from callcast.models.forest import DEFAULT_DEPTH, DEFAULT_TREES, Forest, ForestSettings
 from callcast.operators.comparison import compare_models
 from callcast.operators.sampling import DEFAULT_SEED
-from callcast.plans.inputs import in_split, split_calls
+from callcast.plans.inputs import in_split, modelling_calls, split_calls
 from callcast.sources.store import Outputs
-from callcast.sources.tables import read_calls
 
 MODEL_TABLE = "forest_model"
 VOTE_CUTOFF_PERCENTS = (30, 50, 70)
@@ -42,7 +41,7 @@ def fit_forest(
 
     Writes ``forest_model``, which holds the category levels too.
     """
-    calls, settings = usable_calls(read_calls(spark, data_dir)), ForestSettings(trees, max_depth, seed)
+    calls, settings = modelling_calls(spark, data_dir), ForestSettings(trees, max_depth, seed)
     forest = forest_training.fit_forest(calls, LABEL, CALL_TIME_PREDICTORS, settings)
     return forest.nodes(Outputs(spark, out_dir).publish(MODEL_TABLE, forest.to_frame(spark)))
 
@@ -55,8 +54,8 @@ def predict_forest(
     max_depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
     """Every usable call's votes and majority class, from a forest grown on the train set."""
-    with split_calls(spark, data_dir, seed) as calls:
-        forest = _grow_on_train(calls, ForestSettings(trees, max_depth, seed))
+    calls = split_calls(spark, data_dir, seed)
+    forest = _grow_on_train(calls, ForestSettings(trees, max_depth, seed))
     voted = calls.select(KEY, LABEL, "split", forest.votes().alias("votes"))
     return voted.withColumn("rf_predictions", forest.classify(F.col("votes")))
 
@@ -69,8 +68,8 @@ def forest_cutoff(
     max_depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
     """What the forest flags in each class of the test set when it takes over 30, 50 or 70 percent of the votes."""
-    with split_calls(spark, data_dir, seed) as calls:
-        forest = _grow_on_train(calls, ForestSettings(trees, max_depth, seed))
+    calls = split_calls(spark, data_dir, seed)
+    forest = _grow_on_train(calls, ForestSettings(trees, max_depth, seed))
     voted = calls.where(in_split("test")).select(F.col(LABEL).alias("actual_results"), forest.votes().alias("votes"))
     trials = voted.withColumn("cutoff_percent", F.explode(F.lit(list(VOTE_CUTOFF_PERCENTS))))
     flagged = trials.withColumn("rf_predictions", forest.classify(F.col("votes"), F.col("cutoff_percent")))
@@ -81,7 +80,7 @@ def forest_out_of_bag(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_depth: int = DEFAULT_DEPTH
 ) -> DataFrame:
     """The forest's error as trees are added, estimated without a held-out set."""
-    calls, settings = usable_calls(read_calls(spark, data_dir)), ForestSettings(max(OUT_OF_BAG_SIZES), max_depth, seed)
+    calls, settings = modelling_calls(spark, data_dir), ForestSettings(max(OUT_OF_BAG_SIZES), max_depth, seed)
     return forest_selection.out_of_bag_errors(calls, LABEL, CALL_TIME_PREDICTORS, settings, OUT_OF_BAG_SIZES)
 
 
@@ -93,9 +92,9 @@ def forest_importance(
     max_depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
     """How much the forest relies on each predictor, by its splits and by shuffling it in the test set."""
-    with split_calls(spark, data_dir, seed) as calls:
-        forest = _grow_on_train(calls, ForestSettings(trees, max_depth, seed))
-        return forest_selection.predictor_importance(forest, calls.where(in_split("test")), KEY, LABEL)
+    calls = split_calls(spark, data_dir, seed)
+    forest = _grow_on_train(calls, ForestSettings(trees, max_depth, seed))
+    return forest_selection.predictor_importance(forest, calls.where(in_split("test")), KEY, LABEL)
 
 
 def tune_forest(
@@ -106,9 +105,9 @@ def tune_forest(
     Writes the best forest, with its settings, to ``forest_model``.
     """
     settings = ForestSettings(trees, seed=seed)
-    with split_calls(spark, data_dir, seed) as calls:
-        best, comparison = forest_selection.tune_forest(
-            calls, LABEL, CALL_TIME_PREDICTORS, settings, TUNED_PREDICTORS_PER_SPLIT, TUNED_DEPTHS
-        )
+    calls = split_calls(spark, data_dir, seed)
+    best, comparison = forest_selection.tune_forest(
+        calls, LABEL, CALL_TIME_PREDICTORS, settings, TUNED_PREDICTORS_PER_SPLIT, TUNED_DEPTHS
+    )
     Outputs(spark, out_dir).write(MODEL_TABLE, best.to_frame(spark))
     return comparison

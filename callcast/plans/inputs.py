@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +10,8 @@ from callcast.domain.scores import MODEL, current_scores
 from callcast.functions.flags import is_binary
 from callcast.operators.roc import labelled_scores
 from callcast.operators.sampling import three_way_split
-from callcast.runtime import cached, spread
-from callcast.sources.schemas import CALL_SCORES
+from callcast.runtime import spread
+from callcast.sources.schemas import CALL_SCORES, CALLS
 from callcast.sources.tables import read_calls, read_table
 
 
@@ -30,11 +27,15 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(scored_calls(spark, data_dir), "score", LABEL, [MODEL])
 
 
-@contextmanager
-def split_calls(spark: SparkSession, data_dir: str, seed: int) -> Iterator[DataFrame]:
-    """The usable calls with their ``split``, cached while the block runs."""
-    with cached(spread(usable_calls(read_calls(spark, data_dir)))) as usable:
-        yield three_way_split(usable, KEY, seed)
+def modelling_calls(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The usable rows of the modelling table, followed by the columns of the history named in ``keep``."""
+    calls = read_calls(spark, data_dir, *(name for name in keep if name in CALLS.optional))
+    return usable_calls(spread(calls), *keep)
+
+
+def split_calls(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """``modelling_calls`` with their ``split``."""
+    return three_way_split(modelling_calls(spark, data_dir), KEY, seed)
 
 
 def in_split(*names: str) -> Column:

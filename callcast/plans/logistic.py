@@ -15,12 +15,12 @@ from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import Fit, logistic_trainer
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
-from callcast.plans.inputs import in_split, split_calls
+from callcast.plans.inputs import in_split, modelling_calls, split_calls
 from callcast.plans.loading import merged_history
 from callcast.runtime import small_frame
 from callcast.sources.schemas import CALL_FEED
 from callcast.sources.store import Outputs
-from callcast.sources.tables import read_calls, read_table
+from callcast.sources.tables import read_table
 
 MODEL_TABLE = "logistic_model"
 
@@ -33,7 +33,7 @@ HOTEL_EFFECTS = {
 
 
 def _fit(calls: DataFrame) -> LogisticModel:
-    return logistic_training.fit_logistic(usable_calls(calls), LABEL, CALL_TIME_PREDICTORS)
+    return logistic_training.fit_logistic(calls, LABEL, CALL_TIME_PREDICTORS)
 
 
 def load_model(spark: SparkSession, model_dir: str, version: int | None = None) -> LogisticModel:
@@ -46,15 +46,15 @@ def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``logistic_model``, which holds the category levels and tells whether the fit converged.
     """
-    model = _fit(read_calls(spark, data_dir))
+    model = _fit(modelling_calls(spark, data_dir))
     Outputs(spark, out_dir).write(MODEL_TABLE, model.to_frame(spark))
     return model.coefficients(spark)
 
 
 def score_logistic(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every usable call's probability, and its flag above 0.6, from a model fitted to the train set."""
-    with split_calls(spark, data_dir, seed) as calls:
-        model = logistic_training.fit_logistic(calls.where(in_split("train")), LABEL, CALL_TIME_PREDICTORS)
+    calls = split_calls(spark, data_dir, seed)
+    model = _fit(calls.where(in_split("train")))
     scored = calls.select(KEY, LABEL, "split", model.probability().alias("probability"))
     return scored.withColumn("glm_predictions", threshold_classify(F.col("probability"), PROBABILITY_THRESHOLD))
 
@@ -81,10 +81,10 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, out_dir: str | Non
     Adds the new model to ``logistic_model`` as a version after the old one, and keeps the merged history.
     """
     outputs = Outputs(spark, out_dir)
-    old = _fit(read_calls(spark, data_dir))
+    old = _fit(modelling_calls(spark, data_dir))
     if not outputs.table(MODEL_TABLE).has():
         outputs.write(MODEL_TABLE, old.to_frame(spark))
-    new = _fit(merged_history(spark, data_dir, outputs))
+    new = _fit(usable_calls(merged_history(spark, data_dir, outputs)))
     outputs.write(MODEL_TABLE, new.to_frame(spark))
 
     before, after = ({term.name: term.estimate for term in model.terms} for model in (old, new))
@@ -94,17 +94,17 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def logistic_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's deviance and AIC, and how much worse the fit gets without each predictor."""
-    return logistic_selection.term_tests(usable_calls(read_calls(spark, data_dir)), LABEL, CALL_TIME_PREDICTORS)
+    return logistic_selection.term_tests(modelling_calls(spark, data_dir), LABEL, CALL_TIME_PREDICTORS)
 
 
 def stepwise_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add predictors one at a time, best first, for as long as AIC falls."""
-    return logistic_selection.forward_selection(usable_calls(read_calls(spark, data_dir)), LABEL, CALL_TIME_PREDICTORS)
+    return logistic_selection.forward_selection(modelling_calls(spark, data_dir), LABEL, CALL_TIME_PREDICTORS)
 
 
 def logistic_by_hotel(spark: SparkSession, data_dir: str, min_calls: int = 100) -> DataFrame:
     """A small model for each hotel with enough calls, to see where the causes of core calls differ."""
-    calls = usable_calls(read_calls(spark, data_dir, "hotel_id"), "hotel_id")
+    calls = modelling_calls(spark, data_dir, "hotel_id")
     predictors = [predictor for predictor in CALL_TIME_PREDICTORS if predictor.name in HOTEL_EFFECTS]
     return fit_logistic_by_group(calls, "hotel_id", LABEL, predictors, min_calls).withColumnsRenamed(HOTEL_EFFECTS)
 
@@ -118,7 +118,7 @@ def cross_validate_logistic(
     ``fold_auc_summary``.
     """
     outputs = Outputs(spark, out_dir)
-    calls = assign_folds(usable_calls(read_calls(spark, data_dir)), KEY, folds, seed)
+    calls = assign_folds(modelling_calls(spark, data_dir), KEY, folds, seed)
     scored = logistic_selection.out_of_fold_scores(calls, LABEL, CALL_TIME_PREDICTORS, folds)
     scored = outputs.publish("out_of_fold_scores", scored.select(KEY, LABEL, "fold", "probability"))
     areas = outputs.publish("fold_auc", roc_area(labelled_scores(scored, "probability", LABEL, ["fold"])))
@@ -130,7 +130,7 @@ def cross_validate_logistic(
 def monthly_backtest(spark: SparkSession, data_dir: str, min_train: int = 500) -> DataFrame:
     """Replay history: judge each month's calls with a model fitted to all the months before."""
     start = F.col("call_start_time")
-    calls = usable_calls(read_calls(spark, data_dir), (100 * F.year(start) + F.month(start)).alias("month"))
+    calls = modelling_calls(spark, data_dir, "call_start_time").withColumn("month", 100 * F.year(start) + F.month(start))
     results = logistic_selection.backtest(calls, LABEL, CALL_TIME_PREDICTORS, "month", min_train)
     month = F.format_string("%04d-%02d", F.floor(F.col("month") / 100), F.col("month") % 100)
     return results.select(month.alias("call_month"), "n_train", "n_test", "auc", "log_loss")
@@ -142,15 +142,15 @@ def leakage_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     ``with_leak`` uses the flag, ``leak_zeroed`` is that model as it would fare in service, where the
     flag cannot be known, and ``without_leak`` is fitted without it.
     """
-    with split_calls(spark, data_dir, seed) as calls:
-        with logistic_trainer(calls.where(in_split("train")), LABEL, ALL_PREDICTORS) as trainer:
-            leaky, honest = trainer.fit([Fit(), Fit([predictor.name for predictor in CALL_TIME_PREDICTORS])])
-        test = calls.where(in_split("test")).withColumn("with_leak", leaky.probability()).withColumn(LEAKY_FLAG, F.lit(0))
-        scored = test.withColumns({"leak_zeroed": leaky.probability(), "without_leak": honest.probability()})
-        names = ["with_leak", "leak_zeroed", "without_leak"]
-        scores = labelled_scores(scored.unpivot(LABEL, names, "variant", "score"), "score", LABEL, ["variant"])
-        flagged = threshold_classify(F.col("cutoff"), PROBABILITY_THRESHOLD)
-        results = roc_area(scores, F.sum(flagged * F.col("pos")).alias("tp"), F.sum(flagged * F.col("neg")).alias("fp"))
+    calls = split_calls(spark, data_dir, seed)
+    with logistic_trainer(calls.where(in_split("train")), LABEL, ALL_PREDICTORS) as trainer:
+        leaky, honest = trainer.fit([Fit(), Fit([predictor.name for predictor in CALL_TIME_PREDICTORS])])
+    test = calls.where(in_split("test")).withColumn("with_leak", leaky.probability()).withColumn(LEAKY_FLAG, F.lit(0))
+    scored = test.withColumns({"leak_zeroed": leaky.probability(), "without_leak": honest.probability()})
+    names = ["with_leak", "leak_zeroed", "without_leak"]
+    scores = labelled_scores(scored.unpivot(LABEL, names, "variant", "score"), "score", LABEL, ["variant"])
+    flagged = threshold_classify(F.col("cutoff"), PROBABILITY_THRESHOLD)
+    results = roc_area(scores, F.sum(flagged * F.col("pos")).alias("tp"), F.sum(flagged * F.col("neg")).alias("fp"))
     counts = ["n", "positives", "tp", "fp"]
     variants = small_frame(spark, zip(names), "variant string").join(F.broadcast(results), "variant", "left")
     return variants.fillna(0, counts).select("variant", *counts, "auc")

@@ -85,10 +85,10 @@ def logistic_roc_report(
     and distance from the diagonal to ``against_chance``.
     """
     outputs = Outputs(spark, out_dir)
-    with split_calls(spark, data_dir, seed) as calls:
-        model = fit_logistic(calls.where(in_split("train")), LABEL, ALL_PREDICTORS)
-        scored = calls.where(in_split("test")).select(KEY, LABEL, model.probability().alias("probability"))
-        scores = roc.labelled_scores(outputs.publish("probabilities", scored), "probability", LABEL)
+    calls = split_calls(spark, data_dir, seed)
+    model = fit_logistic(calls.where(in_split("train")), LABEL, ALL_PREDICTORS)
+    scored = calls.where(in_split("test")).select(KEY, LABEL, model.probability().alias("probability"))
+    scores = roc.labelled_scores(outputs.publish("probabilities", scored), "probability", LABEL)
     outputs.write("operating_points", roc.roc_cutoff_grid(scores))
     outputs.write("against_chance", roc.roc_vs_chance(scores))
     return roc.roc_curve(scores)
@@ -122,12 +122,12 @@ def validation_report(
     Writes ``scores``, and ``logistic_model`` and ``forest_model`` with their cutoffs.
     """
     outputs = Outputs(spark, out_dir)
-    with split_calls(spark, data_dir, seed) as calls:
-        train, held_out = calls.where(in_split("train")), calls.where(in_split("test", "validate"))
-        logistic = fit_logistic(train, LABEL, CALL_TIME_PREDICTORS)
-        forest = fit_forest(train, LABEL, CALL_TIME_PREDICTORS, ForestSettings(trees, max_depth, seed))
-        both = logistic.probability().alias(LOGISTIC), forest.vote_share().alias(FOREST)
-        scored = outputs.publish("scores", held_out.select(KEY, LABEL, "split", *both))
+    calls = split_calls(spark, data_dir, seed)
+    train, held_out = calls.where(in_split("train")), calls.where(in_split("test", "validate"))
+    logistic = fit_logistic(train, LABEL, CALL_TIME_PREDICTORS)
+    forest = fit_forest(train, LABEL, CALL_TIME_PREDICTORS, ForestSettings(trees, max_depth, seed))
+    both = logistic.probability().alias(LOGISTIC), forest.vote_share().alias(FOREST)
+    scored = outputs.publish("scores", held_out.select(KEY, LABEL, "split", *both))
 
     by_model = scored.unpivot([LABEL, "split"], [LOGISTIC, FOREST], MODEL, "score")
     scores = roc.labelled_scores(by_model, "score", LABEL, [MODEL, "split"])

@@ -61,7 +61,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a table that has few partitions. Large tables are not moved."""
+    """Give every core a share of a scan that has few partitions. Large tables are not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
