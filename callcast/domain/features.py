@@ -41,7 +41,16 @@ DURATIONS = ("age_of_ticket", "time_since_reservation_was_cancelled", *MODEL_DUR
 # This flag is computed from the call's own label, so it flatters any model and cannot be had for a new call.
 LEAKY_FLAG = "core_ticket_already_open"
 
-FEATURE_COLUMNS = (KEY, "call_source", *START_FLAGS, LABEL, *MODEL_DURATIONS, "is_cancelled", LEAKY_FLAG, "call_start_day")
+FEATURE_COLUMNS = (
+    KEY,
+    "call_source",
+    *START_FLAGS,
+    LABEL,
+    *MODEL_DURATIONS,
+    "is_cancelled",
+    LEAKY_FLAG,
+    "call_start_day",
+)
 
 SOURCE = Predictor("call_source", categorical=True)
 WEEKDAY = Predictor("call_start_day", categorical=True, order=WEEKDAYS)

@@ -49,9 +49,15 @@ class _Source(NamedTuple):
 
 
 _MESSAGE = _Source(
-    "message", MESSAGE_ORDER, (*TIME_COLUMNS, "timezone_hotel", "call_source", *START_FLAGS, "reservation_id", "hotel_id")
+    "message",
+    MESSAGE_ORDER,
+    (*TIME_COLUMNS, "timezone_hotel", "call_source", *START_FLAGS, "reservation_id", "hotel_id"),
+)
+_OUTCOME = _Source(
+    "outcome",
+    OUTCOME_ORDER,
+    (LABEL, "touches_to_resolve", "cancel_complete", "status_request_complete"),
 )
-_OUTCOME = _Source("outcome", OUTCOME_ORDER, (LABEL, "touches_to_resolve", "cancel_complete", "status_request_complete"))
 
 
 class CallHistory:

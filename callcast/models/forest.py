@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callcast.functions.literals import array_literal
 from callcast.functions.numbers import edges_below
 from callcast.models.trees import LEAF, Tree, count_votes, vote_index
 from callcast.operators.encoding import Predictor, find_levels, level_code
@@ -150,8 +151,7 @@ class Forest:
         names = [p.name for p in self.binning.predictors]
 
         def by_predictor(values: dict[str, list], item_type: str) -> Column:
-            listed = F.from_json(F.lit(json.dumps([values.get(name) for name in names])), f"array<array<{item_type}>>")
-            return F.get(listed, predictor)
+            return F.get(array_literal([values.get(name) for name in names], f"array<{item_type}>"), predictor)
 
         edges, levels = by_predictor(self.binning.edges, "double"), by_predictor(self.binning.levels, "string")
         return nodes.select(

@@ -31,6 +31,11 @@ _CELLS_PER_BLOCK = 8_192
 _BLOCKS_PER_TASK = 64
 _TRACKED_ROWS_PER_CELL = 512
 
+# The Poisson(1) quantile of every 16-bit number; a lookup is several times faster than NumPy's sampler.
+_POISSON_1 = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(10)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
+
 
 def pack(*values: object) -> bytes:
     """Arrays as the value of a binary column, for their way from one task of a job to another."""
@@ -56,12 +61,12 @@ class Block(NamedTuple):
 
     def row_draws(self, seed: int, tree: int) -> np.ndarray:
         """How often a tree's sample takes each row of a tracked block, cell after cell."""
-        return seeded(seed, tree, self.number).poisson(1.0, self.rows.sum())
+        return _POISSON_1.take(seeded(seed, tree, self.number).integers(2**16, size=self.rows.sum(), dtype=np.uint16))
 
     def cell_draws(self, seed: int, tree: int) -> np.ndarray:
         """How often a tree's sample takes a row of each cell."""
         if self.tracked:
-            return np.add.reduceat(self.row_draws(seed, tree), np.cumsum(self.rows) - self.rows)
+            return np.diff(self.row_draws(seed, tree).cumsum(dtype=np.int64).take(self.rows.cumsum() - 1), prepend=0)
         return seeded(seed, tree, self.number).poisson(self.rows)
 
 

@@ -101,7 +101,8 @@ def _add_level(blocks: DataFrame, growth: _Growth, trees: Sequence[Tree], depth:
         for batch in batches:
             for number, sample in growth.samples(read_blocks(batch), growing):
                 tree = Tree(*shipped.value[number])
-                counts = tree.histogram(growth.frontier(number, tree, depth), sample, tree.route(sample.bins, sample.rows))
+                leaves = tree.route(sample.bins, sample.rows)
+                counts = tree.histogram(growth.frontier(number, tree, depth), sample, leaves)
                 yield pa.record_batch({"tree": [number], "packed": [pack(counts)]})
 
     def split(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.operators.encoding import INTERCEPT, Predictor, level_code, term_name
+from callcast.functions.literals import array_literal
+from callcast.operators.encoding import INTERCEPT, Levels, Predictor, level_code, term_name
 from callcast.runtime import small_frame
 
 
@@ -50,14 +51,17 @@ class LogisticModel:
     def aic(self) -> float:
         return self.deviance + 2 * self.parameters
 
-    def _weights(self, name: str, levels: list | None = None) -> list[float]:
-        """A predictor's coefficients by ``level_code``; a number has just one."""
-        estimates = {term.level: term.estimate or 0.0 for term in self.terms if term.predictor == name}
-        return [estimates.get(level, 0.0) for level in (None, *(levels or ()))]
+    def weights(self, levels: Levels, unseen_as_baseline: bool = True) -> list[list[float | None]]:
+        """The coefficients of the intercept and then of each predictor; a category's by its code in ``levels``."""
+        estimates = {(term.predictor, term.level): term.estimate or 0.0 for term in self.terms}
+        estimates |= {(name, own[0]): 0.0 for name, own in self.levels.items() if own}
+        unseen = 0.0 if unseen_as_baseline else None
+        names = [INTERCEPT, *(predictor.name for predictor in self.predictors)]
+        return [[estimates.get((name, level), unseen) for level in (None, *levels.get(name, ()))] for name in names]
 
     def probability(self) -> Column:
         """The probability of class 1; null if a predictor is. An unseen level counts as the baseline."""
-        return _probability(self.predictors, self.levels, lambda name: F.lit(self._weights(name, self.levels.get(name))))
+        return _probability(self.predictors, self.levels, array_literal(self.weights(self.levels), "array<double>"))
 
     def knows_levels(self) -> Column:
         """Whether all of a row's category values occurred in training."""
@@ -86,35 +90,27 @@ class LogisticModel:
         return cls(**fields)
 
 
-def _probability(predictors: tuple[Predictor, ...], levels: dict[str, list], weights: Callable[[str], Column]) -> Column:
-    log_odds = weights(INTERCEPT)[0]
-    for predictor in predictors:
+def _probability(predictors: Sequence[Predictor], levels: Levels, weights: Column) -> Column:
+    log_odds = weights[0][0]
+    for place, predictor in enumerate(predictors, 1):
         if predictor.categorical:
-            log_odds += weights(predictor.name)[level_code(predictor.name, levels[predictor.name])]
+            log_odds += F.get(weights[place], level_code(predictor.name, levels[predictor.name]))
         else:
-            log_odds += weights(predictor.name)[0] * (F.col(predictor.name) / predictor.unit)
+            log_odds += weights[place][0] / predictor.unit * F.col(predictor.name)
     return 1 / (1 + F.exp(-log_odds))
 
 
-def score_by_part(rows: DataFrame, part: str, models: Mapping[object, LogisticModel]) -> DataFrame:
-    """Score each row with the model of its part, adding ``probability`` and ``knows_levels``.
+def score_by_part(
+    rows: DataFrame, part: str, models: Mapping[int, LogisticModel], unseen_as_baseline: bool = True
+) -> DataFrame:
+    """Add ``probability`` from the model of each row's integer ``part``; rows without a model are left out.
 
-    The models share their predictors. Their coefficients, one row per model, are broadcast; rows of a
-    part without a model are left out.
+    The models share their predictors, and are broadcast as one row each. Without ``unseen_as_baseline``,
+    a level that its model never saw makes the probability null.
     """
     first = next(iter(models.values()))
     levels = {name: sorted({v for model in models.values() for v in model.levels[name]}) for name in first.levels}
-    names = [INTERCEPT, *(predictor.name for predictor in first.predictors)]
-
-    def describe(value: object, model: LogisticModel) -> tuple:
-        seen = [[False, *(level in model.levels[name] for level in levels[name])] for name in levels]
-        return value, [model._weights(name, levels.get(name)) for name in names], seen
-
-    schema = f"`{part}` {dict(rows.dtypes)[part]}, _weights array<array<double>>, _seen array<array<boolean>>"
-    table = small_frame(rows.sparkSession, (describe(*item) for item in models.items()), schema)
-    known = F.lit(True)
-    for place, name in enumerate(levels):
-        known &= F.col("_seen")[place][level_code(name, levels[name])]
-    probability = _probability(first.predictors, levels, lambda name: F.col("_weights")[names.index(name)])
-    scored = rows.join(F.broadcast(table), part)
-    return scored.select(*rows.columns, probability.alias("probability"), known.alias("knows_levels"))
+    weights = ((number, model.weights(levels, unseen_as_baseline)) for number, model in models.items())
+    table = small_frame(rows.sparkSession, weights, f"`{part}` int, _weights array<array<double>>")
+    probability = _probability(first.predictors, levels, F.col("_weights"))
+    return rows.join(F.broadcast(table), part).select(*rows.columns, probability.alias("probability"))

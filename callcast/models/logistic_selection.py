@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from callcast.models.logistic import LogisticModel, score_by_part
 from callcast.models.logistic_training import Fit, LogisticTrainer, logistic_trainer
 from callcast.operators.encoding import Predictor
+from callcast.operators.joins import complete
 from callcast.operators.performance import log_loss
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.runtime import small_frame
@@ -60,7 +61,8 @@ def forward_selection(rows: DataFrame, label: str, predictors: Sequence[Predicto
     with logistic_trainer(rows, label, predictors) as trainer:
         steps = _forward_steps(trainer)
     results = ((step, added, m.parameters, m.deviance, m.aic) for step, (added, m) in enumerate(steps))
-    return small_frame(rows.sparkSession, results, "step int, added string, parameters int, deviance double, aic double")
+    schema = "step int, added string, parameters int, deviance double, aic double"
+    return small_frame(rows.sparkSession, results, schema)
 
 
 def out_of_fold_scores(rows: DataFrame, label: str, predictors: Sequence[Predictor], folds: int) -> DataFrame:
@@ -68,7 +70,7 @@ def out_of_fold_scores(rows: DataFrame, label: str, predictors: Sequence[Predict
     numbers = range(1, folds + 1)
     with logistic_trainer(rows, label, predictors, part="fold") as trainer:
         models = trainer.fit([Fit(parts=set(numbers) - {fold}) for fold in numbers])
-    return score_by_part(rows, "fold", dict(zip(numbers, models, strict=True))).drop("knows_levels")
+    return score_by_part(rows, "fold", dict(zip(numbers, models, strict=True)))
 
 
 def backtest(rows: DataFrame, label: str, predictors: Sequence[Predictor], period: str, min_train: int) -> DataFrame:
@@ -85,9 +87,8 @@ def backtest(rows: DataFrame, label: str, predictors: Sequence[Predictor], perio
     schema = f"`{period}` int, n_train bigint"
     if not models:
         return small_frame(rows.sparkSession, [], f"{schema}, n_test bigint, auc double, log_loss double")
-    scores = labelled_scores(score_by_part(rows, period, models).where("knows_levels"), "probability", label, [period])
+    scored = score_by_part(rows, period, models, unseen_as_baseline=False)
+    scores = labelled_scores(scored, "probability", label, [period])
     quality = roc_area(scores, log_loss().alias("log_loss"))
-    periods = small_frame(rows.sparkSession, ((current, model.n) for current, model in models.items()), schema)
-    return periods.join(F.broadcast(quality), period, "left").select(
-        period, "n_train", F.zeroifnull("n").alias("n_test"), "auc", "log_loss"
-    )
+    filled = complete(quality, ((current, model.n) for current, model in models.items()), schema, ["n"])
+    return filled.select(period, "n_train", F.col("n").alias("n_test"), "auc", "log_loss")

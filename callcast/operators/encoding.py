@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callcast.functions.literals import array_literal
 from callcast.operators.ordering import rank_rows
 
 INTERCEPT = "intercept"
@@ -20,8 +21,9 @@ Levels = Mapping[str, Sequence]
 class Predictor:
     """A column that a model may use.
 
-    A number is divided by ``unit``, so that its coefficient is per unit. A category's levels are
-    listed in ``order`` as far as that names them, and otherwise by value; the first is the baseline.
+    A number is divided by ``unit``, so that its coefficient is per unit. A category holds text or
+    integers; its levels are listed in ``order`` as far as that names them, and otherwise by value. The
+    first level is the baseline.
     """
 
     name: str
@@ -74,9 +76,7 @@ def find_levels(rows: DataFrame, predictors: Iterable[Predictor], limit: int = M
 
 def level_code(column: str, levels: Sequence) -> Column:
     """A value's place among ``levels``, from 1; 0 for a value that is no level, and null for null."""
-    if not levels:
-        return F.when(F.col(column).isNotNull(), 0)
-    return F.array_position(F.lit(list(levels)), F.col(column)).cast("int")
+    return F.array_position(array_literal(levels, "string"), F.col(column).cast("string")).cast("int")
 
 
 def as_categorical(rows: DataFrame, levels: Levels) -> DataFrame:

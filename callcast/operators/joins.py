@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcast.runtime import small_frame
+
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 MAX_BROADCAST_KEYS = 2_000_000
@@ -20,6 +22,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def complete(summary: DataFrame, wanted: Iterable[Sequence], schema: str, counts: Sequence[str] = ()) -> DataFrame:
+    """Give a summary a row for each of the ``wanted`` rows, with zero ``counts`` where there was no data.
+
+    The summary must be grouped by the columns it shares with ``schema``. It is then no longer than the
+    list, which bounds its broadcast.
+    """
+    rows = small_frame(summary.sparkSession, wanted, schema)
+    keys = [name for name in rows.columns if name in summary.columns]
+    return rows.join(F.broadcast(summary), keys, "left").fillna(0, list(counts))
+
+
 def broadcast_if_small(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small; a larger one joins by shuffle."""
     return F.broadcast(keys) if keys.count() <= limit else keys

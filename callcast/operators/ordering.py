@@ -38,8 +38,8 @@ def running_totals(
 ) -> DataFrame:
     """For each of ``columns``, add ``<name>_through``, its sum up to and including the row, and ``<name>_total``.
 
-    Sums are taken within the groups ``by``, and null adds nothing. ``order`` should tell a group's rows apart, since tied rows
-    stay in one slice and are summed in no fixed order. The result also has ``SLICE``.
+    Sums are taken within the groups ``by``, and null adds nothing. ``order`` should tell a group's rows
+    apart, since tied rows stay in one slice and are summed in no fixed order. The result also has ``SLICE``.
     """
     sliced = slice_in_order(rows, by, order)
     all_slices = Window.partitionBy(*by)

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
+from callcast.functions.literals import array_literal
 from callcast.functions.times import as_wall_clock
-from callcast.runtime import small_frame
+from callcast.operators.joins import complete
 
-# 2^15 registers estimate a distinct count with a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# 2^14 registers estimate a distinct count with a standard error of about 0.8%.
+_SKETCH_BITS = 14
 
 
 def _column(name: str) -> Column:
@@ -48,8 +49,8 @@ def profile_table(table: DataFrame) -> DataFrame:
     for field in table.schema:
         by_type[field.dataType].append(field.name)
     found = reduce(DataFrame.union, (_profile_alike(table, names, kind) for kind, names in by_type.items()))
-    columns = small_frame(table.sparkSession, table.dtypes, "column_name string, data_type string")
-    return columns.join(F.broadcast(found.drop("place")), "column_name", "left").fillna(0)
+    counts = ["n", "null_count", "distinct_count"]
+    return complete(found.drop("place"), table.dtypes, "column_name string, data_type string", counts)
 
 
 def approx_profile(table: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def approx_profile(table: DataFrame) -> DataFrame:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n"),
-            F.count_if(_column(name).isNull()).alias("null_count"),
+            (F.count("*") - F.count(_column(name))).alias("null_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("distinct_estimate"),
         )
 
@@ -73,15 +74,12 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant over those rows.
     """
-
-    def summary(first: str, second: str) -> Column:
-        spread = F.sqrt(F.regr_sxx(first, second)) * F.sqrt(F.regr_syy(first, second))
-        return F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            F.regr_count(first, second).alias("n"),
-            F.try_divide(F.regr_sxy(first, second), spread).alias("correlation"),
-        )
-
-    summaries = F.array(*(summary(*pair) for pair in combinations(columns, 2)))
-    return table.agg(summaries.alias("pairs")).select(F.inline("pairs"))
+    pairs = list(combinations(enumerate(columns), 2))
+    places = array_literal([{"a": a, "b": b} for (a, _), (b, _) in pairs], "struct<a: int, b: int>")
+    numbers = table.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))
+    x, y = F.get("numbers", "a"), F.get("numbers", "b")
+    known = numbers.select("numbers", F.inline(places)).where(x.isNotNull() & y.isNotNull())
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    found = known.groupBy("a", "b").agg(F.count("*").alias("n"), correlation.alias("correlation"))
+    wanted = [(*first, *second) for first, second in pairs]
+    return complete(found, wanted, "a int, column_a string, b int, column_b string", ["n"]).drop("a", "b")

@@ -17,18 +17,17 @@ from callcast.functions.flags import class_indicator, is_binary
 from callcast.functions.numbers import steps_reached
 from callcast.operators.ordering import max_from_here_on, running_totals
 
-CONFUSION = ("tp", "fp", "tn", "fn")
-
 
 def labelled_scores(rows: DataFrame, score: str, label: str, by: Sequence[str | Column] = ()) -> DataFrame:
     """Rows as labelled scores. Those without a numeric score and a 0/1 label cannot be evaluated."""
-    known = rows.where(F.col(score).isNotNull() & ~F.isnan(score) & is_binary(F.col(label)))
-    return known.select(
-        *by,
+    known = F.col(score).isNotNull() & ~F.isnan(score) & is_binary(F.col(label))
+    case = F.struct(
         F.col(score).cast("double").alias("score"),
         class_indicator(F.col(label), 1).alias("pos"),
         class_indicator(F.col(label), 0).alias("neg"),
     )
+    # A filter would be pushed into a computed score and evaluate the whole model three times over.
+    return rows.select(*by, F.inline(F.when(known, F.array(case))))
 
 
 def groups_of(scores: DataFrame, *but: str) -> list[str]:

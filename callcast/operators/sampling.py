@@ -174,6 +174,7 @@ def borrow_values(rows: DataFrame, key: str, columns: Sequence[str], name: str,
     The rows are put in a ring in random order and each takes the values of the next, so every row's
     values are used exactly once.
     """
-    ring = rank_rows(rows.withColumn("_ring", F.lit(0)), ["_ring"], [random_draw([F.lit(name), key], seed), key], "_place", "_size")
+    order = [random_draw([F.lit(name), key], seed), key]
+    ring = rank_rows(rows.withColumn("_ring", F.lit(0)), ["_ring"], order, "_place", "_size")
     lenders = ring.select((F.col("_place") % F.col("_size") + 1).alias("_place"), F.struct(*columns).alias(name))
     return ring.join(lenders, "_place").select(*rows.columns, name)

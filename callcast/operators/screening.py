@@ -9,15 +9,9 @@ from pyspark.sql import functions as F
 
 from callcast.functions.flags import is_binary
 from callcast.operators.encoding import value_counts
+from callcast.operators.joins import complete
 from callcast.operators.ordering import running_totals
 from callcast.operators.roc import area, class_sums
-from callcast.runtime import small_frame
-
-
-def _for_every_column(results: DataFrame, columns: Sequence[str], zeros: Sequence[str]) -> DataFrame:
-    """Give each column a row, also when there was no data to say anything about it."""
-    names = small_frame(results.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(F.broadcast(results), "column_name", "left").fillna(0, list(zeros))
 
 
 def label_leak_scan(rows: DataFrame, columns: Sequence[str], label: str, min_pure_rows: int = 30) -> DataFrame:
@@ -37,7 +31,7 @@ def label_leak_scan(rows: DataFrame, columns: Sequence[str], label: str, min_pur
     results = swept.groupBy("column_name").agg(
         F.sum("levels").alias("levels"), area(tp="pos_through").alias("auc"), F.sum("pure_rows").alias("pure_rows")
     )
-    return _for_every_column(results, columns, ["levels", "pure_rows"])
+    return complete(results, zip(columns), "column_name string", ["levels", "pure_rows"])
 
 
 def population_stability(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,4 +51,4 @@ def population_stability(old: DataFrame, new: DataFrame, columns: Sequence[str])
         F.greatest(index, F.lit(0.0)).alias("stability_index"),
         F.sum(F.when(F.col("old") == 0, F.col("new"))).alias("unseen_rows"),
     )
-    return _for_every_column(results, columns, ["bins", "stability_index", "unseen_rows"])
+    return complete(results, zip(columns), "column_name string", ["bins", "stability_index", "unseen_rows"])

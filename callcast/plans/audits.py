@@ -52,7 +52,7 @@ def label_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timezone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per logged zone: check-ins that a clock change skips or repeats, and the error of reading them as Amsterdam time."""
+    """Per logged zone: check-ins that a clock change skips or repeats, and the error of ignoring the zone."""
     # Check-ins fall on few distinct times, so counting first leaves little to convert.
     checkins = read_calls(spark, data_dir).groupBy("timezone_hotel", "checkin").count()
     checkin, zone = F.col("checkin"), F.col("zone")

@@ -43,7 +43,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per true class, among the calls that both models scored: what each flags, and how often they differ."""
     both = align_predictions(spark, data_dir).dropna()
     differing = both.withColumn("disagreements", (F.col("glm_predictions") != F.col("rf_predictions")).cast("int"))
-    return comparison.compare_models(differing, ["actual_results"], ["glm_predictions", "rf_predictions", "disagreements"])
+    counted = ["glm_predictions", "rf_predictions", "disagreements"]
+    return comparison.compare_models(differing, ["actual_results"], counted)
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ FULL JOIN (SELECT call_id, core_topic, score AS rf_score FROM {SCORED_CALLS} WHE
 
 COMPARE_MODELS = f"""
 SELECT actual_results, count(*) AS n, sum(glm_predictions)::BIGINT AS glm_predictions,
-       sum(rf_predictions)::BIGINT AS rf_predictions, count(*) FILTER (glm_predictions <> rf_predictions) AS disagreements
+       sum(rf_predictions)::BIGINT AS rf_predictions,
+       count(*) FILTER (glm_predictions <> rf_predictions) AS disagreements
 FROM ({ALIGN_PREDICTIONS}) WHERE glm_score IS NOT NULL AND rf_score IS NOT NULL
 GROUP BY actual_results
 """
@@ -58,7 +59,7 @@ WITH placed AS (
     FROM placed GROUP BY model_name, decile
 )
 SELECT *,
-       sum(positives) OVER (PARTITION BY model_name ORDER BY decile) / nullif(sum(positives) OVER model, 0) AS captured_share,
+       sum(positives) OVER (model ORDER BY decile) / nullif(sum(positives) OVER model, 0) AS captured_share,
        (positives / n) / nullif(sum(positives) OVER model / sum(n) OVER model, 0) AS lift
 FROM deciles WINDOW model AS (PARTITION BY model_name)
 """
@@ -84,13 +85,15 @@ WITH shared AS (
     SELECT model_a, model_b, core_topic, sum(outscored) FILTER (side = 1) AS a, sum(outscored) FILTER (side = -1) AS b
     FROM placed GROUP BY model_a, model_b, call_id, core_topic
 ), pairs AS (
-    SELECT model_a, model_b, count(*) FILTER (core_topic = 1) AS positives, count(*) FILTER (core_topic = 0) AS negatives,
+    SELECT model_a, model_b,
+           count(*) FILTER (core_topic = 1) AS positives, count(*) FILTER (core_topic = 0) AS negatives,
            avg(a) FILTER (core_topic = 1) / (2 * negatives) AS auc_a,
            avg(b) FILTER (core_topic = 1) / (2 * negatives) AS auc_b,
            sqrt(var_samp(a - b) FILTER (core_topic = 1) / pow(2 * negatives, 2) / positives
                 + var_samp(a - b) FILTER (core_topic = 0) / pow(2 * positives, 2) / negatives) AS std_error
     FROM per_call GROUP BY model_a, model_b
 )
-SELECT model_a, model_b, positives + negatives AS n, auc_a, auc_b, std_error, (auc_a - auc_b) / nullif(std_error, 0) AS z
+SELECT model_a, model_b, positives + negatives AS n, auc_a, auc_b, std_error,
+       (auc_a - auc_b) / nullif(std_error, 0) AS z
 FROM pairs WHERE positives >= 2 AND negatives >= 2
 """

@@ -28,7 +28,8 @@ def _profile(column: str, data_type: str) -> str:
 def _correlation(first: str, second: str) -> str:
     return f"""
         SELECT '{first}' AS column_a, '{second}' AS column_b, count(*) AS n,
-               if(min({first}) < max({first}) AND min({second}) < max({second}), corr({first}, {second}), NULL) AS correlation
+               if(min({first}) < max({first}) AND min({second}) < max({second}), corr({first}, {second}), NULL)
+                   AS correlation
         FROM features WHERE {first} IS NOT NULL AND {second} IS NOT NULL"""
 
 
@@ -38,7 +39,8 @@ PROFILE_TABLE = " UNION ALL ".join(
 
 CLASS_COUNTS = """
 SELECT call_month, core_topic, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY call_month) AS share
-FROM (SELECT unnest([coalesce(strftime(call_start_time, '%Y-%m'), 'unknown'), 'all']) AS call_month, core_topic FROM calls)
+FROM (SELECT unnest([coalesce(strftime(call_start_time, '%Y-%m'), 'unknown'), 'all']) AS call_month, core_topic
+      FROM calls)
 GROUP BY call_month, core_topic
 """
 

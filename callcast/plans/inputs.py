@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain.features import KEY, LABEL, usable_calls
+from callcast.domain.history import CallHistory
 from callcast.domain.scores import MODEL, current_scores
 from callcast.functions.flags import is_binary
 from callcast.operators.roc import labelled_scores
 from callcast.operators.sampling import three_way_split
 from callcast.runtime import spread
-from callcast.sources.schemas import CALL_SCORES, CALLS
+from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, CALL_SCORES, CALLS
+from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls, read_table
 
 
@@ -27,6 +29,13 @@ def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_scores(scored_calls(spark, data_dir), "score", LABEL, [MODEL])
 
 
+def merged_history(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The stored history after the whole feed and all outcomes are merged into it."""
+    history = CallHistory(outputs, read_calls(spark, data_dir, *CALLS.optional))
+    history.merge(read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES))
+    return history.read()
+
+
 def modelling_calls(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The usable rows of the modelling table, followed by the columns of the history named in ``keep``."""
     calls = read_calls(spark, data_dir, *(name for name in keep if name in CALLS.optional))

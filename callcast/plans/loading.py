@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from callcast.domain import features, messages
 from callcast.domain.features import KEY
-from callcast.domain.history import CallHistory, FeatureStore
+from callcast.domain.history import FeatureStore
 from callcast.functions.times import wall_seconds
+from callcast.plans.inputs import merged_history
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, CALLS, TIME_COLUMNS
 from callcast.sources.store import AppendTable, Outputs
 from callcast.sources.tables import read_calls, read_stored, read_table
@@ -68,13 +69,6 @@ def ingest_call_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return loaded.read().select(*shown).union(messages.typed_messages(quarantine.read()).select(*shown))
 
 
-def merged_history(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
-    """The stored history after the whole feed and all outcomes are merged into it."""
-    history = CallHistory(outputs, read_calls(spark, data_dir, *CALLS.optional))
-    history.merge(read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES))
-    return history.read()
-
-
 def upsert_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new calls, corrections and late labels into a stored copy of the history.
 

@@ -33,7 +33,8 @@ FROM (
 INGEST_CALL_FEED = f"""
 SELECT message_id, sent_at, call_id, {_TIMES},
        (texts - list_count([{_TIMES}]))::INT AS unreadable_times,
-       CASE WHEN call_id IS NULL THEN 'no_call_id' WHEN call_start_time IS NULL THEN 'no_start' ELSE 'accepted' END AS status
+       CASE WHEN call_id IS NULL THEN 'no_call_id' WHEN call_start_time IS NULL THEN 'no_start'
+            ELSE 'accepted' END AS status
 FROM (SELECT DISTINCT message_id, sent_at, call_id, list_count([{_TIMES}]) AS texts, {PARSED_TIMES} FROM call_feed)
 """
 

@@ -13,10 +13,10 @@ from callcast.models import logistic_selection, logistic_training
 from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import Fit, logistic_trainer
+from callcast.operators.joins import complete
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
-from callcast.plans.inputs import in_split, modelling_calls, split_calls
-from callcast.plans.loading import merged_history
+from callcast.plans.inputs import in_split, merged_history, modelling_calls, split_calls
 from callcast.runtime import small_frame
 from callcast.sources.schemas import CALL_FEED
 from callcast.sources.store import Outputs
@@ -130,7 +130,8 @@ def cross_validate_logistic(
 def monthly_backtest(spark: SparkSession, data_dir: str, min_train: int = 500) -> DataFrame:
     """Replay history: judge each month's calls with a model fitted to all the months before."""
     start = F.col("call_start_time")
-    calls = modelling_calls(spark, data_dir, "call_start_time").withColumn("month", 100 * F.year(start) + F.month(start))
+    calls = modelling_calls(spark, data_dir, "call_start_time")
+    calls = calls.withColumn("month", 100 * F.year(start) + F.month(start))
     results = logistic_selection.backtest(calls, LABEL, CALL_TIME_PREDICTORS, "month", min_train)
     month = F.format_string("%04d-%02d", F.floor(F.col("month") / 100), F.col("month") % 100)
     return results.select(month.alias("call_month"), "n_train", "n_test", "auc", "log_loss")
@@ -152,5 +153,4 @@ def leakage_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     flagged = threshold_classify(F.col("cutoff"), PROBABILITY_THRESHOLD)
     results = roc_area(scores, F.sum(flagged * F.col("pos")).alias("tp"), F.sum(flagged * F.col("neg")).alias("fp"))
     counts = ["n", "positives", "tp", "fp"]
-    variants = small_frame(spark, zip(names), "variant string").join(F.broadcast(results), "variant", "left")
-    return variants.fillna(0, counts).select("variant", *counts, "auc")
+    return complete(results, zip(names), "variant string", counts).select("variant", *counts, "auc")

@@ -85,7 +85,8 @@ FROM levels GROUP BY column_name, level
 DESIGN_MATRIX = f"""
 WITH usable AS {USABLE_CALLS}
 SELECT call_id, term, value FROM (
-    UNPIVOT (SELECT 1::BIGINT AS intercept, COLUMNS(* EXCLUDE (core_topic, call_source, call_start_day))::BIGINT FROM usable)
+    UNPIVOT (SELECT 1::BIGINT AS intercept, COLUMNS(* EXCLUDE (core_topic, call_source, call_start_day))::BIGINT
+             FROM usable)
     ON COLUMNS(* EXCLUDE (call_id)) INTO NAME term VALUE value
 ) WHERE value <> 0
 UNION ALL

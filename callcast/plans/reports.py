@@ -18,12 +18,13 @@ from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_training import fit_logistic
 from callcast.operators import roc
 from callcast.operators.comparison import compare_models
+from callcast.operators.joins import complete
 from callcast.operators.sampling import DEFAULT_SEED, three_way_split
 from callcast.operators.thresholds import select_threshold
 from callcast.plans.forest import MODEL_TABLE as FOREST_TABLE
 from callcast.plans.inputs import in_split, split_calls
 from callcast.plans.logistic import MODEL_TABLE as LOGISTIC_TABLE
-from callcast.runtime import small_frame
+from callcast.runtime import spread
 from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls
 
@@ -61,7 +62,8 @@ def model_report(
     run = Outputs(spark, out_dir)
     run.claim(calls, asdict(settings))
 
-    table = run.stage("features", lambda: feature_table(calls.withColumn("problems", problem_list(calls)), "problems"))
+    checked = spread(calls).withColumn("problems", problem_list(calls))
+    table = run.stage("features", lambda: feature_table(checked, "problems"))
     usable = F.col("problems") == ""
     run.stage("unusable_calls", lambda: table.where(~usable))
     splits = run.stage("splits", lambda: three_way_split(table.where(usable).drop("problems"), KEY, seed))
@@ -102,8 +104,7 @@ def _verdicts(scores: DataFrame, cutoffs: dict[str, float]) -> DataFrame:
     cells = {"tp": flagged * pos, "fp": flagged * neg, "tn": (1 - flagged) * neg, "fn": (1 - flagged) * pos}
     results = roc.roc_area(scores, *(F.sum(cases).alias(name) for name, cases in cells.items()))
     wanted = ((model, split, cutoffs[model]) for model, split in product(cutoffs, ("test", "validate")))
-    rows = small_frame(scores.sparkSession, wanted, f"{MODEL} string, split string, cutoff double")
-    filled = rows.join(F.broadcast(results), [MODEL, "split"], "left").fillna(0, ["n", *cells])
+    filled = complete(results, wanted, f"{MODEL} string, split string, cutoff double", ["n", *cells])
     return filled.select(MODEL, "split", "n", "cutoff", *cells, "auc")
 
 

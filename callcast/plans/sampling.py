@@ -31,10 +31,10 @@ def three_way_split(
     require_unique_key(table, KEY)
     assigned = sampling.three_way_split(table, KEY, seed)
     sets = (
-        outputs.publish(name, assigned.where(in_split(name)).drop("split")).select(KEY, LABEL, F.lit(name).alias("split"))
+        outputs.publish(name, assigned.where(in_split(name)).drop("split")).withColumn("split", F.lit(name))
         for name in SPLITS
     )
-    written = reduce(DataFrame.union, sets)
+    written = reduce(DataFrame.union, sets).select(KEY, LABEL, "split")
     sampling.require_partition(table, written, KEY)
     return written
 

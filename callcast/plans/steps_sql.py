@@ -8,7 +8,8 @@ def _clock(seconds: str, zone: str = "'UTC'") -> str:
 
 
 def _index(column: str, order: str = "") -> str:
-    return f"if({column} IS NULL, NULL, dense_rank() OVER (ORDER BY {order or column} NULLS LAST))::INT AS {column}_index"
+    place = f"dense_rank() OVER (ORDER BY {order or column} NULLS LAST)"
+    return f"if({column} IS NULL, NULL, {place})::INT AS {column}_index"
 
 
 SCAN_TABLE = "SELECT * FROM calls"

@@ -14,6 +14,7 @@ from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callcast.operators.joins import null_safe_join
@@ -96,9 +97,9 @@ class AppendTable:
             stored = self.read().join(rows.select(folders).distinct(), folders, "left_semi") if folders else self.read()
             rows = rows.join(stored, self.keys, "left_anti")
         if folders:
-            # Ranges keep the files per folder few, yet split a folder too large for one task.
+            # Ranges keep a folder's files few, yet split a large folder; the hash mixes the small ones in.
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *folders, *self.keys)
+            rows = rows.repartitionByRange(tasks, F.xxhash64(*folders), *self.keys)
         self.table.write(rows, "append")
 
     def read(self) -> DataFrame:

@@ -23,7 +23,8 @@ LABEL_DEADLINE_HOURS = 48
 
 
 def _accepted_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    return messages.typed_messages(messages.accepted_messages(stream_table(spark, data_dir, CALL_FEED, files_per_batch)))
+    feed = stream_table(spark, data_dir, CALL_FEED, files_per_batch)
+    return messages.typed_messages(messages.accepted_messages(feed))
 
 
 def _live_features(raw: DataFrame) -> DataFrame:
@@ -87,7 +88,11 @@ def stream_hourly_volume(
 
     Keeps ``hourly_volume``.
     """
-    counted = {"messages": F.col("message_id"), "calls": F.col(KEY), "cancel_calls": F.when(F.col("cancel_start") == 1, F.col(KEY))}
+    counted = {
+        "messages": F.col("message_id"),
+        "calls": F.col(KEY),
+        "cancel_calls": F.when(F.col("cancel_start") == 1, F.col(KEY)),
+    }
     # A stream cannot count distinct values, but it can pass each one on once and count those.
     sightings = _accepted_stream(spark, data_dir, files_per_batch).select(
         hour_start(F.col("call_start_time")).alias("hour_start"),
@@ -110,7 +115,7 @@ def stream_label_calls(
     """
     feed = stream_table(spark, data_dir, CALL_FEED, files_per_batch).where(F.col(KEY).isNotNull())
     outcomes = stream_table(spark, data_dir, CALL_OUTCOMES, files_per_batch).where(messages.is_usable_outcome())
-    records = feed.select(KEY, "sent_at").unionByName(outcomes.select(KEY, LABEL, *OUTCOME_ORDER), allowMissingColumns=True)
+    records = feed.unionByName(outcomes, allowMissingColumns=True).select(KEY, "sent_at", LABEL, *OUTCOME_ORDER)
     per_call = records.groupBy(KEY).agg(
         F.min("sent_at").alias("first_sent_at"),
         F.min("recorded_at").alias("first_labelled_at"),

@@ -6,7 +6,15 @@ from datetime import timedelta
 
 from tests.support import at, write_tables
 
-ZONES = ["Europe/Amsterdam", "America/New_York", "Asia/Calcutta", "Australia/Lord_Howe", "America/Sao_Paulo", "EST", "UTC"]
+ZONES = [
+    "Europe/Amsterdam",
+    "America/New_York",
+    "Asia/Calcutta",
+    "Australia/Lord_Howe",
+    "America/Sao_Paulo",
+    "EST",
+    "UTC",
+]
 NOT_ZONES = ["", "europe/paris", "Europe/Paris ", "+02:00", "PST", "Z", "SystemV/EST5", "Europe/Atlantis"]
 SOURCES = ["web", "Web", "web ", "", "app", "réception", "a=b", "it's", "～", "\U0001f4de"]
 
@@ -95,7 +103,8 @@ class _Maker(random.Random):
         model = self.choice(["glm", "glm", "rf", "rf", "RF", "narrow"])
         usual = {"glm": self.random(), "narrow": 0.5 + self.random() * 1e-7}.get(model, self.randint(0, 10) / 10)
         value = self.sometimes(usual, math.nan, -1.0, 60.0, 0.0, 0.6, 1.0, 0.1 + 0.2, 0.7 + 0.1, 0.5, chance=0.15)
-        return {"score_id": number, "scored_at": self.logged_at(), "call_id": self.hot(900), "model_name": model, "score": value}
+        record = {"score_id": number, "scored_at": self.logged_at(), "call_id": self.hot(900)}
+        return record | {"model_name": model, "score": value}
 
     def with_copies(self, rows):
         rows = rows + self.sample(rows, len(rows) // 10) + rows[:1] * (len(rows) // 3)
@@ -120,7 +129,11 @@ def write_awkward_tables(folder, seed=7):
         scores += [make.score(len(scores) + i) | {"call_id": key, "model_name": model} for i, key in enumerate(chosen)]
     lists = ["opt_out", "opt_out", "Opt_out", "pilot"]
     exclusions = [
-        {"call_id": make.sometimes(make.randint(2, 1_200)), "list_name": make.choice(lists), "added_at": make.logged_at()}
+        {
+            "call_id": make.sometimes(make.randint(2, 1_200)),
+            "list_name": make.choice(lists),
+            "added_at": make.logged_at(),
+        }
         for _ in range(300)
     ]
     hotels = [

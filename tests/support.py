@@ -4,13 +4,16 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from callcast.sources import schemas
+from callcast.sources.store import VersionedTable
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -58,7 +61,8 @@ def outcome(outcome_id, call_id, core_topic, recorded_at="2019-03-02 09:00"):
 
 
 def score(score_id, call_id, value, model_name="glm", scored_at="2019-03-01 09:00"):
-    return {"score_id": score_id, "scored_at": at(scored_at), "call_id": call_id, "model_name": model_name, "score": value}
+    record = {"score_id": score_id, "scored_at": at(scored_at), "call_id": call_id}
+    return record | {"model_name": model_name, "score": value}
 
 
 def add_file(folder, table, rows):
@@ -133,5 +137,29 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_writing(table, skip=0):
+    """Expect the block to be stopped at a write to the named table, which leaves an unfinished version behind."""
+    write, seen = VersionedTable.write, []
+
+    def write_or_stop(self, rows, label="snapshot"):
+        if self.path.endswith(f"/{table}"):
+            seen.append(label)
+            if len(seen) > skip:
+                remains = Path(self.path) / f"version={len(list(Path(self.path).glob('version=*'))) + 1}/batch={label}"
+                remains.mkdir(parents=True)
+                # A deliberately corrupted file, as a killed task might leave.
+                (remains / "part-0.parquet").write_bytes(b"PAR1 cut short")
+                raise Stopped(f"stopped at {table}")
+        write(self, rows, label)
+
+    with mock.patch.object(VersionedTable, "write", write_or_stop), pytest.raises(Exception, match="stopped at"):
+        yield
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
