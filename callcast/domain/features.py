@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.functions.flags import conjunction_flag, is_binary, presence_flag
+from callcast.functions.flags import all_of, conjunction_flag, is_binary, presence_flag
 from callcast.functions.times import (
     DAY_SECONDS,
     WEEKDAYS,
@@ -142,10 +142,7 @@ def problem_list(calls: DataFrame) -> Column:
 
 def accepted_calls(calls: DataFrame) -> DataFrame:
     """The calls without a problem. The conditions are on stored columns, so they reach the Parquet scan."""
-    accepted = F.lit(True)
-    for applies in call_problems(calls).values():
-        accepted &= ~applies
-    return calls.where(accepted)
+    return calls.where(all_of(~applies for applies in call_problems(calls).values()))
 
 
 def rejected_calls(calls: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ class CallHistory:
         """
         feed, outcomes = feed.select(*CALL_FEED.required), outcomes.select(*CALL_OUTCOMES.required)
         messages = current_messages(feed)
-        waiting = self.unmatched_outcomes.read(within=feed.select(KEY).distinct())
+        waiting = current_outcomes(self.unmatched_outcomes.read()).join(feed.select(KEY).distinct(), KEY, "left_semi")
         labels = current_outcomes(outcomes.unionByName(waiting))
         updates = checkpoint(_MESSAGE.pack(messages).join(_OUTCOME.pack(labels), KEY, "full"))
         stored = self.calls.read(within=broadcast_if_small(updates.select(KEY)))

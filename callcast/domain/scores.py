@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.domain.features import KEY, has_valid_flags, with_predictors
-from callcast.functions.flags import threshold_classify
+from callcast.domain.features import KEY, LEAKY_FLAG, has_valid_flags, with_predictors
+from callcast.functions.flags import all_of, threshold_classify
+from callcast.models.forest import Forest
 from callcast.models.logistic import LogisticModel
+from callcast.operators.encoding import has_known_levels
 from callcast.operators.records import latest_per_key
 
 MODEL = "model_name"
@@ -35,16 +37,26 @@ def current_scores(log: DataFrame) -> DataFrame:
     return latest_per_key(records, [KEY, MODEL], SCORE_ORDER).where(is_valid_score()).drop(*SCORE_ORDER)
 
 
-def score_messages(messages: DataFrame, model: LogisticModel) -> DataFrame:
-    """Score typed messages. ``status`` says why one has no ``probability`` and is neither flagged nor cleared."""
-    complete = has_valid_flags()
-    for predictor in model.predictors:
-        complete &= F.col(predictor.name).isNotNull()
-    status = F.when(~complete, "incomplete").when(~model.knows_levels(), "unseen_level").otherwise("scored")
+def _model_flag(model: LogisticModel | Forest, probability: Column) -> Column:
+    if model.cutoff is not None:
+        return threshold_classify(probability, model.cutoff, inclusive=True)
+    return threshold_classify(probability, VOTE_THRESHOLD if isinstance(model, Forest) else PROBABILITY_THRESHOLD)
+
+
+def score_messages(messages: DataFrame, model: LogisticModel | Forest) -> DataFrame:
+    """Score typed messages, and flag them at the model's own cutoff or else the usual threshold.
+
+    ``status`` says why a message has no ``probability`` and is neither flagged nor cleared.
+    """
+    names = [predictor.name for predictor in model.predictors]
+    if LEAKY_FLAG in names:
+        raise ValueError(f"this model needs {LEAKY_FLAG}, which cannot be known for a new call")
+    complete = has_valid_flags() & all_of(F.col(name).isNotNull() for name in names)
+    status = F.when(~complete, "incomplete").when(~has_known_levels(model.levels), "unseen_level").otherwise("scored")
     return (
         with_predictors(messages)
         .withColumn("status", status)
         .withColumn("probability", F.when(F.col("status") == "scored", model.probability()))
-        .withColumn("flagged", threshold_classify(F.col("probability"), PROBABILITY_THRESHOLD))
+        .withColumn("flagged", _model_flag(model, F.col("probability")))
         .select(KEY, "message_id", "status", "probability", "flagged")
     )

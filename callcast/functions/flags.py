@@ -1,8 +1,18 @@
-"""Integer 0/1 flags."""
+"""Conditions and integer 0/1 flags."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every one of the conditions holds; true if there is none."""
+    return reduce(and_, conditions, F.lit(True))
 
 
 def is_binary(value: Column) -> Column:

@@ -18,9 +18,9 @@ WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 _SECONDS_FROM_YEAR_1_TO_1970 = 62_135_596_800
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-PLAIN_TIME_TEXT = rf"\A{_DATE}( {_TIME})?\z"
-ISO_TIME_TEXT = rf"\A{_DATE}([ T]{_TIME}(\.[0-9]+)?)?\z"
+_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
+PLAIN_TIME_TEXT = rf"\A{_DATE}( {_MINUTE}:[0-5][0-9])?\z"
+ISO_TIME_TEXT = rf"\A{_DATE}([ T]{_MINUTE}(:[0-5][0-9](\.[0-9]+)?)?)?\z"
 
 
 def _after_1970(amount: Column, unit: str) -> Column:

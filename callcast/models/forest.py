@@ -64,13 +64,21 @@ def _nested(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
 
 @dataclass(frozen=True)
 class Forest:
-    """Classification trees that each cast one vote per row."""
+    """Classification trees that each cast one vote per row, and the vote share chosen as ``cutoff``, if any."""
 
     binning: Binning
     settings: ForestSettings
     trees: Sequence[Tree]
     cutoff: float | None = None
 
+    @property
+    def predictors(self) -> tuple[Predictor, ...]:
+        return self.binning.predictors
+
+    @property
+    def levels(self) -> dict[str, list]:
+        return self.binning.levels
+
     def cut(self, max_depth: int) -> Forest:
         """The forest that the same settings grow with a lower ``max_depth``."""
         trees = [tree.cut(max_depth) for tree in self.trees]
@@ -78,7 +86,7 @@ class Forest:
 
     def votes(self) -> Column:
         """The number of trees that vote for class 1; null if a predictor is."""
-        index = vote_index(self.trees, len(self.binning.predictors))
+        index = vote_index(self.trees, len(self.predictors))
 
         @F.arrow_udf("int")
         def votes(*columns: pa.Array) -> pa.Array:
@@ -87,7 +95,8 @@ class Forest:
 
         return votes(*self.binning.columns())
 
-    def vote_share(self) -> Column:
+    def probability(self) -> Column:
+        """The share of the votes that go to class 1."""
         return self.votes() / len(self.trees)
 
     def classify(self, votes: Column, cutoff_percent: int | Column = 50) -> Column:
@@ -96,7 +105,7 @@ class Forest:
 
     def gini_shares(self) -> dict[str, float]:
         """Each predictor's share of the decrease in Gini impurity; all zero if no tree splits."""
-        predictors = self.binning.predictors
+        predictors = self.predictors
         decrease = sum(tree.impurity_decrease(len(predictors)) for tree in self.trees)
         return {p.name: float(part / (decrease.sum() or 1)) for p, part in zip(predictors, decrease, strict=True)}
 
@@ -148,12 +157,12 @@ class Forest:
         arrays = F.arrays_zip("predictor", "left", "class_0", "class_1", "left_bins")
         nodes = stored.select("tree", F.posexplode(arrays).alias("place", "node")).select("tree", "place", "node.*")
         predictor, inner = F.col("predictor"), F.col("predictor") != LEAF
-        names = [p.name for p in self.binning.predictors]
+        names = [p.name for p in self.predictors]
 
         def by_predictor(values: dict[str, list], item_type: str) -> Column:
             return F.get(array_literal([values.get(name) for name in names], f"array<{item_type}>"), predictor)
 
-        edges, levels = by_predictor(self.binning.edges, "double"), by_predictor(self.binning.levels, "string")
+        edges, levels = by_predictor(self.binning.edges, "double"), by_predictor(self.levels, "string")
         return nodes.select(
             "tree",
             (F.col("place") + 1).cast("long").alias("node"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from callcast.models.forest import Binning
 from callcast.models.trees import Sample
 from callcast.operators.encoding import Predictor
+from callcast.operators.records import repeat_rows
 from callcast.runtime import cached, checkpoint
 
 _CELLS_PER_BLOCK = 8_192
@@ -109,9 +110,9 @@ class Cells:
 
 def _in_pieces(cells: DataFrame) -> DataFrame:
     """Cut large cells up, so that drawing their rows one by one is spread over many tasks."""
-    first = F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(_TRACKED_ROWS_PER_CELL)))
-    size = F.least(F.col("rows") - F.col("first"), F.lit(_TRACKED_ROWS_PER_CELL))
-    return cells.withColumn("first", first).withColumn("rows", size)
+    pieces = repeat_rows(cells, F.ceil(F.col("rows") / _TRACKED_ROWS_PER_CELL), "piece")
+    remaining = F.col("rows") - F.col("piece") * _TRACKED_ROWS_PER_CELL
+    return pieces.withColumn("rows", F.least(remaining, F.lit(_TRACKED_ROWS_PER_CELL)))
 
 
 def _in_blocks(cells: DataFrame, bin_names: Sequence[str], at_most: int, tracked: bool) -> DataFrame:

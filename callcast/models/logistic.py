@@ -34,6 +34,7 @@ class LogisticModel:
 
     ``levels`` lists each category's levels in training, baseline first. ``separated`` names the terms
     seen in one class only; they have no finite estimate, so such a fit does not count as ``converged``.
+    ``cutoff`` is the probability from which to flag, if one has been chosen.
     """
 
     predictors: tuple[Predictor, ...]
@@ -61,14 +62,8 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The probability of class 1; null if a predictor is. An unseen level counts as the baseline."""
-        return _probability(self.predictors, self.levels, array_literal(self.weights(self.levels), "array<double>"))
-
-    def knows_levels(self) -> Column:
-        """Whether all of a row's category values occurred in training."""
-        known = F.lit(True)
-        for name, levels in self.levels.items():
-            known &= level_code(name, levels) > 0
-        return known
+        weights = array_literal(self.weights(self.levels), "array<double>")
+        return to_probability(_log_odds(self.predictors, self.levels, weights))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per term."""
@@ -90,27 +85,36 @@ class LogisticModel:
         return cls(**fields)
 
 
-def _probability(predictors: Sequence[Predictor], levels: Levels, weights: Column) -> Column:
+def to_probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def surprise(log_odds: Column) -> Column:
+    """Minus the log of the probability, exact also where the probability itself rounds to 0 or 1."""
+    return F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(-log_odds, F.lit(0.0))
+
+
+def _log_odds(predictors: Sequence[Predictor], levels: Levels, weights: Column) -> Column:
     log_odds = weights[0][0]
     for place, predictor in enumerate(predictors, 1):
         if predictor.categorical:
             log_odds += F.get(weights[place], level_code(predictor.name, levels[predictor.name]))
         else:
             log_odds += weights[place][0] / predictor.unit * F.col(predictor.name)
-    return 1 / (1 + F.exp(-log_odds))
+    return log_odds
 
 
 def score_by_part(
     rows: DataFrame, part: str, models: Mapping[int, LogisticModel], unseen_as_baseline: bool = True
 ) -> DataFrame:
-    """Add ``probability`` from the model of each row's integer ``part``; rows without a model are left out.
+    """Add ``log_odds`` from the model of each row's integer ``part``; rows without a model are left out.
 
     The models share their predictors, and are broadcast as one row each. Without ``unseen_as_baseline``,
-    a level that its model never saw makes the probability null.
+    a level that its model never saw gives null.
     """
     first = next(iter(models.values()))
     levels = {name: sorted({v for model in models.values() for v in model.levels[name]}) for name in first.levels}
     weights = ((number, model.weights(levels, unseen_as_baseline)) for number, model in models.items())
     table = small_frame(rows.sparkSession, weights, f"`{part}` int, _weights array<array<double>>")
-    probability = _probability(first.predictors, levels, F.col("_weights"))
-    return rows.join(F.broadcast(table), part).select(*rows.columns, probability.alias("probability"))
+    log_odds = _log_odds(first.predictors, levels, F.col("_weights"))
+    return rows.join(F.broadcast(table), part).select(*rows.columns, log_odds.alias("log_odds"))

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.models.logistic import LogisticModel, score_by_part
+from callcast.models.logistic import LogisticModel, score_by_part, surprise, to_probability
 from callcast.models.logistic_training import Fit, LogisticTrainer, logistic_trainer
 from callcast.operators.encoding import Predictor
 from callcast.operators.joins import complete
-from callcast.operators.performance import log_loss
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.runtime import small_frame
 
@@ -70,7 +69,8 @@ def out_of_fold_scores(rows: DataFrame, label: str, predictors: Sequence[Predict
     numbers = range(1, folds + 1)
     with logistic_trainer(rows, label, predictors, part="fold") as trainer:
         models = trainer.fit([Fit(parts=set(numbers) - {fold}) for fold in numbers])
-    return score_by_part(rows, "fold", dict(zip(numbers, models, strict=True)))
+    scored = score_by_part(rows, "fold", dict(zip(numbers, models, strict=True)))
+    return scored.select(*rows.columns, to_probability(F.col("log_odds")).alias("probability"))
 
 
 def backtest(rows: DataFrame, label: str, predictors: Sequence[Predictor], period: str, min_train: int) -> DataFrame:
@@ -88,7 +88,8 @@ def backtest(rows: DataFrame, label: str, predictors: Sequence[Predictor], perio
     if not models:
         return small_frame(rows.sparkSession, [], f"{schema}, n_test bigint, auc double, log_loss double")
     scored = score_by_part(rows, period, models, unseen_as_baseline=False)
-    scores = labelled_scores(scored, "probability", label, [period])
-    quality = roc_area(scores, log_loss().alias("log_loss"))
+    pos, neg, log_odds = F.col("pos"), F.col("neg"), F.col("cutoff")
+    log_loss = F.sum(pos * surprise(log_odds) + neg * surprise(-log_odds)) / F.sum(pos + neg)
+    quality = roc_area(labelled_scores(scored, "log_odds", label, [period]), log_loss.alias("log_loss"))
     filled = complete(quality, ((current, model.n) for current, model in models.items()), schema, ["n"])
     return filled.select(period, "n_train", F.col("n").alias("n_test"), "auc", "log_loss")

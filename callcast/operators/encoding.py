@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callcast.functions.flags import all_of
 from callcast.functions.literals import array_literal
 from callcast.operators.ordering import rank_rows
 
@@ -79,6 +80,11 @@ def level_code(column: str, levels: Sequence) -> Column:
     return F.array_position(array_literal(levels, "string"), F.col(column).cast("string")).cast("int")
 
 
+def has_known_levels(levels: Levels) -> Column:
+    """Whether a row's value in every column that ``levels`` describes is one of them."""
+    return all_of(level_code(name, values) > 0 for name, values in levels.items())
+
+
 def as_categorical(rows: DataFrame, levels: Levels) -> DataFrame:
     """Add ``<column>_index``, the ``level_code`` of every column that ``levels`` describes."""
     return rows.withColumns({f"{name}_index": level_code(name, values) for name, values in levels.items()})

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.runtime import small_frame
+from callcast.runtime import merge_group, small_frame
 
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
@@ -39,10 +40,14 @@ def broadcast_if_small(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> Data
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold a thousandth of the rows or more, from one pass with a fixed-size sketch."""
+    """Hashes of the keys that hold a thousandth of the rows or more, from one pass with fixed-size sketches."""
     top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
-    total, frequent = rows.agg(F.count("*"), top).first()
-    return [item for item, count in frequent if count >= max(MIN_HOT_ROWS, total / MAX_HOT_KEYS)]
+    total, counts = 0, Counter()
+    for _, size, frequent in rows.groupBy(merge_group()).agg(F.count("*"), top).collect():
+        total += size
+        counts.update(dict(frequent))
+    least = max(MIN_HOT_ROWS, total / MAX_HOT_KEYS)
+    return [item for item, count in counts.most_common(MAX_HOT_KEYS) if count >= least]
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -13,8 +13,11 @@ from callcast.runtime import checkpoint
 
 LEAST_PROBABILITY = 1e-15
 
+# Bin weights are summed as integers with this many bits after the point, so that all tasks agree on the edges.
+_WEIGHT_BITS = 44
 
-def log_loss(score: str = "cutoff", pos: str = "pos", neg: str = "neg") -> Column:
+
+def _log_loss(score: str, pos: str, neg: str) -> Column:
     """The aggregate for the mean of minus the log of the probability given to the true class."""
 
     def surprise(probability: Column) -> Column:
@@ -67,7 +70,7 @@ def weekly_performance(scores: DataFrame, week: str, pooled_weeks: int = 4) -> D
         F.sum(F.col("own_pos") + F.col("own_neg")).alias("n"),
         area("own_pos", "own_neg", "own_pos_through").alias("auc"),
         area("pos", "neg", "pos_through").alias("pooled_auc"),
-        log_loss("score", "own_pos", "own_neg").alias("log_loss"),
+        _log_loss("score", "own_pos", "own_neg").alias("log_loss"),
     ).where(F.col("n") > 0)
 
 
@@ -93,11 +96,12 @@ def _daily_histograms(dated: DataFrame, by: list[str], bin_share: float) -> Data
     share = F.coalesce(F.try_divide("pos", "positives"), F.lit(0.0))
     per_day = dated.groupBy(*by, "days", "score", "day_number").agg(*class_sums(), F.sum(share).alias("weight"))
     per_score = per_day.groupBy(*by, "days", "score").agg(
-        F.ceil(F.sum("weight") / bin_share * 2**44).alias("weight"),
+        F.ceil(F.sum("weight") / bin_share * 2**_WEIGHT_BITS).alias("weight"),
         F.collect_list(F.struct("day_number", "pos", "neg")).alias("by_day"),
     )
     weighed = running_totals(per_score, by, [F.desc("score")], ["weight"])
-    score_bin = F.shiftright(F.col("weight_through") - F.col("weight"), 44) + F.shiftright("weight_through", 44)
+    after = F.col("weight_through")
+    score_bin = F.shiftright(after - F.col("weight"), _WEIGHT_BITS) + F.shiftright(after, _WEIGHT_BITS)
     binned = weighed.select(*by, "days", score_bin.alias("bin"), F.inline("by_day"))
     return binned.groupBy(*by, "days", "bin", "day_number").agg(*class_sums())
 

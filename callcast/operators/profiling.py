@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 from callcast.functions.literals import array_literal
 from callcast.functions.times import as_wall_clock
 from callcast.operators.joins import complete
+from callcast.runtime import merge_group
 
 # 2^14 registers estimate a distinct count with a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -34,7 +35,7 @@ def _profile_alike(table: DataFrame, names: Sequence[str], data_type: DataType)
     """Profile columns of one type together, stacked into narrow (place, value) rows."""
     stacked = table.select(F.posexplode(F.array(*map(_column, names))).alias("place", "value"))
     return stacked.groupBy("place", "value").count().groupBy("place").agg(
-        F.lit(list(names))[F.col("place")].alias("column_name"),
+        array_literal(names, "string")[F.col("place")].alias("column_name"),
         F.sum("count").alias("n"),
         F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
@@ -55,18 +56,20 @@ def profile_table(table: DataFrame) -> DataFrame:
 
 def approx_profile(table: DataFrame) -> DataFrame:
     """One row per column, with its nulls and an estimated distinct count. No row is shuffled."""
-
-    def summary(name: str) -> Column:
-        # Hashing lets the sketch take any type, and empty text too.
-        hashed = F.when(_column(name).isNotNull(), F.xxhash64(_column(name)))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n"),
-            (F.count("*") - F.count(_column(name))).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias("distinct_estimate"),
-        )
-
-    return table.agg(F.array(*map(summary, table.columns)).alias("columns")).select(F.inline("columns"))
+    # Hashing lets a sketch take any type, and empty text too.
+    hashes = [F.when(_column(name).isNotNull(), F.xxhash64(_column(name))) for name in table.columns]
+    partial = table.groupBy(merge_group()).agg(
+        F.count("*").alias("n"),
+        F.array(*(F.count(_column(name)) for name in table.columns)).alias("filled"),
+        F.array(*(F.hll_sketch_agg(hashed, _SKETCH_BITS) for hashed in hashes)).alias("sketch"),
+    )
+    named = partial.withColumn("column_name", array_literal(table.columns, "string"))
+    found = named.select("n", F.inline(F.arrays_zip("column_name", "filled", "sketch"))).groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("n") - F.col("filled")).alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
+    return complete(found, zip(table.columns), "column_name string", ["n", "null_count", "distinct_estimate"])
 
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:

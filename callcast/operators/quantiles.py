@@ -78,7 +78,7 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, l
 
 
 def approx_percentiles(
-    values: DataFrame, by: Sequence[str], percentiles: Sequence[int], accuracy: int = 10_000
+    values: DataFrame, by: Sequence[str], percentiles: Sequence[int], accuracy: int = 4_000
 ) -> DataFrame:
     """Percentiles of ``value`` from a mergeable sketch, each within ``n / accuracy`` ranks, with the exact ``n``."""
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)

@@ -1,12 +1,16 @@
-"""Reducing logs with repeats and corrections to one record per key."""
+"""Keys and copies: one record per key from a log, many from a count, and checks on keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callcast.runtime import shuffle_tasks
+
+_SHORTEST_RUN = 256
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that comes last by the ``order`` columns.
@@ -18,6 +22,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*(c if c in keys else f"_latest.{c}" for c in rows.columns))
 
 
+def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
+    """Each row ``times`` times, at least once, numbered from 0 in the column ``name``.
+
+    A large count is first cut into runs, about as many as each is long, and these are spread over the
+    cluster, so no task makes all the copies of a row.
+    """
+    run = F.greatest(F.ceil(F.sqrt(times)), F.lit(_SHORTEST_RUN))
+    runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), times - 1, run)))
+    numbers = F.sequence("_first", F.least(F.col("_first") + run, times) - 1)
+    return runs.repartition(shuffle_tasks(rows), *runs.columns).select(*rows.columns, F.explode(numbers).alias(name))
+
+
 def require_unique_key(rows: DataFrame, key: str) -> None:
     """Raise ``ValueError`` if ``key`` is null or repeated anywhere."""
     counts = rows.groupBy(key).count()
@@ -27,3 +43,10 @@ def require_unique_key(rows: DataFrame, key: str) -> None:
         raise ValueError(f"{key} must not be null")
     if repeated:
         raise ValueError(f"{key} must be unique, but {repeated} of its values are repeated")
+
+
+def require_partition(whole: DataFrame, parts: DataFrame, key: str) -> None:
+    """Raise ``RuntimeError`` unless ``parts`` holds every key of ``whole`` exactly once, and no other."""
+    entries = whole.select(key, F.lit(1).alias("sign")).union(parts.select(key, F.lit(-1)))
+    if wrong := entries.groupBy(key).agg(F.sum("sign").alias("balance")).where(F.col("balance") != 0).count():
+        raise RuntimeError(f"{wrong} values of {key} are not in exactly one part")

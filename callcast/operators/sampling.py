@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.operators.ordering import rank_rows
+from callcast.operators.records import repeat_rows
 from callcast.runtime import cached, checkpoint
 
 DEFAULT_SEED = 42
@@ -27,7 +28,6 @@ TEST_SHARE_OF_REST = 0.75
 
 _HISTOGRAM_BITS = 10
 _LISTED_DRAWS = 4_096
-_COPIES_PER_ROW = 4_096
 
 
 class _Search(NamedTuple):
@@ -108,13 +108,6 @@ def three_way_split(
     return rows.withColumn("split", F.lit(list(SPLITS))[random_parts(rows, random_draw([key], seed), ends)])
 
 
-def require_partition(whole: DataFrame, parts: DataFrame, key: str) -> None:
-    """Raise ``RuntimeError`` unless ``parts`` holds every key of ``whole`` exactly once, and no other."""
-    entries = whole.select(key, F.lit(1).alias("sign")).union(parts.select(key, F.lit(-1)))
-    if wrong := entries.groupBy(key).agg(F.sum("sign").alias("balance")).where(F.col("balance") != 0).count():
-        raise RuntimeError(f"{wrong} values of {key} are not in exactly one part")
-
-
 def stratified_split(
     rows: DataFrame,
     key: str,
@@ -142,15 +135,9 @@ def assign_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED
 
 
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
-    """Number the copies of each distinct row from 1, which gives a table without a key one.
-
-    Copies are counted and then rebuilt in runs spread over the cluster, so no task holds all of a large group.
-    """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    starts = F.sequence(F.lit(1).cast("long"), "_copies", F.lit(_COPIES_PER_ROW).cast("long"))
-    runs = checkpoint(counted.withColumn("_first", F.explode(starts)).repartition(*rows.columns, "_first"))
-    last = F.least(F.col("_first") + (_COPIES_PER_ROW - 1), "_copies")
-    return runs.select(*rows.columns, F.explode(F.sequence("_first", last)).alias(name))
+    """Number the copies of each distinct row, which gives a table without a key one. Copies are counted, not moved."""
+    counted = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    return repeat_rows(counted, F.col("_copies"), name).drop("_copies")
 
 
 def sample_fraction(rows: DataFrame, fraction: float, key: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:

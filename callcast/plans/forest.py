@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain.features import CALL_TIME_PREDICTORS, KEY, LABEL
+from callcast.domain.messages import current_messages
+from callcast.domain.scores import score_messages
 from callcast.models import forest_selection, forest_training
 from callcast.models.forest import DEFAULT_DEPTH, DEFAULT_TREES, Forest, ForestSettings
 from callcast.operators.comparison import compare_models
 from callcast.operators.sampling import DEFAULT_SEED
 from callcast.plans.inputs import in_split, modelling_calls, split_calls
+from callcast.sources.schemas import CALL_FEED
 from callcast.sources.store import Outputs
+from callcast.sources.tables import read_table
 
 MODEL_TABLE = "forest_model"
 VOTE_CUTOFF_PERCENTS = (30, 50, 70)
@@ -46,6 +50,29 @@ def fit_forest(
     return forest.nodes(Outputs(spark, out_dir).publish(MODEL_TABLE, forest.to_frame(spark)))
 
 
+def vote_with_saved_forest(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the current message of every call in the feed by a saved forest's share of votes.
+
+    Replaces ``forest_scores``. Calls that cannot be scored stay in it, with the reason as their status.
+    """
+    messages = current_messages(read_table(spark, data_dir, CALL_FEED))
+    return Outputs(spark, out_dir).publish("forest_scores", score_messages(messages, load_model(spark, model_dir)))
+
+
+def vote_on_new_calls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    trees: int = DEFAULT_TREES,
+    max_depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
+    """Grow and save the forest on the history, then flag the calls of the feed with the saved forest."""
+    folder = Outputs(spark, out_dir).folder
+    fit_forest(spark, data_dir, folder, seed, trees, max_depth)
+    return vote_with_saved_forest(spark, data_dir, model_dir=folder, out_dir=folder)
+
+
 def predict_forest(
     spark: SparkSession,
     data_dir: str,

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from callcast.domain.features import ALL_PREDICTORS, CALL_TIME_PREDICTORS, KEY, LABEL, LEAKY_FLAG, usable_calls
 from callcast.domain.messages import current_messages
 from callcast.domain.scores import PROBABILITY_THRESHOLD, score_messages
+from callcast.domain.tickets import known_core_tickets
 from callcast.functions.flags import threshold_classify
 from callcast.models import logistic_selection, logistic_training
 from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import Fit, logistic_trainer
+from callcast.operators.encoding import Predictor
 from callcast.operators.joins import complete
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
+from callcast.operators.uncertainty import auc_difference_test
 from callcast.plans.inputs import in_split, merged_history, modelling_calls, split_calls
-from callcast.runtime import small_frame
+from callcast.runtime import checkpoint, small_frame
 from callcast.sources.schemas import CALL_FEED
 from callcast.sources.store import Outputs
-from callcast.sources.tables import read_table
+from callcast.sources.tables import read_calls, read_table
 
 MODEL_TABLE = "logistic_model"
 
@@ -31,6 +34,8 @@ HOTEL_EFFECTS = {
     "distance_to_checkin": "distance_effect",
 }
 
+_CALL_TIME_FIT = Fit([predictor.name for predictor in CALL_TIME_PREDICTORS])
+
 
 def _fit(calls: DataFrame) -> LogisticModel:
     return logistic_training.fit_logistic(calls, LABEL, CALL_TIME_PREDICTORS)
@@ -145,7 +150,7 @@ def leakage_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """
     calls = split_calls(spark, data_dir, seed)
     with logistic_trainer(calls.where(in_split("train")), LABEL, ALL_PREDICTORS) as trainer:
-        leaky, honest = trainer.fit([Fit(), Fit([predictor.name for predictor in CALL_TIME_PREDICTORS])])
+        leaky, honest = trainer.fit([Fit(), _CALL_TIME_FIT])
     test = calls.where(in_split("test")).withColumn("with_leak", leaky.probability()).withColumn(LEAKY_FLAG, F.lit(0))
     scored = test.withColumns({"leak_zeroed": leaky.probability(), "without_leak": honest.probability()})
     names = ["with_leak", "leak_zeroed", "without_leak"]
@@ -154,3 +159,20 @@ def leakage_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     results = roc_area(scores, F.sum(flagged * F.col("pos")).alias("tp"), F.sum(flagged * F.col("neg")).alias("fp"))
     counts = ["n", "positives", "tp", "fp"]
     return complete(results, zip(names), "variant string", counts).select("variant", *counts, "auc")
+
+
+def ticket_history_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether the honest flag for an open core ticket, taken from earlier calls, improves the model.
+
+    Compares the test ROC areas of the model without the flag (``call_time``) and with it (``with_history``)
+    by a paired test. A negative ``z`` favours the flag.
+    """
+    flag = Predictor("core_ticket_open")
+    tickets = known_core_tickets(read_calls(spark, data_dir, "reservation_id", "hotel_id"))
+    flags = tickets.select(KEY, F.zeroifnull(flag.name).alias(flag.name))
+    calls = checkpoint(split_calls(spark, data_dir, seed).join(flags, KEY))
+    with logistic_trainer(calls.where(in_split("train")), LABEL, [*CALL_TIME_PREDICTORS, flag]) as trainer:
+        plain, informed = trainer.fit([_CALL_TIME_FIT, Fit()])
+    scores = {"call_time": plain.probability(), "with_history": informed.probability()}
+    scored = calls.where(in_split("test")).withColumns(scores).unpivot([KEY, LABEL], list(scores), "variant", "score")
+    return auc_difference_test(scored, KEY, "variant", "score", LABEL)

@@ -44,6 +44,10 @@ def _predictions(test: DataFrame, logistic: LogisticModel, forest: Forest) -> Da
     )
 
 
+def _logistic_scores(rows: DataFrame, label: str) -> DataFrame:
+    return roc.labelled_scores(rows, "probability", label, [F.lit(LOGISTIC).alias(MODEL)])
+
+
 def model_report(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +78,7 @@ def model_report(
     predictions = run.stage(
         "predictions", lambda: _predictions(test, LogisticModel.from_frame(logistic), Forest.from_frame(forest))
     )
-    run.stage("roc_curve", lambda: roc.roc_curve(roc.labelled_scores(predictions, "probability", "actual_results")))
+    run.stage("roc_curve", lambda: roc.roc_curve(_logistic_scores(predictions, "actual_results")))
     return compare_models(predictions, ["actual_results"], ["glm_predictions", "rf_predictions"]).sort("actual_results")
 
 
@@ -90,10 +94,10 @@ def logistic_roc_report(
     calls = split_calls(spark, data_dir, seed)
     model = fit_logistic(calls.where(in_split("train")), LABEL, ALL_PREDICTORS)
     scored = calls.where(in_split("test")).select(KEY, LABEL, model.probability().alias("probability"))
-    scores = roc.labelled_scores(outputs.publish("probabilities", scored), "probability", LABEL)
+    scores = _logistic_scores(outputs.publish("probabilities", scored), LABEL)
     outputs.write("operating_points", roc.roc_cutoff_grid(scores))
     outputs.write("against_chance", roc.roc_vs_chance(scores))
-    return roc.roc_curve(scores)
+    return roc.roc_curve(scores).drop(MODEL)
 
 
 def _verdicts(scores: DataFrame, cutoffs: dict[str, float]) -> DataFrame:
@@ -127,7 +131,7 @@ def validation_report(
     train, held_out = calls.where(in_split("train")), calls.where(in_split("test", "validate"))
     logistic = fit_logistic(train, LABEL, CALL_TIME_PREDICTORS)
     forest = fit_forest(train, LABEL, CALL_TIME_PREDICTORS, ForestSettings(trees, max_depth, seed))
-    both = logistic.probability().alias(LOGISTIC), forest.vote_share().alias(FOREST)
+    both = logistic.probability().alias(LOGISTIC), forest.probability().alias(FOREST)
     scored = outputs.publish("scores", held_out.select(KEY, LABEL, "split", *both))
 
     by_model = scored.unpivot([LABEL, "split"], [LOGISTIC, FOREST], MODEL, "score")

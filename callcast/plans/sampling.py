@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain.features import KEY, LABEL, feature_table
 from callcast.operators import joins, sampling
-from callcast.operators.records import require_unique_key
-from callcast.operators.sampling import DEFAULT_SEED, SPLITS, TRAIN_SHARE
-from callcast.plans.inputs import in_split
+from callcast.operators.records import require_partition, require_unique_key
+from callcast.operators.sampling import DEFAULT_SEED, TRAIN_SHARE
 from callcast.sources.schemas import CALL_EXCLUSIONS, CALL_FEED, CALL_OUTCOMES, CALL_SCORES
 from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls, read_table
@@ -24,19 +21,14 @@ def three_way_split(
 ) -> DataFrame:
     """Split the modelling table at random into exactly 60% train, 30% test and 10% validate.
 
-    Writes ``train``, ``test`` and ``validate``, then checks on the written rows that every call is in
-    exactly one of them. Input with a null or repeated ``call_id`` is refused.
+    Writes ``sets``, with a folder for each of the three, then checks on the written rows that every call
+    is in exactly one. Input with a null or repeated ``call_id`` is refused.
     """
-    outputs, table = Outputs(spark, out_dir), feature_table(read_calls(spark, data_dir))
+    table = feature_table(read_calls(spark, data_dir))
     require_unique_key(table, KEY)
-    assigned = sampling.three_way_split(table, KEY, seed)
-    sets = (
-        outputs.publish(name, assigned.where(in_split(name)).drop("split")).withColumn("split", F.lit(name))
-        for name in SPLITS
-    )
-    written = reduce(DataFrame.union, sets).select(KEY, LABEL, "split")
-    sampling.require_partition(table, written, KEY)
-    return written
+    written = Outputs(spark, out_dir).publish("sets", sampling.three_way_split(table, KEY, seed), ["split"])
+    require_partition(table, written, KEY)
+    return written.select(KEY, LABEL, "split")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

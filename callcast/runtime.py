@@ -8,7 +8,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Whatever is not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("callcast").config(map=dict(settings or {}))
+    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName("callcast").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -60,6 +62,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for a shuffle whose few bytes stand for much work."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def merge_group() -> Column:
+    """A key shared by 1,024 tasks. Merging sketches by it first spares one task from reading them all."""
+    return F.shiftright(F.spark_partition_id(), 10)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few partitions. Large tables are not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from callcast.operators.joins import null_safe_join
 from callcast.operators.records import latest_per_key
-from callcast.runtime import scratch_folder, small_frame
+from callcast.runtime import scratch_folder, shuffle_tasks, small_frame
 from callcast.sources.tables import file_digest
 
 Schema = str | StructType
@@ -92,14 +92,17 @@ class AppendTable:
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows not stored yet. ``rows`` must hold each key once, always with the same partition values."""
-        folders = list(self.table.partition_by)
+        folders = self.table.partition_by
         if self.table.versions():
-            stored = self.read().join(rows.select(folders).distinct(), folders, "left_semi") if folders else self.read()
+            stored = self.read()
+            for name in folders:
+                # Only the folders about to be written to can hold these keys.
+                values = [value for (value,) in rows.select(name).distinct().collect()]
+                stored = stored.where(F.col(name).isin(values) | F.col(name).isNull())
             rows = rows.join(stored, self.keys, "left_anti")
         if folders:
             # Ranges keep a folder's files few, yet split a large folder; the hash mixes the small ones in.
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, F.xxhash64(*folders), *self.keys)
+            rows = rows.repartitionByRange(shuffle_tasks(rows), F.xxhash64(*folders), *self.keys)
         self.table.write(rows, "append")
 
     def read(self) -> DataFrame:
@@ -169,9 +172,9 @@ class Outputs:
         """Replace a table."""
         self.table(name).write(rows)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored, so that later steps build on what was written."""
-        table = self.table(name, schema=rows.schema)
+        table = self.table(name, partition_by, rows.schema)
         table.write(rows)
         return table.read()
 

@@ -6,7 +6,7 @@ from callcast import cli
 from callcast.plans import exploration_sql
 from tests.support import assert_same_rows, physical_plan, run_sql
 
-JOBS = {name: job for name, job in cli.jobs().items() if name != "score_with_saved_model"}
+JOBS = {name: job for name, job in cli.jobs().items() if "with_saved" not in name}
 
 # Jobs that describe columns, terms or settings, and so have rows to give even without any call.
 ROWS_WITHOUT_DATA = {

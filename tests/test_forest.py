@@ -7,6 +7,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from callcast.domain.features import CALL_TIME_PREDICTORS, LABEL
+from callcast.domain.rules_sql import CURRENT_MESSAGES, with_predictors
 from callcast.models.forest import ForestSettings
 from callcast.models.forest_cells import Block, Cells
 from callcast.models.forest_selection import out_of_bag_errors
@@ -90,6 +91,15 @@ def test_the_node_table_is_a_forest_that_votes_like_the_saved_one(spark, awkward
     assert (walk_trees(table, calls) == calls.votes).all() and calls.votes.nunique() > 5
 
 
+def test_new_calls_get_the_vote_share_of_the_saved_forest(spark, awkward_data, tmp_path):
+    found = jobs.vote_on_new_calls(spark, awkward_data, str(tmp_path), trees=10, max_depth=4).toPandas()
+    messages = run_sql(f"SELECT * FROM {with_predictors(CURRENT_MESSAGES)}", awkward_data).to_pandas()
+    assert len(found) == len(messages) and found.probability.notna().equals(found.status == "scored")
+    forest, scored = jobs.load_model(spark, str(tmp_path)), messages.merge(found.dropna())
+    votes = walk_trees(forest.nodes(forest.to_frame(spark)).toArrow(), scored)
+    assert (scored.probability == votes / 10).all() and (scored.flagged == (votes > 5)).all()
+
+
 def test_the_full_forest_ranks_held_out_calls(spark, medium_data):
     voted = jobs.predict_forest(spark, medium_data).toPandas()
     test = voted[voted.split == "test"]

@@ -12,7 +12,7 @@ from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import fit_logistic
 from callcast.models.newton import NewtonSearch, likelihood_sums, split_sums
-from callcast.operators.encoding import Predictor
+from callcast.operators.encoding import Predictor, has_known_levels
 from callcast.plans import loading_sql, logistic
 from callcast.plans.inputs import modelling_calls
 from callcast.runtime import small_frame
@@ -73,7 +73,8 @@ def test_a_step_that_overshoots_is_halved():
 def test_a_saved_model_scores_null_and_unseen_levels_sensibly(spark, quarters):
     model = fit_logistic(quarters, "y", [Predictor("x", categorical=True)])
     assert LogisticModel.from_frame(model.to_frame(spark)) == model
-    scored = small_frame(spark, [(1,), (7,), (None,)], "x int").select(model.probability(), model.knows_levels())
+    rows = small_frame(spark, [(1,), (7,), (None,)], "x int")
+    scored = rows.select(model.probability(), has_known_levels(model.levels))
     assert scored.collect() == [(pytest.approx(0.75), True), (pytest.approx(0.25), False), (None, None)]
 
 
@@ -220,3 +221,18 @@ def test_the_leak_flatters_the_model_and_is_worth_nothing_in_service(spark, medi
     assert len({(row.n, row.positives) for row in found.values()}) == 1
     assert 0.73 < leaky.auc < 0.81 and 0.63 < zeroed.auc < 0.72 and 0.63 < honest.auc < 0.72
     assert zeroed.fp == leaky.fp and zeroed.tp < leaky.tp
+
+
+def test_ticket_history_helps_when_reservations_repeat_their_topic(spark, small_data, tmp_path):
+    # Twenty calls share each reservation, all with the same topic and with a ticket from the start.
+    repeating = """
+        SELECT * REPLACE (call_id % 75 AS reservation_id, (call_id % 75 % 2)::INT AS core_topic,
+                          call_start_time AS ticket_created)
+        FROM calls
+    """
+    data_dir = write_tables(tmp_path, calls=run_sql(repeating, small_data))
+    [found] = logistic.ticket_history_impact(spark, data_dir).collect()
+    test = logistic.score_logistic(spark, data_dir).where("split = 'test'").toPandas()
+    assert (found.model_a, found.model_b, found.n) == ("call_time", "with_history", len(test))
+    assert found.auc_a == pytest.approx(brute_force_auc(test.probability, test.core_topic))
+    assert found.auc_b > 0.9 and found.z < -5

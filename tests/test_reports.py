@@ -43,6 +43,8 @@ def test_a_stopped_report_resumes_where_it_was_and_only_for_the_same_run(spark,
     assert resumed == rows_of(reports.model_report(spark, data_dir, trees=8))
     assert [len(Outputs(spark, out_dir).table(name).versions()) for name in STAGES] == [1] * len(STAGES)
 
+    with pytest.raises(ValueError, match="cannot be known for a new call"):
+        logistic.score_with_saved_model(spark, data_dir, out_dir)
     with pytest.raises(ValueError, match="use a new folder"):
         reports.model_report(spark, data_dir, out_dir, seed=1, trees=8)
     add_file(data_dir, "calls", [call(9_999)])
@@ -81,3 +83,6 @@ def test_cutoffs_are_chosen_on_test_saved_and_confirmed_on_validate(spark, mediu
         assert (row.tp, row.fp, row.tn, row.fn) == (tp, fp, len(other) - fp, len(core) - tp)
         assert row.n == len(core) + len(other)
         assert 0.60 <= row.auc <= 0.76 and fp < 0.35 * len(other)
+
+    in_service = logistic.score_with_saved_model(spark, medium_data, str(tmp_path)).dropna().toPandas()
+    assert (in_service.flagged == (in_service.probability >= saved["glm"].cutoff)).all()

@@ -6,9 +6,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from callcast.operators import sampling
+from callcast.operators.records import require_partition
 from callcast.plans import preparation_sql
 from callcast.plans import sampling as jobs
-from callcast.sources.store import Outputs
 from tests.support import assert_same_rows, call, rows_of, run_sql, write_tables
 
 # Rows, and the sizes of train, test and validate. Halves round to even.
@@ -75,7 +75,7 @@ def test_every_call_has_the_same_chances(spark, medium_data):
 
 def test_the_three_written_sets_make_up_the_modelling_table(spark, awkward_data, tmp_path):
     assert sizes(jobs.three_way_split(spark, awkward_data, str(tmp_path))) == (480, 240, 80)
-    train, test, validate = (Outputs(spark, tmp_path).table(name).read() for name in sampling.SPLITS)
+    train, test, validate = (spark.read.parquet(f"{tmp_path}/sets/*/*/split={name}") for name in sampling.SPLITS)
     assert_same_rows(train.union(test).union(validate), run_sql(preparation_sql.CALL_FEATURES, awkward_data))
 
 
@@ -87,7 +87,7 @@ def test_a_split_refuses_bad_keys(spark, tmp_path, keys, complaint):
 
 def test_overlapping_or_incomplete_parts_are_noticed(spark):
     with pytest.raises(RuntimeError, match="2 values"):
-        sampling.require_partition(spark.range(4), spark.range(3).union(spark.range(1)), "id")
+        require_partition(spark.range(4), spark.range(3).union(spark.range(1)), "id")
 
 
 def test_fold_sizes_differ_by_one_at_most(spark):

@@ -85,5 +85,5 @@ def test_the_latest_record_is_chosen_before_the_shuffle_too(skewed):
 
 def test_a_large_group_of_copies_is_numbered_by_many_tasks(spark):
     numbered = number_copies(spark.range(200_000).select(F.lit("same").alias("text")), "copy")
-    assert numbered.agg(F.count("*"), F.count_distinct("copy"), F.max("copy")).first() == (200_000,) * 3
+    assert numbered.agg(F.count("*"), F.count_distinct("copy"), F.max("copy") + 1).first() == (200_000,) * 3
     assert largest_partition(numbered) < 60_000
