@@ -1,4 +1,4 @@
-"""The stored call history and modelling table, kept current as messages and outcomes arrive."""
+"""Merging new calls, corrections and late labels into the call history."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.domain.features import KEY, LABEL, START_FLAGS, feature_table
+from callcast.domain.features import KEY, LABEL, START_FLAGS
 from callcast.domain.messages import (
     MESSAGE_ORDER,
     OUTCOME_ORDER,
@@ -17,14 +17,13 @@ from callcast.domain.messages import (
     is_usable_outcome,
     rejected_messages,
 )
-from callcast.functions.times import month_label
 from callcast.operators.joins import broadcast_if_small, lookup_join
 from callcast.runtime import checkpoint
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, TIME_COLUMNS, ddl
 from callcast.sources.store import KeyedTable, Outputs
 
 
-class _Source(NamedTuple):
+class _Update(NamedTuple):
     """A kind of record that updates calls: how two of them are ordered, and the columns that one replaces."""
 
     name: str
@@ -37,9 +36,10 @@ class _Source(NamedTuple):
         return f"last_{self.name}"
 
     def no_stamp(self) -> Column:
-        return F.lit(None).cast(f"struct<{self.order[0]}: timestamp_ntz, {self.order[1]}: bigint>")
+        time, record_id = self.order
+        return F.lit(None).cast(f"struct<{time}: timestamp_ntz, {record_id}: bigint>")
 
-    def pack(self, records: DataFrame) -> DataFrame:
+    def as_struct(self, records: DataFrame) -> DataFrame:
         return records.select(KEY, F.struct(F.struct(*self.order).alias(self.stamp), *self.columns).alias(self.name))
 
     def applied(self) -> dict[str, Column]:
@@ -48,28 +48,64 @@ class _Source(NamedTuple):
         return {name: F.when(newer, record[name]).otherwise(F.col(name)) for name in (self.stamp, *self.columns)}
 
 
-_MESSAGE = _Source(
+_MESSAGE = _Update(
     "message",
     MESSAGE_ORDER,
     (*TIME_COLUMNS, "timezone_hotel", "call_source", *START_FLAGS, "reservation_id", "hotel_id"),
 )
-_OUTCOME = _Source(
+_OUTCOME = _Update(
     "outcome",
     OUTCOME_ORDER,
     (LABEL, "touches_to_resolve", "cancel_complete", "status_request_complete"),
 )
 
 
+def _unmerged(calls: DataFrame) -> DataFrame:
+    """The history with the columns that merging keeps track of."""
+    stamps = {update.stamp: update.no_stamp() for update in (_MESSAGE, _OUTCOME)}
+    return calls.withColumns({"from_feed": F.lit(False), **stamps})
+
+
+def _updates(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per call that has a current message, a current outcome or both."""
+    messages, labels = _MESSAGE.as_struct(current_messages(feed)), _OUTCOME.as_struct(current_outcomes(outcomes))
+    return checkpoint(messages.join(labels, KEY, "full"))
+
+
+def _names_a_call() -> Column:
+    """Whether an update, joined to the stored calls, has found its call or brings one."""
+    return F.col("from_feed").isNotNull() | F.col(_MESSAGE.name).isNotNull()
+
+
+def _apply(matched: DataFrame) -> DataFrame:
+    changes = {**_MESSAGE.applied(), **_OUTCOME.applied(), "from_feed": F.coalesce("from_feed", F.lit(True))}
+    return matched.where(_names_a_call()).withColumns(changes).drop(_MESSAGE.name, _OUTCOME.name)
+
+
+def _with_action(merged: DataFrame) -> DataFrame:
+    updated = F.col(_MESSAGE.stamp).isNotNull() | F.col(_OUTCOME.stamp).isNotNull()
+    action = F.when(F.col("from_feed"), "inserted").when(updated, "updated").otherwise("kept")
+    return merged.withColumn("action", action).drop("from_feed", _MESSAGE.stamp, _OUTCOME.stamp)
+
+
+def merged_calls(calls: DataFrame, feed: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What ``CallHistory`` would hold after merging these records, without storing a copy of the calls."""
+    updates, history = _updates(feed, outcomes), _unmerged(calls)
+    keys = broadcast_if_small(updates.select(KEY))
+    touched = _apply(updates.join(history.join(keys, KEY, "left_semi"), KEY, "left"))
+    return _with_action(history.join(keys, KEY, "left_anti").unionByName(touched))
+
+
 class CallHistory:
-    """A stored copy of the calls into which new calls, corrections and late labels are merged.
+    """A stored copy of the calls into which messages and outcomes are merged.
 
     A merge writes only the calls it touches, in one step that happens wholly or not at all. The result
     does not depend on how records are divided over merges, on their order, or on repeats.
     """
 
     def __init__(self, outputs: Outputs, calls: DataFrame) -> None:
-        stamps = {source.stamp: source.no_stamp() for source in (_MESSAGE, _OUTCOME)}
-        start = calls.withColumns({"from_feed": F.lit(False), **stamps})
+        """Open the history in ``outputs``, copying ``calls`` there if it is the first time."""
+        start = _unmerged(calls)
         self.calls = KeyedTable(outputs.table("calls", schema=start.schema), [KEY])
         self.rejected_messages = KeyedTable(outputs.table("rejected_messages"), ["message_id"])
         self.unmatched_outcomes = KeyedTable(
@@ -84,50 +120,19 @@ class CallHistory:
         call's first message arrives.
         """
         feed, outcomes = feed.select(*CALL_FEED.required), outcomes.select(*CALL_OUTCOMES.required)
-        messages = current_messages(feed)
         waiting = current_outcomes(self.unmatched_outcomes.read()).join(feed.select(KEY).distinct(), KEY, "left_semi")
-        labels = current_outcomes(outcomes.unionByName(waiting))
-        updates = checkpoint(_MESSAGE.pack(messages).join(_OUTCOME.pack(labels), KEY, "full"))
+        updates = _updates(feed, outcomes.unionByName(waiting))
         stored = self.calls.read(within=broadcast_if_small(updates.select(KEY)))
         matched = checkpoint(updates.join(stored, KEY, "left"))
 
-        is_call = F.col("from_feed").isNotNull() | F.col(_MESSAGE.name).isNotNull()
-        changes = {**_MESSAGE.applied(), **_OUTCOME.applied(), "from_feed": F.coalesce("from_feed", F.lit(True))}
-        touched = matched.where(is_call).withColumns(changes).select(*stored.columns)
-        without_call = lookup_join(outcomes, matched.where(~is_call).select(KEY), [KEY], "left_semi")
-
+        without_call = lookup_join(outcomes, matched.where(~_names_a_call()).select(KEY), [KEY], "left_semi")
         self.rejected_messages.upsert(rejected_messages(feed))
         self.unmatched_outcomes.upsert(without_call.union(outcomes.where(~is_usable_outcome())).distinct())
+
+        touched = _apply(matched)
         self.calls.upsert(touched)
         return touched
 
     def read(self) -> DataFrame:
         """The merged calls. ``action`` tells whether merging has inserted, updated or kept each."""
-        updated = F.col(_MESSAGE.stamp).isNotNull() | F.col(_OUTCOME.stamp).isNotNull()
-        action = F.when(F.col("from_feed"), "inserted").when(updated, "updated").otherwise("kept")
-        return self.calls.read().withColumn("action", action).drop("from_feed", _MESSAGE.stamp, _OUTCOME.stamp)
-
-
-def _monthly_features(calls: DataFrame) -> DataFrame:
-    return feature_table(calls, month_label(F.col("call_start_time")).alias("call_month"))
-
-
-class FeatureStore:
-    """The modelling table, stored by call month and refreshed one named increment at a time."""
-
-    def __init__(self, outputs: Outputs, calls: DataFrame) -> None:
-        start = _monthly_features(calls)
-        self.history = CallHistory(outputs, calls)
-        self.features = KeyedTable(outputs.table("features", ["call_month"], start.schema), [KEY])
-        self.features.initialise(start)
-
-    def apply(self, increment: str, feed: DataFrame, outcomes: DataFrame) -> bool:
-        """Derive features again for the calls that an increment touches; ``False`` if it was applied before.
-
-        The features are written last, under the increment's name, which records it as applied. After a
-        stop before that point the merge is simply repeated.
-        """
-        if self.features.has(increment):
-            return False
-        self.features.upsert(_monthly_features(self.history.merge(feed, outcomes)), increment)
-        return True
+        return _with_action(self.calls.read())

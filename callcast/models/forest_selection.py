@@ -64,7 +64,7 @@ def out_of_bag_errors(
 
 def predictor_importance(forest: Forest, held_out: DataFrame, key: str, label: str) -> DataFrame:
     """Per predictor: its share of the Gini decrease, and the ROC area lost when its values are shuffled."""
-    names = [predictor.name for predictor in forest.binning.predictors]
+    names = [predictor.name for predictor in forest.predictors]
     rows = borrow_values(held_out.select(key, label, *names), key, names, "borrowed", forest.settings.seed)
     variants = rows.withColumn("shuffled", F.explode(F.lit(["", *names]))).withColumns(
         {name: F.when(F.col("shuffled") == name, F.col("borrowed")[name]).otherwise(F.col(name)) for name in names}
@@ -90,22 +90,17 @@ def tune_forest(
 ) -> tuple[Forest, DataFrame]:
     """Try every combination of settings on rows with a ``split``; return the best forest and the comparison.
 
-    The best has the highest test ROC area; ties go to the lower depth, then to fewer predictors. Only
-    it is shown the validate rows. A shallow forest is the top of a deep one, so only the deepest are grown.
+    The best has the highest test ROC area; ties go to the lower depth, then to fewer predictors. Only its
+    validate area is given. A shallow forest is the top of a deep one, so only the deepest are grown.
     """
     cells = Cells.of(rows.where(F.col("split") == "train"), label, predictors, settings.max_bins)
     grown = grow_forests(cells, replace(settings, max_depth=max(max_depths)), sorted(predictors_per_split))
     forests = [forest.cut(depth) for depth in sorted(max_depths) for forest in grown]
 
-    def areas(chosen: Sequence[Forest], *splits: str) -> dict[tuple[int, str], float | None]:
-        votes = F.posexplode(F.array(*(forest.votes() for forest in chosen))).alias("forest", "votes")
-        voted = rows.where(F.col("split").isin(*splits)).select("split", label, votes)
-        found = roc_area(labelled_scores(voted, "votes", label, ["forest", "split"])).collect()
-        return {(row.forest, row.split): row.auc for row in found}
-
-    auc = areas(forests, "train", "test")
+    votes = F.posexplode(F.array(*(forest.votes() for forest in forests))).alias("forest", "votes")
+    areas = roc_area(labelled_scores(rows.select("split", label, votes), "votes", label, ["forest", "split"]))
+    auc = {(row.forest, row.split): row.auc for row in areas.collect()}
     best = max(range(len(forests)), key=lambda place: auc.get((place, "test")) or 0.0)
-    confirmed = areas([forests[best]], "validate").get((0, "validate"))
     results = (
         (
             forest.settings.predictors_per_split,
@@ -114,7 +109,7 @@ def tune_forest(
             auc.get((place, "train")),
             auc.get((place, "test")),
             place == best,
-            confirmed if place == best else None,
+            auc.get((place, "validate")) if place == best else None,
         )
         for place, forest in enumerate(forests)
     )

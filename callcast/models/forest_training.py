@@ -64,19 +64,24 @@ class _Growth:
         return tree
 
 
-def broadcast_trees(spark: SparkSession, trees: Sequence[Tree]) -> Broadcast:
-    """Send trees to the executors as plain tuples, after checking their size."""
+def _checked(trees: Sequence[Tree]) -> list[Tree]:
+    """The trees, if they are small enough to be sent to every executor."""
     size = sum(values.nbytes for tree in trees for values in tree)
     if size > MAX_FOREST_BYTES:
         raise ValueError(f"the forest has grown to {size} bytes; use fewer trees, or a lower max_depth or max_bins")
-    return spark.sparkContext.broadcast([tuple(tree) for tree in trees])
+    return list(trees)
+
+
+def broadcast_trees(spark: SparkSession, trees: Sequence[Tree]) -> Broadcast:
+    """Send trees to the executors as plain tuples."""
+    return spark.sparkContext.broadcast([tuple(tree) for tree in _checked(trees)])
 
 
 def _collect(grown: DataFrame, trees: Sequence[Tree]) -> list[Tree]:
     """``trees``, with those that ``grown`` holds replaced."""
     table = grown.toArrow()
     found = dict(zip(table["tree"].to_pylist(), unpack(table["packed"]), strict=True))
-    return [Tree(*found.get(number, tree)) for number, tree in enumerate(trees)]
+    return _checked([Tree(*found.get(number, tree)) for number, tree in enumerate(trees)])
 
 
 def _grow_in_tasks(blocks: DataFrame, growth: _Growth, roots: Sequence[Tree]) -> list[Tree]:

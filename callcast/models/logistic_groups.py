@@ -14,39 +14,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.models.logistic_training import Design, Fit, LogisticTrainer
+from callcast.models.logistic_passes import Design
+from callcast.models.logistic_training import Fit, logistic_trainer
 from callcast.models.newton import NewtonSearch, likelihood_sums
 from callcast.operators.encoding import INTERCEPT, Predictor
 from callcast.operators.joins import lookup_join
-from callcast.runtime import cached, checkpoint, small_frame
+from callcast.runtime import checkpoint, small_frame
 
 ROWS_PER_TASK = 20_000
 GROUPS_PER_WAVE = 50_000
 
 
-def _fit_in_tasks(encoded: DataFrame, key: str, design: Design, schema: str) -> DataFrame:
+def _estimates_schema(rows: DataFrame, key: str) -> str:
+    return f"`{key}` {dict(rows.dtypes)[key]}, estimates array<double>"
+
+
+def _fit_in_tasks(rows: DataFrame, key: str, label: str, design: Design) -> DataFrame:
     terms = range(len(design.terms))
 
     def fit(group: pa.Table) -> pa.Table:
-        x, label = design.matrix(group), group["_label"].to_numpy()
-        search = NewtonSearch(likelihood_sums(x, label, np.zeros(len(x))), terms)
+        x, y = design.matrix(group), group[label].to_numpy()
+        search = NewtonSearch(likelihood_sums(x, y, np.zeros(len(x))), terms)
         while not search.done:
-            search.advance(likelihood_sums(x[search.terms], label, search.coefficients))
+            search.advance(likelihood_sums(x[search.terms], y, search.coefficients))
         found = dict(zip(search.terms, search.coefficients, strict=True))
         return pa.table({key: group[key][:1], "estimates": [[found.get(term) for term in terms]]})
 
-    return encoded.groupBy(key).applyInArrow(fit, schema)
+    return rows.groupBy(key).applyInArrow(fit, _estimates_schema(rows, key))
 
 
-def _fit_in_passes(encoded: DataFrame, key: str, groups: Sequence, design: Design, schema: str) -> DataFrame:
-    spark = encoded.sparkSession
-    parts = small_frame(spark, enumerate(groups), f"_part int, `{key}` {dict(encoded.dtypes)[key]}")
+def _fit_in_passes(rows: DataFrame, key: str, label: str, design: Design, groups: Sequence) -> DataFrame:
+    spark = rows.sparkSession
+    parts = small_frame(spark, enumerate(groups), f"_group int, `{key}` {dict(rows.dtypes)[key]}")
     # In ranges a task sees few groups, while a large group still spans many tasks.
-    rows = encoded.join(F.broadcast(parts), key).repartitionByRange("_part", F.xxhash64(*encoded.columns))
-    with cached(rows) as table:
-        models = LogisticTrainer(table, design).fit([Fit(parts=[part]) for part in range(len(groups))])
+    ranged = rows.join(F.broadcast(parts), key).repartitionByRange("_group", F.xxhash64(*rows.columns))
+    with logistic_trainer(ranged, label, design.predictors, part="_group") as trainer:
+        models = trainer.fit([Fit(parts=[part]) for part in range(len(groups))])
     estimates = ([term.estimate for term in model.terms] for model in models)
-    return small_frame(spark, zip(groups, estimates, strict=True), schema)
+    return small_frame(spark, zip(groups, estimates, strict=True), _estimates_schema(rows, key))
 
 
 def fit_logistic_by_group(
@@ -64,16 +69,17 @@ def fit_logistic_by_group(
     if any(predictor.categorical for predictor in predictors):
         raise ValueError("per-group fits take numeric predictors only")
     design = Design(tuple(predictors), {})
-    encoded = checkpoint(design.encode(rows.where(F.col(key).isNotNull()), label, key))
-    sizes = checkpoint(encoded.groupBy(key).agg(F.count("*").alias("n"), F.sum("_label").alias("positives")))
+    known = rows.where(F.col(key).isNotNull()).select(key, label, *(predictor.name for predictor in predictors))
+    # The row number, fixed by the checkpoint, lets even identical rows of a large group be told apart.
+    table = checkpoint(known.withColumn("_row", F.monotonically_increasing_id()))
+    sizes = checkpoint(table.groupBy(key).agg(F.count("*").alias("n"), F.sum(label).alias("positives")))
     fitted, is_large = sizes.where(F.col("n") >= min_rows), F.col("n") > rows_per_task
-    schema = f"`{key}` {dict(rows.dtypes)[key]}, estimates array<double>"
 
-    small_groups = lookup_join(encoded, fitted.where(~is_large).select(key), [key], "left_semi")
-    results = _fit_in_tasks(small_groups, key, design, schema)
+    in_small_groups = lookup_join(table.drop("_row"), fitted.where(~is_large).select(key), [key], "left_semi")
+    results = _fit_in_tasks(in_small_groups, key, label, design)
     large_groups = (row[key] for row in fitted.where(is_large).select(key).toLocalIterator())
     for wave in batched(large_groups, GROUPS_PER_WAVE):
-        results = results.union(_fit_in_passes(encoded, key, wave, design, schema))
+        results = results.union(_fit_in_passes(table, key, label, design, wave))
 
     names = [INTERCEPT, *(predictor.name for predictor in predictors)]
     estimates = (F.col("estimates")[place].alias(name) for place, name in enumerate(names))

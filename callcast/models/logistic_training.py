@@ -1,35 +1,30 @@
 """Fitting logistic regressions by Newton's method, any number of them in the same passes over the rows.
 
-In a pass each task sums the deviance, gradient and information matrix of every unfinished model over
-its own rows, and Spark adds these sums up. Only the totals are collected, and their size depends on
-the number of terms alone. Folds, backtests and searches over predictors thus cost as many passes as
-a single fit, usually four or five.
+Folds, backtests and searches over predictors thus read the data as often as a single fit does, which is
+usually four or five times.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callcast.models.logistic import LogisticModel, Term
+from callcast.models.logistic_passes import Design, Request, design_of, pack_rows, sums_at_zero, sums_for
 from callcast.models.newton import (
     DEFAULT_TOLERANCE,
     NewtonSearch,
     independent_terms,
-    likelihood_sums,
     split_sums,
     sums_size,
+    term_totals,
 )
-from callcast.operators.encoding import INTERCEPT, Levels, Predictor, find_levels, level_code, term_name
+from callcast.operators.encoding import Predictor, term_name
 from callcast.runtime import cached
 
 log = logging.getLogger(__name__)
@@ -38,35 +33,6 @@ log = logging.getLogger(__name__)
 _REPORTING_TOLERANCE = 1e-15
 
 
-@dataclass(frozen=True)
-class Design:
-    """The terms that models may draw on: the intercept, every number, and every level of every category."""
-
-    predictors: Sequence[Predictor]
-    levels: Levels
-
-    @property
-    def terms(self) -> list[tuple[str, object]]:
-        listed = ((p.name, level) for p in self.predictors for level in self.levels.get(p.name, [None]))
-        return [(INTERCEPT, None), *listed]
-
-    def encode(self, rows: DataFrame, label: str, *keep: str) -> DataFrame:
-        def encoded(p: Predictor):
-            return level_code(p.name, self.levels[p.name]) if p.categorical else F.col(p.name) / p.unit
-
-        return rows.select(*keep, F.col(label).alias("_label"), *(encoded(p).alias(p.name) for p in self.predictors))
-
-    def matrix(self, encoded: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Encoded rows as a dense matrix of terms by rows."""
-        blocks = [np.ones(encoded.num_rows)]
-        for predictor in self.predictors:
-            values = encoded[predictor.name].to_numpy()
-            if predictor.categorical:
-                values = values == np.arange(1, len(self.levels[predictor.name]) + 1)[:, None]
-            blocks.append(values)
-        return np.vstack(blocks)
-
-
 class Fit(NamedTuple):
     """A model to fit: the names of its predictors and the parts it trains on. ``None`` means all."""
 
@@ -74,101 +40,41 @@ class Fit(NamedTuple):
     parts: Collection[int] | None = None
 
 
-class _Request(NamedTuple):
-    parts: Collection[int]
-    terms: list[int]
-    coefficients: np.ndarray
-
-
-def _chunks(design: Design, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Every batch's rows part by part, as (part, matrix, labels)."""
-    for batch in batches:
-        ordered = batch.sort_by("_part")
-        x, label = design.matrix(ordered), ordered["_label"].to_numpy()
-        parts, starts, sizes = np.unique(ordered["_part"].to_numpy(), return_index=True, return_counts=True)
-        for part, start, end in zip(parts.tolist(), starts, starts + sizes, strict=True):
-            yield part, x[:, start:end], label[start:end]
-
-
-def _add_up(encoded: DataFrame, design: Design, requests: Sequence[_Request] | None) -> dict[int, np.ndarray]:
-    """One pass: the likelihood sums of every request or, without any, those of every part at zero."""
-    size = len(design.terms)
-    wanted = defaultdict(list)
-    for number, request in enumerate(requests or ()):
-        for part in request.parts:
-            wanted[part].append((number, request.terms, request.coefficients))
-    at_zero = requests is None
-
-    def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for part, x, label in _chunks(design, batches):
-            for number, terms, coefficients in [(part, slice(None), np.zeros(size))] if at_zero else wanted[part]:
-                totals[number] += likelihood_sums(x[terms], label, coefficients)
-        for number, sums in totals.items():
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"number": np.full(len(slots), number), "slot": slots, "value": sums[slots]})
-
-    partial = encoded.mapInArrow(task_sums, "number long, slot long, value double")
-    added = partial.groupBy("number", "slot").agg(F.sum("value").alias("value")).toArrow()
-    totals = {number: np.zeros(sums_size(len(request.terms))) for number, request in enumerate(requests or ())}
-    for number, slot, value in zip(*(column.to_pylist() for column in added.columns), strict=True):
-        if number not in totals:
-            totals[number] = np.zeros(sums_size(size))
-        totals[number][slot] = value
-    return totals
-
-
-class LogisticTrainer:
-    """Fits models to one cached table. Get one from ``logistic_trainer``."""
-
-    def __init__(self, encoded: DataFrame, design: Design) -> None:
-        self._encoded, self.design = encoded, design
-        self._at_zero = _add_up(encoded, design, None)
-
-    @property
-    def part_sizes(self) -> dict[int, int]:
-        """The number of rows in each part, in order of the parts."""
-        return {part: round(4 * split_sums(self._at_zero[part])[2][0, 0]) for part in sorted(self._at_zero)}
-
-    def fit(self, fits: Sequence[Fit], tolerance: float = DEFAULT_TOLERANCE) -> list[LogisticModel]:
-        """Fit all the given models together."""
-        drafts = [_Draft(self.design, self._at_zero, fit, tolerance) for fit in fits]
-        while unfinished := [draft for draft in drafts if not draft.search.done]:
-            requests = [_Request(draft.parts, draft.search.terms, draft.search.coefficients) for draft in unfinished]
-            for number, sums in _add_up(self._encoded, self.design, requests).items():
-                unfinished[number].search.advance(sums)
-        return [draft.model() for draft in drafts]
-
-
 class _Draft:
     """A model being fitted. It takes its levels, and so its baselines, from its own training rows."""
 
-    def __init__(self, design: Design, at_zero: dict[int, np.ndarray], fit: Fit, tolerance: float) -> None:
-        terms = design.terms
+    def __init__(self, design: Design, at_zero: Mapping[int, np.ndarray], fit: Fit, tolerance: float) -> None:
+        self.all_terms = design.terms
         self.parts = list(at_zero) if fit.parts is None else [part for part in fit.parts if part in at_zero]
         self.predictors = tuple(p for p in design.predictors if fit.predictors is None or p.name in fit.predictors)
-        sums = sum((at_zero[part] for part in self.parts), np.zeros(sums_size(len(terms))))
-        information = split_sums(sums)[2]
+        sums = sum((at_zero[part] for part in self.parts), np.zeros(sums_size(len(self.all_terms))))
+        totals, information = term_totals(sums), split_sums(sums)[2]
 
-        self.levels, self.candidates = {}, {0: terms[0]}
+        self.levels, self.terms = {}, [0]
         for predictor in self.predictors:
-            own = [place for place, (name, _) in enumerate(terms) if name == predictor.name]
+            own = [term for term, (name, _) in enumerate(self.all_terms) if name == predictor.name]
             if predictor.categorical:
-                present = [place for place in own if information[place, place] > 0]
-                self.levels[predictor.name], own = [terms[place][1] for place in present], present[1:]
-            self.candidates.update((place, terms[place]) for place in own)
-        self.parameters = 1 + sum(len(independent_terms(information, [0, place])) == 2 for place in self.candidates)
-        self.search = NewtonSearch(sums, list(self.candidates), tolerance)
+                present = [term for term in own if totals[term] > 0]
+                self.levels[predictor.name] = [self.all_terms[term][1] for term in present]
+                own = present[1:]
+            self.terms += own
+
+        varying = [term for term in self.terms[1:] if term in independent_terms(information, [0, term])]
+        self.parameters = 1 + len(varying)
+        self.search = NewtonSearch(sums, self.terms, tolerance)
+
+    def request(self) -> Request:
+        return Request(self.parts, self.search.terms, self.search.coefficients)
 
     def model(self) -> LogisticModel:
         search = self.search
-        values = zip(search.coefficients.tolist(), search.std_errors().tolist(), strict=True)
-        found = dict(zip(search.terms, values, strict=True))
-        separated = tuple(term_name(*self.candidates[place]) for place in np.compress(search.separated, search.terms))
+        estimates = dict(zip(search.terms, search.coefficients.tolist(), strict=True))
+        errors = dict(zip(search.terms, search.std_errors().tolist(), strict=True))
+        separated = tuple(term_name(*self.all_terms[term]) for term in np.compress(search.separated, search.terms))
         return LogisticModel(
             predictors=self.predictors,
             levels=self.levels,
-            terms=tuple(Term(*term, *found.get(place, (None, None))) for place, term in self.candidates.items()),
+            terms=tuple(Term(*self.all_terms[term], estimates.get(term), errors.get(term)) for term in self.terms),
             n=search.n,
             parameters=self.parameters,
             deviance=search.deviance,
@@ -178,6 +84,29 @@ class _Draft:
         )
 
 
+class LogisticTrainer:
+    """Fits models to one cached table. Get one from ``logistic_trainer``."""
+
+    def __init__(self, packed: DataFrame, design: Design) -> None:
+        self.design = design
+        self._packed = packed
+        self._at_zero = sums_at_zero(packed, design)
+
+    @property
+    def part_sizes(self) -> dict[int, int]:
+        """The number of rows in each part, in order of the parts."""
+        return {part: round(term_totals(sums)[0]) for part, sums in self._at_zero.items()}
+
+    def fit(self, fits: Sequence[Fit], tolerance: float = DEFAULT_TOLERANCE) -> list[LogisticModel]:
+        """Fit all the given models together."""
+        drafts = [_Draft(self.design, self._at_zero, fit, tolerance) for fit in fits]
+        while unfinished := [draft for draft in drafts if not draft.search.done]:
+            all_sums = sums_for(self._packed, self.design, [draft.request() for draft in unfinished])
+            for draft, sums in zip(unfinished, all_sums, strict=True):
+                draft.search.advance(sums)
+        return [draft.model() for draft in drafts]
+
+
 @contextmanager
 def logistic_trainer(
     rows: DataFrame, label: str, predictors: Sequence[Predictor], part: str | None = None
@@ -186,10 +115,8 @@ def logistic_trainer(
 
     ``part`` names an integer column, such as a fold or a month, by which fits choose their rows.
     """
-    parted = rows.select(label, *(p.name for p in predictors), (F.col(part) if part else F.lit(0)).alias("_part"))
-    with cached(parted) as table:
-        design = Design(tuple(predictors), find_levels(table, predictors))
-        yield LogisticTrainer(design.encode(table, label, "_part"), design)
+    with cached(pack_rows(rows, label, predictors, part)) as packed:
+        yield LogisticTrainer(packed, design_of(packed, predictors))
 
 
 def fit_logistic(rows: DataFrame, label: str, predictors: Sequence[Predictor]) -> LogisticModel:

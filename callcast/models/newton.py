@@ -18,6 +18,7 @@ _COLLINEAR = 1e-11
 
 
 def sums_size(terms: int) -> int:
+    """The length of ``likelihood_sums``."""
     return 1 + terms + terms * terms
 
 
@@ -33,10 +34,16 @@ def likelihood_sums(x: np.ndarray, label: np.ndarray, coefficients: np.ndarray)
 
 
 def split_sums(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """``likelihood_sums`` as deviance, gradient and information matrix."""
     terms = int(np.sqrt(len(sums) - 1))
     return float(sums[0]), sums[1 : 1 + terms], sums[1 + terms :].reshape(terms, terms)
 
 
+def term_totals(sums_at_zero: np.ndarray) -> np.ndarray:
+    """Each term's sum over the rows; the first, the intercept's, is their number. At zero a row weighs 1/4."""
+    return 4 * split_sums(sums_at_zero)[2][0]
+
+
 def independent_terms(information: np.ndarray, terms: Sequence[int]) -> list[int]:
     """Those of ``terms`` that are no linear combination of the ones before them."""
     remaining, kept = information[np.ix_(terms, terms)], []
@@ -64,16 +71,20 @@ class NewtonSearch:
 
     def __init__(self, sums_at_zero: np.ndarray, candidates: Sequence[int], tolerance: float = DEFAULT_TOLERANCE):
         deviance, gradient, information = split_sums(sums_at_zero)
-        # At zero every row has the weight 1/4 and the residual 1/2, and term 0 is the intercept.
-        totals = 4 * information[0]
-        one_class = (information.diagonal() == information[0]) & (2 * np.abs(gradient) == totals)
+        totals = term_totals(sums_at_zero)
+        # Only a 0/1 term has squares that sum to its total. Each row adds 1/2 to its gradient, signed by class.
+        one_class = (4 * information.diagonal() == totals) & (2 * np.abs(gradient) == totals)
+
         self.n = round(totals[0])
         self.terms = independent_terms(information, candidates)
         self.separated = one_class[self.terms]
         self.coefficients = np.where(self.separated, SEPARATED_LOG_ODDS * np.sign(gradient[self.terms]), 0.0)
-        self.deviance, self.information = np.inf, information[np.ix_(self.terms, self.terms)]
-        self.steps, self.settled = 0, False
-        self._tolerance, self._last = tolerance, self.coefficients
+        self.information = information[np.ix_(self.terms, self.terms)]
+        self.deviance = np.inf
+        self.steps = 0
+        self.settled = False
+        self._tolerance = tolerance
+        self._last = self.coefficients
         if not self.separated.any():
             self._step(deviance, gradient[self.terms], self.information)
 
@@ -87,7 +98,8 @@ class NewtonSearch:
         step[free] = _invert(information[np.ix_(free, free)]) @ gradient[free]
         gain = float(step @ gradient)
         self.settled = gain <= self._tolerance * self.n
-        self.deviance, self.information = deviance - gain if self.settled else deviance, information
+        self.deviance = max(deviance - gain, 0.0) if self.settled else deviance
+        self.information = information
         self._last, self.coefficients = self.coefficients, self.coefficients + step
         self.steps += 1
 

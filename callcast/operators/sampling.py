@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from callcast.operators.ordering import rank_rows
 from callcast.operators.records import repeat_rows
-from callcast.runtime import cached, checkpoint
+from callcast.runtime import cached, checkpoint, shuffle_tasks
 
 DEFAULT_SEED = 42
 SPLITS = ("train", "test", "validate")
@@ -164,4 +164,4 @@ def borrow_values(rows: DataFrame, key: str, columns: Sequence[str], name: str,
     order = [random_draw([F.lit(name), key], seed), key]
     ring = rank_rows(rows.withColumn("_ring", F.lit(0)), ["_ring"], order, "_place", "_size")
     lenders = ring.select((F.col("_place") % F.col("_size") + 1).alias("_place"), F.struct(*columns).alias(name))
-    return ring.join(lenders, "_place").select(*rows.columns, name)
+    return ring.repartition(shuffle_tasks(rows), "_place").join(lenders, "_place").select(*rows.columns, name)

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain import features, messages
+from callcast.domain.feature_store import FeatureStore
 from callcast.domain.features import KEY
-from callcast.domain.history import FeatureStore
-from callcast.functions.times import wall_seconds
-from callcast.plans.inputs import merged_history
+from callcast.domain.history import CallHistory
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, CALLS, TIME_COLUMNS
 from callcast.sources.store import AppendTable, Outputs
 from callcast.sources.tables import read_calls, read_stored, read_table
@@ -74,29 +71,9 @@ def upsert_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Keeps ``calls``, and sets records aside in ``rejected_messages`` and ``unmatched_outcomes``.
     """
-    return merged_history(spark, data_dir, Outputs(spark, out_dir)).select(*MERGED_COLUMNS, "action")
-
-
-def _increments(feed: DataFrame, outcomes: DataFrame, count: int) -> Iterator[tuple[str, DataFrame, DataFrame]]:
-    """Cut both logs into ``count`` equal spans of time.
-
-    A span's name holds a digest of its record ids, so one that has gained late records counts as new.
-    """
-    sent, recorded = wall_seconds(F.col("sent_at")), wall_seconds(F.col("recorded_at"))
-    records = feed.select(sent.alias("at"), F.xxhash64("message_id", F.lit("message")).alias("id")).union(
-        outcomes.select(recorded, F.xxhash64("outcome_id", F.lit("outcome")))
-    )
-    first, last = records.agg(F.min("at"), F.max("at")).first()
-    if first is None:
-        return
-
-    def span(at: Column) -> Column:
-        return F.floor((at - first) * count / (last - first + 1))
-
-    digests = records.groupBy(span(F.col("at"))).agg(F.sum(F.col("id").cast("decimal(38, 0)")))
-    for number, digest in sorted(digests.collect()):
-        name = f"increment-{int(digest) % 2**64:016x}"
-        yield name, feed.where(span(sent) == number), outcomes.where(span(recorded) == number)
+    history = CallHistory(Outputs(spark, out_dir), read_calls(spark, data_dir, *CALLS.optional))
+    history.merge(read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES))
+    return history.read().select(*MERGED_COLUMNS, "action")
 
 
 def refresh_call_features(
@@ -104,11 +81,9 @@ def refresh_call_features(
 ) -> DataFrame:
     """Bring the stored modelling table up to date with the feed and the outcomes, in increments.
 
-    Keeps ``features``, by call month, and beside it the tables of ``upsert_calls``. Increments that are
-    on record as applied are skipped, so a stopped run goes on where it was.
+    Keeps ``features``, by call month, beside the tables of ``upsert_calls``. ``applied_days`` records which
+    days of both logs are in, so a stopped run goes on where it was and a later one takes only what is new.
     """
     store = FeatureStore(Outputs(spark, out_dir), read_calls(spark, data_dir, *CALLS.optional))
-    feed, outcomes = read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES)
-    for increment in _increments(feed, outcomes, increments):
-        store.apply(*increment)
+    store.catch_up(read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES), increments)
     return store.features.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain.features import ALL_PREDICTORS, CALL_TIME_PREDICTORS, KEY, LABEL, LEAKY_FLAG, usable_calls
+from callcast.domain.history import merged_calls
 from callcast.domain.messages import current_messages
 from callcast.domain.scores import PROBABILITY_THRESHOLD, score_messages
 from callcast.domain.tickets import known_core_tickets
@@ -19,9 +20,9 @@ from callcast.operators.joins import complete
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
 from callcast.operators.uncertainty import auc_difference_test
-from callcast.plans.inputs import in_split, merged_history, modelling_calls, split_calls
-from callcast.runtime import checkpoint, small_frame
-from callcast.sources.schemas import CALL_FEED
+from callcast.plans.inputs import in_split, modelling_calls, split_calls
+from callcast.runtime import checkpoint, small_frame, spread
+from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, CALLS
 from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls, read_table
 
@@ -83,13 +84,16 @@ def score_new_calls(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def retrain_with_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How the coefficients move when the model is fitted again with the feed and its labels merged in.
 
-    Adds the new model to ``logistic_model`` as a version after the old one, and keeps the merged history.
+    Adds the new model to ``logistic_model`` as a version after the old one, which stays usable.
     """
     outputs = Outputs(spark, out_dir)
     old = _fit(modelling_calls(spark, data_dir))
     if not outputs.table(MODEL_TABLE).has():
         outputs.write(MODEL_TABLE, old.to_frame(spark))
-    new = _fit(usable_calls(merged_history(spark, data_dir, outputs)))
+
+    calls = spread(read_calls(spark, data_dir, *CALLS.optional))
+    feed, outcomes = read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES)
+    new = _fit(usable_calls(merged_calls(calls, feed, outcomes)))
     outputs.write(MODEL_TABLE, new.to_frame(spark))
 
     before, after = ({term.name: term.estimate for term in model.terms} for model in (old, new))

@@ -1,8 +1,8 @@
 """Job outputs as Parquet folders that survive a stop at any moment.
 
-Every write goes to a new folder, ``<table>/version=<n>/batch=<label>``, and counts only once Spark has
-put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a reader sees the table as it
-was before a write or after it, also on object stores. A table takes one writer at a time.
+Every write goes to a new folder, ``<table>/table_version=<n>/table_batch=<label>``, and counts only once
+Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a reader sees the table
+as it was before a write or after it, also on object stores. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from callcast.sources.tables import file_digest
 
 Schema = str | StructType
 
+VERSION, BATCH = "table_version", "table_batch"
 SNAPSHOT = "snapshot"
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
-_VERSION_PATH = re.compile(r".*/version=(\d+)/batch=([^/]+)")
+_VERSION_PATH = re.compile(rf".*/{VERSION}=(\d+)/{BATCH}=([^/]+)")
 
 
 class Version(NamedTuple):
@@ -46,19 +47,19 @@ class VersionedTable:
         self.spark, self.path, self.partition_by, self.schema = spark, path, partition_by, schema
 
     def _list(self, suffix: str) -> list[Version]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version=*/batch=*{suffix}")
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{VERSION}=*/{BATCH}=*{suffix}")
         found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
         matches = (_VERSION_PATH.match(status.getPath().toString()) for status in found)
         return sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
 
     def load(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of the given versions, each with its ``version`` number."""
+        """The rows of the given versions, each with its number as ``VERSION``."""
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"{self.path} holds no such finished version")
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.option("basePath", self.path).parquet(*(version.path for version in versions)).drop("batch")
+        return reader.option("basePath", self.path).parquet(*(version.path for version in versions)).drop(BATCH)
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
@@ -72,16 +73,16 @@ class VersionedTable:
         """Store ``rows`` as the next version. The remains of a stopped write are passed over."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        if reserved := {"version", "batch"} & {name.lower() for name in rows.columns}:
+        if reserved := {VERSION, BATCH} & {name.lower() for name in rows.columns}:
             raise ValueError(f"these column names are taken by the table's folders: {sorted(reserved)}")
         number = max((version.number for version in self._list("")), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/version={number}/batch={label}")
+        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{VERSION}={number}/{BATCH}={label}")
 
     def read(self, number: int | None = None) -> DataFrame:
         """The latest version, or the one with the given number."""
         matching = [version for version in self.versions() if number in (None, version.number)]
-        return self.load(matching[-1:]).drop("version")
+        return self.load(matching[-1:]).drop(VERSION)
 
 
 class AppendTable:
@@ -106,7 +107,7 @@ class AppendTable:
         self.table.write(rows, "append")
 
     def read(self) -> DataFrame:
-        return self.table.load(self.table.versions()).drop("version")
+        return self.table.load(self.table.versions()).drop(VERSION)
 
 
 class KeyedTable:
@@ -150,12 +151,12 @@ class KeyedTable:
 
         snapshot, changes = self._in_use()
         if len(snapshot) + len(changes) <= 1:
-            return load(snapshot + changes).drop("version")
+            return load(snapshot + changes).drop(VERSION)
         changed = load(changes)
-        current = (latest_per_key(changed, self.keys, ["version"]) if changes[1:] else changed).drop("version")
+        current = (latest_per_key(changed, self.keys, [VERSION]) if changes[1:] else changed).drop(VERSION)
         if not snapshot:
             return current
-        kept = null_safe_join(load(snapshot).drop("version"), changed.select(self.keys), self.keys, "left_anti")
+        kept = null_safe_join(load(snapshot).drop(VERSION), changed.select(self.keys), self.keys, "left_anti")
         return kept.unionByName(current)
 
 

@@ -1,48 +1,53 @@
-"""Streaming jobs over the call feed. Each reads the files that are new since its last run into ``out_dir``."""
+"""Streaming jobs over the call feed. See ``StreamJob`` for how they resume and when they end."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.domain import messages
 from callcast.domain.features import KEY, LABEL, MODEL_DURATIONS, START_FLAGS, with_predictors
-from callcast.domain.messages import ACCEPTED, MESSAGE_ORDER, OUTCOME_ORDER
+from callcast.domain.messages import (
+    ACCEPTED,
+    MESSAGE_ORDER,
+    OUTCOME_ORDER,
+    accepted_messages,
+    is_usable_outcome,
+    message_status,
+    typed_messages,
+)
 from callcast.domain.scores import score_messages
 from callcast.functions.times import hour_start
 from callcast.operators.records import latest_per_key
 from callcast.plans.logistic import MODEL_TABLE, fit_logistic, load_model
 from callcast.runtime import cached
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES
-from callcast.sources.store import KeyedTable, Outputs
-from callcast.sources.tables import stream_table
-from callcast.streaming.runner import FILES_PER_BATCH, distinct_rows, for_each_batch, run_available, upsert_stream
+from callcast.sources.store import KeyedTable
+from callcast.streaming.runner import FILES_PER_BATCH, StreamJob, distinct_rows
 
 # A call's first label is late if it comes more than this long after its first message.
 LABEL_DEADLINE_HOURS = 48
 
 
-def _accepted_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    feed = stream_table(spark, data_dir, CALL_FEED, files_per_batch)
-    return messages.typed_messages(messages.accepted_messages(feed))
-
-
 def _live_features(raw: DataFrame) -> DataFrame:
     predictors = ("call_source", *START_FLAGS, *MODEL_DURATIONS, "is_cancelled", "call_start_day")
-    return with_predictors(messages.typed_messages(raw)).select(KEY, "message_id", *predictors)
+    return with_predictors(typed_messages(raw)).select(KEY, "message_id", *predictors)
 
 
 def stream_call_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep each call's predictors current with its latest message.
 
-    Keeps ``live_features``, and unusable messages in ``quarantine``.
+    Keeps ``live_features``, and unusable messages in ``feed_quarantine``.
     """
-    outputs = Outputs(spark, out_dir)
-    feed = stream_table(spark, data_dir, CALL_FEED, files_per_batch).withColumn("status", messages.message_status())
-    live = KeyedTable(outputs.table("live_features", schema=_live_features(feed).schema), [KEY])
-    quarantine = KeyedTable(outputs.table("quarantine", schema=feed.schema), ["message_id"])
+    job = StreamJob(spark, data_dir, out_dir, files_per_batch, poll_seconds)
+    feed = job.read(CALL_FEED).withColumn("status", message_status())
+    live = KeyedTable(job.outputs.table("live_features", schema=_live_features(feed).schema), [KEY])
+    quarantine = KeyedTable(job.outputs.table("feed_quarantine", schema=feed.schema), ["message_id"])
 
     # Accepted messages compete per call; a rejected one stands for itself, which merges its copies.
     accepted = F.col("status") == ACCEPTED
@@ -54,7 +59,7 @@ def stream_call_features(
             live.upsert(_live_features(rows.where(accepted)), label)
             quarantine.upsert(rows.where(~accepted), label)
 
-    for_each_batch(latest, outputs, "live_features", store)
+    job.for_each_batch(latest, "live_features", store)
     return live.read()
 
 
@@ -64,37 +69,41 @@ def stream_score_calls(
     out_dir: str | None = None,
     model_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Score every accepted message once with a saved logistic model, and append it to ``score_log``.
 
     Without ``model_dir`` the model is the one in ``out_dir``, which the first run fits before streaming.
     """
-    outputs = Outputs(spark, out_dir)
-    if model_dir is None and not outputs.table(MODEL_TABLE).has():
-        fit_logistic(spark, data_dir, outputs.folder)
-    model = load_model(spark, model_dir or outputs.folder)
+    job = StreamJob(spark, data_dir, out_dir, files_per_batch, poll_seconds)
+    if model_dir is None and not job.outputs.table(MODEL_TABLE).has():
+        fit_logistic(spark, data_dir, job.outputs.folder)
+    model = load_model(spark, model_dir or job.outputs.folder)
 
-    scored = score_messages(_accepted_stream(spark, data_dir, files_per_batch), model)
-    once = distinct_rows(scored.select("message_id", KEY, "status", "probability", "flagged"), ["message_id"])
-    log = f"{outputs.folder}/score_log"
-    run_available(spark, once.writeStream.format("parquet").option("path", log), outputs, "score_log")
-    return spark.read.schema(once.schema).parquet(log)
+    scored = score_messages(typed_messages(accepted_messages(job.read(CALL_FEED))), model)
+    entries = scored.select("message_id", KEY, "status", "probability", "flagged")
+    return job.append(distinct_rows(entries, ["message_id"]), "score_log")
 
 
 def stream_hourly_volume(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep exact counts of messages, calls and calls about a started cancellation, per hour and source.
 
     Keeps ``hourly_volume``.
     """
+    job = StreamJob(spark, data_dir, out_dir, files_per_batch, poll_seconds)
     counted = {
         "messages": F.col("message_id"),
         "calls": F.col(KEY),
         "cancel_calls": F.when(F.col("cancel_start") == 1, F.col(KEY)),
     }
     # A stream cannot count distinct values, but it can pass each one on once and count those.
-    sightings = _accepted_stream(spark, data_dir, files_per_batch).select(
+    sightings = typed_messages(accepted_messages(job.read(CALL_FEED))).select(
         hour_start(F.col("call_start_time")).alias("hour_start"),
         "call_source",
         F.posexplode(F.array(*counted.values())).alias("kind", "id"),
@@ -102,28 +111,34 @@ def stream_hourly_volume(
     keys = ["hour_start", "call_source"]
     counts = (F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(counted))
     volume = distinct_rows(sightings.where(F.col("id").isNotNull())).groupBy(*keys).agg(*counts)
-    return upsert_stream(volume, Outputs(spark, out_dir), "hourly_volume", keys)
+    return job.upsert(volume, "hourly_volume", keys)
 
 
 def stream_label_calls(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Match calls with their later outcomes, and show which labels are late, missing or changed.
 
     Keeps ``call_labels``. Both streams feed one aggregate per call, so the state is a single small row
     for each call, where a stream-stream join would hold every record.
     """
-    feed = stream_table(spark, data_dir, CALL_FEED, files_per_batch).where(F.col(KEY).isNotNull())
-    outcomes = stream_table(spark, data_dir, CALL_OUTCOMES, files_per_batch).where(messages.is_usable_outcome())
-    records = feed.unionByName(outcomes, allowMissingColumns=True).select(KEY, "sent_at", LABEL, *OUTCOME_ORDER)
+    job = StreamJob(spark, data_dir, out_dir, files_per_batch, poll_seconds)
+    feed = job.read(CALL_FEED).where(F.col(KEY).isNotNull()).select(KEY, "sent_at")
+    outcomes = job.read(CALL_OUTCOMES).where(is_usable_outcome()).select(KEY, LABEL, *OUTCOME_ORDER)
+    records = feed.unionByName(outcomes, allowMissingColumns=True)
     per_call = records.groupBy(KEY).agg(
         F.min("sent_at").alias("first_sent_at"),
         F.min("recorded_at").alias("first_labelled_at"),
         F.max(F.struct(*OUTCOME_ORDER, LABEL))[LABEL].alias(LABEL),
         F.coalesce(F.min(LABEL) != F.max(LABEL), F.lit(False)).alias("relabelled"),
     )
+
     deadline = F.col("first_sent_at") + F.expr(f"INTERVAL {LABEL_DEADLINE_HOURS} HOURS")
     labelled_at = F.col("first_labelled_at")
     status = F.when(labelled_at.isNull(), "missing").when(labelled_at > deadline, "late").otherwise("on_time")
     labels = per_call.where(F.col("first_sent_at").isNotNull()).withColumn("status", status)
-    return upsert_stream(labels, Outputs(spark, out_dir), "call_labels", [KEY])
+    return job.upsert(labels, "call_labels", [KEY])

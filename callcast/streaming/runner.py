@@ -7,12 +7,15 @@ in RocksDB, on disk rather than on the heap, unless the session chooses a state
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from callcast.sources.schemas import TableSpec
 from callcast.sources.store import KeyedTable, Outputs
+from callcast.sources.tables import stream_table
 
 FILES_PER_BATCH = 1_000
 
@@ -38,31 +41,60 @@ def distinct_rows(stream: DataFrame, keys: list[str] | None = None) -> DataFrame
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(keys)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, outputs: Outputs, name: str) -> None:
-    """Process the files that have arrived since the last run into ``outputs``, then stop."""
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the ``STATE_SETTINGS`` that the session lacks while a query starts, which copies them."""
     unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
     try:
         for setting in unset:
             spark.conf.set(setting, STATE_SETTINGS[setting])
-        resumable = writer.option("checkpointLocation", f"{outputs.folder}/checkpoints/{name}")
-        query = resumable.trigger(availableNow=True).start()
+        yield
     finally:
         for setting in unset:
             spark.conf.unset(setting)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
 
 
-def for_each_batch(stream: DataFrame, outputs: Outputs, name: str, store: Callable[[DataFrame, str], None]) -> None:
-    """Hand each micro-batch's new or changed rows to ``store``, with a label that a replayed batch keeps."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: store(rows, f"stream-{number}"))
-    run_available(stream.sparkSession, writer, outputs, name)
+class StreamJob:
+    """One streaming job's inputs, outputs and pace.
 
+    With ``poll_seconds`` at 0 it takes the files that are new since its last run into ``out_dir`` and ends.
+    Otherwise it looks for more at that interval until it is stopped.
+    """
 
-def upsert_stream(stream: DataFrame, outputs: Outputs, name: str, keys: list[str]) -> DataFrame:
-    """Keep the table ``name`` equal to a streaming aggregate, and return it. A replay rewrites the same rows."""
-    table = KeyedTable(outputs.table(name, schema=stream.schema), keys)
-    for_each_batch(stream, outputs, name, table.upsert)
-    return table.read()
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, files_per_batch: int, poll_seconds: int
+    ) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.outputs = Outputs(spark, out_dir)
+        self.files_per_batch = files_per_batch
+        self.trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, spec, self.files_per_batch)
+
+    def _run(self, writer: DataStreamWriter, name: str) -> None:
+        writer = writer.option("checkpointLocation", f"{self.outputs.folder}/checkpoints/{name}")
+        with _state_settings(self.spark):
+            query = writer.trigger(**self.trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def for_each_batch(self, stream: DataFrame, name: str, store: Callable[[DataFrame, str], None]) -> None:
+        """Hand each micro-batch's new or changed rows to ``store``, with a label that a replayed batch keeps."""
+        writer = stream.writeStream.outputMode("update")
+        self._run(writer.foreachBatch(lambda rows, number: store(rows, f"stream-{number}")), name)
+
+    def upsert(self, stream: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Keep the table ``name`` equal to a streaming aggregate, and return it. A replay rewrites the same rows."""
+        table = KeyedTable(self.outputs.table(name, schema=stream.schema), keys)
+        self.for_each_batch(stream, name, table.upsert)
+        return table.read()
+
+    def append(self, stream: DataFrame, name: str) -> DataFrame:
+        """Append to a plain Parquet folder through Spark's exactly-once file sink, and return all it holds."""
+        path = f"{self.outputs.folder}/{name}"
+        self._run(stream.writeStream.format("parquet").option("path", path), name)
+        return self.spark.read.schema(stream.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Streaming jobs over the score log. Each reads the files that are new since its last run into ``out_dir``."""
+"""Streaming jobs over the score log. See ``StreamJob`` for how they resume and when they end."""
 
 from __future__ import annotations
 
@@ -12,9 +12,8 @@ from callcast.operators.joins import broadcast_if_small
 from callcast.operators.records import latest_per_key
 from callcast.runtime import checkpoint
 from callcast.sources.schemas import CALL_OUTCOMES, CALL_SCORES
-from callcast.sources.store import KeyedTable, Outputs
-from callcast.sources.tables import stream_table
-from callcast.streaming.runner import FILES_PER_BATCH, distinct_rows, for_each_batch, upsert_stream
+from callcast.sources.store import KeyedTable
+from callcast.streaming.runner import FILES_PER_BATCH, StreamJob, distinct_rows
 
 HEALTH_PERIOD = "24 hours"
 HEALTH_STEP = "6 hours"
@@ -25,9 +24,9 @@ _FACT_ORDER = ["at", "record_id"]
 _REPORT_SCHEMA = f"{MODEL} string, actual_results int, n bigint, predictions bigint"
 
 
-def _fact_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    scores = stream_table(spark, data_dir, CALL_SCORES, files_per_batch).where(F.col(KEY).isNotNull())
-    outcomes = stream_table(spark, data_dir, CALL_OUTCOMES, files_per_batch).where(is_usable_outcome())
+def _fact_stream(job: StreamJob) -> DataFrame:
+    scores = job.read(CALL_SCORES).where(F.col(KEY).isNotNull())
+    outcomes = job.read(CALL_OUTCOMES).where(is_usable_outcome())
     scores = scores.select(KEY, *SCORE_ORDER, MODEL, "score").toDF(KEY, *_FACT_ORDER, MODEL, "score")
     labels = outcomes.select(KEY, *OUTCOME_ORDER, LABEL).toDF(KEY, *_FACT_ORDER, LABEL)
     return scores.unionByName(labels, allowMissingColumns=True)
@@ -42,16 +41,21 @@ def _contributions(facts: DataFrame, sign: int) -> DataFrame:
 
 
 def stream_model_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Keep the count of what each model flags per true class current as scores and labels arrive or change.
 
     Keeps ``report``, and each call's latest scores and label in ``call_facts``. For the calls that a
     batch touches, what they added to the report is taken back and added again from their new facts.
     """
-    outputs, stream = Outputs(spark, out_dir), _fact_stream(spark, data_dir, files_per_batch)
-    facts = KeyedTable(outputs.table("call_facts", schema=stream.schema), _FACT_KEY)
-    report = outputs.table("report", schema=_REPORT_SCHEMA)
+    job = StreamJob(spark, data_dir, out_dir, files_per_batch, poll_seconds)
+    stream = _fact_stream(job)
+    facts = KeyedTable(job.outputs.table("call_facts", schema=stream.schema), _FACT_KEY)
+    report = job.outputs.table("report", schema=_REPORT_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
         # The facts are written last, so a replayed batch still finds the ones that it has to take back.
@@ -66,18 +70,23 @@ def stream_model_report(
             report.write(totals.where(F.col("n") > 0), label)
         facts.upsert(after, label)
 
-    for_each_batch(stream, outputs, "report", store)
+    job.for_each_batch(stream, "report", store)
     return report.read()
 
 
 def stream_score_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_seconds: int = 0,
 ) -> DataFrame:
     """Watch each model's failed scores, flags and mean score over a sliding day, before any label is known.
 
     Keeps ``score_health``.
     """
-    log = stream_table(spark, data_dir, CALL_SCORES, files_per_batch).select(MODEL, "score", *SCORE_ORDER)
+    job = StreamJob(spark, data_dir, out_dir, files_per_batch, poll_seconds)
+    log = job.read(CALL_SCORES).select(MODEL, "score", *SCORE_ORDER)
     score = F.when(is_valid_score(), F.col("score"))
     periods = distinct_rows(log, ["score_id"]).groupBy(MODEL, F.window("scored_at", HEALTH_PERIOD, HEALTH_STEP))
     health = periods.agg(
@@ -87,4 +96,4 @@ def stream_score_health(
         F.count_if(flag(score, F.col(MODEL)) == 1).alias("flagged"),
         F.avg(score).alias("mean_score"),
     )
-    return upsert_stream(health.drop("window"), Outputs(spark, out_dir), "score_health", [MODEL, "period_start"])
+    return job.upsert(health.drop("window"), "score_health", [MODEL, "period_start"])

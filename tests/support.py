@@ -70,7 +70,9 @@ def add_file(folder, table, rows):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     data = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, SCHEMAS[table])
-    pq.write_table(data, target / f"part-{len(list(target.iterdir())):03}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(data, target / "_arriving")
+    (target / "_arriving").rename(target / f"part-{len(list(target.iterdir())):03}.parquet")
 
 
 def write_tables(folder, **tables):
@@ -150,7 +152,8 @@ def stop_before_writing(table, skip=0):
         if self.path.endswith(f"/{table}"):
             seen.append(label)
             if len(seen) > skip:
-                remains = Path(self.path) / f"version={len(list(Path(self.path).glob('version=*'))) + 1}/batch={label}"
+                number = len(list(Path(self.path).glob("table_version=*"))) + 1
+                remains = Path(self.path) / f"table_version={number}/table_batch={label}"
                 remains.mkdir(parents=True)
                 # A deliberately corrupted file, as a killed task might leave.
                 (remains / "part-0.parquet").write_bytes(b"PAR1 cut short")

@@ -3,7 +3,8 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from callcast.domain.history import CallHistory, FeatureStore
+from callcast.domain.feature_store import FeatureStore
+from callcast.domain.history import CallHistory
 from callcast.plans import loading, loading_sql
 from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls
@@ -92,8 +93,10 @@ def test_a_refresh_resumes_at_the_unfinished_increment_and_notices_new_records(s
     with stop_before_writing("features", skip=2):
         loading.refresh_call_features(spark, data_dir, out_dir)
     for _ in range(2):
-        refreshed = loading.refresh_call_features(spark, data_dir, out_dir)
+        refreshed = loading.refresh_call_features(spark, data_dir, out_dir, increments=1)
         assert len(Outputs(spark, out_dir).table("features").versions()) == 3
+    before_stop, after_stop = (set(rows_of(Outputs(spark, out_dir).table("applied_days").read(n))) for n in (1, 2))
+    assert max(before_stop) < min(after_stop)
     assert_same_rows(refreshed, run_sql(loading_sql.REFRESH_CALL_FEATURES, data_dir))
 
     add_file(data_dir, "call_feed", later_feed)
@@ -101,6 +104,10 @@ def test_a_refresh_resumes_at_the_unfinished_increment_and_notices_new_records(s
     refreshed = loading.refresh_call_features(spark, data_dir, out_dir)
     assert_same_rows(refreshed, run_sql(loading_sql.REFRESH_CALL_FEATURES, awkward_data))
 
+    add_file(data_dir, "call_feed", [message(9_000, 9_000, "2019-06-01 12:00")])
+    loading.refresh_call_features(spark, data_dir, out_dir)
+    assert rows_of(Outputs(spark, out_dir).table("features").read(), "call_id") == [(9_000,)]
+
 
 @pytest.mark.parametrize("order", ["ab", "ba"])
 def test_increments_touch_only_their_calls_and_may_come_in_any_order(spark, tmp_path, order):

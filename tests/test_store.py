@@ -56,7 +56,7 @@ def test_labels_and_columns_cannot_clash_with_the_folders(spark, outputs):
     with pytest.raises(ValueError, match="label"):
         outputs.table("numbers").write(spark.range(1), "../elsewhere")
     with pytest.raises(ValueError, match="version"):
-        outputs.write("numbers", spark.range(1).toDF("Version"))
+        outputs.write("numbers", spark.range(1).toDF("Table_Version"))
 
 
 def test_scratch_space_is_the_shared_folder_and_a_cluster_must_name_one(spark):

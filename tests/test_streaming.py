@@ -1,5 +1,7 @@
 """The streaming jobs over several batches and runs, with late and repeated records, stops and replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +16,7 @@ from tests.plain_models import PlainLogistic, usable_frame
 from tests.support import (
     add_file,
     assert_same_rows,
+    message,
     outcome,
     rows_of,
     run_sql,
@@ -50,7 +53,7 @@ def forget_last_commit(out_dir):
 @pytest.mark.parametrize(
     ("job", "last_table", "sql"),
     [
-        (calls.stream_call_features, "quarantine", calls_sql.LIVE_FEATURES),
+        (calls.stream_call_features, "feed_quarantine", calls_sql.LIVE_FEATURES),
         (calls.stream_hourly_volume, "hourly_volume", calls_sql.HOURLY_VOLUME),
         (calls.stream_label_calls, "call_labels", calls_sql.CALL_LABELS),
         (scores.stream_model_report, "call_facts", scores_sql.LIVE_MODEL_REPORT),
@@ -72,7 +75,7 @@ def test_stops_and_replays_lose_and_double_nothing(spark, awkward_data, deliver,
 def test_unusable_messages_are_quarantined_once(spark, awkward_data, deliver, tmp_path):
     data_dir = [deliver() for _ in range(3)][0]
     calls.stream_call_features(spark, data_dir, str(tmp_path / "out"), files_per_batch=1)
-    quarantine = KeyedTable(Outputs(spark, tmp_path / "out").table("quarantine"), ["message_id"]).read()
+    quarantine = KeyedTable(Outputs(spark, tmp_path / "out").table("feed_quarantine"), ["message_id"]).read()
     rejected = f"SELECT message_id, status FROM ({loading_sql.INGEST_CALL_FEED}) WHERE status <> 'accepted'"
     assert_same_rows(quarantine.select("message_id", "status"), run_sql(rejected, awkward_data))
 
@@ -103,3 +106,19 @@ def test_a_correction_takes_back_what_the_call_had_added(spark, tmp_path):
     add_file(data_dir, "call_scores", [score(3, 7, 0.6), score(4, 7, None, "rf")])
     add_file(data_dir, "call_outcomes", [outcome(2, 7, 1)])
     assert rows_of(scores.stream_model_report(spark, data_dir, out_dir)) == [("glm", 1, 1, 0)]
+
+
+def test_a_polling_stream_takes_files_as_they_come_until_it_is_stopped(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path, call_feed=[message(1, 7)]), str(tmp_path / "out")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(calls.stream_label_calls, spark, data_dir, out_dir, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "call_outcomes", [outcome(1, 7, 1)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "call_id", "status") == [(7, "on_time")]
