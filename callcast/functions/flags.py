@@ -20,9 +20,16 @@ def is_binary(value: Column) -> Column:
     return value.isNotNull() & value.isin(0, 1)
 
 
+def binary_label(column: str) -> Column:
+    """The named column as a training label. A value other than 0, 1 or null fails the job."""
+    label = F.col(column)
+    return F.when(~label.isin(0, 1), F.raise_error(f"{column} must be 0 or 1")).otherwise(label.cast("int"))
+
+
 def presence_flag(value: Column) -> Column:
-    """1 if the value is not null, else 0."""
-    return value.isNotNull().cast("int")
+    """1 if the value is present, else 0. Null is absent, and so is a floating-point NaN."""
+    is_nan = F.typeof(value).isin("float", "double") & (value.cast("string") == "NaN")
+    return (value.isNotNull() & ~is_nan).cast("int")
 
 
 def class_indicator(label: Column, positive: object = 1) -> Column:
@@ -35,7 +42,7 @@ def conjunction_flag(label: Column, value: Column, positive: object = 1) -> Colu
 
     An absent value always gives 0; a present one with an unknown label gives null.
     """
-    return ((label == positive) & value.isNotNull()).cast("int")
+    return ((label == positive) & (presence_flag(value) == 1)).cast("int")
 
 
 def threshold_classify(score: Column, threshold: float | Column, inclusive: bool = False) -> Column:

@@ -12,3 +12,8 @@ from pyspark.sql import functions as F
 def array_literal(values: Sequence, item_type: str) -> Column:
     """A constant array, which may be empty or nested. ``lit`` would call the JVM once for every item."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{item_type}>")
+
+
+def is_one_of(column: str, numbers: Sequence[int]) -> Column:
+    """``isin`` for the named column and a long list of integers, in one call to the JVM."""
+    return F.expr(f"`{column}` IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcast.functions.flags import binary_label
 from callcast.models.forest import Binning
 from callcast.models.trees import Sample
 from callcast.operators.encoding import Predictor
@@ -100,7 +101,7 @@ class Cells:
         with cached(rows.select(label, *(predictor.name for predictor in predictors))) as table:
             total, binning = table.count(), Binning.of(table, predictors, max_bins)
             names = [f"bin_{place}" for place in range(len(predictors))]
-            binned = table.select(*binning.columns(), label).toDF(*names, "label")
+            binned = table.select(*binning.columns(), binary_label(label)).toDF(*names, "label")
             cells = binned.groupBy(binned.columns).agg(F.count("*").alias("rows"))
             at_most = min(total, 2 * math.prod(binning.sizes))
             if tracked:
@@ -119,6 +120,8 @@ def _in_blocks(cells: DataFrame, bin_names: Sequence[str], at_most: int, tracked
     order = [(name, "ascending") for name in cells.columns]
 
     def pack_block(block: pa.Table) -> pa.Table:
+        if any(column.null_count for column in block.columns):
+            raise ValueError("a forest cannot be grown on rows with nulls")
         block = block.sort_by(order)
         bins = np.array([block[name].to_numpy() for name in bin_names], np.int16)
         label, rows = block["label"].to_numpy().astype(np.int8), block["rows"].to_numpy()

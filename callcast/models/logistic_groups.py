@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcast.functions.flags import binary_label
 from callcast.models.logistic_passes import Design
 from callcast.models.logistic_training import Fit, logistic_trainer
 from callcast.models.newton import NewtonSearch, likelihood_sums
@@ -62,16 +63,17 @@ def fit_logistic_by_group(
     min_rows: int,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Per non-null ``key``: ``n``, ``positives``, ``intercept`` and a coefficient for each numeric predictor.
+    """Per ``key``: ``n``, ``positives``, ``intercept`` and a coefficient for each numeric predictor.
 
-    Groups under ``min_rows`` have null coefficients, and so has a predictor that is constant in its group.
+    Rows with a null are left out. Groups under ``min_rows`` have null coefficients, and so has a predictor
+    that is constant in its group.
     """
     if any(predictor.categorical for predictor in predictors):
         raise ValueError("per-group fits take numeric predictors only")
     design = Design(tuple(predictors), {})
-    known = rows.where(F.col(key).isNotNull()).select(key, label, *(predictor.name for predictor in predictors))
+    needed = rows.select(key, binary_label(label).alias(label), *(predictor.name for predictor in predictors))
     # The row number, fixed by the checkpoint, lets even identical rows of a large group be told apart.
-    table = checkpoint(known.withColumn("_row", F.monotonically_increasing_id()))
+    table = checkpoint(needed.withColumn("_row", F.monotonically_increasing_id())).dropna()
     sizes = checkpoint(table.groupBy(key).agg(F.count("*").alias("n"), F.sum(label).alias("positives")))
     fitted, is_large = sizes.where(F.col("n") >= min_rows), F.col("n") > rows_per_task
 

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callcast.functions.flags import binary_label
 from callcast.models.newton import likelihood_sums, sums_size
 from callcast.operators.encoding import INTERCEPT, Levels, Predictor, find_levels
 
@@ -62,16 +63,14 @@ def _as_one_list(values: pa.Array) -> pa.ListArray:
 
 
 def pack_rows(rows: DataFrame, label: str, predictors: Sequence[Predictor], part: str | None) -> DataFrame:
-    """Training rows as one row per Arrow batch, with the levels that the batch holds.
+    """The rows without nulls as one row per Arrow batch, with the levels that the batch holds.
 
     Turning Spark's rows into Arrow takes several times as long as a pass, so this is the form to cache.
     """
     categories = [predictor.name for predictor in predictors if predictor.categorical]
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if nulls := [name for name in batch.column_names if batch[name].null_count]:
-                raise ValueError(f"cannot train on rows with nulls in {', '.join(nulls)}")
+        for batch in map(pa.RecordBatch.drop_null, batches):
             packed = pa.BufferOutputStream()
             with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
                 writer.write_batch(batch.sort_by(PART))
@@ -79,7 +78,7 @@ def pack_rows(rows: DataFrame, label: str, predictors: Sequence[Predictor], part
             yield pa.record_batch({"_rows": [packed.getvalue().to_pybytes()], **levels})
 
     parts = F.col(part) if part else F.lit(0)
-    needed = rows.select(F.col(label).alias(LABEL), parts.alias(PART), *(predictor.name for predictor in predictors))
+    needed = rows.select(binary_label(label).alias(LABEL), parts.alias(PART), *(p.name for p in predictors))
     level_lists = (f"`{name}` array<{dict(rows.dtypes)[name]}>" for name in categories)
     return needed.mapInArrow(pack, ", ".join(["_rows binary", *level_lists]))
 

@@ -111,7 +111,7 @@ class LogisticTrainer:
 def logistic_trainer(
     rows: DataFrame, label: str, predictors: Sequence[Predictor], part: str | None = None
 ) -> Iterator[LogisticTrainer]:
-    """Prepare ``rows``, which must have a 0/1 label and no nulls, for as many fits as the block needs.
+    """Prepare rows with a 0/1 label for as many fits as the block needs. Rows with a null are left out.
 
     ``part`` names an integer column, such as a fold or a month, by which fits choose their rows.
     """

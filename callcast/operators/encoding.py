@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from callcast.functions.flags import all_of
 from callcast.functions.literals import array_literal
+from callcast.operators.columns import drop_columns
 from callcast.operators.ordering import rank_rows
 
 INTERCEPT = "intercept"
@@ -22,9 +24,9 @@ Levels = Mapping[str, Sequence]
 class Predictor:
     """A column that a model may use.
 
-    A number is divided by ``unit``, so that its coefficient is per unit. A category holds text or
-    integers; its levels are listed in ``order`` as far as that names them, and otherwise by value. The
-    first level is the baseline.
+    A number is divided by ``unit``, so that its coefficient is per unit. A category holds text, integers
+    or booleans. Its levels are listed in ``order`` as far as that names them, and otherwise by value;
+    the first is the baseline.
     """
 
     name: str
@@ -37,6 +39,12 @@ class Predictor:
         return cls(**{**fields, "order": tuple(fields["order"])})
 
 
+def other_columns(rows: DataFrame, *excluded: str) -> list[Predictor]:
+    """Every column but the given ones, usually the key and the label, as a predictor. Only numbers are numeric."""
+    fields = drop_columns(rows, *excluded).schema
+    return [Predictor(field.name, categorical=not isinstance(field.dataType, NumericType)) for field in fields]
+
+
 def term_name(predictor: str, level: object = None) -> str:
     """The name of a coefficient: the predictor's, with ``=level`` for a category."""
     return predictor if level is None else f"{predictor}={level}"
@@ -47,10 +55,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str], *measures: Column) ->
 
     ``column_name`` tells which column a row is about; the other columns are null in that row.
     """
-    masks = {(1 << len(columns)) - 1 - (1 << place): name for place, name in enumerate(reversed(columns))}
-    names = F.create_map(*(F.lit(item) for pair in masks.items() for item in pair))
+    # A grouping id has a bit for each column, the last column's lowest, that is set unless the row is about it.
+    all_set = 2 ** len(columns) - 1
+    ids = [all_set - 2**bit for bit in reversed(range(len(columns)))]
+    names = F.map_from_arrays(array_literal(ids, "bigint"), array_literal(columns, "string"))
     grouped = rows.groupingSets([[name] for name in columns], *columns)
-    return grouped.agg(names[F.grouping_id().cast("int")].alias("column_name"), *measures)
+    return grouped.agg(names[F.grouping_id()].alias("column_name"), *measures)
 
 
 def as_unordered(seen: Iterable, order: Sequence = ()) -> list:
@@ -86,8 +96,13 @@ def has_known_levels(levels: Levels) -> Column:
 
 
 def as_categorical(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Add ``<column>_index``, the ``level_code`` of every column that ``levels`` describes."""
-    return rows.withColumns({f"{name}_index": level_code(name, values) for name, values in levels.items()})
+    """Add ``<column>_index``, the ``level_code`` of every column in ``levels``, marked as nominal for MLlib."""
+
+    def index(name: str) -> Column:
+        nominal = {"ml_attr": {"type": "nominal", "vals": ["__unknown", *map(str, levels[name])]}}
+        return level_code(name, levels[name]).alias(f"{name}_index", metadata=nominal)
+
+    return rows.select("*", *map(index, levels))
 
 
 def _level_order(category: Predictor) -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
@@ -60,7 +61,8 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, l
     """
     if not columns:
         return {}
-    values = long_form(rows.select(*(F.col(name).cast("double") for name in columns)), columns, "column")
+    numbers = long_form(rows.select(*(F.col(name).cast("double") for name in columns)), columns, "column")
+    values = numbers.where(F.abs("value") < math.inf)
     buckets, totals = _log_histogram(values, _LOG_SCALES[0]), Counter()
     for bucket in buckets:
         totals[bucket.column] += bucket.n

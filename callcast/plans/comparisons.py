@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from callcast.domain.features import KEY, LABEL
 from callcast.domain.scores import FOREST, LOGISTIC, MODEL, flag
 from callcast.functions.times import week_start, weekday_label
-from callcast.operators import comparison, performance, uncertainty
+from callcast.operators import comparison, performance, running_auc, uncertainty
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED
 from callcast.plans.inputs import logged_scores, scored_calls
@@ -71,7 +71,7 @@ def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_running_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC area to date for every day, within 0.002."""
     scores = _scores_by(scored_calls(spark, data_dir), "call_date", F.col("call_start_time").cast("date"))
-    return performance.approx_running_auc(scores, "call_date", max_error=0.002)
+    return running_auc.approx_running_auc(scores, "call_date", max_error=0.002)
 
 
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from callcast.models.logistic_training import fit_logistic
 from callcast.operators import roc
 from callcast.operators.comparison import compare_models
 from callcast.operators.joins import complete
+from callcast.operators.records import require_unique_key
 from callcast.operators.sampling import DEFAULT_SEED, three_way_split
 from callcast.operators.thresholds import select_threshold
 from callcast.plans.forest import MODEL_TABLE as FOREST_TABLE
@@ -29,6 +30,11 @@ from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls
 
 
+def _checked_split(usable: DataFrame, seed: int) -> DataFrame:
+    require_unique_key(usable, KEY)
+    return three_way_split(usable, KEY, seed)
+
+
 def _predictions(test: DataFrame, logistic: LogisticModel, forest: Forest) -> DataFrame:
     scored = test.select(
         KEY,
@@ -70,7 +76,7 @@ def model_report(
     table = run.stage("features", lambda: feature_table(checked, "problems"))
     usable = F.col("problems") == ""
     run.stage("unusable_calls", lambda: table.where(~usable))
-    splits = run.stage("splits", lambda: three_way_split(table.where(usable).drop("problems"), KEY, seed))
+    splits = run.stage("splits", lambda: _checked_split(table.where(usable).drop("problems"), seed))
 
     train, test = splits.where(in_split("train")), splits.where(in_split("test"))
     logistic = run.stage(LOGISTIC_TABLE, lambda: fit_logistic(train, LABEL, ALL_PREDICTORS).to_frame(spark))

@@ -1,9 +1,18 @@
 import numpy as np
 import pytest
+from pyspark.ml.feature import IndexToString
 from pyspark.sql import functions as F
 
 from callcast.functions.times import WEEKDAYS
-from callcast.operators.encoding import Predictor, as_unordered, category_levels, design_matrix, find_levels
+from callcast.operators.encoding import (
+    Predictor,
+    as_categorical,
+    as_unordered,
+    category_levels,
+    design_matrix,
+    find_levels,
+    other_columns,
+)
 from callcast.operators.quantiles import bin_edges
 from callcast.runtime import small_frame
 from tests.support import rows_of
@@ -25,6 +34,16 @@ def test_levels_are_ordered_by_declaration_or_by_value(rows):
     assert find_levels(rows, [DAY, CODE, Predictor("id")]) == {"day": ["Tue", "Fri"], "code": [9, 10]}
 
 
+def test_all_other_columns_become_predictors_of_their_own_kind(rows):
+    assert other_columns(rows, "id") == [Predictor("day", categorical=True), Predictor("code")]
+
+
+def test_mllib_understands_the_level_numbers(rows):
+    coded = as_categorical(rows, find_levels(rows, [DAY]))
+    decoded = IndexToString(inputCol="day_index", outputCol="decoded").transform(coded)
+    assert rows_of(decoded, "id", "day_index", "decoded") == [(1, 2, "Fri"), (2, 1, "Tue"), (3, 2, "Fri")]
+
+
 def test_the_baseline_is_the_first_level_that_occurs(rows):
     assert rows_of(design_matrix(rows.dropna(), "id", [DAY, CODE])) == [
         (1, "code=10", 1),

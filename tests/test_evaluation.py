@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callcast.domain.rules_sql import CURRENT_SCORES, FEATURES, SCORED_CALLS
 from callcast.operators import comparison, roc, thresholds, uncertainty
+from callcast.operators.running_auc import approx_running_auc
 from callcast.plans import comparisons, curves, curves_sql, exploration
 from callcast.runtime import small_frame
 from tests.support import brute_force_auc, rows_of, run_sql, settings
@@ -112,6 +113,16 @@ def test_the_running_area_is_close_on_every_day_even_for_crowded_scores(spark, d
         assert row.auc_estimate == pytest.approx(brute_force_auc(so_far.score, so_far.core_topic), abs=0.002)
 
 
+def test_a_tiny_first_day_is_not_blurred_by_a_flood_of_later_scores(spark):
+    first = small_frame(spark, [(1, 0.3 + 1e-12, 1, 0), (1, 0.3, 0, 1)], "day int, score double, pos int, neg int")
+    core = (F.col("id") >= 50_000).cast("int")
+    flood = spark.range(100_000).select(F.lit(2), 0.7 + F.col("id") * 1e-13, core, 1 - core)
+    found = rows_of(approx_running_auc(first.union(flood), "day"))
+    # The only pairs in the wrong order are the first day's class 1 case against the later class 0 cases.
+    exact = 1 - 50_000 / 50_001**2
+    assert found == [(1, 1, 1, 1.0), (2, 50_001, 50_001, pytest.approx(exact, abs=0.002))]
+
+
 def test_the_bootstrap_interval_agrees_with_the_analytic_one_whatever_the_layout(spark, data_dir):
     calls = run_sql(f"SELECT * FROM {SCORED_CALLS}", data_dir).to_pandas()
     found = rows_of(comparisons.bootstrap_auc_interval(spark, data_dir))

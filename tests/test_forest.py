@@ -77,6 +77,11 @@ def test_an_exact_rule_is_learnt_and_odd_rows_still_get_an_answer(spark):
     assert [row[0] for row in odd.select(forest.votes()).collect()] == [0, 12, None, None]
 
 
+def test_rows_with_nulls_are_refused(spark):
+    with pytest.raises(Exception, match="rows with nulls"):
+        fit_forest(small_frame(spark, [(1, 1), (None, 0)], "x int, y int"), "y", [Predictor("x")], SMALL)
+
+
 def test_the_node_table_is_a_forest_that_votes_like_the_saved_one(spark, awkward_data, tmp_path):
     table = jobs.fit_forest(spark, awkward_data, str(tmp_path), trees=20).toArrow()
     nodes = table.to_pandas()

@@ -60,6 +60,11 @@ def test_a_threshold_is_strict_unless_asked(spark):
     assert evaluate(spark, scores, "double", flags.threshold_classify(F.col("x"), 0.6, True)) == [0, 1, 1, None]
 
 
+def test_nan_is_absent_only_as_a_number(spark):
+    assert evaluate(spark, [0.0, math.nan, None], "double", flags.presence_flag(F.col("x"))) == [1, 0, 0]
+    assert evaluate(spark, ["", "NaN", None], "string", flags.presence_flag(F.col("x"))) == [1, 1, 0]
+
+
 def test_a_class_is_matched_by_its_label(spark):
     assert evaluate(spark, ["no", "yes", None], "string", flags.class_indicator(F.col("x"), "yes")) == [0, 1, None]
 

@@ -12,7 +12,7 @@ from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import fit_logistic
 from callcast.models.newton import NewtonSearch, likelihood_sums, split_sums
-from callcast.operators.encoding import Predictor, has_known_levels
+from callcast.operators.encoding import Predictor, has_known_levels, other_columns
 from callcast.plans import loading_sql, logistic
 from callcast.plans.inputs import modelling_calls
 from callcast.runtime import small_frame
@@ -46,6 +46,15 @@ def test_a_fit_with_a_closed_form(spark, quarters):
     assert [row[0] for row in scored] == pytest.approx([0.25, 0.75, None])
 
 
+def test_rows_with_nulls_are_left_out_and_a_stray_label_is_refused(spark):
+    rows = small_frame(spark, [*QUARTERS, (None, 1), (1, None)], "x int, y int").withColumn("x", F.col("x") == 1)
+    model = fit_logistic(rows, "y", other_columns(rows, "y"))
+    assert (model.n, model.deviance, model.levels) == (8, pytest.approx(8.997362), {"x": [False, True]})
+    assert rows.where("x").select(model.probability()).first()[0] == pytest.approx(0.75)
+    with pytest.raises(Exception, match="y must be 0 or 1"):
+        fit_logistic(rows.fillna(2), "y", other_columns(rows, "y"))
+
+
 def test_constant_and_redundant_terms_get_no_estimate(quarters):
     rows = quarters.withColumns({"fixed": F.lit(123_456), "zero": F.lit(0), "mirror": 1 - F.col("x")})
     model = fit_logistic(rows, "y", [Predictor(name, unit=7) for name in ("fixed", "zero", "x", "mirror")])
