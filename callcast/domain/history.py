@@ -18,7 +18,7 @@ from callcast.domain.messages import (
     rejected_messages,
 )
 from callcast.operators.joins import broadcast_if_small, lookup_join
-from callcast.runtime import checkpoint
+from callcast.runtime import checkpoint, side_by_side
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, TIME_COLUMNS, ddl
 from callcast.sources.store import KeyedTable, Outputs
 
@@ -82,6 +82,12 @@ def _apply(matched: DataFrame) -> DataFrame:
     return matched.where(_names_a_call()).withColumns(changes).drop(_MESSAGE.name, _OUTCOME.name)
 
 
+def _unmatched(outcomes: DataFrame, matched: DataFrame) -> DataFrame:
+    """The outcomes that are unusable or have found no call, once each."""
+    without_call = lookup_join(outcomes, matched.where(~_names_a_call()).select(KEY), [KEY], "left_semi")
+    return without_call.union(outcomes.where(~is_usable_outcome())).distinct()
+
+
 def _with_action(merged: DataFrame) -> DataFrame:
     updated = F.col(_MESSAGE.stamp).isNotNull() | F.col(_OUTCOME.stamp).isNotNull()
     action = F.when(F.col("from_feed"), "inserted").when(updated, "updated").otherwise("kept")
@@ -125,12 +131,13 @@ class CallHistory:
         stored = self.calls.read(within=broadcast_if_small(updates.select(KEY)))
         matched = checkpoint(updates.join(stored, KEY, "left"))
 
-        without_call = lookup_join(outcomes, matched.where(~_names_a_call()).select(KEY), [KEY], "left_semi")
-        self.rejected_messages.upsert(rejected_messages(feed))
-        self.unmatched_outcomes.upsert(without_call.union(outcomes.where(~is_usable_outcome())).distinct())
-
         touched = _apply(matched)
-        self.calls.upsert(touched)
+        side_by_side(
+            feed.sparkSession,
+            lambda: self.calls.upsert(touched),
+            lambda: self.rejected_messages.upsert(rejected_messages(feed)),
+            lambda: self.unmatched_outcomes.upsert(_unmatched(outcomes, matched)),
+        )
         return touched
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact integer arithmetic and binning."""
+"""Exact arithmetic, comparisons and binning."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def whole_divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def varies(value: Column) -> Column:
+    """The aggregate for whether values differ. A variance cannot tell, as merging it across tasks adds noise."""
+    return F.min(value) < F.max(value)
+
+
 def edges_below(column: str, edges: Sequence[float]) -> Column:
     """How many of the ascending ``edges`` lie strictly below the named column, by binary search."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from callcast.functions.literals import array_literal
+from callcast.functions.numbers import varies
 from callcast.functions.times import as_wall_clock
 from callcast.operators.joins import complete
 from callcast.runtime import merge_group
@@ -82,7 +83,7 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = table.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))
     x, y = F.get("numbers", "a"), F.get("numbers", "b")
     known = numbers.select("numbers", F.inline(places)).where(x.isNotNull() & y.isNotNull())
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    correlation = F.covar_pop(x, y) / F.when(varies(x) & varies(y), F.stddev_pop(x) * F.stddev_pop(y))
     found = known.groupBy("a", "b").agg(F.count("*").alias("n"), correlation.alias("correlation"))
     wanted = [(*first, *second) for first, second in pairs]
     return complete(found, wanted, "a int, column_a string, b int, column_b string", ["n"]).drop("a", "b")

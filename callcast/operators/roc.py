@@ -87,9 +87,14 @@ def cutoff_counts(scores: DataFrame) -> DataFrame:
     return with_origin(sweep(scores)).select(*groups_of(scores), "cutoff", *_confusion())
 
 
+def curve_of(swept: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_curve`` from a ``sweep`` that has been made already."""
+    return with_origin(swept).select(*by, "cutoff", *_confusion(), *rates())
+
+
 def roc_curve(scores: DataFrame) -> DataFrame:
     """``cutoff_counts`` with the true- and false-positive rates."""
-    return with_origin(sweep(scores)).select(*groups_of(scores), "cutoff", *_confusion(), *rates())
+    return curve_of(sweep(scores), groups_of(scores))
 
 
 def roc_cutoff_grid(scores: DataFrame, steps: int = 10) -> DataFrame:
@@ -107,18 +112,23 @@ def roc_cutoff_grid(scores: DataFrame, steps: int = 10) -> DataFrame:
     return points.select(*by, "step", (F.col("step") / steps).alias("cutoff"), *_confusion(), *rates())
 
 
-def roc_vs_chance(scores: DataFrame) -> DataFrame:
-    """Per group: the class sizes, the ROC area, its excess over chance, and the greatest tpr - fpr."""
+def distance_from_chance(swept: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``roc_vs_chance`` from a ``sweep`` that has been made already."""
     gap = F.max(F.try_divide("tp", "positives") - F.try_divide("fp", "negatives"))
-    return sweep(scores).groupBy(*groups_of(scores)).agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
-        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"),
+    return swept.groupBy(*by).agg(
+        F.zeroifnull(F.sum("pos")).alias("positives"),
+        F.zeroifnull(F.sum("neg")).alias("negatives"),
         area().alias("auc"),
         (area() - 0.5).alias("auc_over_chance"),
         gap.alias("max_gap"),
     )
 
 
+def roc_vs_chance(scores: DataFrame) -> DataFrame:
+    """Per group: the class sizes, the ROC area, its excess over chance, and the greatest tpr - fpr."""
+    return distance_from_chance(sweep(scores), groups_of(scores))
+
+
 def roc_area(scores: DataFrame, *measures: Column) -> DataFrame:
     """Per group: ``n``, ``positives``, the exact ``auc``, and any further aggregates over the sweep."""
     return sweep(scores).groupBy(*groups_of(scores)).agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callcast.functions.literals import is_one_of
+from callcast.functions.numbers import varies
 from callcast.operators.joins import lookup_join, null_safe_join
 from callcast.operators.ordering import running_totals
 from callcast.operators.roc import area, class_sums, groups_of
@@ -40,7 +41,7 @@ def _calendar(scores: DataFrame, by: list[str], day: str) -> DataFrame:
 def _on_grid(weighted: DataFrame, by: list[str]) -> DataFrame:
     """Round scores down to a fine grid, except in steps too heavy for one bin. Few are then left to sort."""
     stepped = weighted.withColumn("step", F.floor(F.col("score") * _GRID_STEPS))
-    too_heavy = (F.sum("weight") > 1) & (F.min("score") < F.max("score"))
+    too_heavy = (F.sum("weight") > 1) & varies(F.col("score"))
     crowded = stepped.groupBy(*by, "step").agg(too_heavy.alias("crowded")).where("crowded").select("step").distinct()
     keep_exact = is_one_of("step", [row.step for row in crowded.collect()])
     return stepped.withColumn("score", F.when(keep_exact, F.col("score")).otherwise(F.col("step") / _GRID_STEPS))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.functions.numbers import whole_divide
+from callcast.functions.numbers import varies, whole_divide
 from callcast.operators.joins import lookup_join
 from callcast.operators.ordering import running_totals
 from callcast.operators.roc import groups_of, has_both_classes, labelled_scores, sweep
@@ -27,6 +27,10 @@ def _shared_cases(rows: DataFrame, key: str, model: str, score: str, label: str)
     return shared.select(*_PAIR, key, label, sides)
 
 
+def _variance(value: Column) -> Column:
+    return F.when(varies(value), F.var_samp(value)).otherwise(0.0)
+
+
 def auc_difference_test(rows: DataFrame, key: str, model: str, score: str, label: str) -> DataFrame:
     """DeLong's test of each two models' ROC areas, on the cases that both have scored.
 
@@ -54,8 +58,8 @@ def auc_difference_test(rows: DataFrame, key: str, model: str, score: str, label
         F.count_if(~positive).alias("negatives"),
         F.avg(F.when(positive, F.col("first"))).alias("first"),
         F.avg(F.when(positive, F.col("first") - F.col("lead"))).alias("second"),
-        F.var_samp(F.when(positive, F.col("lead"))).alias("positive_spread"),
-        F.var_samp(F.when(~positive, F.col("lead"))).alias("negative_spread"),
+        _variance(F.when(positive, F.col("lead"))).alias("positive_spread"),
+        _variance(F.when(~positive, F.col("lead"))).alias("negative_spread"),
     )
 
     positives, negatives = F.col("positives"), F.col("negatives")

@@ -21,7 +21,7 @@ from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
 from callcast.operators.uncertainty import auc_difference_test
 from callcast.plans.inputs import in_split, modelling_calls, split_calls
-from callcast.runtime import checkpoint, small_frame, spread
+from callcast.runtime import checkpoint, side_by_side, small_frame, spread
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, CALLS
 from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls, read_table
@@ -86,15 +86,18 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Adds the new model to ``logistic_model`` as a version after the old one, which stays usable.
     """
-    outputs = Outputs(spark, out_dir)
-    old = _fit(modelling_calls(spark, data_dir))
-    if not outputs.table(MODEL_TABLE).has():
-        outputs.write(MODEL_TABLE, old.to_frame(spark))
-
     calls = spread(read_calls(spark, data_dir, *CALLS.optional))
     feed, outcomes = read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES)
-    new = _fit(usable_calls(merged_calls(calls, feed, outcomes)))
-    outputs.write(MODEL_TABLE, new.to_frame(spark))
+    old, new = side_by_side(
+        spark,
+        lambda: _fit(usable_calls(calls)),
+        lambda: _fit(usable_calls(merged_calls(calls, feed, outcomes))),
+    )
+
+    saved = Outputs(spark, out_dir).table(MODEL_TABLE)
+    if not saved.has():
+        saved.write(old.to_frame(spark))
+    saved.write(new.to_frame(spark))
 
     before, after = ({term.name: term.estimate for term in model.terms} for model in (old, new))
     rows = ((name, before.get(name), after.get(name), old.n, new.n) for name in before | after)

@@ -25,7 +25,7 @@ from callcast.operators.thresholds import select_threshold
 from callcast.plans.forest import MODEL_TABLE as FOREST_TABLE
 from callcast.plans.inputs import in_split, split_calls
 from callcast.plans.logistic import MODEL_TABLE as LOGISTIC_TABLE
-from callcast.runtime import spread
+from callcast.runtime import side_by_side, spread
 from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls
 
@@ -75,12 +75,19 @@ def model_report(
     checked = spread(calls).withColumn("problems", problem_list(calls))
     table = run.stage("features", lambda: feature_table(checked, "problems"))
     usable = F.col("problems") == ""
-    run.stage("unusable_calls", lambda: table.where(~usable))
-    splits = run.stage("splits", lambda: _checked_split(table.where(usable).drop("problems"), seed))
+    _, splits = side_by_side(
+        spark,
+        lambda: run.stage("unusable_calls", lambda: table.where(~usable)),
+        lambda: run.stage("splits", lambda: _checked_split(table.where(usable).drop("problems"), seed)),
+    )
 
     train, test = splits.where(in_split("train")), splits.where(in_split("test"))
-    logistic = run.stage(LOGISTIC_TABLE, lambda: fit_logistic(train, LABEL, ALL_PREDICTORS).to_frame(spark))
-    forest = run.stage(FOREST_TABLE, lambda: fit_forest(train, LABEL, ALL_PREDICTORS, settings).to_frame(spark))
+    logistic, forest = side_by_side(
+        spark,
+        lambda: run.stage(LOGISTIC_TABLE, lambda: fit_logistic(train, LABEL, ALL_PREDICTORS).to_frame(spark)),
+        lambda: run.stage(FOREST_TABLE, lambda: fit_forest(train, LABEL, ALL_PREDICTORS, settings).to_frame(spark)),
+    )
+
     predictions = run.stage(
         "predictions", lambda: _predictions(test, LogisticModel.from_frame(logistic), Forest.from_frame(forest))
     )
@@ -101,9 +108,13 @@ def logistic_roc_report(
     model = fit_logistic(calls.where(in_split("train")), LABEL, ALL_PREDICTORS)
     scored = calls.where(in_split("test")).select(KEY, LABEL, model.probability().alias("probability"))
     scores = _logistic_scores(outputs.publish("probabilities", scored), LABEL)
-    outputs.write("operating_points", roc.roc_cutoff_grid(scores))
-    outputs.write("against_chance", roc.roc_vs_chance(scores))
-    return roc.roc_curve(scores).drop(MODEL)
+    swept = roc.sweep(scores)
+    side_by_side(
+        spark,
+        lambda: outputs.write("operating_points", roc.roc_cutoff_grid(scores)),
+        lambda: outputs.write("against_chance", roc.distance_from_chance(swept, [MODEL])),
+    )
+    return roc.curve_of(swept, [MODEL]).drop(MODEL)
 
 
 def _verdicts(scores: DataFrame, cutoffs: dict[str, float]) -> DataFrame:
@@ -135,8 +146,11 @@ def validation_report(
     outputs = Outputs(spark, out_dir)
     calls = split_calls(spark, data_dir, seed)
     train, held_out = calls.where(in_split("train")), calls.where(in_split("test", "validate"))
-    logistic = fit_logistic(train, LABEL, CALL_TIME_PREDICTORS)
-    forest = fit_forest(train, LABEL, CALL_TIME_PREDICTORS, ForestSettings(trees, max_depth, seed))
+    logistic, forest = side_by_side(
+        spark,
+        lambda: fit_logistic(train, LABEL, CALL_TIME_PREDICTORS),
+        lambda: fit_forest(train, LABEL, CALL_TIME_PREDICTORS, ForestSettings(trees, max_depth, seed)),
+    )
     both = logistic.probability().alias(LOGISTIC), forest.probability().alias(FOREST)
     scored = outputs.publish("scores", held_out.select(KEY, LABEL, "split", *both))
 

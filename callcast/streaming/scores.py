@@ -10,7 +10,7 @@ from callcast.domain.messages import OUTCOME_ORDER, is_usable_outcome
 from callcast.domain.scores import MODEL, SCORE_ORDER, flag, is_valid_score
 from callcast.operators.joins import broadcast_if_small
 from callcast.operators.records import latest_per_key
-from callcast.runtime import checkpoint
+from callcast.runtime import cached
 from callcast.sources.schemas import CALL_OUTCOMES, CALL_SCORES
 from callcast.sources.store import KeyedTable
 from callcast.streaming.runner import FILES_PER_BATCH, StreamJob, distinct_rows
@@ -40,6 +40,13 @@ def _contributions(facts: DataFrame, sign: int) -> DataFrame:
     return counted.select(MODEL, "actual_results", F.lit(sign).alias("n"), flagged.alias("predictions"))
 
 
+def _revised(report: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The report once some calls' facts have changed."""
+    entries = report.union(_contributions(before, -1)).union(_contributions(after, 1))
+    totals = entries.groupBy(MODEL, "actual_results").agg(*(F.sum(name).alias(name) for name in ("n", "predictions")))
+    return totals.where(F.col("n") > 0)
+
+
 def stream_model_report(
     spark: SparkSession,
     data_dir: str,
@@ -61,14 +68,14 @@ def stream_model_report(
         # The facts are written last, so a replayed batch still finds the ones that it has to take back.
         if facts.has(label):
             return
-        arrived = checkpoint(latest_per_key(batch, _FACT_KEY, _FACT_ORDER))
-        before = checkpoint(facts.read(within=broadcast_if_small(arrived.select(KEY))))
-        after = latest_per_key(before.unionByName(arrived), _FACT_KEY, _FACT_ORDER)
-        if not report.has(label):
-            entries = report.read().union(_contributions(before, -1)).union(_contributions(after, 1))
-            totals = entries.groupBy(MODEL, "actual_results").agg(*(F.sum(c).alias(c) for c in ("n", "predictions")))
-            report.write(totals.where(F.col("n") > 0), label)
-        facts.upsert(after, label)
+        with (
+            cached(latest_per_key(batch, _FACT_KEY, _FACT_ORDER)) as arrived,
+            cached(facts.read(within=broadcast_if_small(arrived.select(KEY)))) as before,
+        ):
+            after = latest_per_key(before.unionByName(arrived), _FACT_KEY, _FACT_ORDER)
+            if not report.has(label):
+                report.write(_revised(report.read(), before, after), label)
+            facts.upsert(after, label)
 
     job.for_each_batch(stream, "report", store)
     return report.read()

@@ -91,6 +91,14 @@ def test_the_paired_test_matches_brute_force_and_has_no_z_for_equal_rankings(spa
     assert found["a", "c"].z == pytest.approx((brute_force_auc(a, labels) - brute_force_auc(c, labels)) / error)
 
 
+def test_a_perfect_model_against_a_blind_one_has_no_spread_and_so_no_z(spark):
+    cases = spark.range(1_001).withColumn("y", (F.col("id") % 3 == 0).cast("int"))
+    models = cases.withColumns({"blind": F.lit(0.5), "perfect": F.col("y") / 1})
+    rows = models.unpivot(["id", "y"], ["blind", "perfect"], "model", "p")
+    found = rows_of(uncertainty.auc_difference_test(rows, "id", "model", "p", "y"))
+    assert found == [("blind", "perfect", 1_001, 0.5, 1.0, 0.0, None)]
+
+
 def test_a_thinned_curve_keeps_exact_points_near_all_the_others(spark, data_dir):
     thinned = curves.thinned_roc_curve(spark, data_dir).toPandas()
     exact = run_sql(curves_sql.ROC_CURVE, data_dir).to_pandas().dropna()
