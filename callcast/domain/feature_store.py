@@ -31,12 +31,12 @@ def _days_of(records: DataFrame, time: str, record_id: str) -> DataFrame:
 
 
 def _on_days(records: DataFrame, time: str, days: Sequence[Row]) -> DataFrame:
-    dates = [row.day for row in days if row.log == time]
+    dates = [row.day.isoformat() for row in days if row.log == time]
     if not dates:
         return records.where(F.lit(False))
     # The range is implied by the list, but only a range reaches the Parquet scan.
     day = F.col(time).cast("date")
-    return records.where(day.between(min(dates), max(dates)) & day.isin(dates))
+    return records.where(day.between(min(dates), max(dates)) & day.cast("string").isin(dates))
 
 
 class FeatureStore:

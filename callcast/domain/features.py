@@ -36,7 +36,14 @@ HINDSIGHT_SUFFIX = "complete"
 
 START_FLAGS = ("cancel_start", "status_request_start")
 MODEL_DURATIONS = ("age_of_reservation", "distance_to_checkin")
-DURATIONS = ("age_of_ticket", "time_since_reservation_was_cancelled", *MODEL_DURATIONS)
+
+# The durations that end at the call's start, each with the event that it runs from.
+AGES = {
+    "age_of_ticket": "ticket_created",
+    "time_since_reservation_was_cancelled": "reservation_cancelled",
+    "age_of_reservation": "reservation_created",
+}
+DURATIONS = (*AGES, "distance_to_checkin")
 
 # This flag is computed from the call's own label, so it flatters any model and cannot be had for a new call.
 LEAKY_FLAG = "core_ticket_already_open"
@@ -86,12 +93,8 @@ def instant_of(column: str, hotel_zone: str = "timezone_hotel") -> Column:
 def durations() -> dict[str, Column]:
     """The ``DURATIONS``, in real elapsed seconds."""
     start = instant_of("call_start_time")
-    return {
-        "age_of_ticket": elapsed_since(instant_of("ticket_created"), start),
-        "time_since_reservation_was_cancelled": elapsed_since(instant_of("reservation_cancelled"), start),
-        "age_of_reservation": elapsed_since(instant_of("reservation_created"), start),
-        "distance_to_checkin": time_until(instant_of("checkin"), start),
-    }
+    ages = {age: elapsed_since(instant_of(event), start) for age, event in AGES.items()}
+    return ages | {"distance_to_checkin": time_until(instant_of("checkin"), start)}
 
 
 def with_predictors(calls: DataFrame) -> DataFrame:

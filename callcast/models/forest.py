@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from callcast.functions.literals import array_literal
 from callcast.functions.numbers import edges_below
 from callcast.models.trees import LEAF, Tree, count_votes, vote_index
-from callcast.operators.encoding import Predictor, find_levels, level_code
+from callcast.operators.encoding import MAX_MODEL_LEVELS, Predictor, find_levels, level_code
 from callcast.operators.quantiles import bin_edges
 from callcast.operators.sampling import DEFAULT_SEED
 
@@ -32,6 +32,10 @@ class ForestSettings:
     predictors_per_split: int | None = None
     max_bins: int = 32
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.max_depth < 1 or not 2 <= self.max_bins <= MAX_MODEL_LEVELS:
+            raise ValueError(f"a forest needs a tree, a depth of 1 or more, and 2 to {MAX_MODEL_LEVELS} bins: {self}")
+
 
 @dataclass(frozen=True)
 class Binning:

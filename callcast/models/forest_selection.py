@@ -20,12 +20,15 @@ from callcast.operators.sampling import borrow_values
 from callcast.runtime import small_frame
 
 _TALLY = ("n", "judged", "fp", "fn")
+_NOTHING = ""
 
 
 def _judge_block(block: Block, trees: Sequence[Tree], seed: int, sizes: Sequence[int]) -> np.ndarray:
     """The ``_TALLY`` of a block's rows after each of the ascending ``sizes`` of trees."""
-    label, cells = np.repeat(block.label == 1, block.rows), np.arange(len(block.rows))
-    judges, votes, tallies = np.zeros(len(label), np.int32), np.zeros(len(label), np.int32), []
+    cells = np.arange(len(block.rows))
+    label = np.repeat(block.label == 1, block.rows)
+    judges, votes = np.zeros((2, len(label)), np.int32)
+    tallies = []
     for number, tree in enumerate(trees):
         left_out = block.row_draws(seed, number) == 0
         judges += left_out
@@ -51,7 +54,8 @@ def out_of_bag_errors(
     shipped = broadcast_trees(rows.sparkSession, grow_forests(cells, settings)[0].trees)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, tally = [Tree(*values) for values in shipped.value], np.zeros((len(sizes), len(_TALLY)), np.int64)
+        trees = [Tree(*values) for values in shipped.value]
+        tally = np.zeros((len(sizes), len(_TALLY)), np.int64)
         for batch in batches:
             for block in read_blocks(batch):
                 tally += _judge_block(block, trees, settings.seed, sizes)
@@ -66,12 +70,12 @@ def predictor_importance(forest: Forest, held_out: DataFrame, key: str, label: s
     """Per predictor: its share of the Gini decrease, and the ROC area lost when its values are shuffled."""
     names = [predictor.name for predictor in forest.predictors]
     rows = borrow_values(held_out.select(key, label, *names), key, names, "borrowed", forest.settings.seed)
-    variants = rows.withColumn("shuffled", F.explode(F.lit(["", *names]))).withColumns(
+    variants = rows.withColumn("shuffled", F.explode(F.lit([_NOTHING, *names]))).withColumns(
         {name: F.when(F.col("shuffled") == name, F.col("borrowed")[name]).otherwise(F.col(name)) for name in names}
     )
     scores = labelled_scores(variants.withColumn("votes", forest.votes()), "votes", label, ["shuffled"])
     auc = dict(roc_area(scores).select("shuffled", "auc").collect())
-    intact = auc.get("")
+    intact = auc.get(_NOTHING)
     results = (
         (name, share, intact, None if intact is None else intact - auc[name])
         for name, share in forest.gini_shares().items()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql.types import NumericType
 from callcast.functions.flags import all_of
 from callcast.functions.literals import array_literal
 from callcast.operators.columns import drop_columns
+from callcast.operators.joins import lookup_join
 from callcast.operators.ordering import rank_rows
+from callcast.runtime import checkpoint
 
 INTERCEPT = "intercept"
 MAX_MODEL_LEVELS = 2_048
@@ -20,6 +23,10 @@ MAX_MODEL_LEVELS = 2_048
 Levels = Mapping[str, Sequence]
 
 
+class TooManyLevels(ValueError):
+    """Categories hold more levels than can be listed in memory."""
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A column that a model may use.
@@ -72,7 +79,7 @@ def as_unordered(seen: Iterable, order: Sequence = ()) -> list:
 def find_levels(rows: DataFrame, predictors: Iterable[Predictor], limit: int = MAX_MODEL_LEVELS) -> dict[str, list]:
     """The levels of every categorical predictor. Null is no level.
 
-    A model holds numbers for every level, so more than ``limit`` in all is refused with ``ValueError``.
+    A model holds numbers for every level, so more than ``limit`` in all raises ``TooManyLevels``.
     """
     categories = [predictor for predictor in predictors if predictor.categorical]
     if not categories:
@@ -81,7 +88,7 @@ def find_levels(rows: DataFrame, predictors: Iterable[Predictor], limit: int = M
     found = value_counts(rows, names).limit(limit + len(names) + 1).collect()
     levels = {c.name: as_unordered({row[c.name] for row in found} - {None}, c.order) for c in categories}
     if sum(map(len, levels.values())) > limit:
-        raise ValueError(f"{', '.join(names)} hold more than {limit} levels; merge rare levels before fitting")
+        raise TooManyLevels(f"{', '.join(names)} hold more than {limit} levels; merge rare levels before fitting")
     return levels
 
 
@@ -95,16 +102,6 @@ def has_known_levels(levels: Levels) -> Column:
     return all_of(level_code(name, values) > 0 for name, values in levels.items())
 
 
-def as_categorical(rows: DataFrame, levels: Levels) -> DataFrame:
-    """Add ``<column>_index``, the ``level_code`` of every column in ``levels``, marked as nominal for MLlib."""
-
-    def index(name: str) -> Column:
-        nominal = {"ml_attr": {"type": "nominal", "vals": ["__unknown", *map(str, levels[name])]}}
-        return level_code(name, levels[name]).alias(f"{name}_index", metadata=nominal)
-
-    return rows.select("*", *map(index, levels))
-
-
 def _level_order(category: Predictor) -> list[Column]:
     """Sort keys that agree with ``as_unordered``."""
     if not category.order:
@@ -122,6 +119,32 @@ def category_levels(rows: DataFrame, categories: Sequence[Predictor]) -> DataFra
     return ranked.select("column_name", "level", F.col("rank").cast("int").alias("level_index"), "n")
 
 
+def as_categorical(rows: DataFrame, categories: Sequence[Predictor]) -> DataFrame:
+    """Add ``<column>_index`` for every category: the place of the row's level, from 1.
+
+    While the levels are few, they are looked up in place and the columns are marked as nominal for MLlib.
+    Otherwise they are joined in.
+    """
+    try:
+        levels = find_levels(rows, categories)
+    except TooManyLevels:
+        return reduce(_join_level_index, categories, rows)
+
+    def index(name: str) -> Column:
+        nominal = {"ml_attr": {"type": "nominal", "vals": ["__unknown", *map(str, levels[name])]}}
+        return level_code(name, levels[name]).alias(f"{name}_index", metadata=nominal)
+
+    return rows.select("*", *map(index, levels))
+
+
+def _join_level_index(rows: DataFrame, category: Predictor) -> DataFrame:
+    name, rows = category.name, checkpoint(rows)
+    places = category_levels(rows, [category]).select(
+        F.col("level").cast(rows.schema[name].dataType).alias(name), F.col("level_index").alias(f"{name}_index")
+    )
+    return lookup_join(rows, places, [name])
+
+
 def _baselines(rows: DataFrame, categories: Sequence[Predictor]) -> dict[str, object]:
     if not categories:
         return {}

@@ -9,7 +9,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.functions.numbers import whole_divide
@@ -46,6 +46,9 @@ class _Bucket(NamedTuple):
     greatest: float
     n: int
 
+    def holds(self) -> Column:
+        return (F.col("column") == self.column) & F.col("value").between(self.least, self.greatest)
+
 
 def _log_histogram(values: DataFrame, per_doubling: int) -> list[_Bucket]:
     value = F.col("value")
@@ -53,30 +56,41 @@ def _log_histogram(values: DataFrame, per_doubling: int) -> list[_Bucket]:
     return [_Bucket(row.column, *row[-3:]) for row in buckets.agg(F.min(value), F.max(value), F.count("*")).collect()]
 
 
+def _fine_histogram(values: DataFrame, bins: int) -> list[_Bucket]:
+    """A histogram on a log scale, in which buckets of several values are cut until none outweighs a bin."""
+    buckets = _log_histogram(values, _LOG_SCALES[0])
+    totals = Counter()
+    for bucket in buckets:
+        totals[bucket.column] += bucket.n
+    for scale in _LOG_SCALES[1:]:
+        crowded = {b for b in buckets if b.least < b.greatest and b.n * bins > totals[b.column]}
+        if not crowded:
+            break
+        finer = _log_histogram(values.where(reduce(or_, (bucket.holds() for bucket in crowded))), scale)
+        buckets = [bucket for bucket in buckets if bucket not in crowded] + finer
+    return sorted(buckets)
+
+
+def _edges(buckets: Sequence[_Bucket], bins: int) -> list[float]:
+    total, before = sum(bucket.n for bucket in buckets), 0
+    greatest_by_bin = {}
+    for bucket in buckets:
+        # A bucket goes by its middle rank, which keeps the rare value of a lopsided flag apart from the common one.
+        greatest_by_bin[bins * (2 * before + bucket.n) // (2 * total)] = bucket.greatest
+        before += bucket.n
+    return list(greatest_by_bin.values())[:-1]
+
+
 def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """Per column, the greatest value of every bin but the last, for up to ``bins`` bins of similar size.
 
-    The edges come from a histogram on a log scale, refined where values crowd. Unlike a quantile sketch,
-    it does not depend on how the rows are partitioned.
+    The edges come from histograms. Unlike a quantile sketch, these do not depend on the partitioning.
     """
     if not columns:
         return {}
-    numbers = long_form(rows.select(*(F.col(name).cast("double") for name in columns)), columns, "column")
-    values = numbers.where(F.abs("value") < math.inf)
-    buckets, totals = _log_histogram(values, _LOG_SCALES[0]), Counter()
-    for bucket in buckets:
-        totals[bucket.column] += bucket.n
-    for scale in _LOG_SCALES[1:]:
-        if crowded := {b for b in buckets if b.least < b.greatest and b.n * bins > totals[b.column]}:
-            inside = reduce(or_, ((F.col("column") == b.column) & F.col("value").between(*b[1:3]) for b in crowded))
-            buckets = [b for b in buckets if b not in crowded] + _log_histogram(values.where(inside), scale)
-
-    # A bucket goes by its middle rank, which keeps the rare value of a lopsided flag apart from the common one.
-    tops, before = {name: {} for name in columns}, Counter()
-    for column, _, greatest, n in sorted(buckets):
-        tops[column][bins * (2 * before[column] + n) // (2 * totals[column])] = greatest
-        before[column] += n
-    return {name: list(found.values())[:-1] for name, found in tops.items()}
+    values = long_form(rows.select(*(F.col(name).cast("double") for name in columns)), columns, "column")
+    buckets = _fine_histogram(values.where(F.abs("value") < math.inf), bins)
+    return {name: _edges([bucket for bucket in buckets if bucket.column == name], bins) for name in columns}
 
 
 def approx_percentiles(

@@ -130,6 +130,8 @@ def stratified_split(
 
 def assign_folds(rows: DataFrame, key: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``; fold sizes differ by one at most. ``key`` must be unique."""
+    if folds < 2:
+        raise ValueError(f"there must be at least two folds, not {folds}")
     part = random_parts(rows, random_draw([key], seed), lambda count: [count * k // folds for k in range(1, folds)])
     return rows.withColumn("fold", part + 1)
 

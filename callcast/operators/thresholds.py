@@ -44,6 +44,7 @@ def cost_optimal_threshold(scores: DataFrame, costs: Sequence[tuple[int, int]],
 
     def cheapest(fp_cost: int, fn_cost: int) -> Column:
         cost = fp_cost * F.col("fp") + fn_cost * missed
+        # Structs compare field by field: by cost, then by falling cutoff. The other fields ride along.
         best = F.min(F.struct(cost.alias("total_cost"), -F.col("cutoff"), "cutoff", "fp", missed.alias("fn")))
         return F.struct(
             F.lit(fp_cost).alias("fp_cost"),

@@ -14,6 +14,10 @@ from callcast.sources.schemas import CALL_SCORES, TIME_COLUMNS
 from callcast.sources.tables import read_calls, read_table
 
 
+def _known_at_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.as_known_at_start(read_calls(spark, data_dir))
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call history, checked against its schema, with its extra columns."""
     return read_calls(spark, data_dir)
@@ -36,12 +40,14 @@ def drop_by_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def presence_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call's reservation had been cancelled when it started."""
-    return derive_columns(spark, data_dir).select(KEY, "reservation_cancelled", "is_cancelled")
+    cancelled = F.col("reservation_cancelled")
+    return _known_at_start(spark, data_dir).select(KEY, cancelled, flags.presence_flag(cancelled).alias("is_cancelled"))
 
 
 def conjunction_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each call is a core call that had a ticket when it started."""
-    return derive_columns(spark, data_dir).select(KEY, LABEL, "ticket_created", LEAKY_FLAG)
+    flag = flags.conjunction_flag(F.col(LABEL), F.col("ticket_created"))
+    return _known_at_start(spark, data_dir).select(KEY, LABEL, "ticket_created", flag.alias(LEAKY_FLAG))
 
 
 def class_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,28 +87,29 @@ def from_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elapsed_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from the ticket, the cancellation and the booking to each call's start."""
-    ages = ("age_of_ticket", "time_since_reservation_was_cancelled", "age_of_reservation")
-    return derive_columns(spark, data_dir).select(KEY, *ages)
+    start = instant_of("call_start_time")
+    ages = (times.elapsed_since(instant_of(event), start).alias(age) for age, event in features.AGES.items())
+    return _known_at_start(spark, data_dir).select(KEY, *ages)
 
 
 def time_until(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from each call's start to the check-in; negative once that has passed."""
-    return derive_columns(spark, data_dir).select(KEY, "distance_to_checkin")
+    distance = times.time_until(instant_of("checkin"), instant_of("call_start_time"))
+    return read_calls(spark, data_dir).select(KEY, distance.alias("distance_to_checkin"))
 
 
 def weekday_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday on which each call started in Amsterdam."""
-    return derive_columns(spark, data_dir).select(KEY, WEEKDAY.name)
+    return read_calls(spark, data_dir).select(KEY, times.weekday_label(F.col("call_start_time")).alias(WEEKDAY.name))
 
 
 def as_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's level number in every categorical column of the modelling table."""
     table = features.feature_table(read_calls(spark, data_dir))
-    coded = encoding.as_categorical(table, encoding.find_levels(table, features.CATEGORIES))
+    coded = encoding.as_categorical(table, features.CATEGORIES)
     return coded.select(KEY, *(f"{category.name}_index" for category in features.CATEGORIES))
 
 
 def as_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday as a nominal category: numbered from Sunday on, over the days that occur."""
-    days = weekday_label(spark, data_dir)
-    return encoding.as_categorical(days, encoding.find_levels(days, [WEEKDAY]))
+    return encoding.as_categorical(weekday_label(spark, data_dir), [WEEKDAY])

@@ -98,8 +98,9 @@ class AppendTable:
             stored = self.read()
             for name in folders:
                 # Only the folders about to be written to can hold these keys.
-                values = [value for (value,) in rows.select(name).distinct().collect()]
-                stored = stored.where(F.col(name).isin(values) | F.col(name).isNull())
+                folder = F.col(name).cast("string")
+                written_to = [value for (value,) in rows.select(folder).distinct().collect()]
+                stored = stored.where(folder.isin(written_to) | folder.isNull())
             rows = rows.join(stored, self.keys, "left_anti")
         if folders:
             # Ranges keep a folder's files few, yet split a large folder; the hash mixes the small ones in.

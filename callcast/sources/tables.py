@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +80,15 @@ def file_digest(table: DataFrame) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
-    """An input table as a stream of its files, read against the declared schema."""
+    """An input table as a stream of its files, read against the declared schema. Its folder may still be empty."""
+    try:
+        # A declared schema would turn a missing column into nulls without a word.
+        read_stored(spark, data_dir, spec)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     # A file stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
     pattern = spec.path(data_dir).removesuffix(".parquet") + ".{parquet}"
-    return spark.readStream.schema(ddl(spec.required)).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(ddl(spec.required)).parquet(pattern)

@@ -39,7 +39,7 @@ def test_all_other_columns_become_predictors_of_their_own_kind(rows):
 
 
 def test_mllib_understands_the_level_numbers(rows):
-    coded = as_categorical(rows, find_levels(rows, [DAY]))
+    coded = as_categorical(rows, [DAY])
     decoded = IndexToString(inputCol="day_index", outputCol="decoded").transform(coded)
     assert rows_of(decoded, "id", "day_index", "decoded") == [(1, 2, "Fri"), (2, 1, "Tue"), (3, 2, "Fri")]
 
@@ -53,9 +53,11 @@ def test_the_baseline_is_the_first_level_that_occurs(rows):
     ]
 
 
-def test_many_levels_can_be_listed_but_not_modelled(spark):
+def test_many_levels_can_be_listed_and_numbered_but_not_modelled(spark):
     many = spark.range(5_000).toDF("code")
     assert category_levels(many, [CODE]).where(F.col("level_index") == F.col("level") + 1).count() == 5_000
+    coded = as_categorical(many.withColumn("day", F.when(F.col("code") > 0, "Mon")), [CODE, DAY])
+    assert rows_of(coded, "code_index", "day_index", "code") == [(n + 1, 1 if n else None, n) for n in range(5_000)]
     with pytest.raises(ValueError, match="merge rare levels"):
         find_levels(many, [CODE])
 

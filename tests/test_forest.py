@@ -77,7 +77,9 @@ def test_an_exact_rule_is_learnt_and_odd_rows_still_get_an_answer(spark):
     assert [row[0] for row in odd.select(forest.votes()).collect()] == [0, 12, None, None]
 
 
-def test_rows_with_nulls_are_refused(spark):
+def test_impossible_settings_and_rows_with_nulls_are_refused(spark):
+    with pytest.raises(ValueError, match="a forest needs"):
+        ForestSettings(max_depth=0)
     with pytest.raises(Exception, match="rows with nulls"):
         fit_forest(small_frame(spark, [(1, 1), (None, 0)], "x int, y int"), "y", [Predictor("x")], SMALL)
 

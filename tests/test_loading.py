@@ -61,6 +61,14 @@ def test_accepted_messages_lie_by_date_and_rejected_ones_keep_their_text(spark,
     assert rows_of(quarantine, "call_start_time", "status") == [("01/03/2019", "no_start")]
 
 
+def test_dates_that_the_old_calendar_lacks_are_not_loaded_twice(spark, tmp_path):
+    starts = ["0001-01-01", "1582-10-10", "9999-12-31 23:59:59"]
+    data_dir = write_tables(tmp_path, call_feed=[message(n, n, call_start_time=text) for n, text in enumerate(starts)])
+    for _ in range(2):
+        loaded = loading.ingest_call_feed(spark, data_dir, str(tmp_path / "out"))
+        assert rows_of(loaded, "call_start_time") == [(at(text),) for text in starts]
+
+
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, awkward_data, tmp_path):
     outputs = Outputs(spark, tmp_path)
     with stop_before_writing("calls", skip=1):

@@ -10,7 +10,7 @@ from callcast.domain.features import CALL_TIME_PREDICTORS
 from callcast.domain.rules_sql import CURRENT_MESSAGES, with_predictors
 from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
-from callcast.models.logistic_training import fit_logistic
+from callcast.models.logistic_training import Fit, fit_logistic, logistic_trainer
 from callcast.models.newton import NewtonSearch, likelihood_sums, split_sums
 from callcast.operators.encoding import Predictor, has_known_levels, other_columns
 from callcast.plans import loading_sql, logistic
@@ -87,6 +87,13 @@ def test_a_saved_model_scores_null_and_unseen_levels_sensibly(spark, quarters):
     assert scored.collect() == [(pytest.approx(0.75), True), (pytest.approx(0.25), False), (None, None)]
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, awkward_data, calls):
+    with logistic_trainer(modelling_calls(spark, awkward_data), "core_topic", CALL_TIME_PREDICTORS) as trainer:
+        spark.catalog.clearCache()
+        [model] = trainer.fit([Fit()])
+    assert estimates(model) == pytest.approx(PlainLogistic(calls).estimates)
+
+
 def test_the_fit_agrees_with_mllib(spark, small_data):
     rows = modelling_calls(spark, small_data)
     numbers = [predictor.name for predictor in CALL_TIME_PREDICTORS if not predictor.categorical]

@@ -1,5 +1,6 @@
 """The streaming jobs over several batches and runs, with late and repeated records, stops and replays."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from callcast.domain.rules_sql import ACCEPTED_MESSAGES, with_predictors
 from callcast.plans import loading_sql, logistic
 from callcast.sources.store import KeyedTable, Outputs
+from callcast.sources.tables import SchemaError
 from callcast.streaming import calls, calls_sql, scores, scores_sql
 from callcast.streaming.runner import STATE_SETTINGS
 from tests.plain_models import PlainLogistic, usable_frame
@@ -108,6 +110,22 @@ def test_a_correction_takes_back_what_the_call_had_added(spark, tmp_path):
     assert rows_of(scores.stream_model_report(spark, data_dir, out_dir)) == [("glm", 1, 1, 0)]
 
 
+def test_a_file_counts_even_if_it_was_written_years_before_it_arrives(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path, call_feed=[message(1, 7)]), str(tmp_path / "out")
+    calls.stream_label_calls(spark, data_dir, out_dir)
+    add_file(data_dir, "call_feed", [message(2, 8)])
+    os.utime(max((tmp_path / "call_feed.parquet").iterdir()), (1e9, 1e9))
+    assert rows_of(calls.stream_label_calls(spark, data_dir, out_dir), "call_id") == [(7,), (8,)]
+
+
+def test_a_stream_waits_for_its_first_file_but_refuses_one_that_lacks_a_column(spark, awkward_data, tmp_path):
+    (tmp_path / "call_scores.parquet").mkdir()
+    assert scores.stream_score_health(spark, str(tmp_path)).count() == 0
+    add_file(tmp_path, "call_scores", run_sql("SELECT * EXCLUDE (score) FROM call_scores", awkward_data))
+    with pytest.raises(SchemaError, match="score is missing"):
+        scores.stream_score_health(spark, str(tmp_path))
+
+
 def test_a_polling_stream_takes_files_as_they_come_until_it_is_stopped(spark, tmp_path):
     data_dir, out_dir = write_tables(tmp_path, call_feed=[message(1, 7)]), str(tmp_path / "out")
     with ThreadPoolExecutor(1) as pool:
