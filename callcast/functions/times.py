@@ -14,6 +14,8 @@ from callcast.functions.zones import usable_zone
 
 DAY_SECONDS = 86_400
 WEEK_SECONDS = 7 * DAY_SECONDS
+
+# The weekday labels, in the order that makes Sunday a model's baseline.
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 _SECONDS_FROM_YEAR_1_TO_1970 = 62_135_596_800

@@ -18,6 +18,7 @@ from callcast.operators.encoding import MAX_MODEL_LEVELS, Predictor, find_levels
 from callcast.operators.quantiles import bin_edges
 from callcast.operators.sampling import DEFAULT_SEED
 
+# The size of a forest unless a job is told otherwise.
 DEFAULT_TREES = 500
 DEFAULT_DEPTH = 8
 

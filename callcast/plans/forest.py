@@ -18,6 +18,8 @@ from callcast.sources.store import Outputs
 from callcast.sources.tables import read_table
 
 MODEL_TABLE = "forest_model"
+
+# The shares of the votes, forest sizes and settings that the jobs below compare.
 VOTE_CUTOFF_PERCENTS = (30, 50, 70)
 OUT_OF_BAG_SIZES = (10, 50, 100, 250, 500)
 TUNED_PREDICTORS_PER_SPLIT = (2, 4)

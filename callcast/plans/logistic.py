@@ -15,7 +15,7 @@ from callcast.models import logistic_selection, logistic_training
 from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import Fit, logistic_trainer
-from callcast.operators.encoding import Predictor
+from callcast.operators.encoding import other_columns
 from callcast.operators.joins import complete
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
@@ -169,16 +169,16 @@ def leakage_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 
 def ticket_history_impact(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Whether the honest flag for an open core ticket, taken from earlier calls, improves the model.
+    """Whether the core tickets of earlier calls, which are known in time, improve the model.
 
-    Compares the test ROC areas of the model without the flag (``call_time``) and with it (``with_history``)
-    by a paired test. A negative ``z`` favours the flag.
+    Compares the test ROC areas of the model without them (``call_time``) and with the reservation's flag
+    and the hotel's count (``with_history``) by a paired test. A negative ``z`` favours the history.
     """
-    flag = Predictor("core_ticket_open")
-    tickets = known_core_tickets(read_calls(spark, data_dir, "reservation_id", "hotel_id"))
-    flags = tickets.select(KEY, F.zeroifnull(flag.name).alias(flag.name))
-    calls = checkpoint(split_calls(spark, data_dir, seed).join(flags, KEY))
-    with logistic_trainer(calls.where(in_split("train")), LABEL, [*CALL_TIME_PREDICTORS, flag]) as trainer:
+    history = known_core_tickets(read_calls(spark, data_dir, "reservation_id", "hotel_id")).fillna(0)
+    extras = history.select(KEY, "core_ticket_open", F.log1p("hotel_core_tickets").alias("log_hotel_tickets"))
+    calls = checkpoint(split_calls(spark, data_dir, seed).join(extras, KEY))
+    predictors = [*CALL_TIME_PREDICTORS, *other_columns(extras, KEY)]
+    with logistic_trainer(calls.where(in_split("train")), LABEL, predictors) as trainer:
         plain, informed = trainer.fit([_CALL_TIME_FIT, Fit()])
     scores = {"call_time": plain.probability(), "with_history": informed.probability()}
     scored = calls.where(in_split("test")).withColumns(scores).unpivot([KEY, LABEL], list(scores), "variant", "score")

@@ -5,13 +5,13 @@ import pytest
 
 from callcast.runtime import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session that keeps even tiny shuffles in several partitions, in a zone that no data uses."""
-    settings = {
+    options = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
@@ -24,11 +24,18 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Denver",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def coalescing(spark):
+    """Let Spark merge tiny shuffle partitions, as it does by default."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_data():
     """About 1,500 calls with their feed, outcomes and scores."""

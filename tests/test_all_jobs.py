@@ -28,6 +28,7 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.mark.usefixtures("coalescing")
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_takes_empty_tables_plans_no_cross_join_and_leaves_no_cache(spark, empty_data, name):
     result = JOBS[name](spark, empty_data)

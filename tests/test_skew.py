@@ -42,10 +42,18 @@ def test_running_totals_equal_a_plain_window_but_stay_balanced(skewed, by):
     assert_same_rows(max_from_here_on(totals, by, ["id"], "amount_through", "peak").drop(SLICE), expected)
 
 
+@pytest.mark.usefixtures("coalescing")
 def test_ranks_in_a_table_that_fits_one_slice(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
-        ranked = rank_rows(spark.range(5).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")])
-        assert rows_of(ranked, "id", "rank", "size") == [(0, 3, 3), (1, 2, 2), (2, 2, 3), (3, 1, 2), (4, 1, 3)]
+    ranked = rank_rows(spark.range(5).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")])
+    assert rows_of(ranked, "id", "rank", "size") == [(0, 3, 3), (1, 2, 2), (2, 2, 3), (3, 1, 2), (4, 1, 3)]
+
+
+def test_ranks_are_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    ranked = rank_rows(skewed, ["key"], ["id"])
+    before = rows_of(ranked)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert rows_of(ranked) == before
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
