@@ -27,6 +27,8 @@ from callcast.operators.joins import broadcast_if_small, null_safe_join
 from callcast.runtime import checkpoint
 
 WORDS_AT_ONCE = 1 << 14
+# A fingerprint may match a few words off the best passage, so the neighbouring passages are checked too.
+SHIFTS = range(-2, 3)
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ class ItemIndex:
                 for at, entry in index.near(fingerprints(votes[size:] - votes[:-size], size)[:WORDS_AT_ONCE]):
                     text = np.searchsorted(words.bounds, start + at, "right") - 1
                     inside = start + at + size <= words.bounds[text + 1]
-                    yield np.stack([text, item[entry], start + at - offset[entry]])[:, inside]
+                    aligned = np.stack([text, item[entry], start + at - offset[entry]])[:, inside]
+                    yield np.hstack([aligned + [[0], [0], [shift]] for shift in SHIFTS])
 
     def _weight_held(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """For each passage, the weight of its item's shingles that it holds."""

@@ -56,13 +56,23 @@ def _is_link_list(line: Line) -> bool:
 
 
 def _named_content(blocks: Sequence[Block], lines: Sequence[Line]) -> Block | None:
-    """The article with the page's headline, or else its main element. What encloses it cannot be furniture."""
+    """The article with the page's headline, or else its main element, or else a form around the headline and most text.
+
+    Neither it nor what encloses it can be furniture, whatever they are called.
+    """
     headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
-    headed = [block for block in blocks if block.tag == "article" and headlines[block.stop] > headlines[block.start]]
-    named = headed if len(headed) == 1 else [block for block in blocks if block.tag == "main" and block.stop > block.start]
-    for block in _ancestry(named[0] if named else None):
+    chars = np.cumsum([0, *(len(line.text) for line in lines)])
+    headed = [block for block in blocks if headlines[block.stop] > headlines[block.start]]
+    articles = [block for block in headed if block.tag == "article"]
+    named = [
+        *(articles if len(articles) == 1 else []),
+        *(block for block in blocks if block.tag == "main" and block.stop > block.start),
+        *(block for block in headed if block.tag == "form" and 2 * (chars[block.stop] - chars[block.start]) > chars[-1]),
+        None,
+    ]
+    for block in _ancestry(named[0]):
         block.furniture = False
-    return named[0] if named else None
+    return named[0]
 
 
 def _regions(blocks: Sequence[Block], lines: Sequence[Line]) -> list[Block | None]:
