@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RESULT_SIZE_SETTING = "spark.driver.maxResultSize"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,6 +52,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table: later steps know its size, and read only the columns they need."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several passes. Lineage is kept, so lost partitions are recomputed."""
@@ -71,6 +79,13 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [step.result() for step in running]
 
 
+def require_collectable(spark: SparkSession, size: int, what: str) -> None:
+    """Raise ``ValueError`` before ``size`` bytes are collected or sent out, if the session does not allow that many."""
+    setting = spark.conf.get(RESULT_SIZE_SETTING, "1g")
+    if 0 < spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting) < size:
+        raise ValueError(f"{what} may take {size} bytes, but {RESULT_SIZE_SETTING} is {setting}")
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for a shuffle whose few bytes stand for much work."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
