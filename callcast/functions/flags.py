@@ -26,6 +26,11 @@ def binary_label(column: str) -> Column:
     return F.when(~label.isin(0, 1), F.raise_error(f"{column} must be 0 or 1")).otherwise(label.cast("int"))
 
 
+def nan_as_null(number: Column) -> Column:
+    """A number as a double, and null if it is NaN, which Spark would order above all numbers."""
+    return F.nanvl(number.cast("double"), F.lit(None).cast("double"))
+
+
 def presence_flag(value: Column) -> Column:
     """1 if the value is present, else 0. Null is absent, and so is a floating-point NaN."""
     is_nan = F.typeof(value).isin("float", "double") & (value.cast("string") == "NaN")
@@ -46,8 +51,9 @@ def conjunction_flag(label: Column, value: Column, positive: object = 1) -> Colu
 
 
 def threshold_classify(score: Column, threshold: float | Column, inclusive: bool = False) -> Column:
-    """1 if the score is above the threshold, else 0; null for a null score.
+    """1 if the score is above the threshold, else 0; null for a null or NaN score.
 
     A cutoff read from a ROC curve flags equal scores too, and so needs ``inclusive``.
     """
+    score = nan_as_null(score)
     return (score >= threshold if inclusive else score > threshold).cast("int")

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callcast.functions.flags import nan_as_null
 from callcast.functions.literals import array_literal
 from callcast.operators.encoding import INTERCEPT, Levels, Predictor, level_code, term_name
 from callcast.runtime import small_frame
@@ -30,11 +33,12 @@ class Term:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An unpenalised logistic regression with an intercept.
+    """A logistic regression with an intercept, unpenalised unless a predictor asks for it.
 
     ``levels`` lists each category's levels in training, baseline first. ``separated`` names the terms
     seen in one class only; they have no finite estimate, so such a fit does not count as ``converged``.
-    ``cutoff`` is the probability from which to flag, if one has been chosen.
+    ``cutoff`` is the probability from which to flag, if one has been chosen. ``mean_effects`` are those
+    of the training rows, if they have been taken.
     """
 
     predictors: tuple[Predictor, ...]
@@ -47,6 +51,7 @@ class LogisticModel:
     converged: bool
     separated: tuple[str, ...]
     cutoff: float | None = None
+    mean_effects: dict[str, float] | None = None
 
     @property
     def aic(self) -> float:
@@ -54,16 +59,23 @@ class LogisticModel:
 
     def weights(self, levels: Levels, unseen_as_baseline: bool = True) -> list[list[float | None]]:
         """The coefficients of the intercept and then of each predictor; a category's by its code in ``levels``."""
-        estimates = {(term.predictor, term.level): term.estimate or 0.0 for term in self.terms}
-        estimates |= {(name, own[0]): 0.0 for name, own in self.levels.items() if own}
+        estimates = {(name, own[0]): 0.0 for name, own in self.levels.items() if own}
+        estimates |= {(term.predictor, term.level): term.estimate or 0.0 for term in self.terms}
         unseen = 0.0 if unseen_as_baseline else None
         names = [INTERCEPT, *(predictor.name for predictor in self.predictors)]
         return [[estimates.get((name, level), unseen) for level in (None, *levels.get(name, ()))] for name in names]
 
+    def effects(self) -> dict[str, Column]:
+        """What the intercept and each predictor add to a row's log-odds. An unseen level adds nothing."""
+        return _effects(self.predictors, self.levels, array_literal(self.weights(self.levels), "array<double>"))
+
+    def with_mean_effects(self, rows: DataFrame) -> LogisticModel:
+        means = rows.agg(*(F.zeroifnull(F.avg(effect)).alias(name) for name, effect in self.effects().items()))
+        return replace(self, mean_effects=means.first().asDict())
+
     def probability(self) -> Column:
-        """The probability of class 1; null if a predictor is. An unseen level counts as the baseline."""
-        weights = array_literal(self.weights(self.levels), "array<double>")
-        return to_probability(_log_odds(self.predictors, self.levels, weights))
+        """The probability of class 1; null if a predictor is null or NaN. An unseen level counts as the baseline."""
+        return to_probability(reduce(add, self.effects().values()))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per term."""
@@ -94,14 +106,15 @@ def surprise(log_odds: Column) -> Column:
     return F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(-log_odds, F.lit(0.0))
 
 
-def _log_odds(predictors: Sequence[Predictor], levels: Levels, weights: Column) -> Column:
-    log_odds = weights[0][0]
+def _effects(predictors: Sequence[Predictor], levels: Levels, weights: Column) -> dict[str, Column]:
+    effects = {INTERCEPT: weights[0][0]}
     for place, predictor in enumerate(predictors, 1):
         if predictor.categorical:
-            log_odds += F.get(weights[place], level_code(predictor.name, levels[predictor.name]))
+            effect = F.get(weights[place], level_code(predictor.name, levels[predictor.name]))
         else:
-            log_odds += weights[place][0] / predictor.unit * F.col(predictor.name)
-    return log_odds
+            effect = weights[place][0] / predictor.unit * nan_as_null(F.col(predictor.name))
+        effects[predictor.name] = F.zeroifnull(effect) if predictor.is_shrunk_category else effect
+    return effects
 
 
 def score_by_part(
@@ -116,5 +129,5 @@ def score_by_part(
     levels = {name: sorted({v for model in models.values() for v in model.levels[name]}) for name in first.levels}
     weights = ((number, model.weights(levels, unseen_as_baseline)) for number, model in models.items())
     table = small_frame(rows.sparkSession, weights, f"`{part}` int, _weights array<array<double>>")
-    log_odds = _log_odds(first.predictors, levels, F.col("_weights"))
+    log_odds = reduce(add, _effects(first.predictors, levels, F.col("_weights")).values())
     return rows.join(F.broadcast(table), part).select(*rows.columns, log_odds.alias("log_odds"))

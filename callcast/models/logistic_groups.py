@@ -31,13 +31,13 @@ def _estimates_schema(rows: DataFrame, key: str) -> str:
 
 
 def _fit_in_tasks(rows: DataFrame, key: str, label: str, design: Design) -> DataFrame:
-    terms = range(len(design.terms))
+    terms = np.arange(len(design.terms))
 
     def fit(group: pa.Table) -> pa.Table:
-        x, y = design.matrix(group), group[label].to_numpy()
-        search = NewtonSearch(likelihood_sums(x, y, np.zeros(len(x))), terms)
+        own = design.rows(group, label)
+        search = NewtonSearch(likelihood_sums(own, terms, np.zeros(len(terms)), len(terms)), terms, design.penalties)
         while not search.done:
-            search.advance(likelihood_sums(x[search.terms], y, search.coefficients))
+            search.advance(likelihood_sums(own, search.terms, search.coefficients, len(terms)))
         found = dict(zip(search.terms, search.coefficients, strict=True))
         return pa.table({key: group[key][:1], "estimates": [[found.get(term) for term in terms]]})
 
@@ -70,7 +70,7 @@ def fit_logistic_by_group(
     """
     if any(predictor.categorical for predictor in predictors):
         raise ValueError("per-group fits take numeric predictors only")
-    design = Design(tuple(predictors), {})
+    design = Design(predictors, {})
     needed = rows.select(key, binary_label(label).alias(label), *(predictor.name for predictor in predictors))
     # The row number, fixed by the checkpoint, lets even identical rows of a large group be told apart.
     table = checkpoint(needed.withColumn("_row", F.monotonically_increasing_id())).dropna()

@@ -8,53 +8,60 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.functions.flags import binary_label
-from callcast.models.newton import likelihood_sums, sums_size
+from callcast.functions.flags import binary_label, nan_as_null
+from callcast.models.newton import Rows, Sums, likelihood_sums
 from callcast.operators.encoding import INTERCEPT, Levels, Predictor, find_levels
 
 LABEL, PART = "_label", "_part"
 
 
-@dataclass(frozen=True)
 class Design:
-    """The terms that models may draw on: the intercept, every number, and every level of every category."""
-
-    predictors: Sequence[Predictor]
-    levels: Levels
-
-    @property
-    def terms(self) -> list[tuple[str, object]]:
-        """Each term's predictor and level."""
-        listed = ((p.name, level) for p in self.predictors for level in self.levels.get(p.name, [None]))
-        return [(INTERCEPT, None), *listed]
-
-    def matrix(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """Some rows as a dense matrix of terms by rows."""
-        blocks = [np.ones(rows.num_rows)]
-        for predictor in self.predictors:
-            values = rows[predictor.name]
-            if predictor.categorical:
-                levels = pa.array(self.levels[predictor.name], values.type)
-                blocks.append(pc.index_in(values, levels).to_numpy() == np.arange(len(levels))[:, None])
-            else:
-                blocks.append(values.to_numpy() / predictor.unit)
-        return np.vstack(blocks)
+    """The ``terms`` that models may draw on, each a predictor and a level, with their ``penalties``.
+
+    They are the intercept, every number, and then every level of every category. The levels of the largest category
+    come last, from ``first_wide`` on. ``spans`` gives each predictor's terms.
+    """
+
+    def __init__(self, predictors: Sequence[Predictor], levels: Levels) -> None:
+        self.predictors = tuple(predictors)
+        self._numbers = [predictor for predictor in predictors if not predictor.categorical]
+        categories = sorted((p for p in predictors if p.categorical), key=lambda category: len(levels[category.name]))
+        self._levels = {category.name: pd.Index(levels[category.name]) for category in categories}
+
+        self.terms, self.spans, penalties = [(INTERCEPT, None)], {}, [0.0]
+        for predictor in (*self._numbers, *categories):
+            own = [(predictor.name, level) for level in levels.get(predictor.name, [None])]
+            self.spans[predictor.name] = range(len(self.terms), len(self.terms) + len(own))
+            self.terms += own
+            penalties += [predictor.penalty] * len(own)
+        self.penalties = np.array(penalties)
+        self.first_wide = self.spans[categories[-1].name].start if categories else len(self.terms)
+
+    def rows(self, table: pa.RecordBatch | pa.Table, label: str) -> Rows:
+        numbers = [np.ones(len(table)), *(table[number.name].to_numpy() / number.unit for number in self._numbers)]
+        levels = np.full((len(self._levels), len(table)), len(self.terms))
+        for own, (name, known) in zip(levels, self._levels.items(), strict=True):
+            coded = table[name].drop_null().dictionary_encode()
+            terms = self.spans[name].start + known.get_indexer(coded.dictionary.to_pandas())
+            own[np.asarray(table[name].is_valid())] = terms[coded.indices.to_numpy()]
+        return Rows(np.stack(numbers), levels, table[label].to_numpy())
 
 
 class Request(NamedTuple):
     """A model whose sums are wanted: the parts it trains on, its terms, and its current coefficients."""
 
     parts: Collection[int]
-    terms: list[int]
+    terms: np.ndarray
     coefficients: np.ndarray
 
 
@@ -63,14 +70,16 @@ def _as_one_list(values: pa.Array) -> pa.ListArray:
 
 
 def pack_rows(rows: DataFrame, label: str, predictors: Sequence[Predictor], part: str | None) -> DataFrame:
-    """The rows without nulls as one row per Arrow batch, with the levels that the batch holds.
+    """The rows without null or NaN as one row per Arrow batch, with the levels that the batch holds.
 
     Turning Spark's rows into Arrow takes several times as long as a pass, so this is the form to cache.
     """
     categories = [predictor.name for predictor in predictors if predictor.categorical]
+    required = [LABEL, PART, *(predictor.name for predictor in predictors if not predictor.is_shrunk_category)]
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(pa.RecordBatch.drop_null, batches):
+        for batch in batches:
+            batch = batch.filter(reduce(pc.and_, (batch[name].is_valid() for name in required)))
             packed = pa.BufferOutputStream()
             with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
                 writer.write_batch(batch.sort_by(PART))
@@ -78,7 +87,8 @@ def pack_rows(rows: DataFrame, label: str, predictors: Sequence[Predictor], part
             yield pa.record_batch({"_rows": [packed.getvalue().to_pybytes()], **levels})
 
     parts = F.col(part) if part else F.lit(0)
-    needed = rows.select(binary_label(label).alias(LABEL), parts.alias(PART), *(p.name for p in predictors))
+    values = (p.name if p.categorical else nan_as_null(F.col(p.name)).alias(p.name) for p in predictors)
+    needed = rows.select(binary_label(label).alias(LABEL), parts.alias(PART), *values)
     level_lists = (f"`{name}` array<{dict(rows.dtypes)[name]}>" for name in categories)
     return needed.mapInArrow(pack, ", ".join(["_rows binary", *level_lists]))
 
@@ -87,59 +97,62 @@ def design_of(packed: DataFrame, predictors: Sequence[Predictor]) -> Design:
     """The design with all the levels that packed rows hold."""
     categories = packed.columns[1:]
     levels = find_levels(packed.select(F.inline(F.arrays_zip(*categories))), predictors) if categories else {}
-    return Design(tuple(predictors), levels)
+    return Design(predictors, levels)
 
 
-def _parts_of(batches: Iterable[pa.RecordBatch], design: Design) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A task's packed rows as runs of one part each: (part, matrix, labels)."""
+def _parts_of(batches: Iterable[pa.RecordBatch], design: Design) -> Iterator[tuple[int, Rows]]:
+    """A task's packed rows as runs of one part each."""
     for packed in (value for batch in batches for value in batch["_rows"]):
-        rows = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
-        x, label = design.matrix(rows), rows[LABEL].to_numpy()
-        parts, starts, sizes = np.unique(rows[PART].to_numpy(), return_index=True, return_counts=True)
+        table = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+        rows = design.rows(table, LABEL)
+        parts, starts, sizes = np.unique(table[PART].to_numpy(), return_index=True, return_counts=True)
         for part, start, end in zip(parts.tolist(), starts, starts + sizes, strict=True):
-            yield part, x[:, start:end], label[start:end]
+            yield part, Rows(*(values[..., start:end] for values in rows))
 
 
 def _add_up(
-    packed: DataFrame,
-    design: Design,
-    sums_of: Callable[[int, np.ndarray, np.ndarray], dict[int, np.ndarray]],
-    totals: dict[int, np.ndarray],
+    packed: DataFrame, design: Design, sums_of: Callable[[int, Rows], dict[int, Sums]], totals: dict[int, Sums]
 ) -> None:
-    """Fill ``totals`` with the numbered vectors that ``sums_of`` gives for each run of rows, added up."""
+    """Fill ``totals`` with the numbered sums that ``sums_of`` gives for each run of rows, added up."""
 
     def task_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = defaultdict(float)
         for run in _parts_of(batches, design):
             for number, sums in sums_of(*run).items():
-                own[number] += sums
-        for number, sums in own.items():
-            slots = np.flatnonzero(sums)
-            yield pa.record_batch({"number": np.full(len(slots), number), "slot": slots, "value": sums[slots]})
+                own[number] += sums.values
+        for number, values in own.items():
+            slots = np.flatnonzero(values)
+            yield pa.record_batch({"number": np.full(len(slots), number), "slot": slots, "value": values[slots]})
 
     partial = packed.select("_rows").mapInArrow(task_sums, "number long, slot long, value double")
-    for entry in partial.groupBy("number", "slot").agg(F.sum("value").alias("value")).toArrow().to_pylist():
-        totals[entry["number"]][entry["slot"]] = entry["value"]
+    entries = partial.groupBy("number", "slot").sum("value").toArrow().sort_by("number")
+    numbers, slots, values = (column.to_numpy() for column in entries.columns)
+    for number, start, size in zip(*np.unique(numbers, return_index=True, return_counts=True), strict=True):
+        totals[int(number)].values[slots[start : start + size]] = values[start : start + size]
 
 
-def sums_at_zero(packed: DataFrame, design: Design) -> dict[int, np.ndarray]:
+def sums_at_zero(packed: DataFrame, design: Design) -> dict[int, Sums]:
     """Each part's sums over all terms at zero coefficients, from which any model can start."""
-    zeros = np.zeros(len(design.terms))
-    totals = defaultdict(lambda: np.zeros(sums_size(len(zeros))))
-    _add_up(packed, design, lambda part, x, label: {part: likelihood_sums(x, label, zeros)}, totals)
+    size = len(design.terms)
+
+    def sums_of(part: int, rows: Rows) -> dict[int, Sums]:
+        return {part: likelihood_sums(rows, np.arange(size), np.zeros(size), design.first_wide)}
+
+    totals = defaultdict(lambda: Sums.zeros(size, design.first_wide))
+    _add_up(packed, design, sums_of, totals)
     return dict(sorted(totals.items()))
 
 
-def sums_for(packed: DataFrame, design: Design, requests: Sequence[Request]) -> list[np.ndarray]:
+def sums_for(packed: DataFrame, design: Design, requests: Sequence[Request]) -> list[Sums]:
     """The sums of every request, from one pass."""
-    by_part = defaultdict(list)
+    by_part, totals = defaultdict(list), {}
     for number, (parts, terms, coefficients) in enumerate(requests):
+        totals[number] = Sums.zeros(len(terms), np.count_nonzero(terms < design.first_wide))
         for part in parts:
             by_part[part].append((number, terms, coefficients))
 
-    def sums_of(part: int, x: np.ndarray, label: np.ndarray) -> dict[int, np.ndarray]:
-        return {number: likelihood_sums(x[terms], label, coefficients) for number, terms, coefficients in by_part[part]}
+    def sums_of(part: int, rows: Rows) -> dict[int, Sums]:
+        return {number: likelihood_sums(rows, *request, design.first_wide) for number, *request in by_part[part]}
 
-    totals = {number: np.zeros(sums_size(len(request.terms))) for number, request in enumerate(requests)}
     _add_up(packed, design, sums_of, totals)
     return list(totals.values())

@@ -16,14 +16,7 @@ from pyspark.sql import DataFrame
 
 from callcast.models.logistic import LogisticModel, Term
 from callcast.models.logistic_passes import Design, Request, design_of, pack_rows, sums_at_zero, sums_for
-from callcast.models.newton import (
-    DEFAULT_TOLERANCE,
-    NewtonSearch,
-    independent_terms,
-    split_sums,
-    sums_size,
-    term_totals,
-)
+from callcast.models.newton import DEFAULT_TOLERANCE, NewtonSearch, Sums, varying_terms
 from callcast.operators.encoding import Predictor, term_name
 from callcast.runtime import cached
 
@@ -47,21 +40,20 @@ class _Draft:
         self.all_terms = design.terms
         self.parts = list(at_zero) if fit.parts is None else [part for part in fit.parts if part in at_zero]
         self.predictors = tuple(p for p in design.predictors if fit.predictors is None or p.name in fit.predictors)
-        sums = sum((at_zero[part] for part in self.parts), np.zeros(sums_size(len(self.all_terms))))
-        totals, information = term_totals(sums), split_sums(sums)[2]
+        sums = sum((at_zero[part] for part in self.parts), Sums.zeros(len(design.terms), design.first_wide))
+        totals = sums.totals_at_zero
 
         self.levels, self.terms = {}, [0]
         for predictor in self.predictors:
-            own = [term for term, (name, _) in enumerate(self.all_terms) if name == predictor.name]
+            own = design.spans[predictor.name]
             if predictor.categorical:
                 present = [term for term in own if totals[term] > 0]
                 self.levels[predictor.name] = [self.all_terms[term][1] for term in present]
-                own = present[1:]
+                own = present if predictor.is_shrunk_category else present[1:]
             self.terms += own
 
-        varying = [term for term in self.terms[1:] if term in independent_terms(information, [0, term])]
-        self.parameters = 1 + len(varying)
-        self.search = NewtonSearch(sums, self.terms, tolerance)
+        self.parameters = 1 + int(varying_terms(sums)[self.terms].sum())
+        self.search = NewtonSearch(sums, sorted(self.terms), design.penalties, tolerance)
 
     def request(self) -> Request:
         return Request(self.parts, self.search.terms, self.search.coefficients)
@@ -95,7 +87,7 @@ class LogisticTrainer:
     @property
     def part_sizes(self) -> dict[int, int]:
         """The number of rows in each part, in order of the parts."""
-        return {part: round(term_totals(sums)[0]) for part, sums in self._at_zero.items()}
+        return {part: round(sums.totals_at_zero[0]) for part, sums in self._at_zero.items()}
 
     def fit(self, fits: Sequence[Fit], tolerance: float = DEFAULT_TOLERANCE) -> list[LogisticModel]:
         """Fit all the given models together."""
@@ -111,7 +103,7 @@ class LogisticTrainer:
 def logistic_trainer(
     rows: DataFrame, label: str, predictors: Sequence[Predictor], part: str | None = None
 ) -> Iterator[LogisticTrainer]:
-    """Prepare rows with a 0/1 label for as many fits as the block needs. Rows with a null are left out.
+    """Prepare rows with a 0/1 label for as many fits as the block needs. Rows with a null or NaN are left out.
 
     ``part`` names an integer column, such as a fold or a month, by which fits choose their rows.
     """

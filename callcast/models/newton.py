@@ -1,8 +1,15 @@
-"""The arithmetic of a logistic fit: sums that tasks take over their rows, and the step taken from their total."""
+"""The arithmetic of a logistic fit: sums that tasks take over their rows, and the step taken from their total.
+
+No row has two levels of one category, so among those levels the information matrix is diagonal. The levels of the
+largest category, the *wide* terms, come last and are eliminated rather than inverted. Work and memory then grow in
+proportion to their number.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,40 +24,110 @@ SEPARATED_LOG_ODDS = 20.0
 _COLLINEAR = 1e-11
 
 
-def sums_size(terms: int) -> int:
-    """The length of ``likelihood_sums``."""
-    return 1 + terms + terms * terms
+class Rows(NamedTuple):
+    """Some training rows. ``numbers`` is the first terms by rows. ``levels`` gives per category each row's term."""
 
+    numbers: np.ndarray
+    levels: np.ndarray
+    label: np.ndarray
 
-def likelihood_sums(x: np.ndarray, label: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    """Deviance, gradient and information matrix in one vector that adds up over rows. ``x`` is terms by rows."""
-    sign = 2.0 * label - 1.0
-    margin = sign * (coefficients @ x)
-    tail = np.exp(-np.abs(margin))
-    deviance = 2 * (np.log1p(tail) + np.maximum(-margin, 0)).sum()
-    gradient = x @ (sign * np.where(margin >= 0, tail, 1.0) / (1 + tail))
-    weighted = x * (np.sqrt(tail) / (1 + tail))
-    return np.concatenate([[deviance], gradient, (weighted @ weighted.T).ravel()])
 
+@dataclass(frozen=True)
+class Sums:
+    """What adds up over rows: the deviance, the gradient, and the information matrix's diagonal and narrow rows."""
+
+    terms: int
+    values: np.ndarray
+
+    @classmethod
+    def zeros(cls, terms: int, narrow: int) -> Sums:
+        return cls(terms, np.zeros(1 + (2 + narrow) * terms))
 
-def split_sums(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """``likelihood_sums`` as deviance, gradient and information matrix."""
-    terms = int(np.sqrt(len(sums) - 1))
-    return float(sums[0]), sums[1 : 1 + terms], sums[1 + terms :].reshape(terms, terms)
+    def __add__(self, other: Sums) -> Sums:
+        return Sums(self.terms, self.values + other.values)
 
+    @property
+    def deviance(self) -> float:
+        return float(self.values[0])
+
+    @property
+    def gradient(self) -> np.ndarray:
+        return self.values[1 : 1 + self.terms]
 
-def term_totals(sums_at_zero: np.ndarray) -> np.ndarray:
-    """Each term's sum over the rows; the first, the intercept's, is their number. At zero a row weighs 1/4."""
-    return 4 * split_sums(sums_at_zero)[2][0]
+    @property
+    def diagonal(self) -> np.ndarray:
+        return self.values[1 + self.terms : 1 + 2 * self.terms]
 
+    @property
+    def information(self) -> np.ndarray:
+        return self.values[1 + 2 * self.terms :].reshape(-1, self.terms)
 
-def independent_terms(information: np.ndarray, terms: Sequence[int]) -> list[int]:
-    """Those of ``terms`` that are no linear combination of the ones before them."""
-    remaining, kept = information[np.ix_(terms, terms)], []
-    for term in terms:
+    @property
+    def totals_at_zero(self) -> np.ndarray:
+        """Each term's sum over the rows; the first, the intercept's, is their number. At zero a row weighs 1/4."""
+        return 4 * self.information[0]
+
+    def over(self, terms: np.ndarray) -> Sums:
+        """The sums of just these ascending terms."""
+        information = self.information[np.ix_(terms[terms < len(self.information)], terms)]
+        return Sums(len(terms), np.hstack([self.deviance, self.gradient[terms], self.diagonal[terms], *information]))
+
+    def penalised(self, penalties: np.ndarray, coefficients: np.ndarray) -> Sums:
+        """The sums once each penalty times its squared coefficient is taken off the log-likelihood."""
+        slopes = 2 * penalties * coefficients
+        information = 2 * penalties * np.eye(*self.information.shape)
+        return self + Sums(self.terms, np.hstack([slopes @ coefficients, -slopes, 2 * penalties, *information]))
+
+    def without_wide_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The narrow terms' information once the wide ones are fitted, their slopes on those, and those' diagonal."""
+        narrow = len(self.information)
+        crossed, diagonal = self.information[:, narrow:], np.maximum(self.diagonal[narrow:], 1e-300)
+        return self.information[:, :narrow] - crossed / diagonal @ crossed.T, crossed / diagonal, diagonal
+
+
+def likelihood_sums(rows: Rows, terms: np.ndarray, coefficients: np.ndarray, first_wide: int) -> Sums:
+    """The sums over the ascending ``terms`` at their ``coefficients``. Levels are counted, and never expanded."""
+    size, x = len(terms), rows.numbers[terms[terms < len(rows.numbers)]]
+    sums = Sums.zeros(size, np.count_nonzero(terms < first_wide))
+    # A level that is not among the terms is counted past their end, and cut off.
+    places = np.full(max(terms[-1], rows.levels.max(initial=0)) + 1, size)
+    places[terms] = np.arange(size)
+    levels = places[rows.levels]
+
+    def by_term(weights: np.ndarray) -> np.ndarray:
+        totals = sum((np.bincount(level, weights, size + 1)[:size] for level in levels), np.zeros(size))
+        totals[: len(x)] = x @ weights
+        return totals
+
+    sign = 2.0 * rows.label - 1.0
+    margin = sign * (coefficients[: len(x)] @ x + np.append(coefficients, 0)[levels].sum(axis=0))
+    tail = np.exp(-np.abs(margin))
+    weights, information = tail / (1 + tail) ** 2, sums.information
+    sums.values[0] = 2 * (np.log1p(tail) + np.maximum(-margin, 0)).sum()
+    sums.gradient[:] = by_term(sign * np.where(margin >= 0, tail, 1.0) / (1 + tail))
+    information[: len(x)] = [by_term(weights * values) for values in x]
+    information[len(x) :, : len(x)] = information[: len(x), len(x) : len(information)].T
+    for level in np.minimum(levels[:-1], len(information)):
+        for other in levels:
+            both = np.bincount(level * (size + 1) + other, weights, (len(information) + 1) * (size + 1))
+            information += both.reshape(-1, size + 1)[:-1, :-1]
+    sums.diagonal[:] = np.append(information.diagonal(), information[0, len(information) :])
+    return sums
+
+
+def varying_terms(sums: Sums) -> np.ndarray:
+    """Whether each term is more than a multiple of the first, the intercept."""
+    with_intercept = sums.information[0]
+    return with_intercept[0] * sums.diagonal * (1 - _COLLINEAR) > with_intercept**2
+
+
+def independent_terms(sums: Sums) -> np.ndarray:
+    """Whether each term is no linear combination of the wide terms and of the narrow ones before it."""
+    remaining, kept = sums.without_wide_terms()[0], sums.diagonal > 0
+    for term in range(len(remaining)):
         pivot, below, remaining = remaining[0, 0], remaining[1:, 0], remaining[1:, 1:]
-        if pivot > _COLLINEAR * information[term, term]:
-            kept.append(term)
+        kept[term] = pivot > _COLLINEAR * sums.diagonal[term]
+        if kept[term]:
             remaining -= np.outer(below, below / pivot)
     return kept
 
@@ -62,52 +139,63 @@ def _invert(information: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(information / scale, hermitian=True) / scale
 
 
+def _newton_step(sums: Sums) -> np.ndarray:
+    reduced, slopes, diagonal = sums.without_wide_terms()
+    narrow, wide = np.split(sums.gradient, [len(reduced)])
+    step = _invert(reduced) @ (narrow - slopes @ wide)
+    return np.append(step, wide / diagonal - step @ slopes)
+
+
 class NewtonSearch:
     """The search for one model's coefficients, advanced by one pass over the rows at a time.
 
     It starts from the sums over all of a design's terms at zero coefficients, and keeps as ``terms``
-    those of ``candidates`` that the data can tell apart. Later sums are over ``terms`` only.
+    those of the ascending ``candidates`` that the data can tell apart. Later sums are over ``terms`` only.
     """
 
-    def __init__(self, sums_at_zero: np.ndarray, candidates: Sequence[int], tolerance: float = DEFAULT_TOLERANCE):
-        deviance, gradient, information = split_sums(sums_at_zero)
-        totals = term_totals(sums_at_zero)
+    def __init__(
+        self, at_zero: Sums, candidates: Sequence[int], penalties: np.ndarray, tolerance: float = DEFAULT_TOLERANCE
+    ):
+        totals, candidates = at_zero.totals_at_zero, np.array(candidates)
         # Only a 0/1 term has squares that sum to its total. Each row adds 1/2 to its gradient, signed by class.
-        one_class = (4 * information.diagonal() == totals) & (2 * np.abs(gradient) == totals)
+        one_class = (4 * at_zero.diagonal == totals) & (2 * np.abs(at_zero.gradient) == totals) & (penalties == 0)
+        at_zero = at_zero.penalised(penalties, np.zeros(at_zero.terms))
 
         self.n = round(totals[0])
-        self.terms = independent_terms(information, candidates)
+        self.terms = candidates[independent_terms(at_zero.over(candidates))]
         self.separated = one_class[self.terms]
-        self.coefficients = np.where(self.separated, SEPARATED_LOG_ODDS * np.sign(gradient[self.terms]), 0.0)
-        self.information = information[np.ix_(self.terms, self.terms)]
-        self.deviance = np.inf
+        self.coefficients = np.where(self.separated, SEPARATED_LOG_ODDS * np.sign(at_zero.gradient[self.terms]), 0.0)
         self.steps = 0
-        self.settled = False
-        self._tolerance = tolerance
-        self._last = self.coefficients
-        if not self.separated.any():
-            self._step(deviance, gradient[self.terms], self.information)
+        self.settled = not self.n
+        self._objective = np.inf if self.n else 0.0
+        self._penalties, self._tolerance = penalties[self.terms], tolerance
+        self._last, self._sums = self.coefficients, None
+        if self.n and not self.separated.any():
+            self._step(at_zero.over(self.terms))
 
     @property
     def done(self) -> bool:
         return self.settled or self.steps >= MAX_STEPS
 
-    def _step(self, deviance: float, gradient: np.ndarray, information: np.ndarray) -> None:
-        free = ~self.separated
-        step = np.zeros_like(gradient)
-        step[free] = _invert(information[np.ix_(free, free)]) @ gradient[free]
-        gain = float(step @ gradient)
+    @property
+    def deviance(self) -> float:
+        return self._objective - float(2 * self._penalties @ self.coefficients**2)
+
+    def _step(self, sums: Sums) -> None:
+        free, step = np.flatnonzero(~self.separated), np.zeros(sums.terms)
+        if len(free):
+            step[free] = _newton_step(sums.over(free))
+        gain = float(step @ sums.gradient)
         self.settled = gain <= self._tolerance * self.n
-        self.deviance = max(deviance - gain, 0.0) if self.settled else deviance
-        self.information = information
-        self._last, self.coefficients = self.coefficients, self.coefficients + step
+        self._objective = max(sums.deviance - gain, 0.0) if self.settled else sums.deviance
+        self._last, self._sums, self.coefficients = self.coefficients, sums, self.coefficients + step
         self.steps += 1
 
-    def advance(self, sums: np.ndarray) -> None:
+    def advance(self, sums: Sums) -> None:
         """Take the sums at the current coefficients, and step on; or half the way back if they are worse."""
-        deviance, gradient, information = split_sums(sums)
-        if deviance <= self.deviance * (1 + 1e-10):
-            self._step(deviance, gradient, information)
+        sums = sums.penalised(self._penalties, self.coefficients)
+        if sums.deviance <= self._objective * (1 + 1e-10):
+            self._step(sums)
         else:
             self.coefficients = (self.coefficients + self._last) / 2
             self.steps += 1
@@ -115,4 +203,8 @@ class NewtonSearch:
             self.coefficients = self._last
 
     def std_errors(self) -> np.ndarray:
-        return np.sqrt(np.abs(_invert(self.information).diagonal()))
+        if self._sums is None:
+            return np.zeros(len(self.terms))
+        reduced, slopes, diagonal = self._sums.without_wide_terms()
+        inverse = _invert(reduced)
+        return np.sqrt(np.abs(np.append(inverse.diagonal(), 1 / diagonal + (inverse @ slopes * slopes).sum(axis=0))))

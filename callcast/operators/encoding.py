@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,13 @@ from pyspark.sql.types import NumericType
 from callcast.functions.flags import all_of
 from callcast.functions.literals import array_literal
 from callcast.operators.columns import drop_columns
-from callcast.operators.joins import lookup_join
 from callcast.operators.ordering import rank_rows
-from callcast.runtime import checkpoint
 
 INTERCEPT = "intercept"
-MAX_MODEL_LEVELS = 2_048
 
 Levels = Mapping[str, Sequence]
 
 
-class TooManyLevels(ValueError):
-    """Categories hold more levels than can be listed in memory."""
-
-
 @dataclass(frozen=True)
 class Predictor:
     """A column that a model may use.
@@ -34,12 +27,20 @@ class Predictor:
     A number is divided by ``unit``, so that its coefficient is per unit. A category holds text, integers
     or booleans. Its levels are listed in ``order`` as far as that names them, and otherwise by value;
     the first is the baseline.
+
+    A regression takes ``penalty`` times the squares of the predictor's coefficients off its log-likelihood. That
+    shrinks every level of a category towards no effect, so it needs no baseline, and a row may have no level.
     """
 
     name: str
     categorical: bool = False
     unit: float = 1
     order: tuple[str, ...] = ()
+    penalty: float = 0
+
+    @property
+    def is_shrunk_category(self) -> bool:
+        return self.categorical and self.penalty > 0
 
     @classmethod
     def from_dict(cls, fields: Mapping) -> Predictor:
@@ -76,25 +77,35 @@ def as_unordered(seen: Iterable, order: Sequence = ()) -> list:
     return [level for level in order if level in seen] + sorted(seen.difference(order))
 
 
-def find_levels(rows: DataFrame, predictors: Iterable[Predictor], limit: int = MAX_MODEL_LEVELS) -> dict[str, list]:
-    """The levels of every categorical predictor. Null is no level.
-
-    A model holds numbers for every level, so more than ``limit`` in all raises ``TooManyLevels``.
-    """
+def find_levels(rows: DataFrame, predictors: Iterable[Predictor]) -> dict[str, list]:
+    """The levels of every categorical predictor, which a model has to hold. Null is no level."""
     categories = [predictor for predictor in predictors if predictor.categorical]
     if not categories:
         return {}
-    names = [category.name for category in categories]
-    found = value_counts(rows, names).limit(limit + len(names) + 1).collect()
-    levels = {c.name: as_unordered({row[c.name] for row in found} - {None}, c.order) for c in categories}
-    if sum(map(len, levels.values())) > limit:
-        raise TooManyLevels(f"{', '.join(names)} hold more than {limit} levels; merge rare levels before fitting")
-    return levels
+    found = value_counts(rows, [category.name for category in categories]).toArrow()
+    return {c.name: as_unordered(found[c.name].drop_null().to_pylist(), c.order) for c in categories}
+
+
+def level_text(level: object) -> str:
+    """A level as Spark writes it."""
+    return str(level).lower() if isinstance(level, bool) else str(level)
 
 
 def level_code(column: str, levels: Sequence) -> Column:
-    """A value's place among ``levels``, from 1; 0 for a value that is no level, and null for null."""
-    return F.array_position(array_literal(levels, "string"), F.col(column).cast("string")).cast("int")
+    """A value's place among ``levels``, from 1; 0 for a value that is no level, and null for null.
+
+    The levels are laid out as a hash table, so the cost per row does not depend on their number.
+    """
+    size = max(len(levels), 1)
+    texts, codes = [[] for _ in range(size)], [[0] for _ in range(size)]
+    for code, text in enumerate(map(level_text, levels), 1):
+        place = zlib.crc32(text.encode()) % size
+        texts[place].append(text)
+        codes[place].append(code)
+    value = F.col(column).cast("string")
+    bucket = (F.crc32(value) % size).cast("int")
+    within = F.array_position(array_literal(texts, "array<string>")[bucket], value)
+    return array_literal(codes, "array<int>")[bucket][within.cast("int")]
 
 
 def has_known_levels(levels: Levels) -> Column:
@@ -120,31 +131,19 @@ def category_levels(rows: DataFrame, categories: Sequence[Predictor]) -> DataFra
 
 
 def as_categorical(rows: DataFrame, categories: Sequence[Predictor]) -> DataFrame:
-    """Add ``<column>_index`` for every category: the place of the row's level, from 1.
+    """Add ``<column>_index`` for every category: the place of the row's level, from 1, marked as nominal for MLlib.
 
-    While the levels are few, they are looked up in place and the columns are marked as nominal for MLlib.
-    Otherwise they are joined in.
+    The mark lists all levels. They are looked up in place, so the rows are not shuffled.
     """
-    try:
-        levels = find_levels(rows, categories)
-    except TooManyLevels:
-        return reduce(_join_level_index, categories, rows)
+    levels = find_levels(rows, categories)
 
     def index(name: str) -> Column:
-        nominal = {"ml_attr": {"type": "nominal", "vals": ["__unknown", *map(str, levels[name])]}}
+        nominal = {"ml_attr": {"type": "nominal", "vals": ["__unknown", *map(level_text, levels[name])]}}
         return level_code(name, levels[name]).alias(f"{name}_index", metadata=nominal)
 
     return rows.select("*", *map(index, levels))
 
 
-def _join_level_index(rows: DataFrame, category: Predictor) -> DataFrame:
-    name, rows = category.name, checkpoint(rows)
-    places = category_levels(rows, [category]).select(
-        F.col("level").cast(rows.schema[name].dataType).alias(name), F.col("level_index").alias(f"{name}_index")
-    )
-    return lookup_join(rows, places, [name])
-
-
 def _baselines(rows: DataFrame, categories: Sequence[Predictor]) -> dict[str, object]:
     if not categories:
         return {}
@@ -170,7 +169,8 @@ def design_matrix(rows: DataFrame, key: str, predictors: Sequence[Predictor]) ->
         value = F.col(predictor.name)
         if predictor.categorical:
             term = F.concat(F.lit(term_name(predictor.name, "")), value.cast("string"))
-            entries.append(entry(term, (value != F.lit(baselines[predictor.name])).cast("long")))
+            has_term = value.isNotNull() if predictor.is_shrunk_category else value != F.lit(baselines[predictor.name])
+            entries.append(entry(term, has_term.cast("long")))
         else:
             entries.append(entry(F.lit(predictor.name), value))
     return rows.select(key, F.inline(F.array(*entries))).where(F.col("value") != 0)

@@ -37,7 +37,7 @@ class PlainLogistic:
     def matrix(self, calls):
         terms = {"intercept": np.ones(len(calls))}
         for name in self.predictors:
-            if name in ("call_source", "call_start_day"):
+            if name in ("call_source", "call_start_day", "property_type"):
                 levels = sorted(set(self.train[name]), key=WEEK.index if name == "call_start_day" else None)
                 terms |= {f"{name}={level}": calls[name] == level for level in levels[1:]}
             else:

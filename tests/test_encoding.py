@@ -15,7 +15,7 @@ from callcast.operators.encoding import (
 )
 from callcast.operators.quantiles import bin_edges
 from callcast.runtime import small_frame
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 DAY = Predictor("day", categorical=True, order=WEEKDAYS)
 CODE = Predictor("code", categorical=True)
@@ -53,13 +53,15 @@ def test_the_baseline_is_the_first_level_that_occurs(rows):
     ]
 
 
-def test_many_levels_can_be_listed_and_numbered_but_not_modelled(spark):
-    many = spark.range(5_000).toDF("code")
-    assert category_levels(many, [CODE]).where(F.col("level_index") == F.col("level") + 1).count() == 5_000
+@pytest.mark.parametrize("size", [3, 5_000])
+def test_few_or_many_levels_are_numbered_and_marked_alike(spark, size):
+    many = spark.range(size).toDF("code")
+    assert category_levels(many, [CODE]).where(F.col("level_index") == F.col("level") + 1).count() == size
     coded = as_categorical(many.withColumn("day", F.when(F.col("code") > 0, "Mon")), [CODE, DAY])
-    assert rows_of(coded, "code_index", "day_index", "code") == [(n + 1, 1 if n else None, n) for n in range(5_000)]
-    with pytest.raises(ValueError, match="merge rare levels"):
-        find_levels(many, [CODE])
+    assert rows_of(coded, "code_index", "day_index", "code") == [(n + 1, 1 if n else None, n) for n in range(size)]
+    marks = [coded.schema[name].metadata["ml_attr"] for name in ("code_index", "day_index")]
+    assert marks == [{"type": "nominal", "vals": ["__unknown", *own]} for own in (map(str, range(size)), ["Mon"])]
+    assert "Exchange" not in physical_plan(coded)
 
 
 def test_bin_edges_follow_the_values_wherever_they_lie(spark):

@@ -58,6 +58,7 @@ def test_a_threshold_is_strict_unless_asked(spark):
     scores = [0.59, 0.6, 0.61, None]
     assert evaluate(spark, scores, "double", flags.threshold_classify(F.col("x"), 0.6)) == [0, 0, 1, None]
     assert evaluate(spark, scores, "double", flags.threshold_classify(F.col("x"), 0.6, True)) == [0, 1, 1, None]
+    assert evaluate(spark, [float("nan")], "double", flags.threshold_classify(F.col("x"), 0.6)) == [None]
 
 
 def test_nan_is_absent_only_as_a_number(spark):
