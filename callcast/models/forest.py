@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
@@ -11,17 +11,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.functions.literals import array_literal
 from callcast.functions.numbers import edges_below
-from callcast.models.trees import LEAF, Tree, count_votes, vote_index
-from callcast.operators.encoding import MAX_MODEL_LEVELS, Predictor, find_levels, level_code
+from callcast.models.trees import LEAF, Tree, trees_from_arrow, trees_to_arrow, voter
+from callcast.operators.encoding import Predictor, find_levels, level_code, level_text
 from callcast.operators.quantiles import bin_edges
 from callcast.operators.sampling import DEFAULT_SEED
+from callcast.runtime import require_collectable
 
 # The size of a forest unless a job is told otherwise.
 DEFAULT_TREES = 500
 DEFAULT_DEPTH = 8
 
+_NODE_SCHEMA = (
+    "tree int, node bigint, predictor string, threshold double, left_levels array<string>, "
+    "left_child bigint, right_child bigint, leaf_class int"
+)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -34,8 +39,8 @@ class ForestSettings:
     max_bins: int = 32
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or self.max_depth < 1 or not 2 <= self.max_bins <= MAX_MODEL_LEVELS:
-            raise ValueError(f"a forest needs a tree, a depth of 1 or more, and 2 to {MAX_MODEL_LEVELS} bins: {self}")
+        if self.trees < 1 or self.max_depth < 1 or self.max_bins < 2:
+            raise ValueError(f"a forest needs a tree, a depth of 1 or more, and 2 bins or more: {self}")
 
 
 @dataclass(frozen=True)
@@ -63,10 +68,6 @@ class Binning:
         ]
 
 
-def _nested(sizes: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
-
-
 @dataclass(frozen=True)
 class Forest:
     """Classification trees that each cast one vote per row, and the vote share chosen as ``cutoff``, if any."""
@@ -89,16 +90,16 @@ class Forest:
         trees = [tree.cut(max_depth) for tree in self.trees]
         return replace(self, trees=trees, settings=replace(self.settings, max_depth=max_depth))
 
-    def votes(self) -> Column:
-        """The number of trees that vote for class 1; null if a predictor is."""
-        index = vote_index(self.trees, len(self.predictors))
+    def votes(self, binned: Sequence[Column] = ()) -> Column:
+        """The number of trees that vote for class 1; null if a predictor is. ``binned`` replaces the rows' own bins."""
+        count_votes = voter(self.trees, self.binning.sizes)
 
         @F.arrow_udf("int")
         def votes(*columns: pa.Array) -> pa.Array:
             bins = np.stack([column.fill_null(-1).to_numpy() for column in columns])
-            return pa.array(count_votes(index, bins), mask=(bins < 0).any(axis=0))
+            return pa.array(count_votes(np.maximum(bins, 0)), mask=(bins < 0).any(axis=0))
 
-        return votes(*self.binning.columns())
+        return votes(*(binned or self.binning.columns()))
 
     def probability(self) -> Column:
         """The share of the votes that go to class 1."""
@@ -115,43 +116,21 @@ class Forest:
         return {p.name: float(part / (decrease.sum() or 1)) for p, part in zip(predictors, decrease, strict=True)}
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The forest as rows to store: one per tree, with arrays by node and the shared ``definition``."""
-        nodes = Tree(*map(np.concatenate, zip(*self.trees, strict=True)))
-        goes_left = ~nodes.goes_right & (nodes.predictor != LEAF)[:, None]
-        by_node = {
-            "predictor": nodes.predictor.astype(np.int32),
-            "left": nodes.left.astype(np.int32),
-            "depth": nodes.depth.astype(np.int16),
-            "class_0": nodes.class_weights[:, 0],
-            "class_1": nodes.class_weights[:, 1],
-            "left_bins": _nested(goes_left.sum(axis=1), np.nonzero(goes_left)[1].astype(np.int16)),
-        }
+        """The forest as rows to store: one per tree with its size in ``bytes``. The first holds the ``definition``."""
         definition = {"binning": asdict(self.binning), "settings": asdict(self.settings), "cutoff": self.cutoff}
-        sizes = np.array([len(tree.left) for tree in self.trees])
-        columns = {
-            "tree": np.arange(1, len(sizes) + 1, dtype=np.int32),
-            **{name: _nested(sizes, values) for name, values in by_node.items()},
-            "definition": [json.dumps(definition)] * len(sizes),
-        }
-        return spark.createDataFrame(pa.table(columns))
+        table = trees_to_arrow(self.trees, range(1, len(self.trees) + 1))
+        table = table.append_column("bytes", [[tree.nbytes for tree in self.trees]])
+        definitions = [json.dumps(definition)] + [None] * (len(self.trees) - 1)
+        return spark.createDataFrame(table.append_column("definition", [definitions]))
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> Forest:
-        table = stored.toArrow().sort_by("tree")
-        definition = json.loads(table["definition"][0].as_py())
-        predictors = tuple(Predictor.from_dict(predictor) for predictor in definition["binning"].pop("predictors"))
-        binning = Binning(predictors, **definition["binning"])
-
-        def by_node(name: str) -> pa.Array:
-            return table[name].combine_chunks().flatten()
-
-        predictor, left, depth = (by_node(name).to_numpy().astype(np.intp) for name in ("predictor", "left", "depth"))
-        weights = np.column_stack([by_node("class_0"), by_node("class_1")])
-        goes_right = np.repeat((predictor != LEAF)[:, None], max(binning.sizes), axis=1)
-        goes_right[by_node("left_bins").value_parent_indices(), by_node("left_bins").flatten()] = False
-        roots = np.flatnonzero(depth == 0)[1:]
-        by_tree = (np.split(values, roots) for values in (predictor, left, depth, weights, goes_right))
-        return cls(binning, ForestSettings(**definition["settings"]), list(map(Tree, *by_tree)), definition["cutoff"])
+        size, definition = stored.agg(F.sum("bytes"), F.max("definition")).first()
+        require_collectable(stored.sparkSession, size, "the saved forest")
+        trees, fields = trees_from_arrow(stored.drop("definition").toArrow().sort_by("tree")), json.loads(definition)
+        predictors = tuple(Predictor.from_dict(predictor) for predictor in fields["binning"].pop("predictors"))
+        binning = Binning(predictors, **fields["binning"])
+        return cls(binning, ForestSettings(**fields["settings"]), trees, fields["cutoff"])
 
     def nodes(self, stored: DataFrame) -> DataFrame:
         """This forest's ``to_frame`` rows as one readable row per node, in the predictors' own values.
@@ -159,22 +138,25 @@ class Forest:
         A row goes left if its number is at most ``threshold`` or its level is in ``left_levels``. Node 1
         is a tree's root, and a leaf has only ``leaf_class``.
         """
-        arrays = F.arrays_zip("predictor", "left", "class_0", "class_1", "left_bins")
-        nodes = stored.select("tree", F.posexplode(arrays).alias("place", "node")).select("tree", "place", "node.*")
-        predictor, inner = F.col("predictor"), F.col("predictor") != LEAF
-        names = [p.name for p in self.predictors]
-
-        def by_predictor(values: dict[str, list], item_type: str) -> Column:
-            return F.get(array_literal([values.get(name) for name in names], f"array<{item_type}>"), predictor)
-
-        edges, levels = by_predictor(self.binning.edges, "double"), by_predictor(self.levels, "string")
-        return nodes.select(
-            "tree",
-            (F.col("place") + 1).cast("long").alias("node"),
-            F.get(F.lit(names), predictor).alias("predictor"),
-            F.get(edges, F.size("left_bins") - 1).alias("threshold"),
-            F.filter(levels, lambda _, place: F.array_contains("left_bins", place + 1)).alias("left_levels"),
-            F.when(inner, F.col("left") + 1).cast("long").alias("left_child"),
-            F.when(inner, F.col("left") + 2).cast("long").alias("right_child"),
-            F.when(~inner, F.col("class_1") > F.col("class_0")).cast("int").alias("leaf_class"),
-        )
+        names, edges = [predictor.name for predictor in self.predictors], self.binning.edges
+        levels = {name: np.array([None, *map(level_text, own)], object) for name, own in self.levels.items()}
+
+        def readable(number: int, tree: Tree) -> pa.RecordBatch:
+            leaf, text = tree.predictor == LEAF, pa.string()
+            splits = list(zip(np.where(leaf, None, np.take(names, tree.predictor)), tree.left_bins(), strict=True))
+            columns = [
+                pa.array([number] * len(leaf), pa.int32()),
+                pa.array(range(1, len(leaf) + 1)),
+                pa.array([name for name, _ in splits], text),
+                pa.array([edges[name][bins[-1]] if name in edges else None for name, bins in splits], pa.float64()),
+                pa.array([levels[name][bins] if name in levels else None for name, bins in splits], pa.list_(text)),
+                *(pa.array(tree.left + side, mask=leaf) for side in (1, 2)),
+                pa.array(tree.majority.astype(np.int32), mask=~leaf),
+            ]
+            return pa.record_batch(columns, names=[field.split()[0] for field in _NODE_SCHEMA.split(", ")])
+
+        def all_readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from map(readable, batch["tree"].to_pylist(), trees_from_arrow(pa.table(batch)))
+
+        return stored.drop("definition").mapInArrow(all_readable, _NODE_SCHEMA)

@@ -12,7 +12,6 @@ gives the same forest on any cluster, and a task that is run again repeats its d
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -39,15 +38,6 @@ _POISSON_1 = np.searchsorted(
 ).astype(np.uint8)
 
 
-def pack(*values: object) -> bytes:
-    """Arrays as the value of a binary column, for their way from one task of a job to another."""
-    return pickle.dumps(values, pickle.HIGHEST_PROTOCOL)
-
-
-def unpack(column: Iterable[pa.BinaryScalar]) -> Iterator[tuple]:
-    return (pickle.loads(value.as_buffer()) for value in column)
-
-
 def seeded(seed: int, *purpose: int) -> np.random.Generator:
     return np.random.default_rng(np.random.SeedSequence(seed % 2**64, spawn_key=purpose))
 
@@ -72,8 +62,11 @@ class Block(NamedTuple):
         return seeded(seed, tree, self.number).poisson(self.rows)
 
 
-def read_blocks(rows: pa.RecordBatch | pa.Table) -> list[Block]:
-    return [Block(*values) for values in unpack(rows["block"])]
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for number, tracked, *lists in zip(*batch.select(Block._fields).columns, strict=True):
+            bins, label, rows = (values.values.to_numpy() for values in lists)
+            yield Block(number.as_py(), tracked.as_py(), bins.reshape(-1, len(rows)), label, rows)
 
 
 def samples(blocks: Sequence[Block], seed: int, trees: Iterable[int]) -> Iterator[Sample]:
@@ -87,11 +80,10 @@ def samples(blocks: Sequence[Block], seed: int, trees: Iterable[int]) -> Iterato
 
 @dataclass(frozen=True)
 class Cells:
-    """A table's cells, as checkpointed ``blocks``. There are ``at_most`` this many of them."""
+    """A table's cells, as checkpointed ``blocks``, of which a partition holds a bounded number."""
 
     binning: Binning
     blocks: DataFrame
-    at_most: int
 
     @classmethod
     def of(
@@ -106,7 +98,7 @@ class Cells:
             at_most = min(total, 2 * math.prod(binning.sizes))
             if tracked:
                 cells, at_most = _in_pieces(cells), at_most + total // _TRACKED_ROWS_PER_CELL
-            return cls(binning, checkpoint(_in_blocks(cells, names, at_most, tracked)), at_most)
+            return cls(binning, checkpoint(_in_blocks(cells, names, at_most, tracked)))
 
 
 def _in_pieces(cells: DataFrame) -> DataFrame:
@@ -123,11 +115,12 @@ def _in_blocks(cells: DataFrame, bin_names: Sequence[str], at_most: int, tracked
         if any(column.null_count for column in block.columns):
             raise ValueError("a forest cannot be grown on rows with nulls")
         block = block.sort_by(order)
-        bins = np.array([block[name].to_numpy() for name in bin_names], np.int16)
-        label, rows = block["label"].to_numpy().astype(np.int8), block["rows"].to_numpy()
-        return pa.table({"block": [pack(block["number"][0].as_py(), tracked, bins, label, rows)]})
+        bins = np.concatenate([block[name].to_numpy() for name in bin_names])
+        values = block["number"][0], tracked, bins, block["label"].to_numpy(), block["rows"].to_numpy()
+        return pa.table([[value] for value in values], names=Block._fields)
 
     blocks = max(1, math.ceil(at_most / _CELLS_PER_BLOCK))
     tasks = min(blocks, max(cells.sparkSession.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK))
     placed = cells.withColumn("number", F.pmod(F.xxhash64(*cells.columns), F.lit(blocks)).cast("int"))
-    return placed.repartitionById(tasks, "number").groupBy("number").applyInArrow(pack_block, "block binary")
+    schema = "number int, tracked boolean, bins array<int>, label array<int>, rows array<long>"
+    return placed.repartitionById(tasks, "number").groupBy("number").applyInArrow(pack_block, schema)

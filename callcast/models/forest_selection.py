@@ -1,8 +1,8 @@
-"""Judging random forests: out-of-bag error, the importance of predictors, and the choice of settings."""
+"""Judging random forests: out-of-bag error, the importance and effect of predictors, and the choice of settings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from callcast.models.forest import Forest, ForestSettings
 from callcast.models.forest_cells import Block, Cells, read_blocks
 from callcast.models.forest_training import broadcast_trees, grow_forests
-from callcast.models.trees import Tree
-from callcast.operators.encoding import Predictor
+from callcast.models.trees import Tree, trees_from_arrow
+from callcast.operators.encoding import Predictor, level_text
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import borrow_values
-from callcast.runtime import small_frame
+from callcast.runtime import shuffle_tasks, small_frame
 
 _TALLY = ("n", "judged", "fp", "fn")
 _NOTHING = ""
@@ -54,11 +54,10 @@ def out_of_bag_errors(
     shipped = broadcast_trees(rows.sparkSession, grow_forests(cells, settings)[0].trees)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = [Tree(*values) for values in shipped.value]
+        trees = trees_from_arrow(shipped.value)
         tally = np.zeros((len(sizes), len(_TALLY)), np.int64)
-        for batch in batches:
-            for block in read_blocks(batch):
-                tally += _judge_block(block, trees, settings.seed, sizes)
+        for block in read_blocks(batches):
+            tally += _judge_block(block, trees, settings.seed, sizes)
         yield pa.record_batch({"trees": np.int32(sizes), **dict(zip(_TALLY, tally.T, strict=True))})
 
     tallies = cells.blocks.mapInArrow(judge, "trees int, n long, judged long, fp long, fn long")
@@ -84,6 +83,34 @@ def predictor_importance(forest: Forest, held_out: DataFrame, key: str, label: s
     return small_frame(held_out.sparkSession, results, schema)
 
 
+def partial_dependence(forest: Forest, rows: DataFrame, grid: Mapping[str, Sequence]) -> DataFrame:
+    """The mean share of votes for class 1 if all rows had one value in one predictor, and kept their other values.
+
+    A category takes each of its levels, and a number the values that ``grid`` gives in its unit. Rows that differ
+    only in the predictor are counted together first, so the voting depends on the bins and not on the rows.
+    """
+    names, trials = [f"bin_{place}" for place in range(len(forest.predictors))], []
+    for place, predictor in enumerate(forest.predictors):
+        if predictor.categorical:
+            values = forest.levels[predictor.name]
+            bins = range(1, len(values) + 1)
+        else:
+            values = grid[predictor.name]
+            bins = np.searchsorted(forest.binning.edges[predictor.name], np.multiply(values, predictor.unit)).tolist()
+        trials += [(place, predictor.name, level_text(value), own) for value, own in zip(values, bins, strict=True)]
+    trials = small_frame(rows.sparkSession, trials, "place int, predictor string, value string, bin int")
+
+    cells = rows.select(forest.binning.columns()).toDF(*names).groupBy(names).count()
+    blanked = cells.withColumn("place", F.explode(F.lit(list(range(len(names))))))
+    blanked = blanked.withColumns({name: F.when(F.col("place") != at, F.col(name)) for at, name in enumerate(names)})
+    groups = blanked.repartition(shuffle_tasks(rows), "place", *names).groupBy("place", *names)
+    votes = forest.votes([F.coalesce(name, "bin") for name in names]).alias("votes")
+    voted = groups.agg(F.sum("count").alias("rows")).join(F.broadcast(trials), "place")
+    share = F.sum(F.col("rows") * F.col("votes")) / F.sum("rows") / len(forest.trees)
+    by_value = voted.select("predictor", "value", "rows", votes).groupBy("predictor", "value")
+    return by_value.agg(F.sum("rows").alias("n"), share.alias("vote_share"))
+
+
 def tune_forest(
     rows: DataFrame,
     label: str,

@@ -1,9 +1,7 @@
-"""Growing random forests from a table's cells.
+"""Growing random forests from a table's cells, which stay spread over the cluster.
 
-While the cells are few enough for a task to hold, as they are for a handful of predictors however many
-rows they sum up, the trees are divided among the tasks and grown in one job. Beyond that the cells stay
-divided and all trees grow one level per job: tasks count their cells into histograms, and a shuffle
-adds these up per tree. Both ways give the same trees, and only the trees are collected.
+All trees grow one level per job. Each task counts its own cells into the bins on trial at every open node, Spark
+sums these counts, and the task that gets a tree's sums splits its nodes. Only the trees are collected.
 """
 
 from __future__ import annotations
@@ -19,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.models.forest import Forest, ForestSettings
-from callcast.models.forest_cells import Block, Cells, pack, read_blocks, samples, seeded, unpack
-from callcast.models.trees import Frontier, Sample, Tree
+from callcast.models.forest_cells import Cells, read_blocks, samples, seeded
+from callcast.models.trees import TREE_SCHEMA, Frontier, Tree, trees_from_arrow, trees_to_arrow
 from callcast.operators.encoding import Predictor
+from callcast.runtime import require_collectable, shuffle_tasks
 
-MAX_CELLS_PER_TASK = 3_000_000
-MAX_FOREST_BYTES = 1 << 30
-_PACKED_BY_TREE = "tree long, packed binary"
+_CLASSES = ("class_0", "class_1")
 
 
 @dataclass(frozen=True)
@@ -38,111 +35,67 @@ class _Growth:
     settings: ForestSettings
     tries: Sequence[int]
     unordered: np.ndarray
-    width: int
-
-    @property
-    def total(self) -> int:
-        return self.settings.trees * len(self.tries)
-
-    def samples(self, blocks: Sequence[Block], numbers: Sequence[int]) -> Iterator[tuple[int, Sample]]:
-        places = (number % self.settings.trees for number in numbers)
-        return zip(numbers, samples(blocks, self.settings.seed, places), strict=True)
+    widths: np.ndarray
 
     def frontier(self, number: int, tree: Tree, depth: int) -> Frontier:
         (forest, place), nodes = divmod(number, self.settings.trees), tree.open_nodes(depth)
-        draws = seeded(self.settings.seed, place, depth, 0).random((len(self.unordered), len(nodes)))
-        return Frontier(nodes, draws.argsort(axis=0)[: self.tries[forest]])
-
-    def whole_tree(self, number: int, sample: Sample) -> Tree:
-        tree, node = Tree.root(self.width), np.zeros(len(sample.rows), np.intp)
-        for depth in range(self.settings.max_depth):
-            frontier = self.frontier(number, tree, depth)
-            if not len(frontier.nodes):
-                break
-            node = tree.descend(node, sample.bins, sample.rows) if depth else node
-            tree = tree.split(frontier, tree.histogram(frontier, sample, node), self.unordered)
-        return tree
-
-
-def _checked(trees: Sequence[Tree]) -> list[Tree]:
-    """The trees, if they are small enough to be sent to every executor."""
-    size = sum(values.nbytes for tree in trees for values in tree)
-    if size > MAX_FOREST_BYTES:
-        raise ValueError(f"the forest has grown to {size} bytes; use fewer trees, or a lower max_depth or max_bins")
-    return list(trees)
-
-
-def broadcast_trees(spark: SparkSession, trees: Sequence[Tree]) -> Broadcast:
-    """Send trees to the executors as plain tuples."""
-    return spark.sparkContext.broadcast([tuple(tree) for tree in _checked(trees)])
-
-
-def _collect(grown: DataFrame, trees: Sequence[Tree]) -> list[Tree]:
-    """``trees``, with those that ``grown`` holds replaced."""
-    table = grown.toArrow()
-    found = dict(zip(table["tree"].to_pylist(), unpack(table["packed"]), strict=True))
-    return _checked([Tree(*found.get(number, tree)) for number, tree in enumerate(trees)])
-
-
-def _grow_in_tasks(blocks: DataFrame, growth: _Growth, roots: Sequence[Tree]) -> list[Tree]:
-    tasks = min(growth.total, blocks.sparkSession.sparkContext.defaultParallelism)
+        draws = seeded(self.settings.seed, place, depth, 0).random((len(self.widths), len(nodes)))
+        tried = draws.argsort(axis=0)[: self.tries[forest]].T
+        return Frontier(nodes, tried, self.widths[tried])
 
-    def grow(share: pa.Table) -> pa.Table:
-        numbers = range(share["task"][0].as_py(), growth.total, tasks)
-        trees = (growth.whole_tree(number, sample) for number, sample in growth.samples(read_blocks(share), numbers))
-        return pa.table({"tree": numbers, "packed": [pack(*tree) for tree in trees]})
 
-    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    return _collect(copies.repartitionById(tasks, "task").groupBy("task").applyInArrow(grow, _PACKED_BY_TREE), roots)
+def broadcast_trees(spark: SparkSession, trees: Sequence[Tree], spare_bytes: int = 0) -> Broadcast:
+    """Send trees to the executors as an Arrow table, if there is room for them and ``spare_bytes`` more."""
+    require_collectable(spark, sum(tree.nbytes for tree in trees) + spare_bytes, "a forest of this depth")
+    return spark.sparkContext.broadcast(trees_to_arrow(trees, range(len(trees))))
 
 
 def _add_level(blocks: DataFrame, growth: _Growth, trees: Sequence[Tree], depth: int) -> list[Tree]:
-    growing = [number for number, tree in enumerate(trees) if len(tree.open_nodes(depth))]
+    open_nodes = np.array([len(tree.open_nodes(depth)) for tree in trees])
+    growing = np.flatnonzero(open_nodes).tolist()
     if not growing:
         return list(trees)
-    shipped = broadcast_trees(blocks.sparkSession, trees)
+    bytes_per_split = 2 * Tree.root().nbytes + growth.widths.max() // 8 + 1
+    shipped = broadcast_trees(blocks.sparkSession, trees, open_nodes.sum() * bytes_per_split)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, sample in growth.samples(read_blocks(batch), growing):
-                tree = Tree(*shipped.value[number])
-                leaves = tree.route(sample.bins, sample.rows)
-                counts = tree.histogram(growth.frontier(number, tree, depth), sample, leaves)
-                yield pa.record_batch({"tree": [number], "packed": [pack(counts)]})
-
-    def split(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = key[0].as_py()
-        tree = Tree(*shipped.value[number])
-        histogram = sum(counts for batch in batches for (counts,) in unpack(batch["packed"]))
-        deeper = tree.split(growth.frontier(number, tree, depth), histogram, growth.unordered)
-        yield pa.record_batch({"tree": [number], "packed": [pack(*deeper)]})
+        if not (own_blocks := list(read_blocks(batches))):
+            return
+        known, places = trees_from_arrow(shipped.value), (number % growth.settings.trees for number in growing)
+        for number, sample in zip(growing, samples(own_blocks, growth.settings.seed, places), strict=True):
+            slots, counts = known[number].histogram(growth.frontier(number, known[number], depth), sample)
+            columns = [np.full(len(slots), number, np.int32), slots, *counts.T]
+            yield pa.record_batch(columns, ["tree", "slot", *_CLASSES])
+
+    def split(sums: pa.Table) -> pa.Table:
+        number = sums["tree"][0].as_py()
+        [tree], counts = trees_from_arrow(shipped.value.slice(number, 1)), [sums[name].to_numpy() for name in _CLASSES]
+        frontier = growth.frontier(number, tree, depth)
+        deeper = tree.split(frontier, sums["slot"].to_numpy(), np.column_stack(counts), growth.unordered)
+        return trees_to_arrow([deeper], [number])
 
     try:
-        histograms = blocks.mapInArrow(count, _PACKED_BY_TREE)
-        return _collect(histograms.groupBy("tree").applyInArrow(split, _PACKED_BY_TREE), trees)
+        counted = blocks.mapInArrow(count, "tree int, slot long, class_0 long, class_1 long")
+        by_tree = counted.repartition(min(len(growing), shuffle_tasks(blocks)), "tree")
+        summed = by_tree.groupBy("tree", "slot").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+        grown = summed.groupBy("tree").applyInArrow(split, TREE_SCHEMA).toArrow()
     finally:
         shipped.destroy()
+    found = dict(zip(grown["tree"].to_pylist(), trees_from_arrow(grown), strict=True))
+    return [found.get(number, tree) for number, tree in enumerate(trees)]
 
 
-def grow_forests(
-    cells: Cells,
-    settings: ForestSettings,
-    predictors_per_split: Sequence[int] = (),
-    max_cells_per_task: int = MAX_CELLS_PER_TASK,
-) -> list[Forest]:
+def grow_forests(cells: Cells, settings: ForestSettings, predictors_per_split: Sequence[int] = ()) -> list[Forest]:
     """One forest for each of ``predictors_per_split``, in the same jobs; by default just the one of ``settings``."""
     binning = cells.binning
     tries = predictors_per_split or [settings.predictors_per_split or math.isqrt(len(binning.predictors))]
-    growth = _Growth(settings, tries, np.array([p.categorical for p in binning.predictors]), max(binning.sizes))
-    trees = [Tree.root(growth.width)] * growth.total
-    if cells.at_most <= max_cells_per_task:
-        trees = _grow_in_tasks(cells.blocks, growth, trees)
-    else:
-        for depth in range(settings.max_depth):
-            trees = _add_level(cells.blocks, growth, trees, depth)
+    growth = _Growth(settings, tries, np.array([p.categorical for p in binning.predictors]), np.array(binning.sizes))
+    trees = [Tree.root()] * (settings.trees * len(tries))
+    for depth in range(settings.max_depth):
+        trees = _add_level(cells.blocks, growth, trees, depth)
     return [
         Forest(binning, replace(settings, predictors_per_split=count), trees[first : first + settings.trees])
-        for count, first in zip(tries, range(0, growth.total, settings.trees), strict=True)
+        for count, first in zip(tries, range(0, len(trees), settings.trees), strict=True)
     ]
 
 

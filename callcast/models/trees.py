@@ -1,18 +1,26 @@
-"""What a task does with a decision tree: route binned rows, count them per node, and split nodes.
+"""What a task does with a decision tree: route binned rows, count them per node, and split nodes by summed counts.
 
 Rows are given as ``bins``, an integer matrix of predictors by rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 LEAF = -1
+MAX_INDEX_BYTES = 128 << 20
 _ROWS_PER_LOOKUP = 128
 
+TREE_SCHEMA = (
+    "tree int, predictor array<long>, left array<long>, depth array<long>, width array<long>, "
+    "class_weights array<long>, goes_right binary"
+)
+
 
 class Sample(NamedTuple):
     """The columns ``rows`` of ``bins`` that a tree trains on, each with its label and weight."""
@@ -24,40 +32,64 @@ class Sample(NamedTuple):
 
 
 class Frontier(NamedTuple):
-    """The nodes that may still be split; ``tried[t, i]`` is the ``t``-th predictor on trial for ``nodes[i]``."""
+    """The nodes that may still be split, and per node the predictors on trial with their numbers of bins.
+
+    Every bin of every trial has a *slot*, numbered on through the trials and nodes.
+    """
 
     nodes: np.ndarray
     tried: np.ndarray
+    widths: np.ndarray
+
+    @property
+    def first_slots(self) -> np.ndarray:
+        return self.widths.cumsum().reshape(self.widths.shape) - self.widths
 
 
 class Tree(NamedTuple):
-    """Arrays by node, in order of depth. A node's right child follows its left one; a leaf points to itself."""
+    """Arrays by node, in order of depth. A node's right child follows its left one; a leaf points to itself.
+
+    ``goes_right`` packs, node after node, a bit for each of the ``width`` bins of the node's own predictor.
+    """
 
     predictor: np.ndarray
     left: np.ndarray
     depth: np.ndarray
+    width: np.ndarray
     class_weights: np.ndarray
     goes_right: np.ndarray
 
     @classmethod
-    def root(cls, width: int) -> Tree:
-        """A tree of one node, for predictors of up to ``width`` bins."""
-        return cls(np.array([LEAF]), np.array([0]), np.array([0]), np.zeros((1, 2)), np.zeros((1, width), bool))
+    def root(cls) -> Tree:
+        return cls(np.array([LEAF]), *np.zeros((3, 1), int), np.zeros((1, 2), int), np.zeros(0, np.uint8))
+
+    @property
+    def nbytes(self) -> int:
+        return sum(values.nbytes for values in self)
 
     @property
     def majority(self) -> np.ndarray:
         """Each node's class. A tie goes to class 0."""
         return self.class_weights[:, 1] > self.class_weights[:, 0]
 
+    def _sides(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of ``goes_right``, and where each node's begin."""
+        return np.unpackbits(self.goes_right)[: self.width.sum()].view(bool), self.width.cumsum() - self.width
+
+    def left_bins(self) -> list[np.ndarray]:
+        sides, starts = self._sides()
+        return [np.flatnonzero(~own) for own in np.split(sides, starts[1:])]
+
     def open_nodes(self, depth: int) -> np.ndarray:
         """The nodes at ``depth`` that may hold both classes."""
         return np.flatnonzero((self.depth == depth) & (self.class_weights.all(axis=1) | (depth == 0)))
 
     def cut(self, depth: int) -> Tree:
         """The tree as it was when it had grown to ``depth``."""
-        tree = Tree(*(values[self.depth <= depth] for values in self))
+        goes_right = np.packbits(self._sides()[0][: self.width[self.depth < depth].sum()])
+        tree = Tree(*(values[self.depth <= depth] for values in self[:-1]), goes_right)
         last = np.flatnonzero(tree.depth == depth)
-        tree.predictor[last], tree.left[last], tree.goes_right[last] = LEAF, last, False
+        tree.predictor[last], tree.left[last], tree.width[last] = LEAF, last, 0
         return tree
 
     def impurity_decrease(self, predictors: int) -> np.ndarray:
@@ -66,37 +98,41 @@ class Tree(NamedTuple):
         gains = impurity[inner] - impurity[self.left[inner]] - impurity[self.left[inner] + 1]
         return np.bincount(self.predictor[inner], gains, minlength=predictors)
 
-    def descend(self, node: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Move each of ``rows`` from its ``node`` one level down."""
-        start = np.maximum(self.predictor, 0) * bins.shape[1]
-        child = self.left[:, None] + self.goes_right
-        return child.take(node * child.shape[1] + bins.take(start.take(node) + rows))
-
     def route(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` ends in."""
-        node = np.zeros(len(rows), np.intp)
+        (sides, starts), node = self._sides(), np.zeros(len(rows), np.intp)
+        # A leaf looks past the end and finds child 0, which cannot beat its own number.
+        children = np.append(np.repeat(self.left, self.width) + sides, 0)
+        starts[self.predictor == LEAF] = len(sides)
+        offsets = np.maximum(self.predictor, 0) * bins.shape[1]
         for _ in range(self.depth[-1]):
-            node = self.descend(node, bins, rows)
+            places = starts.take(node) + bins.take(offsets.take(node) + rows)
+            np.maximum(node, children.take(places, mode="clip"), out=node)
         return node
 
-    def histogram(self, frontier: Frontier, sample: Sample, node: np.ndarray) -> np.ndarray:
-        """The sample's weights by try, frontier node, bin and class, given the ``node`` that each row is in."""
-        shape = (len(frontier.nodes), self.goes_right.shape[1], 2)
-        size, span = shape[0] * shape[1] * 2, shape[1] * 2
+    def histogram(self, frontier: Frontier, sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+        """The slots that the sample fills, and the weight of each class in them."""
+        place = np.full(len(self.left), len(frontier.nodes))
+        place[frontier.nodes] = np.arange(len(frontier.nodes))
+        place, size = place.take(self.route(sample.bins, sample.rows)), frontier.widths.sum()
         # Rows in other nodes are counted past the end, and cut off.
-        offset, start = np.full(len(self.left), size), np.zeros(len(self.left), np.intp)
-        offset[frontier.nodes] = np.arange(0, size, span)
-        slot, counts = offset.take(node) + sample.label, []
-        for predictors in frontier.tried:
-            start[frontier.nodes] = predictors * sample.bins.shape[1]
-            bins = sample.bins.take(start.take(node) + sample.rows)
-            counts.append(np.bincount(slot + 2 * bins, sample.weight, size)[:size].reshape(shape))
-        return np.stack(counts)
-
-    def split(self, frontier: Frontier, histogram: np.ndarray, unordered: np.ndarray) -> Tree:
+        trials = zip(frontier.first_slots.T, frontier.tried.T * sample.bins.shape[1], strict=True)
+        filled = np.concatenate(
+            [
+                np.append(first, size).take(place) + sample.bins.take(np.append(offset, 0).take(place) + sample.rows)
+                for first, offset in trials
+            ]
+        )
+        slots, filled = np.unique(filled, return_inverse=True) if size > 8 * len(filled) else (np.arange(size), filled)
+        labels, weights = (np.tile(values, frontier.tried.shape[1]) for values in (sample.label, sample.weight))
+        counts = np.bincount(2 * filled + labels, weights, 2 * len(slots))[: 2 * len(slots)].reshape(-1, 2)
+        kept = np.flatnonzero((counts[:, 0] + counts[:, 1] > 0) & (slots < size))
+        return slots.take(kept), counts.take(kept, axis=0).astype(np.int64)
+
+    def split(self, frontier: Frontier, slots: np.ndarray, counts: np.ndarray, unordered: np.ndarray) -> Tree:
         """The tree one level deeper: each frontier node takes its best split, if that lowers the impurity."""
-        predictor, goes_right, sides = _best_splits(frontier.tried, histogram, unordered)
-        class_weights = self.class_weights.copy()
+        trial, sides, goes_right = _best_splits(frontier, slots, counts, unordered)
+        class_weights, widths = self.class_weights.copy(), frontier.widths.ravel()[trial]
         class_weights[frontier.nodes] = sides[:, 0] + sides[:, 1]
         useful = _impurity(sides).sum(axis=1) < _impurity(class_weights[frontier.nodes]) * (1 - 1e-12)
         parents, children = frontier.nodes[useful], len(self.left) + np.arange(2 * useful.sum())
@@ -104,26 +140,27 @@ class Tree(NamedTuple):
             np.append(self.predictor, np.full_like(children, LEAF)),
             np.append(self.left, children),
             np.append(self.depth, np.full_like(children, self.depth[-1] + 1)),
+            np.append(self.width, np.zeros_like(children)),
             np.vstack([class_weights, sides[useful].reshape(-1, 2)]),
-            np.vstack([self.goes_right, np.zeros((len(children), goes_right.shape[1]), bool)]),
+            np.packbits(np.append(self._sides()[0], goes_right[np.repeat(useful, widths)])),
         )
-        tree.predictor[parents], tree.left[parents] = predictor[useful], children[::2]
-        tree.goes_right[parents] = goes_right[useful]
+        tree.predictor[parents], tree.width[parents] = frontier.tried.ravel()[trial[useful]], widths[useful]
+        tree.left[parents] = children[::2]
         return tree
 
-    def class_1_regions(self, predictors: int) -> np.ndarray:
-        """For each largest subtree that votes 1 throughout, the bins of each predictor that lead to it."""
+    def class_1_regions(self, widths: Sequence[int]) -> np.ndarray:
+        """For each largest subtree that votes 1 throughout, which bins lead to it, predictor after predictor."""
         levels = [np.flatnonzero((self.depth == d) & (self.predictor != LEAF)) for d in range(self.depth[-1])]
         votes_1 = self.majority
         for inner in reversed(levels):
             votes_1[inner] = votes_1[self.left[inner]] & votes_1[self.left[inner] + 1]
-        reaches = np.ones((len(self.left), predictors, self.goes_right.shape[1]), bool)
-        largest = votes_1.copy()
+        (sides, starts), first_bins = self._sides(), np.cumsum(widths) - widths
+        reaches, largest = np.ones((len(self.left), sum(widths)), bool), votes_1.copy()
+        bins = np.arange(len(sides)) + np.repeat(first_bins[self.predictor] - starts, self.width)
+        reaches[np.repeat(self.left, self.width) + ~sides, bins] = False
         for inner in levels:
-            for side in (0, 1):
-                child = self.left[inner] + side
-                reaches[child] = reaches[inner]
-                reaches[child, self.predictor[inner]] &= self.goes_right[inner] == side
+            for child in (self.left[inner], self.left[inner] + 1):
+                reaches[child] &= reaches[inner]
                 largest[child] &= ~votes_1[inner]
         return reaches[largest]
 
@@ -131,44 +168,77 @@ class Tree(NamedTuple):
 def _impurity(class_weights: np.ndarray) -> np.ndarray:
     """Gini impurity times weight."""
     zeros, ones = class_weights[..., 0], class_weights[..., 1]
-    return 2 * zeros * ones / np.maximum(zeros + ones, 1)
+    return 2.0 * zeros * ones / np.maximum(zeros + ones, 1)
 
 
-def _best_splits(tried: np.ndarray, histogram: np.ndarray, unordered: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per node: the best predictor, the bins that it sends right, and both sides' class weights."""
-    nodes, width = np.arange(histogram.shape[1]), histogram.shape[2]
-    weight = histogram[..., 0] + histogram[..., 1]
+def _best_splits(
+    frontier: Frontier, slots: np.ndarray, counts: np.ndarray, unordered: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: the best trial, both sides' class weights, and for all its bins, end to end, which go right."""
+    first_slots, by_rate = frontier.first_slots.ravel(), unordered[frontier.tried.ravel()]
+    trials = np.searchsorted(first_slots, slots, "right") - 1
     # With two classes, the best of all subsets of levels is a run of them in order of their class 1 rate.
-    order, by_rate = np.tile(np.arange(width), (*tried.shape, 1)), unordered[tried]
-    order[by_rate] = np.argsort(histogram[..., 1][by_rate] / np.maximum(weight[by_rate], 1), kind="stable")
-    starts = np.arange(0, order.size, width).reshape(*tried.shape, 1)
-    left = histogram.reshape(-1, 2).take(starts + order, axis=0).cumsum(axis=2)
-    impurity = _impurity(left) + _impurity(left[:, :, -1:] - left)
-    best_try, last_left = np.divmod(np.hstack(impurity).argmin(axis=1), width)
-
-    best = best_try, nodes
-    goes_right = order[best].argsort(axis=1) > last_left[:, None]
+    order = np.lexsort((slots, by_rate[trials] * counts[:, 1] / (counts[:, 0] + counts[:, 1]), trials))
+    trials, bins = trials[order], (slots - first_slots[trials])[order]
+    nodes, bounds = trials // frontier.tried.shape[1], np.searchsorted(trials, np.arange(len(first_slots) + 1))
+    running = np.vstack([[0, 0], counts.take(order, axis=0).cumsum(axis=0)])
+    left = running[1:] - running.take(bounds[trials], axis=0)
+    right = running.take(bounds[trials + 1], axis=0) - running[1:]
+    impurity, node_starts = _impurity(left) + _impurity(right), bounds[: -1 : frontier.tried.shape[1]]
+    lowest = np.flatnonzero(impurity == np.minimum.reduceat(impurity, node_starts)[nodes])
+    best = lowest[np.searchsorted(lowest, node_starts)]
+
+    trial, sides = trials[best], np.stack([left[best], right[best]], axis=1)
     # Levels that a node never saw go right, so make that the side where most of its rows go.
-    weight, by_rate = weight[best], by_rate[best][:, None]
-    left_is_heavier = np.where(goes_right, -weight, weight).sum(axis=1, keepdims=True) > 0
-    goes_right = (goes_right ^ (by_rate & left_is_heavier)) | (by_rate & (weight == 0))
-    return tried[best], goes_right, np.stack([~goes_right, goes_right], axis=1) @ histogram[best]
+    swapped = by_rate[trial] & (left[best].sum(axis=1) > right[best].sum(axis=1))
+    sides[swapped] = sides[swapped, ::-1]
+    widths = frontier.widths.ravel()[trial]
+    starts = widths.cumsum() - widths
+    goes_right = np.arange(widths.sum()) > np.repeat(starts + np.where(by_rate[trial], -1, bins[best]), widths)
+    seen_left = (trials == trial[nodes]) & ((np.arange(len(trials)) <= best[nodes]) != swapped[nodes])
+    goes_right[(starts[nodes] + bins)[seen_left]] = False
+    return trial, sides, goes_right
+
+
+def trees_to_arrow(trees: Sequence[Tree], numbers: Sequence[int]) -> pa.Table:
+    """Rows of ``TREE_SCHEMA``."""
+    lists = {name: [getattr(tree, name).ravel() for tree in trees] for name in Tree._fields[:-1]}
+    bits = [tree.goes_right.tobytes() for tree in trees]
+    return pa.table({"tree": pa.array(numbers, pa.int32()), **lists, "goes_right": bits})
+
 
+def trees_from_arrow(table: pa.Table) -> list[Tree]:
+    def tree(*values: pa.Scalar) -> Tree:
+        *by_node, class_weights = (own.values.to_numpy() for own in values[:-1])
+        return Tree(*by_node, class_weights.reshape(-1, 2), np.frombuffer(values[-1].as_py(), np.uint8))
 
-def vote_index(trees: Sequence[Tree], predictors: int) -> np.ndarray:
-    """By predictor and bin, a bit set of the class 1 regions of all trees that the bin can lie in."""
-    packed = np.concatenate([np.packbits(tree.class_1_regions(predictors), axis=0) for tree in trees])
-    padded = np.pad(packed, [(0, 8 - len(packed) % 8), (0, 0), (0, 0)])
-    return np.ascontiguousarray(padded.transpose(1, 2, 0)).view(np.uint64)
+    return list(map(tree, *table.select(Tree._fields).columns))
 
 
-def count_votes(index: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """Each row's votes for class 1: the number of regions that hold all its bins. No tree is walked."""
-    votes = np.empty(bins.shape[1], np.int32)
+def _look_up_votes(index: np.ndarray, first_bins: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    votes, bins = np.empty(bins.shape[1], np.int32), bins + first_bins[:, None]
     for start in range(0, len(votes), _ROWS_PER_LOOKUP):
         rows = slice(start, start + _ROWS_PER_LOOKUP)
-        inside = index[0][bins[0, rows]]
-        for predictor in range(1, len(bins)):
-            inside &= index[predictor][bins[predictor, rows]]
+        inside = index[bins[0, rows]]
+        for own in bins[1:]:
+            inside &= index[own[rows]]
         votes[rows] = np.bitwise_count(inside).sum(axis=1, dtype=np.int32)
     return votes
+
+
+def _walk_for_votes(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
+    rows = np.arange(bins.shape[1])
+    return sum(tree.majority.astype(np.int32)[tree.route(bins, rows)] for tree in trees)
+
+
+def voter(trees: Sequence[Tree], widths: Sequence[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from ``bins`` to each row's votes for class 1.
+
+    It holds, for every bin, a bit set of the class 1 regions of all trees that the bin can lie in, and counts the
+    regions that hold all of a row's bins. Where that index could exceed ``MAX_INDEX_BYTES`` it walks the trees.
+    """
+    if sum(widths) * sum(len(tree.left) // 16 + 1 for tree in trees) > MAX_INDEX_BYTES:
+        return partial(_walk_for_votes, trees)
+    packed = np.concatenate([np.packbits(tree.class_1_regions(widths), axis=0) for tree in trees])
+    index = np.pad(packed, [(0, 8 - len(packed) % 8), (0, 0)]).T
+    return partial(_look_up_votes, np.ascontiguousarray(index).view(np.uint64), np.cumsum(widths) - widths)
