@@ -23,9 +23,9 @@ def count_open_intervals(moments: DataFrame, intervals: DataFrame, by: Sequence[
     ends = real.select(*by, F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("at", "step"))
     steps = ends.where(F.col("at").isNotNull()).groupBy(*by, "at").agg(F.sum("step").alias("step"))
     timeline = steps.unionByName(moments.select(*by, "at", key), allowMissingColumns=True)
-    totals = running_totals(timeline, by, ["at", F.asc_nulls_last("step"), key], ["step"])
+    totals = running_totals(timeline, by, ["at", F.isnull("step"), key], ["step"])
 
-    count = F.coalesce("step_through", F.lit(0))
+    count = F.col("step_through")
     for name in (*by, "at"):
         count = F.when(F.col(name).isNotNull(), count)
     return totals.where(F.col("step").isNull()).select(*by, "at", key, count.alias("open"))

@@ -1,28 +1,52 @@
-"""Running totals and ranks over groups of any size.
+"""Running totals, ranks and neighbouring values over groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are first cut, in order, into slices of
-similar size. Windows run inside a slice, and a group that crosses a cut is corrected by what the other
-slices hold of it. Only a slice's first and last group can cross, so there are at most two corrections
-per slice, whatever the size of the data, and they are broadcast.
+A plain window sends a whole group to one task. Here a sample first fixes cuts that divide the ordered rows into
+slices of similar size, and the rows are shuffled once, by slice. Windows run inside a slice, and a group that
+crosses a cut is corrected by what the other slices hold of it. Only a slice's first and last group can cross, so
+there are at most two corrections per slice, whatever the size of the data, and they are broadcast.
+
+An order is a list of columns that rise, with nulls first. For a number that falls, pass ``falling``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callcast.operators.joins import null_safe_join
-from callcast.runtime import checkpoint
+from callcast.runtime import checkpoint, shuffle_tasks
 
 SLICE = "_slice"
+_SAMPLES_PER_SLICE = 100
+
+
+def falling(number: str) -> Column:
+    return -F.col(number)
+
+
+def _packed(columns: Sequence[Column | str]) -> Column:
+    """Columns as one value that sorts as they do."""
+    return F.struct(*(value.alias(name) for name, value in _order_columns(columns or [F.lit(0)]).items()))
+
+
+def _own_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(SLICE, *by).orderBy(*_order_columns(order))
+
+
+def _order_columns(order: Sequence[Column | str]) -> dict[str, Column]:
+    """The order under names. Windows that each spelled out an expression would each sort the rows again."""
+    return {f"_order_{place}": F.col(key) if isinstance(key, str) else key for place, key in enumerate(order)}
 
 
-def slice_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``SLICE``, a number that never falls along ``by`` and ``order``, with one slice per partition."""
-    # Range bounds come from a sample; the checkpoint makes every later read see the same cuts.
-    return checkpoint(rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
+def _cuts(rows: DataFrame, place: Column, slices: int) -> Column:
+    """A constant array of up to ``slices - 1`` places. Any would give right results, and these give even slices."""
+    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * slices / (rows.count() or 1)), seed=0)
+    places = sample.agg(F.sort_array(F.collect_list(place)).alias("places"))
+    shares = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), lambda number: number / slices)
+    cuts = F.array_compact(F.transform(shares, lambda share: F.get("places", (share * F.size("places")).cast("int"))))
+    return F.sort_array(F.from_json(F.lit(places.select(F.to_json(cuts)).first()[0]), places.schema[0].dataType))
 
 
 def _corrections(
@@ -33,35 +57,58 @@ def _corrections(
     return F.broadcast(summary.where("_crossing").select(SLICE, *by, *corrections))
 
 
+def _in_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    local: Mapping[str, Column],
+    per_slice: Sequence[Column],
+    outside: Mapping[str, Column],
+) -> DataFrame:
+    """Add ``SLICE``, the ``local`` windows, and the ``outside`` windows over the aggregates ``per_slice``."""
+    rows = checkpoint(rows)
+    slices = min(rows.rdd.getNumPartitions(), shuffle_tasks(rows))
+    sliced = rows.withColumn(SLICE, F.lit(0))
+    at_cuts, shuffled = sliced.limit(0), sliced.coalesce(1)
+    if slices > 1:
+        group = _packed(by)
+        place = _packed([group, *order])
+        cuts, sliced = _cuts(rows, place, slices), sliced.withColumn("_place_in_order", place)
+        for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
+            beyond = F.col("_place_in_order") > F.get(cuts, F.col(SLICE) + step - 1)
+            sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(beyond, step).otherwise(0))
+        sliced = sliced.drop("_place_in_order")
+        cut_groups = cuts["_order_0"]
+        at_cuts = sliced.where((group == F.get(cut_groups, F.col(SLICE) - 1)) | (group == F.get(cut_groups, SLICE)))
+        shuffled = sliced.repartitionById(slices, SLICE)
+    windowed = shuffled.withColumns(_order_columns(order)).withColumns(local).drop(*_order_columns(order))
+    return null_safe_join(windowed, _corrections(at_cuts, by, per_slice, outside), [SLICE, *by], "left")
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """For each of ``columns``, add ``<name>_through``, its sum up to and including the row, and ``<name>_total``.
 
-    Sums are taken within the groups ``by``, and null adds nothing. ``order`` should tell a group's rows
+    Sums are taken within the groups ``by``, and null counts as 0. ``order`` should tell a group's rows
     apart, since tied rows stay in one slice and are summed in no fixed order. The result also has ``SLICE``.
     """
-    sliced = slice_in_order(rows, by, order)
-    all_slices = Window.partitionBy(*by)
-    earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    whole_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
-    so_far = whole_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slice = whole_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_slices, own_slice = Window.partitionBy(*by), _own_slice(by, order)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     local, outside = {}, {}
     for name in columns:
         local[f"{name}_through"] = F.sum(name).over(so_far)
         local[f"{name}_total"] = F.sum(name).over(whole_slice)
-        outside[f"_{name}_through"] = F.sum(name).over(earlier_slices)
-        outside[f"_{name}_total"] = F.sum(name).over(all_slices) - F.col(name)
-
-    slices = sliced.rdd.getNumPartitions()
-    if slices <= 1:
-        return sliced.withColumns(local)
-    corrections = _corrections(sliced, by, [F.sum(name).alias(name) for name in columns], outside)
-    summed = sliced.repartitionById(slices, SLICE).withColumns(local)
-    corrected = {name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in local}
-    return null_safe_join(summed, corrections, [SLICE, *by], "left").withColumns(corrected).drop(*outside)
+        outside[f"_{name}_through"] = F.sum(name).over(_before(all_slices.orderBy(SLICE)))
+        outside[f"_{name}_total"] = F.sum(name).over(all_slices) - F.zeroifnull(name)
+    summed = _in_slices(rows, by, order, local, [F.sum(name).alias(name) for name in columns], outside)
+    return summed.withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_{name}") for name in local}).drop(*outside)
 
 
 def rank_rows(
@@ -72,6 +119,19 @@ def rank_rows(
     return ranked.withColumnsRenamed({"_row_through": rank, "_row_total": size}).drop("_row", SLICE)
 
 
+def previous_values(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+) -> DataFrame:
+    """For each of ``columns``, add ``previous_<name>``: its last value that is not null in the group's earlier rows."""
+    earlier_rows = _before(_own_slice(by, order))
+    earlier_slices = _before(Window.partitionBy(*by).orderBy(SLICE))
+    local = {f"previous_{name}": F.last(name, True).over(earlier_rows) for name in columns}
+    outside = {f"_previous_{name}": F.last(name, True).over(earlier_slices) for name in columns}
+    lasts = [F.max_by(name, F.when(F.isnotnull(name), _packed(order))).alias(name) for name in columns]
+    found = _in_slices(rows, by, order, local, lasts, outside)
+    return found.withColumns({name: F.coalesce(name, f"_{name}") for name in local}).drop(SLICE, *outside)
+
+
 def max_from_here_on(
     totals: DataFrame, by: Sequence[str], reverse_order: Sequence[Column | str], column: str, name: str
 ) -> DataFrame:
@@ -79,7 +139,7 @@ def max_from_here_on(
 
     ``totals`` comes from ``running_totals``, and ``reverse_order`` is the opposite of the order used there.
     """
-    later_slices = Window.partitionBy(*by).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = _before(Window.partitionBy(*by).orderBy(F.desc(SLICE)))
     backwards = Window.partitionBy(SLICE, *by).orderBy(*reverse_order)
     local = totals.withColumn(name, F.max(column).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
     corrections = _corrections(totals, by, [F.max(column).alias(column)], {"_later": F.max(column).over(later_slices)})

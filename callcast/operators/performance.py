@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.functions.numbers import steps_reached, whole_divide
-from callcast.operators.ordering import running_totals
+from callcast.operators.ordering import falling, running_totals
 from callcast.operators.roc import area, class_sums, groups_of, sweep
 
 LEAST_PROBABILITY = 1e-15
@@ -60,7 +60,7 @@ def weekly_performance(scores: DataFrame, week: str, pooled_weeks: int = 4) -> D
         .groupBy(*by, "score")
         .agg(*class_sums(), F.sum(own * F.col("pos")).alias("own_pos"), F.sum(own * F.col("neg")).alias("own_neg"))
     )
-    weeks = running_totals(pooled, by, [F.desc("score")], ["pos", "own_pos"]).groupBy(*by)
+    weeks = running_totals(pooled, by, [falling("score")], ["pos", "own_pos"]).groupBy(*by)
     return weeks.agg(
         F.sum(F.col("own_pos") + F.col("own_neg")).alias("n"),
         area("own_pos", "own_neg", "own_pos_through").alias("auc"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,12 +78,12 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant over those rows.
     """
-    pairs = list(combinations(enumerate(columns), 2))
-    places = array_literal([{"a": a, "b": b} for (a, _), (b, _) in pairs], "struct<a: int, b: int>")
-    numbers = table.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))
-    x, y = F.get("numbers", "a"), F.get("numbers", "b")
-    known = numbers.select("numbers", F.inline(places)).where(x.isNotNull() & y.isNotNull())
-    correlation = F.covar_pop(x, y) / F.when(varies(x) & varies(y), F.stddev_pop(x) * F.stddev_pop(y))
-    found = known.groupBy("a", "b").agg(F.count("*").alias("n"), correlation.alias("correlation"))
-    wanted = [(*first, *second) for first, second in pairs]
-    return complete(found, wanted, "a int, column_a string, b int, column_b string", ["n"]).drop("a", "b")
+    numbers = table.select(*(F.col(name).cast("double") for name in columns))
+
+    def summary(first: str, second: str) -> Column:
+        x, y = F.when(F.col(second).isNotNull(), F.col(first)), F.when(F.col(first).isNotNull(), F.col(second))
+        correlation = F.covar_pop(x, y) / F.when(varies(x) & varies(y), F.stddev_pop(x) * F.stddev_pop(y))
+        names = F.lit(first).alias("column_a"), F.lit(second).alias("column_b")
+        return F.struct(*names, F.count(x).alias("n"), correlation.alias("correlation"))
+
+    return numbers.agg(F.array(*starmap(summary, combinations(columns, 2))).alias("pairs")).select(F.inline("pairs"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callcast.functions.flags import class_indicator, is_binary
 from callcast.functions.numbers import steps_reached
-from callcast.operators.ordering import max_from_here_on, running_totals
+from callcast.operators.ordering import falling, max_from_here_on, running_totals
 
 
 def labelled_scores(rows: DataFrame, score: str, label: str, by: Sequence[str | Column] = ()) -> DataFrame:
@@ -49,7 +49,7 @@ def sweep(scores: DataFrame) -> DataFrame:
     by = groups_of(scores)
     ties = scores.groupBy(*by, F.col("score").alias("cutoff")).agg(*class_sums())
     names = {"pos_through": "tp", "neg_through": "fp", "pos_total": "positives", "neg_total": "negatives"}
-    return running_totals(ties, by, [F.desc("cutoff")], ["pos", "neg"]).withColumnsRenamed(names)
+    return running_totals(ties, by, [falling("cutoff")], ["pos", "neg"]).withColumnsRenamed(names)
 
 
 def with_origin(swept: DataFrame) -> DataFrame:

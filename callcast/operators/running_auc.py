@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from callcast.functions.literals import is_one_of
 from callcast.functions.numbers import varies
 from callcast.operators.joins import lookup_join, null_safe_join
-from callcast.operators.ordering import running_totals
+from callcast.operators.ordering import falling, running_totals
 from callcast.operators.roc import area, class_sums, groups_of
 from callcast.runtime import checkpoint
 
@@ -56,7 +56,7 @@ def _daily_histograms(weighted: DataFrame, by: list[str]) -> DataFrame:
     )
     after = F.col("weight_through")
     score_bin = F.shiftright(after - F.col("weight"), _WEIGHT_BITS) + F.shiftright(after, _WEIGHT_BITS)
-    in_order = running_totals(per_score, by, [F.desc("score")], ["weight"])
+    in_order = running_totals(per_score, by, [falling("score")], ["weight"])
     binned = in_order.select(*by, "days", score_bin.alias("bin"), F.inline("one_per_day"))
     return binned.groupBy(*by, "days", "bin", "day_number").agg(*class_sums())
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callcast.functions.flags import is_binary
 from callcast.operators.encoding import value_counts
 from callcast.operators.joins import complete
-from callcast.operators.ordering import running_totals
+from callcast.operators.ordering import falling, running_totals
 from callcast.operators.roc import area, class_sums
 
 
@@ -27,7 +27,7 @@ def label_leak_scan(rows: DataFrame, columns: Sequence[str], label: str, min_pur
     ties = levels.groupBy("column_name", (F.col("pos") / size).alias("score")).agg(
         *class_sums(), F.count("*").alias("levels"), F.sum(F.when(pure, size)).alias("pure_rows")
     )
-    swept = running_totals(ties, ["column_name"], [F.desc("score")], ["pos"])
+    swept = running_totals(ties, ["column_name"], [falling("score")], ["pos"])
     results = swept.groupBy("column_name").agg(
         F.sum("levels").alias("levels"), area(tp="pos_through").alias("auc"), F.sum("pure_rows").alias("pure_rows")
     )

@@ -1,9 +1,12 @@
 """Building small input tables, and comparing results."""
 
 import math
+import time
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 
 import duckdb
@@ -29,6 +32,8 @@ SCHEMAS = {
 }
 SCHEMAS["calls"] = SCHEMAS["calls"].append(pa.field("agent_note", pa.string()))
 
+SLOW_PLANS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
+
 at = datetime.fromisoformat
 
 
@@ -166,3 +171,25 @@ def stop_before_writing(table, skip=0):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def measured(spark):
+    """Once the block ends: the rows that its jobs have ``read``, ``shuffled`` and ``written``, and their ``plans``."""
+    context, tag, work, started = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace(), int(1000 * time.time())
+    context.setJobGroup(tag, tag)
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    work.read = sum(stage.inputRecords() for stage in stages)
+    work.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.written = sum(stage.outputRecords() for stage in stages)
+
+    queries, work.plans = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator(), ""
+    while queries.hasNext() and (query := queries.next()).submissionTime() >= started:
+        work.plans += query.physicalPlanDescription()

@@ -7,11 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from callcast.operators import joins
-from callcast.operators.ordering import SLICE, max_from_here_on, rank_rows, running_totals
+from callcast.operators.ordering import SLICE, falling, max_from_here_on, previous_values, rank_rows, running_totals
 from callcast.operators.records import latest_per_key
 from callcast.operators.sampling import number_copies
 from callcast.runtime import small_frame
-from tests.support import assert_same_rows, physical_plan, rows_of, settings
+from tests.support import assert_same_rows, measured, physical_plan, rows_of, settings
 
 SIZE = 30_000
 
@@ -29,13 +29,13 @@ def largest_partition(rows):
 
 @pytest.mark.parametrize("by", [["key"], []])
 def test_running_totals_equal_a_plain_window_but_stay_balanced(skewed, by):
-    totals = running_totals(skewed, by, [F.desc("id")], ["amount"])
+    totals = running_totals(skewed, by, [falling("id")], ["amount"])
     assert largest_partition(totals) < SIZE / 5
 
     group = Window.partitionBy(*by)
     expected = skewed.withColumns(
         {
-            "amount_through": F.sum("amount").over(group.orderBy(F.desc("id"))),
+            "amount_through": F.sum("amount").over(group.orderBy(falling("id"))),
             "amount_total": F.sum("amount").over(group),
         }
     ).withColumn("peak", F.max("amount_through").over(group.orderBy("id")))
@@ -44,10 +44,26 @@ def test_running_totals_equal_a_plain_window_but_stay_balanced(skewed, by):
 
 @pytest.mark.usefixtures("coalescing")
 def test_ranks_in_a_table_that_fits_one_slice(spark):
-    ranked = rank_rows(spark.range(5).withColumn("odd", F.col("id") % 2), ["odd"], [F.desc("id")])
+    ranked = rank_rows(spark.range(5).withColumn("odd", F.col("id") % 2), ["odd"], [falling("id")])
     assert rows_of(ranked, "id", "rank", "size") == [(0, 3, 3), (1, 2, 2), (2, 2, 3), (3, 1, 2), (4, 1, 3)]
 
 
+@pytest.mark.parametrize("slices", [1, 8])
+def test_nulls_count_alike_in_one_slice_or_many(spark, slices):
+    rows = spark.range(100, numPartitions=slices).withColumn("amount", F.when(F.col("id").isin(40, 41), F.col("id")))
+    totals = running_totals(rows, [], ["id"], ["amount"])
+    assert totals.select(SLICE).distinct().count() == slices
+    assert rows_of(totals, "amount_through", "amount_total") == [(0, 81)] * 40 + [(40, 81)] + [(81, 81)] * 59
+    previous = rows_of(previous_values(rows, [], ["id"], ["amount"]), "id", "previous_amount")
+    assert [value for _, value in previous] == [None] * 41 + [40] + [41] * 58
+
+
+def test_ordered_rows_are_shuffled_once(spark, skewed):
+    with measured(spark) as work:
+        running_totals(skewed, ["key"], ["id"], ["amount"]).toArrow()
+    assert SIZE <= work.shuffled < 1.05 * SIZE
+
+
 def test_ranks_are_the_same_after_all_shuffle_output_is_lost(spark, skewed):
     ranked = rank_rows(skewed, ["key"], ["id"])
     before = rows_of(ranked)
