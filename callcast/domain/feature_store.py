@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from callcast.domain.features import KEY, feature_table
 from callcast.domain.history import CallHistory
 from callcast.domain.messages import MESSAGE_ORDER, OUTCOME_ORDER
+from callcast.functions.literals import is_one_of
 from callcast.functions.times import month_label
 from callcast.runtime import small_frame
 from callcast.sources.store import KeyedTable, Outputs
+from callcast.sources.tables import FILE_SCHEMA, files_of
 
 # A day of one log, named by the log's time column, with a digest of the ids of its records.
 _DAY_SCHEMA = "day date, log string, digest string"
@@ -39,6 +41,12 @@ def _on_days(records: DataFrame, time: str, days: Sequence[Row]) -> DataFrame:
     return records.where(day.between(min(dates), max(dates)) & day.cast("string").isin(dates))
 
 
+def _in_files(records: DataFrame, files: Sequence[Row]) -> DataFrame:
+    """The records of these files, and of any other written in the same millisecond. Spark opens no other file."""
+    stamped = records.withColumn("_modified", F.unix_millis("_metadata.file_modification_time"))
+    return stamped.where(is_one_of("_modified", [file.modified for file in files])).select(records.columns)
+
+
 class FeatureStore:
     """The modelling table, stored by call month, with the history it is derived from."""
 
@@ -48,6 +56,7 @@ class FeatureStore:
         self.history = CallHistory(outputs, calls)
         self.features = KeyedTable(outputs.table("features", ["call_month"], start.schema), [KEY])
         self.applied_days = KeyedTable(outputs.table("applied_days", schema=_DAY_SCHEMA), ["day", "log"])
+        self.applied_files = KeyedTable(outputs.table("applied_files", schema=FILE_SCHEMA), ["path"])
         self.features.initialise(start)
 
     def apply(self, increment: str, feed: DataFrame, outcomes: DataFrame) -> bool:
@@ -62,10 +71,19 @@ class FeatureStore:
         return True
 
     def catch_up(self, feed: DataFrame, outcomes: DataFrame, increments: int) -> None:
-        """Apply the days of two growing logs that are new or have gained records, oldest first."""
+        """Apply the files of two growing logs that are new or have changed, by day and oldest first.
+
+        Files that were applied before are listed, but not opened.
+        """
+        applied = self.applied_files.read()
+        new_files = [files_of(log).join(applied, applied.columns, "left_anti").collect() for log in (feed, outcomes)]
+        if not any(new_files):
+            return
+        feed, outcomes = map(_in_files, (feed, outcomes), new_files)
         days = _days_of(feed, *MESSAGE_ORDER).union(_days_of(outcomes, *OUTCOME_ORDER))
         pending = sorted(days.join(self.applied_days.read(), days.columns, "left_anti").collect())
         for chosen in batched(pending, max(1, math.ceil(len(pending) / increments))):
             name = f"{chosen[0].day}_{chosen[-1].day}_{hashlib.sha256(repr(chosen).encode()).hexdigest()[:16]}"
             self.apply(name, _on_days(feed, MESSAGE_ORDER[0], chosen), _on_days(outcomes, OUTCOME_ORDER[0], chosen))
             self.applied_days.upsert(small_frame(feed.sparkSession, chosen, _DAY_SCHEMA), name)
+        self.applied_files.upsert(small_frame(feed.sparkSession, chain(*new_files), FILE_SCHEMA))

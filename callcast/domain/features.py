@@ -5,6 +5,8 @@ Everything here is a projection or a filter, so it needs no shuffle and works on
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from callcast.functions.flags import all_of, conjunction_flag, is_binary, presen
 from callcast.functions.times import (
     DAY_SECONDS,
     WEEKDAYS,
-    as_wall_clock,
     elapsed_since,
     parse_in_row_zone,
     parse_in_zone,
@@ -21,14 +22,13 @@ from callcast.functions.times import (
 )
 from callcast.functions.zones import is_iana_zone
 from callcast.operators.columns import derive_columns, drop_by_suffix, mask_future_events
-from callcast.operators.encoding import Predictor
+from callcast.operators.encoding import Predictor, other_columns
+from callcast.sources.schemas import CALLS, HOME_ZONE, TIME_COLUMNS
+from callcast.sources.tables import is_unreadable_time
 
 KEY = "call_id"
 LABEL = "core_topic"
 
-# Every time of a call is a wall clock in this zone, except the check-in, which is in the hotel's.
-HOME_ZONE = "Europe/Amsterdam"
-
 # Events that may follow the call, and columns that are only filled in afterwards.
 LATER_EVENTS = ("reservation_cancelled", "ticket_created")
 HINDSIGHT_COLUMNS = ("touches_to_resolve", "agent_note")
@@ -116,26 +116,33 @@ def feature_table(calls: DataFrame, *keep: str | Column) -> DataFrame:
     return with_features(calls).select(*FEATURE_COLUMNS, *keep)
 
 
+def extra_predictors(calls: DataFrame, ignored: Collection[str] = ()) -> list[Predictor]:
+    """The columns beyond the required ones that are known at a call's start, and are not ``ignored``."""
+    return other_columns(as_known_at_start(calls).drop(*CALLS.required, *FEATURE_COLUMNS, *DURATIONS, *ignored))
+
+
 def has_valid_flags() -> Column:
     first, second = (is_binary(F.col(name)) for name in START_FLAGS)
     return first & second
 
 
 def call_problems(calls: DataFrame) -> dict[str, Column]:
-    """Every reason why a call cannot be modelled, with the condition under which it applies."""
-
-    def lacks(name: str) -> Column:
-        return as_wall_clock(F.col(name), calls.schema[name].dataType).isNull()
-
-    return {
-        "no_start": lacks("call_start_time"),
-        "no_reservation_time": lacks("reservation_created"),
-        "no_checkin": lacks("checkin"),
+    """Every reason why a call cannot be modelled, with the condition under which it applies.
+
+    Only times that are stored as text can be a ``bad_time``.
+    """
+    problems = {
+        "no_start": F.col("call_start_time").isNull(),
+        "no_reservation_time": F.col("reservation_created").isNull(),
+        "no_checkin": F.col("checkin").isNull(),
         "bad_zone": ~is_iana_zone("timezone_hotel"),
         "no_source": F.col("call_source").isNull(),
         "bad_flag": ~has_valid_flags(),
         "bad_label": ~is_binary(F.col(LABEL)),
     }
+    if texts := [name for name, kind in calls.dtypes if name in TIME_COLUMNS and kind == "string"]:
+        problems["bad_time"] = ~all_of(~is_unreadable_time(calls, name) for name in texts)
+    return problems
 
 
 def problem_list(calls: DataFrame) -> Column:
@@ -149,8 +156,11 @@ def accepted_calls(calls: DataFrame) -> DataFrame:
 
 
 def rejected_calls(calls: DataFrame) -> DataFrame:
-    """The other calls, with their ``problems``."""
-    return calls.withColumn("problems", problem_list(calls)).where(F.col("problems") != "")
+    """The other calls, with their ``problems`` as the last column. Its name gains underscores until it is free."""
+    name = "problems"
+    while name in map(str.lower, calls.columns):
+        name += "_"
+    return calls.withColumn(name, problem_list(calls)).where(F.col(name) != "")
 
 
 def usable_calls(calls: DataFrame, *keep: str | Column) -> DataFrame:

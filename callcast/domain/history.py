@@ -12,6 +12,7 @@ from callcast.domain.features import KEY, LABEL, START_FLAGS
 from callcast.domain.messages import (
     MESSAGE_ORDER,
     OUTCOME_ORDER,
+    accepted_messages,
     current_messages,
     current_outcomes,
     is_usable_outcome,
@@ -114,30 +115,31 @@ class CallHistory:
         start = _unmerged(calls)
         self.calls = KeyedTable(outputs.table("calls", schema=start.schema), [KEY])
         self.rejected_messages = KeyedTable(outputs.table("rejected_messages"), ["message_id"])
-        self.unmatched_outcomes = KeyedTable(
-            outputs.table("unmatched_outcomes", schema=ddl(CALL_OUTCOMES.required)), ["outcome_id"]
-        )
+        set_aside = outputs.table("unmatched_outcomes", schema=ddl({**CALL_OUTCOMES.required, "resolved": "boolean"}))
+        self.unmatched_outcomes = KeyedTable(set_aside, [KEY, "outcome_id"], deleted="resolved")
         self.calls.initialise(start)
 
     def merge(self, feed: DataFrame, outcomes: DataFrame) -> DataFrame:
         """Merge raw messages and outcomes, and return the calls they touch as now stored.
 
-        Records that cannot be applied are set aside. An outcome among them is taken up again when its
-        call's first message arrives.
+        Records that cannot be applied are set aside. An outcome among them is taken up again, and no longer
+        listed, when its call's first message arrives.
         """
         feed, outcomes = feed.select(*CALL_FEED.required), outcomes.select(*CALL_OUTCOMES.required)
-        waiting = current_outcomes(self.unmatched_outcomes.read()).join(feed.select(KEY).distinct(), KEY, "left_semi")
+        waiting = outcomes.limit(0)
+        if self.unmatched_outcomes.last_upsert():
+            waiting = self.unmatched_outcomes.read(within=accepted_messages(feed)).where(is_usable_outcome())
         updates = _updates(feed, outcomes.unionByName(waiting))
-        stored = self.calls.read(within=broadcast_if_small(updates.select(KEY)))
-        matched = checkpoint(updates.join(stored, KEY, "left"))
-
+        matched = checkpoint(updates.join(self.calls.read(within=updates), KEY, "left"))
         touched = _apply(matched)
-        side_by_side(
-            feed.sparkSession,
-            lambda: self.calls.upsert(touched),
-            lambda: self.rejected_messages.upsert(rejected_messages(feed)),
-            lambda: self.unmatched_outcomes.upsert(_unmatched(outcomes, matched)),
-        )
+
+        def store_calls() -> None:
+            # The calls come first, so that a stop cannot leave an outcome resolved but not applied.
+            self.calls.upsert(touched)
+            unmatched = _unmatched(outcomes, matched).withColumn("resolved", F.lit(False))
+            self.unmatched_outcomes.upsert(unmatched.unionByName(waiting.withColumn("resolved", F.lit(True))))
+
+        side_by_side(feed.sparkSession, store_calls, lambda: self.rejected_messages.upsert(rejected_messages(feed)))
         return touched
 
     def read(self) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.runtime import merge_group, small_frame
@@ -14,6 +16,8 @@ from callcast.runtime import merge_group, small_frame
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_RANGES = 32
+_STRETCHES = 4_096
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -39,6 +43,21 @@ def broadcast_if_small(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> Data
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def covering_ranges(keys: DataFrame, key: str) -> Column:
+    """A condition that holds for every value of the integer column ``key``, and that a Parquet scan can skip pages by.
+
+    It has at most ``MAX_RANGES`` ranges, which leave out the widest gaps between the values.
+    """
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.shiftright(F.col(key).cast("long"), ((high - low) // _STRETCHES).bit_length())
+    lows, highs = zip(*sorted(row[1:] for row in keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()))
+    cuts = sorted(sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])[: MAX_RANGES - 1])
+    ranges = (F.col(key).between(lows[start], highs[stop - 1]) for start, stop in pairwise([0, *cuts, len(lows)]))
+    return reduce(or_, ranges)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that hold a thousandth of the rows or more, from one pass with fixed-size sketches."""
     top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))

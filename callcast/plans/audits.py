@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain import features
-from callcast.domain.features import HOME_ZONE, KEY, LABEL
+from callcast.domain.features import KEY, LABEL
 from callcast.domain.messages import current_messages
 from callcast.functions.times import elapsed_since, is_repeated, is_skipped, parse_in_zone, whole_weeks
 from callcast.functions.zones import usable_zone
 from callcast.operators import screening
-from callcast.sources.schemas import CALL_FEED
+from callcast.sources.schemas import CALL_FEED, HOME_ZONE
 from callcast.sources.tables import read_calls, read_table
 
 _COMPLETION_FLAGS = ("cancel_complete", "status_request_complete")

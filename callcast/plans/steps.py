@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.domain import features
-from callcast.domain.features import HOME_ZONE, KEY, LABEL, LEAKY_FLAG, WEEKDAY, instant_of
+from callcast.domain.features import KEY, LABEL, LEAKY_FLAG, WEEKDAY, instant_of
 from callcast.domain.scores import PROBABILITY_THRESHOLD, current_scores
 from callcast.functions import flags, times
 from callcast.operators import columns, encoding
-from callcast.sources.schemas import CALL_SCORES, TIME_COLUMNS
+from callcast.sources.schemas import CALL_SCORES, HOME_ZONE, TIME_COLUMNS
 from callcast.sources.tables import read_calls, read_table
 
 

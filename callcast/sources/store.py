@@ -8,16 +8,17 @@ as it was before a write or after it, also on object stores. A table takes one w
 from __future__ import annotations
 
 import json
+import math
 import re
-from collections.abc import Callable, Mapping, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callcast.operators.joins import null_safe_join
+from callcast.operators.joins import broadcast_if_small, covering_ranges, null_safe_join
 from callcast.operators.records import latest_per_key
 from callcast.runtime import scratch_folder, shuffle_tasks, small_frame
 from callcast.sources.tables import file_digest
@@ -25,7 +26,9 @@ from callcast.sources.tables import file_digest
 Schema = str | StructType
 
 VERSION, BATCH = "table_version", "table_batch"
-SNAPSHOT = "snapshot"
+SNAPSHOT, MERGED_FROM = "snapshot", "merged-from-"
+# Parquet keeps the range of each page's values, so a lookup in sorted keys reads about this many rows per key.
+ROWS_PER_PAGE = 2_000
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 _VERSION_PATH = re.compile(rf".*/{VERSION}=(\d+)/{BATCH}=([^/]+)")
 
@@ -46,10 +49,19 @@ class VersionedTable:
             raise ValueError("a partitioned table needs a schema, since an empty version has no file to tell it")
         self.spark, self.path, self.partition_by, self.schema = spark, path, partition_by, schema
 
-    def _list(self, suffix: str) -> list[Version]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{VERSION}=*/{BATCH}=*{suffix}")
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        matches = (_VERSION_PATH.match(status.getPath().toString()) for status in found)
+    def _locate(self, path: str) -> tuple:
+        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
+
+    def _glob(self, pattern: str) -> list[str]:
+        files, located = self._locate(f"{self.path}/{pattern}")
+        return [status.getPath().toString() for status in files.globStatus(located) or []]
+
+    def _numbers(self) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in self._glob(f"{VERSION}=*")]
+
+    def _finished(self, number: int | str = "*", label: str = "*") -> list[Version]:
+        matches = map(_VERSION_PATH.match, self._glob(f"{VERSION}={number}/{BATCH}={label}/_SUCCESS"))
         return sorted(Version(int(match[1]), match[2], match[0]) for match in matches)
 
     def load(self, versions: Sequence[Version]) -> DataFrame:
@@ -63,11 +75,20 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        return self._list("/_SUCCESS")
+        return self._finished()
+
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. A folder is opened only when the iteration gets to it."""
+        for number in sorted(self._numbers(), reverse=True):
+            yield from self._finished(number)
+
+    def size(self, version: Version) -> int:
+        files, path = self._locate(version.path)
+        return files.getContentSummary(path).getLength()
 
     def has(self, label: str = SNAPSHOT) -> bool:
         """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        return bool(self._finished(label=label))
 
     def write(self, rows: DataFrame, label: str = SNAPSHOT) -> None:
         """Store ``rows`` as the next version. The remains of a stopped write are passed over."""
@@ -75,14 +96,15 @@ class VersionedTable:
             raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-': {label!r}")
         if reserved := {VERSION, BATCH} & {name.lower() for name in rows.columns}:
             raise ValueError(f"these column names are taken by the table's folders: {sorted(reserved)}")
-        number = max((version.number for version in self._list("")), default=0) + 1
+        number = max(self._numbers(), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{VERSION}={number}/{BATCH}={label}")
 
     def read(self, number: int | None = None) -> DataFrame:
         """The latest version, or the one with the given number."""
-        matching = [version for version in self.versions() if number in (None, version.number)]
-        return self.load(matching[-1:]).drop(VERSION)
+        versions = list(islice(self.newest_first(), 1)) if number is None else self._finished(number)
+        return self.load(versions).drop(VERSION)
 
 
 class AppendTable:
@@ -111,54 +133,95 @@ class AppendTable:
         return self.table.load(self.table.versions()).drop(VERSION)
 
 
+def _is_compaction(label: str) -> bool:
+    return label == SNAPSHOT or label.startswith(MERGED_FROM)
+
+
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the rows changed since.
+    """A table with one row per key, kept as a snapshot and the rows changed since, each in order of the key.
 
-    An upsert writes only the changed rows. After ``compact_after`` of them a new snapshot is written,
-    which bounds the work of a read and leaves all earlier versions unused.
-    """
+    An increment costs what it touches. Looking keys up reads only the pages that can hold them, and an upsert writes
+    only its own rows. Once ``compact_after`` changes are in use, the newest are merged into one. An older version,
+    the snapshot included, is rewritten with them only when they have grown to half its size.
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], compact_after: int = 32) -> None:
-        self.table, self.keys, self.compact_after = table, list(keys), compact_after
+    A row is deleted by an upsert in which the boolean column named by ``deleted`` is true.
+    """
 
-    def _in_use(self) -> tuple[list[Version], list[Version]]:
-        newest_first = self.table.versions()[::-1]
-        changes = list(takewhile(lambda version: version.label != SNAPSHOT, newest_first))
-        return newest_first[len(changes) : len(changes) + 1], changes
+    def __init__(
+        self, table: VersionedTable, keys: Sequence[str], compact_after: int = 32, deleted: str | None = None
+    ) -> None:
+        self.table, self.keys, self.compact_after, self.deleted = table, list(keys), compact_after, deleted
+
+    def _in_use(self) -> list[Version]:
+        """The changes, newest first, and then the snapshot if there is one."""
+        in_use, merged_from = [], math.inf
+        for version in self.table.newest_first():
+            if version.number < merged_from:
+                in_use.append(version)
+                if version.label == SNAPSHOT:
+                    break
+                if version.label.startswith(MERGED_FROM):
+                    merged_from = int(version.label.removeprefix(MERGED_FROM))
+        return in_use
 
     def has(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""
         return self.table.has(label)
 
+    def last_upsert(self) -> str | None:
+        """The label of the latest finished upsert."""
+        return next((version.label for version in self.table.newest_first() if not _is_compaction(version.label)), None)
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        order = [*self.table.partition_by, *self.keys]
+        self.table.write(rows.sort(order) if _is_compaction(label) else rows.sortWithinPartitions(order), label)
+
     def initialise(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless it has been started already."""
-        if not self.table.versions():
-            self.table.write(rows)
+        if not any(self.table.newest_first()):
+            self._write(rows, SNAPSHOT)
 
     def upsert(self, rows: DataFrame, label: str = "upsert") -> None:
         """Insert or replace rows by key. ``rows`` must hold each key once."""
-        if label == SNAPSHOT:
-            raise ValueError(f"the label {SNAPSHOT!r} is kept for whole tables")
-        self.table.write(rows, label)
-        if len(self._in_use()[1]) >= self.compact_after:
-            self.table.write(self.read())
+        if _is_compaction(label):
+            raise ValueError(f"the label {label!r} is kept for compacted versions")
+        self._write(rows, label)
+        in_use = self._in_use()
+        if sum(version.label != SNAPSHOT for version in in_use) >= self.compact_after:
+            self._compact(in_use)
+
+    def _compact(self, in_use: Sequence[Version]) -> None:
+        sizes, taken = list(map(self.table.size, in_use)), max(2, self.compact_after // 2)
+        while taken < len(sizes) and sizes[taken] <= 2 * sum(sizes[:taken]):
+            taken += 1
+        if taken < len(sizes):
+            self._write(self._current(in_use[:taken], self.table.load), f"{MERGED_FROM}{in_use[taken - 1].number}")
+        else:
+            self._write(self._undeleted(self._current(in_use, self.table.load)), SNAPSHOT)
+
+    def _current(self, versions: Sequence[Version], load: Callable[[Sequence[Version]], DataFrame]) -> DataFrame:
+        """Each key's row in the newest of ``versions`` that has it. The oldest and largest is only filtered."""
+        changes, oldest = versions[:-1], load(versions[-1:]).drop(VERSION)
+        if not changes:
+            return oldest
+        changed = load(changes)
+        current = (latest_per_key(changed, self.keys, [VERSION]) if changes[1:] else changed).drop(VERSION)
+        return null_safe_join(oldest, changed.select(self.keys), self.keys, "left_anti").unionByName(current)
+
+    def _undeleted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(self.deleted)) if self.deleted else rows
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``within``, only those that match one of its rows."""
+        """The current rows; with ``within``, only those whose first key, an integer, is in its column of that name."""
+        load, key = self.table.load, self.keys[0]
+        if within is not None:
+            wanted, nearby = broadcast_if_small(within.select(key)), covering_ranges(within, key)
 
-        def load(versions: list[Version]) -> DataFrame:
-            rows = self.table.load(versions)
-            return rows if within is None else rows.join(within, within.columns, "left_semi")
+            def load(versions: Sequence[Version]) -> DataFrame:
+                return self.table.load(versions).where(nearby).join(wanted, key, "left_semi")
 
-        snapshot, changes = self._in_use()
-        if len(snapshot) + len(changes) <= 1:
-            return load(snapshot + changes).drop(VERSION)
-        changed = load(changes)
-        current = (latest_per_key(changed, self.keys, [VERSION]) if changes[1:] else changed).drop(VERSION)
-        if not snapshot:
-            return current
-        kept = null_safe_join(load(snapshot).drop(VERSION), changed.select(self.keys), self.keys, "left_anti")
-        return kept.unionByName(current)
+        rows = self._undeleted(self._current(self._in_use(), load))
+        return rows.drop(self.deleted) if self.deleted else rows
 
 
 class Outputs:

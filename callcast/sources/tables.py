@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.functions.times import as_wall_clock
-from callcast.sources.schemas import CALLS, TableSpec, ddl
+from callcast.functions.zones import usable_zone
+from callcast.runtime import small_frame
+from callcast.sources.schemas import CALLS, HOME_ZONE, TIME_COLUMNS, TableSpec, ddl
+
+FILE_SCHEMA = "path string, length bigint, modified bigint"
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
@@ -44,13 +50,27 @@ def scan_table(spark: SparkSession, path: str, required: Mapping[str, str]) -> D
     return table
 
 
+def is_unreadable_time(table: DataFrame, name: str) -> Column:
+    """Whether a column of times holds text that is no ISO time."""
+    return F.col(name).isNotNull() & as_wall_clock(F.col(name), table.schema[name].dataType).isNull()
+
+
+def _time_on_own_clock(table: DataFrame, name: str) -> Column:
+    """Unreadable text fails the job, since as a null it would say that the event never happened."""
+    zone = usable_zone("timezone_hotel") if name == "checkin" else HOME_ZONE if name in TIME_COLUMNS else "UTC"
+    refusal = F.raise_error(F.concat(F.lit(f"{name} holds text that is no ISO time: "), F.col(name).cast("string")))
+    return F.when(is_unreadable_time(table, name), refusal).otherwise(
+        as_wall_clock(F.col(name), table.schema[name].dataType, zone)
+    )
+
+
 def conform(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Convert the columns that are not stored in their declared type."""
     stored = dict(table.dtypes)
 
     def convert(name: str) -> Column:
         if columns[name] == "timestamp_ntz":
-            return as_wall_clock(F.col(name), table.schema[name].dataType)
+            return _time_on_own_clock(table, name)
         return F.col(name).cast(columns[name])
 
     changes = {name: convert(name) for name in columns if stored[name] != columns[name]}
@@ -73,6 +93,16 @@ def read_calls(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return read_table(spark, data_dir, CALLS, also)
 
 
+def files_of(table: DataFrame) -> DataFrame:
+    """A row of ``FILE_SCHEMA`` for each file that a table is read from, without opening any."""
+    if not (paths := table.inputFiles()):
+        return small_frame(table.sparkSession, [], FILE_SCHEMA)
+    # The paths come as URIs, and the reader would take their special characters for patterns.
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+    listed = table.sparkSession.read.format("binaryFile").load(literal)
+    return listed.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+
 def file_digest(table: DataFrame) -> str:
     """A digest of the names, sizes and times of a table's files, which tells whether they have changed."""
     files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from callcast.domain.features import KEY, LABEL
 from callcast.domain.messages import OUTCOME_ORDER, is_usable_outcome
 from callcast.domain.scores import MODEL, SCORE_ORDER, flag, is_valid_score
-from callcast.operators.joins import broadcast_if_small
 from callcast.operators.records import latest_per_key
 from callcast.runtime import cached
 from callcast.sources.schemas import CALL_OUTCOMES, CALL_SCORES
@@ -66,14 +65,15 @@ def stream_model_report(
 
     def store(batch: DataFrame, label: str) -> None:
         # The facts are written last, so a replayed batch still finds the ones that it has to take back.
-        if facts.has(label):
+        if facts.last_upsert() == label:
             return
         with (
             cached(latest_per_key(batch, _FACT_KEY, _FACT_ORDER)) as arrived,
-            cached(facts.read(within=broadcast_if_small(arrived.select(KEY)))) as before,
+            cached(facts.read(within=arrived)) as before,
         ):
             after = latest_per_key(before.unionByName(arrived), _FACT_KEY, _FACT_ORDER)
-            if not report.has(label):
+            latest = next(report.newest_first(), None)
+            if not latest or latest.label != label:
                 report.write(_revised(report.read(), before, after), label)
             facts.upsert(after, label)
 

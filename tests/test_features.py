@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from callcast.domain import features
 from callcast.operators.columns import derive_columns, drop_by_suffix, drop_columns
-from callcast.plans import preparation
+from callcast.plans import loading, preparation
 from callcast.sources.schemas import TIME_COLUMNS
 from callcast.sources.store import Outputs
 from callcast.sources.tables import SchemaError, read_calls
@@ -80,6 +80,30 @@ def test_times_may_be_stored_as_text_or_with_a_zone(spark, tmp_path, stored_as):
     assert derived(spark, tmp_path, CALLS.cast(schema)) == EXPECTED
 
 
+def with_time_text(folder, **texts):
+    calls = pa.Table.from_pylist([call(1, timezone_hotel="Asia/Tokyo")], SCHEMAS["calls"]).drop_columns(list(texts))
+    for name, text in texts.items():
+        calls = calls.append_column(name, [[text]])
+    add_file(folder, "calls", calls)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("cancelled", "flag"), [("09:00:00Z", 1), ("09:00:00.5Z", 0), ("10:00+01:00", 1), ("04:01-0500", 0)]
+)
+def test_text_with_an_offset_is_put_on_its_columns_clock(spark, tmp_path, cancelled, flag):
+    data_dir = with_time_text(tmp_path, reservation_cancelled=f"2019-03-01T{cancelled}", checkin="2019-03-01T10:00:00Z")
+    assert rows_of(preparation.call_features(spark, data_dir), "is_cancelled", "distance_to_checkin") == [(flag, 3_600)]
+
+
+def test_a_malformed_cancellation_never_reads_as_not_cancelled(spark, tmp_path):
+    # The date is deliberately written day first.
+    data_dir = with_time_text(tmp_path, reservation_cancelled="28/02/2019")
+    assert rows_of(loading.validate_calls(spark, data_dir)) == [(1, False, "bad_time")]
+    with pytest.raises(Exception, match="reservation_cancelled holds text that is no ISO time: 28/02/2019"):
+        preparation.call_features(spark, data_dir).collect()
+
+
 def test_postponing_a_later_event_changes_nothing(spark, tmp_path):
     rows = CALLS.to_pylist()
     for event in features.LATER_EVENTS:

@@ -3,9 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from callcast.runtime import cached, scratch_folder, shared_folder, small_frame
-from callcast.sources.store import KeyedTable, Outputs
-from tests.support import physical_plan, rows_of, stop_before_writing
+from callcast.runtime import cached, require_collectable, scratch_folder, shared_folder, small_frame
+from callcast.sources.store import ROWS_PER_PAGE, KeyedTable, Outputs
+from tests.support import measured, physical_plan, rows_of, stop_before_writing
 
 SCHEMA = "id int, month string"
 
@@ -44,6 +44,24 @@ def test_upserts_replace_by_key_across_folders_and_compactions(spark, outputs):
     assert rows_of(table.read(within=small_frame(spark, [(2,)], "id int"))) == [(2, "05")]
 
 
+def test_small_upserts_and_deletions_are_merged_without_rewriting_the_snapshot(spark, outputs):
+    rows = spark.range(200_000).select("id", F.xxhash64("id").alias("value"), F.lit(False).alias("gone"))
+    table = KeyedTable(outputs.table("large", schema=rows.schema), ["id"], compact_after=2, deleted="gone")
+    table.initialise(rows.repartition(5))
+    with measured(spark) as work:
+        for change in [(7, 1, False), (150_000, 2, True), (7, 3, False), (-1, 4, False)]:
+            table.upsert(small_frame(spark, [change], rows.schema))
+        found = rows_of(table.read(within=small_frame(spark, [(-1,), (7,), (150_000,)], "id long")))
+    assert found == [(-1, 4), (7, 3)] and work.written < 20 and work.read < 3 * ROWS_PER_PAGE
+    assert table.read().count() == 200_000 and table.last_upsert() == "upsert"
+
+
+def test_a_size_is_checked_against_what_the_session_may_collect(spark):
+    require_collectable(spark, 1 << 20, "a model")
+    with pytest.raises(ValueError, match="a model may take .* spark.driver.maxResultSize"):
+        require_collectable(spark, 1 << 40, "a model")
+
+
 def test_a_filter_on_the_folder_column_prunes_the_snapshot(spark, outputs):
     table = KeyedTable(outputs.table("calls", ["month"], SCHEMA), ["id"])
     table.initialise(small_frame(spark, [(1, "01"), (2, "01"), (3, "02")], SCHEMA))
