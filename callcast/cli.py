@@ -8,7 +8,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -45,11 +46,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that start with (spark, data_dir)."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -58,16 +59,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("data_dir", help="folder that holds calls.parquet and the other input tables")
+    common.add_argument("data_dir", help="folder that holds the input tables")
     common.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     common.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print when not saving")
 
-    parser = argparse.ArgumentParser(prog="callcast", description="Prepare, model and evaluate support calls.")
+    parser = argparse.ArgumentParser(prog="callcast", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=text)
@@ -80,12 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    offered = jobs(modules)
+    options = vars(_parser(offered).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callcast").setLevel(logging.INFO)
-    result = jobs()[job](build_session(master), **options)
+    result = offered[job](build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:

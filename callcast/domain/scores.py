@@ -43,20 +43,35 @@ def _model_flag(model: LogisticModel | Forest, probability: Column) -> Column:
     return threshold_classify(probability, VOTE_THRESHOLD if isinstance(model, Forest) else PROBABILITY_THRESHOLD)
 
 
+def _with_status(messages: DataFrame, model: LogisticModel | Forest) -> DataFrame:
+    names = [predictor.name for predictor in model.predictors]
+    if LEAKY_FLAG in names:
+        raise ValueError(f"this model needs {LEAKY_FLAG}, which cannot be known for a new call")
+    shrunk = {predictor.name for predictor in model.predictors if predictor.is_shrunk_category}
+    complete = has_valid_flags() & all_of(F.col(name).isNotNull() for name in names if name not in shrunk)
+    known = has_known_levels({name: levels for name, levels in model.levels.items() if name not in shrunk})
+    status = F.when(~complete, "incomplete").when(~known, "unseen_level").otherwise("scored")
+    return with_predictors(messages).withColumn("status", status)
+
+
 def score_messages(messages: DataFrame, model: LogisticModel | Forest) -> DataFrame:
     """Score typed messages, and flag them at the model's own cutoff or else the usual threshold.
 
     ``status`` says why a message has no ``probability`` and is neither flagged nor cleared.
     """
-    names = [predictor.name for predictor in model.predictors]
-    if LEAKY_FLAG in names:
-        raise ValueError(f"this model needs {LEAKY_FLAG}, which cannot be known for a new call")
-    complete = has_valid_flags() & all_of(F.col(name).isNotNull() for name in names)
-    status = F.when(~complete, "incomplete").when(~has_known_levels(model.levels), "unseen_level").otherwise("scored")
     return (
-        with_predictors(messages)
-        .withColumn("status", status)
+        _with_status(messages, model)
         .withColumn("probability", F.when(F.col("status") == "scored", model.probability()))
         .withColumn("flagged", _model_flag(model, F.col("probability")))
         .select(KEY, "message_id", "status", "probability", "flagged")
     )
+
+
+def explain_messages(messages: DataFrame, model: LogisticModel) -> DataFrame:
+    """For each message that can be scored and each predictor, its effect on the log-odds less the mean effect."""
+    if model.mean_effects is None:
+        raise ValueError("this model was saved without its mean effects")
+    contributions = ((effect - model.mean_effects[name]).alias(name) for name, effect in model.effects().items())
+    scored = _with_status(messages, model).where(F.col("status") == "scored").select(KEY, *contributions)
+    by_predictor = scored.unpivot(KEY, [predictor.name for predictor in model.predictors], "predictor", "contribution")
+    return by_predictor.withColumn("base_log_odds", F.lit(sum(model.mean_effects.values())))

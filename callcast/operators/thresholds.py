@@ -73,18 +73,18 @@ def _upper_hull(points: pa.Table) -> pa.Table:
     return points.take(corners).drop_columns("corner").append_column("corner", numbers)
 
 
-def roc_convex_hull(scores: DataFrame) -> DataFrame:
+def roc_convex_hull(scores: DataFrame, both_classes: bool = True) -> DataFrame:
     """The corners of each ROC curve's upper convex hull: the only cutoffs that some costs make best.
 
     A corner of the whole curve is also one of any stretch that holds it. So points where the curve does
     not bend the right way go first, then each slice is reduced to its own hull, and hulls are merged in
-    two steps. Groups need both classes.
+    two steps. With ``both_classes``, groups that lack a class are left out.
     """
     by = groups_of(scores)
     along = Window.partitionBy(SLICE, *by).orderBy(F.desc("cutoff"))
     rise, run = F.col("pos").cast("decimal(18, 0)"), F.col("neg").cast("decimal(18, 0)")
     bends = F.coalesce(rise * F.lead(run).over(along) > F.lead(rise).over(along) * run, F.lit(True))
-    points = with_origin(sweep(scores).withColumn("bends", bends).where(has_both_classes()))
+    points = with_origin(sweep(scores).withColumn("bends", bends).where(has_both_classes() | (not both_classes)))
     hulls = points.where(F.col("bends") | (F.col("cutoff") == math.inf))
     hulls = hulls.select(SLICE, *by, "cutoff", "tp", "fp", F.lit(0).alias("corner"))
     for stretch in (F.col(SLICE), whole_divide(F.col(SLICE), _HULLS_PER_MERGE), F.lit("whole")):

@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 
 from callcast.domain.features import KEY, LABEL
 from callcast.domain.scores import MODEL, PROBABILITY_THRESHOLD, current_scores
+from callcast.functions.flags import is_binary
 from callcast.operators import roc, thresholds
+from callcast.operators.calibration import calibrate, isotonic_steps
+from callcast.operators.ordering import falling
 from callcast.operators.quantiles import approx_percentiles
 from callcast.plans.inputs import logged_scores
+from callcast.runtime import checkpoint
 from callcast.sources.schemas import CALL_SCORES
+from callcast.sources.store import Outputs
 from callcast.sources.tables import read_calls, read_table
 
+MAPPINGS_TABLE = "score_mappings"
+
 FALSE_POSITIVE_PERCENTS = (1, 5, 10, 25)
 FLAG_PERCENTS = (1, 5, 10, 25, 50)
 
@@ -74,7 +81,7 @@ def daily_capacity_flags(spark: SparkSession, data_dir: str, percent: int = 10)
     calls = read_calls(spark, data_dir).where(F.col("call_start_time").isNotNull())
     dated = calls.select(KEY, F.col("call_start_time").cast("date").alias("call_date"), LABEL)
     scored = current_scores(read_table(spark, data_dir, CALL_SCORES)).join(dated, KEY)
-    chosen = thresholds.top_share(scored, [MODEL, "call_date"], [F.desc("score"), KEY], percent)
+    chosen = thresholds.top_share(scored, [MODEL, "call_date"], [falling("score"), KEY], percent)
     ranks = F.col("rank").alias("day_rank"), F.col("size").alias("day_calls")
     return chosen.select(MODEL, KEY, "call_date", *ranks, "score", LABEL)
 
@@ -84,3 +91,22 @@ def approx_capacity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = current_scores(read_table(spark, data_dir, CALL_SCORES)).withColumnRenamed("score", "value")
     cutoffs = approx_percentiles(scores, [MODEL], [100 - percent for percent in FLAG_PERCENTS])
     return cutoffs.select(MODEL, (100 - F.col("percentile")).alias("flag_percent"), "n", F.col("value").alias("cutoff"))
+
+
+def recalibrate_with_saved_mappings(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Turn every current score into a probability by saved mappings, without reading any label."""
+    scores = checkpoint(current_scores(read_table(spark, data_dir, CALL_SCORES)))
+    return calibrate(scores, Outputs(spark, model_dir).table(MAPPINGS_TABLE).read())
+
+
+def recalibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn what each logged model's scores mean, and turn all current scores into probabilities on one scale.
+
+    Each model's mapping is the isotonic regression of the label on the score, over the calls with ``is_training``.
+    Writes the mappings to ``score_mappings``.
+    """
+    outputs = Outputs(spark, out_dir)
+    outputs.write(MAPPINGS_TABLE, isotonic_steps(logged_scores(spark, data_dir)))
+    labelled = read_calls(spark, data_dir).where(is_binary(F.col(LABEL))).select(KEY, LABEL)
+    scores = recalibrate_with_saved_mappings(spark, data_dir, outputs.folder).join(labelled, KEY, "left")
+    return scores.select(MODEL, KEY, "score", F.col(LABEL).isNotNull().alias("is_training"), "probability")

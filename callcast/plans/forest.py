@@ -25,6 +25,16 @@ OUT_OF_BAG_SIZES = (10, 50, 100, 250, 500)
 TUNED_PREDICTORS_PER_SPLIT = (2, 4)
 TUNED_DEPTHS = (4, 8, 12)
 
+# The values at which the effect of each number is shown: flags, and durations in days.
+_DAYS = (0, 1, 3, 7, 30, 90, 180)
+DEPENDENCE_GRID = {
+    "cancel_start": (0, 1),
+    "status_request_start": (0, 1),
+    "is_cancelled": (0, 1),
+    "age_of_reservation": _DAYS,
+    "distance_to_checkin": (-7, -1, *_DAYS),
+}
+
 
 def _grow_on_train(calls: DataFrame, settings: ForestSettings) -> Forest:
     return forest_training.fit_forest(calls.where(in_split("train")), LABEL, CALL_TIME_PREDICTORS, settings)
@@ -126,6 +136,24 @@ def forest_importance(
     return forest_selection.predictor_importance(forest, calls.where(in_split("test")), KEY, LABEL)
 
 
+def forest_partial_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    trees: int = DEFAULT_TREES,
+    max_depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
+    """Which way each predictor moves the forest: the mean share of votes if every call had a given value.
+
+    Writes the forest, grown on all usable calls, to ``forest_model``.
+    """
+    calls, settings = modelling_calls(spark, data_dir), ForestSettings(trees, max_depth, seed)
+    forest = forest_training.fit_forest(calls, LABEL, CALL_TIME_PREDICTORS, settings)
+    Outputs(spark, out_dir).write(MODEL_TABLE, forest.to_frame(spark))
+    return forest_selection.partial_dependence(forest, calls, DEPENDENCE_GRID)
+
+
 def tune_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, trees: int = 100
 ) -> DataFrame:

@@ -9,10 +9,13 @@ from callcast.domain import features, messages
 from callcast.domain.feature_store import FeatureStore
 from callcast.domain.features import KEY
 from callcast.domain.history import CallHistory
+from callcast.domain.versions import feature_versions, features_at
 from callcast.sources.schemas import CALL_FEED, CALL_OUTCOMES, CALLS, TIME_COLUMNS
 from callcast.sources.store import AppendTable, Outputs
 from callcast.sources.tables import read_calls, read_stored, read_table
 
+VERSIONS_TABLE = "feature_versions"
+
 MERGED_COLUMNS = (
     KEY,
     *TIME_COLUMNS,
@@ -38,12 +41,12 @@ def validate_calls(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     accepted = outputs.publish("accepted", features.accepted_calls(calls))
     quarantined = outputs.publish("quarantine", features.rejected_calls(calls))
 
-    problems = list(features.call_problems(calls))
-    counts = quarantined.agg(*(F.count_if(F.find_in_set(F.lit(name), "problems") > 0).alias(name) for name in problems))
+    problems, listed = list(features.call_problems(calls)), quarantined.columns[-1]
+    counts = quarantined.agg(*(F.count_if(F.find_in_set(F.lit(name), listed) > 0).alias(name) for name in problems))
     outputs.write("problem_counts", counts.unpivot([], problems, "problem", "calls"))
 
     verdicts = accepted.select(KEY, F.lit(True).alias("accepted"), F.lit("").alias("problems"))
-    return verdicts.union(quarantined.select(KEY, F.lit(False), "problems"))
+    return verdicts.union(quarantined.select(KEY, F.lit(False), listed))
 
 
 def ingest_call_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,9 +84,24 @@ def refresh_call_features(
 ) -> DataFrame:
     """Bring the stored modelling table up to date with the feed and the outcomes, in increments.
 
-    Keeps ``features``, by call month, beside the tables of ``upsert_calls``. ``applied_days`` records which
-    days of both logs are in, so a stopped run goes on where it was and a later one takes only what is new.
+    Keeps ``features``, by call month, beside the tables of ``upsert_calls``. ``applied_days`` lets a stopped
+    run go on where it was, and ``applied_files`` lets a later one read only the files that are new.
     """
     store = FeatureStore(Outputs(spark, out_dir), read_calls(spark, data_dir, *CALLS.optional))
     store.catch_up(read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES), increments)
     return store.features.read()
+
+
+def call_feature_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each call's modelling row, with the period in which it was what was known.
+
+    Writes ``feature_versions``. A period runs from ``valid_from`` up to ``valid_to``, both in UTC and null if open.
+    """
+    feed, outcomes = read_table(spark, data_dir, CALL_FEED), read_table(spark, data_dir, CALL_OUTCOMES)
+    versions = feature_versions(read_calls(spark, data_dir), feed, outcomes)
+    return Outputs(spark, out_dir).publish(VERSIONS_TABLE, versions)
+
+
+def rebuild_with_saved_versions(spark: SparkSession, data_dir: str, instant: str) -> DataFrame:
+    """The modelling table as it was known at a UTC instant. ``data_dir`` is where ``call_feature_history`` wrote."""
+    return features_at(Outputs(spark, data_dir).table(VERSIONS_TABLE).read(), instant)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from callcast.domain.features import ALL_PREDICTORS, CALL_TIME_PREDICTORS, KEY, LABEL, LEAKY_FLAG, usable_calls
 from callcast.domain.history import merged_calls
 from callcast.domain.messages import current_messages
-from callcast.domain.scores import PROBABILITY_THRESHOLD, score_messages
+from callcast.domain.scores import PROBABILITY_THRESHOLD, explain_messages, score_messages
 from callcast.domain.tickets import known_core_tickets
 from callcast.functions.flags import threshold_classify
 from callcast.models import logistic_selection, logistic_training
 from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import Fit, logistic_trainer
-from callcast.operators.encoding import other_columns
+from callcast.operators.encoding import Predictor, design_matrix, other_columns
 from callcast.operators.joins import complete
 from callcast.operators.roc import labelled_scores, roc_area
 from callcast.operators.sampling import DEFAULT_SEED, assign_folds
@@ -81,6 +81,39 @@ def score_new_calls(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return score_with_saved_model(spark, data_dir, model_dir=folder, out_dir=folder)
 
 
+def explain_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Explain every scored call of the feed by a model saved with its mean effects, which is not fitted again."""
+    return explain_messages(current_messages(read_table(spark, data_dir, CALL_FEED)), load_model(spark, model_dir))
+
+
+def explain_new_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Why each new call was or was not flagged: how far each predictor moves it from the average training call.
+
+    ``base_log_odds`` and a call's contributions add up to its log-odds. Writes ``logistic_model``, with the means.
+    """
+    outputs, calls = Outputs(spark, out_dir), modelling_calls(spark, data_dir)
+    outputs.write(MODEL_TABLE, _fit(calls).with_mean_effects(calls).to_frame(spark))
+    return explain_with_saved_model(spark, data_dir, outputs.folder)
+
+
+def fit_hotel_effects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, penalty: float = 5.0
+) -> DataFrame:
+    """How much each hotel changes the odds of a core call, beyond the other predictors, in one joint fit.
+
+    ``penalty`` times the squared hotel coefficients is taken off the log-likelihood, which draws hotels with few calls
+    towards an odds ratio of 1. ``n`` counts the calls in which a term is not zero. Writes ``logistic_model``, which
+    holds the levels and hotels and tells whether the fit converged.
+    """
+    calls = modelling_calls(spark, data_dir, "hotel_id")
+    hotel = Predictor("hotel_id", categorical=True, penalty=penalty)
+    model = logistic_training.fit_logistic(calls, LABEL, [*CALL_TIME_PREDICTORS, hotel])
+    Outputs(spark, out_dir).write(MODEL_TABLE, model.to_frame(spark))
+    uses = design_matrix(calls, KEY, model.predictors).groupBy("term").count()
+    terms = model.coefficients(spark).join(uses, "term", "left")
+    return terms.select("term", F.zeroifnull("count").alias("n"), F.exp("estimate").alias("odds_ratio"))
+
+
 def retrain_with_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How the coefficients move when the model is fitted again with the feed and its labels merged in.
 

@@ -3,13 +3,24 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import asdict, replace
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.domain.features import ALL_PREDICTORS, CALL_TIME_PREDICTORS, KEY, LABEL, feature_table, problem_list
+from callcast.domain.features import (
+    ALL_PREDICTORS,
+    CALL_TIME_PREDICTORS,
+    KEY,
+    LABEL,
+    LEAKY_FLAG,
+    extra_predictors,
+    feature_table,
+    problem_list,
+    usable_calls,
+)
 from callcast.domain.scores import FOREST, LOGISTIC, MODEL, PROBABILITY_THRESHOLD
 from callcast.functions.flags import class_indicator, threshold_classify
 from callcast.models.forest import DEFAULT_DEPTH, DEFAULT_TREES, Forest, ForestSettings
@@ -18,16 +29,17 @@ from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_training import fit_logistic
 from callcast.operators import roc
 from callcast.operators.comparison import compare_models
-from callcast.operators.joins import complete
+from callcast.operators.joins import complete, lookup_join
 from callcast.operators.records import require_unique_key
 from callcast.operators.sampling import DEFAULT_SEED, three_way_split
 from callcast.operators.thresholds import select_threshold
 from callcast.plans.forest import MODEL_TABLE as FOREST_TABLE
 from callcast.plans.inputs import in_split, split_calls
 from callcast.plans.logistic import MODEL_TABLE as LOGISTIC_TABLE
-from callcast.runtime import side_by_side, spread
+from callcast.runtime import checkpoint, side_by_side, spread
+from callcast.sources.schemas import HOTELS
 from callcast.sources.store import Outputs
-from callcast.sources.tables import read_calls
+from callcast.sources.tables import read_calls, read_table
 
 
 def _checked_split(usable: DataFrame, seed: int) -> DataFrame:
@@ -35,9 +47,10 @@ def _checked_split(usable: DataFrame, seed: int) -> DataFrame:
     return three_way_split(usable, KEY, seed)
 
 
-def _predictions(test: DataFrame, logistic: LogisticModel, forest: Forest) -> DataFrame:
+def _predictions(test: DataFrame, logistic: LogisticModel, forest: Forest, *keep: str) -> DataFrame:
     scored = test.select(
         KEY,
+        *keep,
         class_indicator(F.col(LABEL)).alias("actual_results"),
         logistic.probability().alias("probability"),
         forest.votes().alias("votes"),
@@ -50,6 +63,10 @@ def _predictions(test: DataFrame, logistic: LogisticModel, forest: Forest) -> Da
     )
 
 
+def _comparison(predictions: DataFrame) -> DataFrame:
+    return compare_models(predictions, ["actual_results"], ["glm_predictions", "rf_predictions"]).sort("actual_results")
+
+
 def _logistic_scores(rows: DataFrame, label: str) -> DataFrame:
     return roc.labelled_scores(rows, "probability", label, [F.lit(LOGISTIC).alias(MODEL)])
 
@@ -92,7 +109,52 @@ def model_report(
         "predictions", lambda: _predictions(test, LogisticModel.from_frame(logistic), Forest.from_frame(forest))
     )
     run.stage("roc_curve", lambda: roc.roc_curve(_logistic_scores(predictions, "actual_results")))
-    return compare_models(predictions, ["actual_results"], ["glm_predictions", "rf_predictions"]).sort("actual_results")
+    return _comparison(predictions)
+
+
+def train_on_all_columns(
+    calls: DataFrame,
+    outputs: Outputs,
+    ignored: Collection[str] = (LEAKY_FLAG,),
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Train both models on the usual predictors and on every extra column of ``calls``, but for the ``ignored`` ones.
+
+    Hindsight columns are never used. Gives each usable call that has all its extras, with them, its ``split``, its
+    ``probability`` and its ``votes``. Writes ``logistic_model``, ``forest_model`` and the test set's ``comparison``.
+    """
+    spark, extras = calls.sparkSession, extra_predictors(calls, ignored)
+    names = [predictor.name for predictor in extras]
+    predictors = [*(predictor for predictor in ALL_PREDICTORS if predictor.name not in ignored), *extras]
+    rows = three_way_split(checkpoint(usable_calls(calls, *names).dropna()), KEY, settings.seed)
+    train = rows.where(in_split("train"))
+    logistic, forest = side_by_side(
+        spark, lambda: fit_logistic(train, LABEL, predictors), lambda: fit_forest(train, LABEL, predictors, settings)
+    )
+    outputs.write(LOGISTIC_TABLE, logistic.to_frame(spark))
+    outputs.write(FOREST_TABLE, forest.to_frame(spark))
+    predictions = outputs.publish("predictions", _predictions(rows, logistic, forest, LABEL, *names, "split"))
+    outputs.write("comparison", _comparison(predictions.where(in_split("test"))))
+    return predictions.select(KEY, LABEL, *names, "split", "probability", "votes")
+
+
+def train_with_extra_columns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    trees: int = DEFAULT_TREES,
+    max_depth: int = DEFAULT_DEPTH,
+) -> DataFrame:
+    """Train both models with the hotel's property type and the hour of the call as further predictors.
+
+    Any other extra column of the calls is a predictor too. See ``train_on_all_columns`` for what is written.
+    """
+    types = read_table(spark, data_dir, HOTELS).select("hotel_id", "property_type")
+    calls = lookup_join(spread(read_calls(spark, data_dir, "hotel_id")), types, ["hotel_id"])
+    calls = calls.withColumn("call_hour", F.hour("call_start_time"))
+    ignored = ("reservation_id", "hotel_id", LEAKY_FLAG)
+    return train_on_all_columns(calls, Outputs(spark, out_dir), ignored, ForestSettings(trees, max_depth, seed))
 
 
 def logistic_roc_report(

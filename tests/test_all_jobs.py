@@ -4,7 +4,7 @@ import pytest
 
 from callcast import cli
 from callcast.plans import exploration_sql
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import SLOW_PLANS, assert_same_rows, measured, run_sql
 
 JOBS = {name: job for name, job in cli.jobs().items() if "with_saved" not in name}
 
@@ -13,6 +13,7 @@ ROWS_WITHOUT_DATA = {
     "approx_profile": 38,
     "feature_drift": 7,
     "fit_forest": 500,
+    "fit_hotel_effects": 6,
     "fit_logistic": 6,
     "forest_importance": 7,
     "forest_out_of_bag": 5,
@@ -31,10 +32,9 @@ ROWS_WITHOUT_DATA = {
 @pytest.mark.usefixtures("coalescing")
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_takes_empty_tables_plans_no_cross_join_and_leaves_no_cache(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    plan = physical_plan(result)
-    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in plan]
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    with measured(spark) as work:
+        assert len(JOBS[name](spark, empty_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+    assert work.plans and not [slow for slow in SLOW_PLANS if slow in work.plans]
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 

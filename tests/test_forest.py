@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from callcast.domain.features import CALL_TIME_PREDICTORS, LABEL
 from callcast.domain.rules_sql import CURRENT_MESSAGES, with_predictors
-from callcast.models.forest import ForestSettings
+from callcast.models import trees
+from callcast.models.forest import Forest, ForestSettings
 from callcast.models.forest_cells import Block, Cells
 from callcast.models.forest_selection import out_of_bag_errors
 from callcast.models.forest_training import fit_forest, grow_forests
@@ -17,7 +18,7 @@ from callcast.operators.encoding import Predictor
 from callcast.plans import forest as jobs
 from callcast.plans.inputs import modelling_calls
 from callcast.runtime import small_frame
-from tests.plain_models import SEVEN, usable_frame, walk_trees
+from tests.plain_models import DURATIONS, SEVEN, usable_frame, walk_trees
 from tests.support import brute_force_auc, rows_of, run_sql, write_tables
 
 SMALL = ForestSettings(trees=12, max_depth=4)
@@ -37,8 +38,8 @@ def gini(labels):
 def test_a_split_is_the_best_of_all_thresholds_and_all_subsets_of_levels(rows):
     number, category, label = np.array(rows).T
     sample = Sample(np.array([number, category]), np.arange(len(rows)), label, np.ones(len(rows)))
-    root, frontier = Tree.root(5), Frontier(np.array([0]), np.array([[0], [1]]))
-    tree = root.split(frontier, root.histogram(frontier, sample, np.zeros(len(rows), int)), np.array([False, True]))
+    root, frontier = Tree.root(), Frontier(np.array([0]), np.array([[0, 1]]), np.array([[5, 200]]))
+    tree = root.split(frontier, *root.histogram(frontier, sample), np.array([False, True]))
 
     leaves = tree.route(sample.bins, sample.rows)
     lefts = [number <= edge for edge in range(5)]
@@ -59,8 +60,8 @@ def test_the_trees_depend_on_the_seed_and_not_on_how_the_work_is_divided(spark,
     calls = modelling_calls(spark, medium_data)
     cells = Cells.of(calls, LABEL, CALL_TIME_PREDICTORS, SMALL.max_bins)
     [forest] = grow_forests(cells, SMALL)
-    assert cells.blocks.count() > 1 and forest.settings.predictors_per_split == 2
-    assert_same_trees(forest, grow_forests(cells, SMALL, [4, 2], max_cells_per_task=0)[1])
+    assert cells.blocks.rdd.getNumPartitions() > 1 and forest.settings.predictors_per_split == 2
+    assert_same_trees(forest, grow_forests(replace(cells, blocks=cells.blocks.coalesce(1)), SMALL, [4, 2])[1])
     assert_same_trees(forest, grow_forests(cells, replace(SMALL, max_depth=7))[0].cut(4))
     assert_same_trees(forest, fit_forest(calls.repartition(3), LABEL, CALL_TIME_PREDICTORS, SMALL))
     with pytest.raises(AssertionError):
@@ -77,6 +78,28 @@ def test_an_exact_rule_is_learnt_and_odd_rows_still_get_an_answer(spark):
     assert [row[0] for row in odd.select(forest.votes()).collect()] == [0, 12, None, None]
 
 
+def test_more_levels_than_a_short_integer_holds_are_split_and_voted_on(spark, monkeypatch):
+    rows = spark.range(400_000).select((F.col("id") % 40_000).alias("kind"))
+    rows = rows.withColumn("y", (F.col("kind") % 3 == 0).cast("int"))
+    forest = fit_forest(rows, "y", [Predictor("kind", categorical=True)], ForestSettings(trees=5, max_depth=2))
+    forest, kinds = Forest.from_frame(forest.to_frame(spark)), rows.distinct()
+    assert max(tree.nbytes for tree in forest.trees) < 6_000
+    assert kinds.where(forest.classify(forest.votes()) != F.col("y")).count() == 0
+    looked_up = forest.votes()
+    monkeypatch.setattr(trees, "MAX_INDEX_BYTES", 0)
+    assert kinds.where(forest.votes() != looked_up).count() == 0
+
+
+def test_partial_dependence_is_the_mean_vote_with_one_predictor_set(spark, awkward_data, tmp_path):
+    found = jobs.forest_partial_dependence(spark, awkward_data, str(tmp_path), trees=6, max_depth=4).collect()
+    forest, calls = jobs.load_model(spark, str(tmp_path)), usable_frame(awkward_data)
+    nodes = forest.nodes(forest.to_frame(spark)).toArrow()
+    assert len(found) == calls.call_source.nunique() + calls.call_start_day.nunique() + 3 * 2 + 7 + 9
+    for name, value, n, share in found:
+        setting = value if name.startswith("call_") else int(value) * (86_400 if name in DURATIONS else 1)
+        assert (n, share) == (len(calls), pytest.approx(walk_trees(nodes, calls.assign(**{name: setting})).mean() / 6))
+
+
 def test_impossible_settings_and_rows_with_nulls_are_refused(spark):
     with pytest.raises(ValueError, match="a forest needs"):
         ForestSettings(max_depth=0)

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from callcast.domain.feature_store import FeatureStore
 from callcast.domain.history import CallHistory
 from callcast.plans import loading, loading_sql
-from callcast.sources.store import Outputs
+from callcast.sources.store import ROWS_PER_PAGE, Outputs
 from callcast.sources.tables import read_calls
 from tests.support import (
     SCHEMAS,
@@ -14,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     at,
     call,
+    measured,
     message,
     outcome,
     rows_of,
@@ -143,3 +145,70 @@ def test_increments_touch_only_their_calls_and_may_come_in_any_order(spark, tmp_
         (3, "2019-03", 1, 0),
         (4, "2019-03", 1, 0),
     ]
+
+
+def test_an_input_column_named_problems_survives_in_both_outputs(spark, tmp_path):
+    calls = pa.Table.from_pylist([call(1), call(2, call_source=None)], SCHEMAS["calls"])
+    add_file(tmp_path, "calls", calls.append_column("Problems", [["noise", "no heating"]]))
+    verdicts = loading.validate_calls(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(verdicts) == [(1, True, ""), (2, False, "no_source")]
+    accepted, quarantine = (Outputs(spark, tmp_path / "out").table(name).read() for name in ("accepted", "quarantine"))
+    assert rows_of(accepted, "Problems") == [("noise",)]
+    assert rows_of(quarantine, "Problems", "problems_") == [("no heating", "no_source")]
+
+
+def test_the_same_outcomes_stay_set_aside_after_one_merge_or_several(spark, tmp_path):
+    outcomes = [outcome(1, 7, 0), outcome(2, 7, 1), outcome(3, 7, -1), outcome(4, 8, 1), outcome(5, None, 1)]
+    data_dir = write_tables(tmp_path, calls=[call(1)], call_outcomes=outcomes)
+    loading.upsert_calls(spark, data_dir, str(tmp_path / "several"))
+    add_file(data_dir, "call_feed", [message(1, 7), message(2, 8, call_start_time=None)])
+    for name in ("one", "several"):
+        merged = loading.upsert_calls(spark, data_dir, str(tmp_path / name))
+        assert rows_of(merged, "call_id", "core_topic") == [(1, 1), (7, 1)]
+        history = CallHistory(Outputs(spark, tmp_path / name), read_calls(spark, data_dir))
+        assert rows_of(history.unmatched_outcomes.read(), "outcome_id") == [(3,), (4,), (5,)]
+
+
+def test_one_new_record_costs_one_page_of_the_history_and_none_of_the_old_logs(spark, tmp_path):
+    seed_dir = write_tables(tmp_path / "seed", calls=[call(1)], call_feed=[message(1, 1)])
+    calls = run_sql("SELECT calls.* REPLACE (range AS call_id) FROM calls, range(60000) ORDER BY hash(range)", seed_dir)
+    feed = "SELECT call_feed.* REPLACE (range AS call_id, range AS message_id) FROM call_feed, range(60000, 80000)"
+    data_dir = write_tables(tmp_path / "odd folder 100%", calls=calls, call_feed=run_sql(feed, seed_dir))
+    loading.refresh_call_features(spark, data_dir, str(tmp_path / "out"))
+    add_file(data_dir, "call_feed", [message(1, 31_000, call_source="fax")])
+    with measured(spark) as work:
+        features = loading.refresh_call_features(spark, data_dir, str(tmp_path / "out"))
+    assert work.read < 1.5 * ROWS_PER_PAGE and work.written < 10
+    assert rows_of(features.where("call_source = 'fax'"), "call_id") == [(31_000,)] and features.count() == 80_000
+
+
+def test_the_versions_give_the_merged_table_of_any_instant(spark, awkward_data, tmp_path):
+    versions = rows_of(loading.call_feature_history(spark, awkward_data, str(tmp_path)))
+    for earlier, later in pairwise(versions):
+        if earlier[0] == later[0]:
+            assert (later[1], later[2]) == (earlier[1] + 1, earlier[3]) and earlier[4:] != later[4:]
+        else:
+            assert (later[1], earlier[3]) == (1, None)
+    changes = sorted({version[2] for version in versions} - {None})
+    for number, instant in enumerate([at("2000-01-01"), *changes[:: len(changes) // 4], changes[-1]]):
+        by_then = f"<= '{instant}'"
+        known = {"calls": "true", "call_feed": f"sent_at {by_then}", "call_outcomes": f"recorded_at {by_then}"}
+        tables = {name: run_sql(f"FROM {name} WHERE {condition}", awkward_data) for name, condition in known.items()}
+        expected = run_sql(loading_sql.REFRESH_CALL_FEATURES, write_tables(tmp_path / str(number), **tables))
+        rebuilt = loading.rebuild_with_saved_versions(spark, str(tmp_path), str(instant))
+        assert_same_rows(rebuilt, expected.drop_columns("call_month"))
+
+
+def test_only_a_change_of_state_starts_a_version(spark, tmp_path):
+    days = [f"2019-04-0{day} 00:00" for day in range(1, 6)]
+    feed = [message(1, 1, days[0]), message(2, 1, days[1], call_source="app"), message(3, 1, days[3])]
+    feed += [message(4, 2, days[2]), message(5, 1, days[4], call_source="app"), message(6, 1, days[4])]
+    outcomes = [outcome(1, 1, 0, days[1]), outcome(2, 1, 1, days[3]), outcome(3, 2, 1, days[0]), outcome(4, 3, 1)]
+    data_dir = write_tables(tmp_path, calls=[call(1)], call_feed=feed, call_outcomes=outcomes)
+    versions = loading.call_feature_history(spark, data_dir)
+    assert rows_of(versions, "call_id", "version", "valid_from", "valid_to", "call_source", "core_topic") == [
+        (1, 1, None, at(days[1]), "web", 1),
+        (1, 2, at(days[1]), at(days[3]), "app", 0),
+        (1, 3, at(days[3]), None, "web", 1),
+        (2, 1, at(days[2]), None, "web", 1),
+    ]

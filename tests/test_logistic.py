@@ -1,6 +1,9 @@
 import math
+from functools import partial
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,7 +14,7 @@ from callcast.domain.rules_sql import CURRENT_MESSAGES, with_predictors
 from callcast.models.logistic import LogisticModel
 from callcast.models.logistic_groups import fit_logistic_by_group
 from callcast.models.logistic_training import Fit, fit_logistic, logistic_trainer
-from callcast.models.newton import NewtonSearch, likelihood_sums, split_sums
+from callcast.models.newton import NewtonSearch, Rows, likelihood_sums
 from callcast.operators.encoding import Predictor, has_known_levels, other_columns
 from callcast.plans import loading_sql, logistic
 from callcast.plans.inputs import modelling_calls
@@ -72,11 +75,67 @@ def test_a_flag_that_gives_the_class_away_is_reported_and_leaves_the_rest_intact
 
 def test_a_step_that_overshoots_is_halved():
     x, y = np.array([[1.0] * 8, [row[0] for row in QUARTERS]]), np.array([row[1] for row in QUARTERS])
-    search = NewtonSearch(likelihood_sums(x, y, np.zeros(2)), [0, 1])
+    sums_at = partial(likelihood_sums, Rows(x, np.zeros((0, 8), int), y), np.arange(2), first_wide=2)
+    search = NewtonSearch(sums_at(np.zeros(2)), [0, 1], penalties=np.zeros(2))
     search.coefficients *= 40
     while not search.done:
-        search.advance(likelihood_sums(x, y, search.coefficients))
-    assert search.settled and np.abs(split_sums(likelihood_sums(x, y, search.coefficients))[1]).max() < 1e-8
+        search.advance(sums_at(search.coefficients))
+    assert search.settled and np.abs(sums_at(search.coefficients).gradient).max() < 1e-8
+
+
+def test_nan_counts_as_missing_in_training_and_in_scoring(spark):
+    rows = small_frame(spark, [*QUARTERS, (math.nan, 1)], "x double, y int")
+    model = fit_logistic(rows, "y", [Predictor("x")])
+    assert (model.n, model.deviance) == (8, pytest.approx(8.997362))
+    assert rows.where(F.isnan("x")).select(model.probability()).first()[0] is None
+
+
+def test_five_thousand_levels_each_get_the_estimate_of_an_independent_fit(spark):
+    draw, kind = np.random.default_rng(0), np.arange(100_000) % 5_000
+    x, side = draw.normal(size=len(kind)), draw.integers(2, size=len(kind))
+    y = (draw.logistic(size=len(kind)) < x + side - kind % 3 / 2).astype(int)
+    y[:10_000] = np.arange(10_000) // 5_000
+    rows = spark.createDataFrame(pa.table({"kind": kind, "x": x, "side": side, "y": y}))
+    model = fit_logistic(rows, "y", [Predictor("kind", categorical=True), Predictor("x"), Predictor("side", True)])
+
+    # Coordinate descent, with an intercept for each level.
+    levels, slopes, numbers = np.zeros(5_000), np.zeros(2), np.stack([x, side])
+    for turn in range(300):
+        p = 1 / (1 + np.exp(-levels[kind] - slopes @ numbers))
+        if turn % 3 == 2:
+            levels += np.bincount(kind, y - p) / np.bincount(kind, p * (1 - p))
+        else:
+            slopes[turn % 3] += numbers[turn % 3] @ (y - p) / (numbers[turn % 3] ** 2 @ (p * (1 - p)))
+    assert model.converged and [term.name for term in model.terms[4_999:]] == ["kind=4999", "x", "side=1"]
+    assert np.allclose(list(estimates(model).values()), [levels[0], *(levels[1:] - levels[0]), *slopes], atol=1e-7)
+
+
+def test_hotel_effects_maximise_the_penalised_likelihood(spark, small_data, tmp_path):
+    fewer_hotels = "SELECT * REPLACE (nullif(hotel_id % 200, 7) AS hotel_id) FROM calls"
+    data_dir = write_tables(tmp_path, calls=run_sql(fewer_hotels, small_data))
+    calls, found = usable_frame(data_dir), logistic.fit_hotel_effects(spark, data_dir, str(tmp_path / "out")).toPandas()
+    hotels = pd.get_dummies(calls.hotel_id.astype("Int64"), "hotel_id", "=")
+    terms = PlainLogistic(calls).matrix(calls).join(hotels)
+    assert sorted(found.term) == sorted(terms)
+    x, beta = terms[found.term].to_numpy(float), np.log(found.odds_ratio.to_numpy())
+    slope = x.T @ (calls.core_topic.to_numpy() - 1 / (1 + np.exp(-x @ beta))) - 10 * beta * found.term.isin(hotels)
+    assert np.abs(slope).max() < 1e-7 and found.n.tolist() == np.count_nonzero(x, axis=0).tolist()
+    saved = logistic.load_model(spark, str(tmp_path / "out"))
+    assert saved.converged and len(saved.levels["hotel_id"]) == len(hotels.columns)
+
+
+def test_contributions_are_effects_less_their_training_means(spark, awkward_data, calls, tmp_path):
+    found = logistic.explain_new_calls(spark, awkward_data, str(tmp_path)).toPandas()
+    messages = run_sql(f"SELECT * FROM {with_predictors(CURRENT_MESSAGES)}", awkward_data).to_pandas()
+    scores = logistic.score_with_saved_model(spark, awkward_data, str(tmp_path)).dropna().toPandas()
+    scored, plain = messages.merge(scores).sort_values("call_id"), PlainLogistic(calls)
+    shifts = (plain.matrix(scored).astype(float) - plain.matrix(calls).mean()) * pd.Series(plain.estimates)
+    table = found.pivot(index="call_id", columns="predictor", values="contribution")
+    assert table.index.tolist() == scored.call_id.tolist() and len(found) == 7 * len(scored)
+    for name in SEVEN:
+        assert np.allclose(table[name], shifts.filter(regex=f"^{name}(=|$)").sum(axis=1), atol=1e-7)
+    [base] = found.base_log_odds.unique()
+    assert np.allclose(1 / (1 + np.exp(-base - table.sum(axis=1))), scored.probability)
 
 
 def test_a_saved_model_scores_null_and_unseen_levels_sensibly(spark, quarters):

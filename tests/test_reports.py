@@ -86,3 +86,32 @@ def test_cutoffs_are_chosen_on_test_saved_and_confirmed_on_validate(spark, mediu
 
     in_service = logistic.score_with_saved_model(spark, medium_data, str(tmp_path)).dropna().toPandas()
     assert (in_service.flagged == (in_service.probability >= saved["glm"].cutoff)).all()
+
+
+@pytest.mark.usefixtures("coalescing")
+def test_both_models_take_five_thousand_sources(spark, medium_data, tmp_path):
+    renamed = "SELECT * REPLACE ('source ' || row_number() OVER (ORDER BY call_id) % 5000 AS call_source) FROM calls"
+    data_dir = write_tables(tmp_path, calls=run_sql(renamed, medium_data))
+    calls = usable_frame(data_dir)
+    sources = logistic.fit_logistic(spark, data_dir).where("term LIKE 'call_source=%'").dropna()
+    assert sources.count() == calls.call_source.nunique() - 1 > 4_990
+    report = reports.model_report(spark, data_dir, trees=20, max_depth=4)
+    assert sum(row.n for row in report.collect()) == pytest.approx(0.3 * len(calls), abs=1)
+    assert forest.fit_forest(spark, data_dir, trees=20, max_depth=4).where("size(left_levels) > 1000").count()
+
+
+@pytest.mark.usefixtures("coalescing")
+def test_every_extra_column_that_is_known_in_time_becomes_a_predictor(spark, small_data, tmp_path):
+    found = reports.train_with_extra_columns(spark, small_data, str(tmp_path), trees=20, max_depth=4).toPandas()
+    hotels = run_sql("SELECT hotel_id, property_type FROM hotels WHERE property_type IS NOT NULL", small_data)
+    calls = usable_frame(small_data).merge(hotels.to_pandas()).assign(call_hour=lambda own: own.call_start_time.dt.hour)
+    scored, names = calls.merge(found), [*SEVEN, "property_type", "call_hour"]
+    assert len(scored) == len(calls) == len(found) and scored.votes.between(0, 20).all()
+    plain = PlainLogistic(scored[scored.split == "train"], names)
+    assert np.allclose(scored.probability, plain.probability(scored), atol=1e-4)
+
+    saved = forest.load_model(spark, str(tmp_path))
+    assert [predictor.name for predictor in saved.predictors] == names and saved.settings.predictors_per_split == 3
+    tested = scored[scored.split == "test"].groupby("core_topic")
+    expected = [(label, len(own), (own.probability > 0.6).sum(), (own.votes > 10).sum()) for label, own in tested]
+    assert rows_of(Outputs(spark, tmp_path).table("comparison").read()) == expected
