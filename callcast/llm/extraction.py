@@ -67,7 +67,7 @@ def _named_content(blocks: Sequence[Block], lines: Sequence[Line]) -> Block | No
     named = [
         *(articles if len(articles) == 1 else []),
         *(block for block in blocks if block.tag == "main" and block.stop > block.start),
-        *(block for block in headed if block.tag == "form" and 2 * (chars[block.stop] - chars[block.start]) > chars[-1]),
+        *(block for block in headed if block.tag == "form" and chars[block.stop] - chars[block.start] > chars[-1] / 2),
         None,
     ]
     for block in _ancestry(named[0]):

@@ -14,10 +14,11 @@ _GROUPS = """
 
 NEAR_DUPLICATES = f"""
     WITH RECURSIVE nodes AS (SELECT doc_id AS id, {_WORDS} AS words FROM documents),
+    placed AS (SELECT id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM nodes),
     shingles AS (
-        SELECT DISTINCT id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-               AS shingle
-        FROM nodes WHERE len(words) > 0
+        SELECT DISTINCT id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,
+                                      lead(word, 3) OVER onward, lead(word, 4) OVER onward) AS shingle
+        FROM placed WINDOW onward AS (PARTITION BY id ORDER BY place) QUALIFY place <= greatest(n - 4, 1)
     ),
     sized AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),
     links AS (
@@ -84,6 +85,7 @@ BASE_LICENCE_PHRASES = rf"""
     )
     SELECT doc_id, n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
            coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-    FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id)
+    FROM (SELECT doc_id, len(words) AS n_words FROM split)
+    LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id)
     GROUP BY doc_id, n_words
 """

@@ -62,7 +62,8 @@ def gram_counts(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     starts = np.flatnonzero(run_starts(keys))
     (owner, gram), counts = np.divmod(keys[starts], 2 * FEATURES), np.diff(starts, append=len(keys))
     inside = gram < FEATURES
-    return Ragged(gram[inside].astype(np.int32), np.searchsorted(owner[inside], np.arange(len(text) + 1))), counts[inside]
+    bounds = np.searchsorted(owner[inside], np.arange(len(text) + 1))
+    return Ragged(gram[inside].astype(np.int32), bounds), counts[inside]
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[Ragged, np.ndarray]:
@@ -117,7 +118,8 @@ def _inverse_frequencies(examples: DataFrame, total: int) -> np.ndarray:
         counts = np.bincount(gram_counts(chunk["text"])[0].values)
         return {"gram": np.flatnonzero(counts), "texts": counts[counts > 0]}
 
-    table = map_texts(examples.select("text"), frequencies, "gram long, texts long").groupBy("gram").sum("texts").toArrow()
+    per_chunk = map_texts(examples.select("text"), frequencies, "gram long, texts long")
+    table = per_chunk.groupBy("gram").sum("texts").toArrow()
     texts = np.bincount(table[0].to_numpy(), table[1].to_numpy(), FEATURES)
     return (1 + np.log((1 + total) / (1 + texts))).astype(np.float32)
 

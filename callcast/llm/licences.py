@@ -115,7 +115,8 @@ class LicenceScanner:
         for text, word, state, length, is_maximal in matches.tolist():
             for phrase in self.phrases_at[state]:
                 if (size := self.sizes[phrase]) <= length:
-                    findings[text].append(Finding(word - size + 1, word, self.labels[phrase], self.phrases[phrase], 1.0))
+                    finding = Finding(word - size + 1, word, self.labels[phrase], self.phrases[phrase], 1.0)
+                    findings[text].append(finding)
             if is_maximal:
                 runs[text].append((word, state, length))
         for text, own in runs.items():

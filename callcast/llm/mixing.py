@@ -106,8 +106,8 @@ def fit_domain_classifier(examples: DataFrame, domain_col: str, text_col: str =
     """
     named = examples.select(F.col(domain_col).cast("string").alias("domain"), F.col(text_col).alias("text"))
     words = _word_buckets(named.dropna().where(F.col("text").rlike(r"\S")), "domain")
-    counts = words.groupBy("domain", "bucket").agg(F.count("bucket").alias("words"), F.count_if("opening").alias("docs"))
-    counts = checkpoint(counts)
+    measures = F.count("bucket").alias("words"), F.count_if("opening").alias("docs")
+    counts = checkpoint(words.groupBy("domain", "bucket").agg(*measures))
     sizes = sorted(counts.groupBy("domain").agg(F.sum("words"), F.sum("docs")).collect()) or [(UNKNOWN_DOMAIN, 1, 1)]
     domains, domain_words, domain_docs = zip(*sizes, strict=True)
 

@@ -31,7 +31,9 @@ def read_columns(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFra
     return read_table(spark, data_dir, spec).select(*spec.required)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = toxicity.MAX_EXAMPLES) -> toxicity.ToxicityModel:
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = toxicity.MAX_EXAMPLES
+) -> toxicity.ToxicityModel:
     """Fit the toxicity model on at most ``max_examples`` of the documents that ``labels`` marks as toxic or not."""
     examples = labelled_sample(docs, labels.where("toxic IN (0, 1)"), "toxic", max_examples)
     return toxicity.fit_toxicity(examples, max_examples=max_examples)

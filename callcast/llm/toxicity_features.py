@@ -49,7 +49,8 @@ def _undisguised(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
 
 def _stems(words: Words) -> list[np.ndarray]:
     """For each of ``STEM_BYTES``, a hash of how each word begins. A shorter word stands for itself."""
-    return [np.where(words.sizes >= size, mix(words.heads & LOW_BYTES[size]), words.hashes.values) for size in STEM_BYTES]
+    whole = words.hashes.values
+    return [np.where(words.sizes >= size, mix(words.heads & LOW_BYTES[size]), whole) for size in STEM_BYTES]
 
 
 def terms(texts: pa.Array) -> Ragged:
@@ -107,4 +108,6 @@ def features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     for name, marks in of_words.items():
         table[name] = Ragged(marks, words.hashes.bounds).sums()
         table[f"{name}_density"] = table[name] / np.maximum(n_words, 1)
-    return table | {f"{name}_rate": Ragged(marks, plain.bounds).sums() / plain.lengths for name, marks in of_bytes.items()}
+    for name, marks in of_bytes.items():
+        table[f"{name}_rate"] = Ragged(marks, plain.bounds).sums() / plain.lengths
+    return table

@@ -58,7 +58,8 @@ def unigram_scores(docs: DataFrame, counts: DataFrame, max_common: int = MAX_COM
     rows = checkpoint(map_texts(docs.select(*KEY, "text"), look_up, schema))
     rare = rows.select(*KEY, F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy(*KEY).agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    once = rows.groupBy(*KEY, "n_tokens", "n_common").agg(F.max("common_logs").alias("logs"), F.count("*").alias("rows"))
+    measures = F.max("common_logs").alias("logs"), F.count("*").alias("rows")
+    once = rows.groupBy(*KEY, "n_tokens", "n_common").agg(*measures)
     logs_of_counts = F.col("logs") + F.zeroifnull("rare_logs") / F.col("rows")
     return null_safe_join(once, rare, KEY, "left").select(
         *KEY,

@@ -28,7 +28,8 @@ def test_a_sliding_fingerprint_is_the_majority_of_its_words(size):
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     stored = draw.integers(1 << 64, size=50, dtype=np.uint64)
-    queries = np.repeat(stored, 60) ^ np.packbits(draw.random((3_000, 64)) < draw.random((3_000, 1)) / 4).view(np.uint64)
+    flips = np.packbits(draw.random((3_000, 64)) < draw.random((3_000, 1)) / 4).view(np.uint64)
+    queries = np.repeat(stored, 60) ^ flips
     found = {pair for batch in HammingIndex(stored, radius).near(queries) for pair in zip(*batch, strict=True)}
     assert found == set(zip(*np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius), strict=True))
 
@@ -79,4 +80,5 @@ def test_odd_documents_against_odd_items_in_one_index_or_several(spark, odd_docu
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
-    assert drop_contaminated(documents(spark, ["a b"]), small_frame(spark, [], "item_id long, text string")).count() == 1
+    benchmark = small_frame(spark, [], "item_id long, text string")
+    assert drop_contaminated(documents(spark, ["a b"]), benchmark).count() == 1

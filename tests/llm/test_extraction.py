@@ -22,13 +22,13 @@ COMMENTS = f"<div><a href=u>reader</a><p>{REMARK}</p></div>" * 4
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f"<section>{COMMENTS}</section></main><aside><p>{REMARK}</p></aside><footer>{SMALL_PRINT}</footer>",
-    "named": f"<body class=has-sidebar><div id=cookieBar>{REMARK}</div><div class=post>{STORY}<div class=ad-slot>Buy</div>"
+    "named": f"<body class=has-sidebar><div id=cookieBar>{REMARK}</div><div class=post>{STORY}<p class=ad-slot>Buy</p>"
     f"<div id=comments>{COMMENTS}</div></div><form><p>{REMARK}</p><button>Send</button></form>",
     "unnamed": f"<div><div>{MENU}</div><div>{SMALL_PRINT}</div><div>{STORY}<div>{COMMENTS}</div></div>"
     f"<div>{MENU}<p>{SMALL_PRINT}</p></div></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}{SMALL_PRINT}<tr><td>{SMALL_PRINT}</table>",
     "flat": f"{MENU}{STORY}{MENU}<div>Imprint</div>",
-    "headline apart": f"<div>{MENU}</div><div><h1>A headline</h1></div><div>{BODY}</div><div><p>{SMALL_PRINT}</p></div>",
+    "headline apart": f"{MENU}<div><h1>A headline</h1></div><div>{BODY}</div><div><p>{SMALL_PRINT}</p></div>",
     "nested comments": f"<article><header><h1>A headline</h1><p>By someone</p></header>{BODY}{MENU}"
     f"<article><p>{REMARK}</p></article><footer>{SMALL_PRINT}</footer></article>",
     "form around all": f"<form>{MENU}<div class=sidebar-layout><div role=main>{STORY}</div></div></form>",
@@ -76,7 +76,9 @@ def test_odd_rows_each_get_a_text(odd_documents):
 
 def test_the_job_returns_each_article(spark, medium_data):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
+        markup = re.search("(?s)<article>(.*)</article>", page)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
     pages = rows_of(corpus_sql("FROM pages", medium_data))
-    assert rows_of(jobs.main_texts(spark, medium_data)) == [(n, url, article(p), len(article(p))) for n, url, p in pages]
+    expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
+    assert rows_of(jobs.main_texts(spark, medium_data)) == expected

@@ -38,7 +38,8 @@ def test_each_notice_is_told_from_those_like_it(spark):
 def test_runs_are_chained_across_edits_but_not_out_of_order_or_far_apart(spark):
     notice = prose(1, 40)
     first, second = " ".join(notice.split()[:20]), " ".join(notice.split()[20:])
-    texts = [f"a b {edited(notice, 10, 30)} c {notice}", f"{second} {first}", f"{first} {'gap ' * 13} {second}", first, second]
+    texts = [f"a b {edited(notice, 10, 30)} c {notice}", f"{second} {first}", f"{first} {'gap ' * 13} {second}"]
+    texts += [first, second]
     found = scans(documents(spark, texts), LicenceScanner({}, {"own": notice}))
     assert found[0].findings == [(2, 41, "own", None, pytest.approx(0.95)), (43, 82, "own", None, 1)]
     assert not any(scan.findings for scan in found[1:])
@@ -52,10 +53,12 @@ def test_odd_texts_are_scanned_whole(spark, odd_documents):
 
 
 def test_the_base_phrases_agree_with_sql(spark, small_data, tmp_path):
-    draw, pieces = random.Random(0), ["CC", "by", "cc-by", "all rights", "Reserved.", "general_public", "license", "nc", "é"]
+    draw = random.Random(0)
+    pieces = ["CC", "by", "cc-by", "all rights", "Reserved.", "general_public", "license", "nc", "é"]
     texts = [None, "", *(" ".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(300)), *NOTICES.values()]
     for data_dir in (small_data, write_corpus(tmp_path, [(n, text, "en") for n, text in enumerate(texts)])):
-        found, expected = jobs.licence_findings(spark, data_dir).toArrow(), corpus_sql(jobs_sql.BASE_LICENCE_PHRASES, data_dir)
+        found = jobs.licence_findings(spark, data_dir).toArrow()
+        expected = corpus_sql(jobs_sql.BASE_LICENCE_PHRASES, data_dir)
         assert_same_rows(found.select(expected.column_names), expected)
         for row in found.to_pylist():
             assert set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")}

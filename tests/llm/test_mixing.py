@@ -5,7 +5,7 @@ from callcast.llm import jobs, mixing
 from callcast.llm.mixing import Mixture, draw_mixture, fit_domain_classifier, fit_rates, plan_mixture
 from callcast.runtime import small_frame
 from tests.llm.corpus import documents, prose
-from tests.support import physical_plan, rows_of
+from tests.support import measured, rows_of
 
 CODE = ("if", "()", "x", "==", "{}")
 
@@ -19,7 +19,8 @@ def classifier(spark):
 
 def test_a_text_of_two_domains_belongs_to_both_in_part(spark, classifier):
     docs = documents(spark, [prose(1, 50), prose(1, 50, CODE), f"{prose(1, 3)} {prose(1, 4, CODE)}"])
-    code = [row.posteriors["code"] for row in plan_mixture(docs, classifier, Mixture(max_steps=0)).sort("doc_id").collect()]
+    planned = plan_mixture(docs, classifier, Mixture(max_steps=0))
+    code = [row.posteriors["code"] for row in planned.sort("doc_id").collect()]
     assert classifier.domains == ("code", "prose") and code[0] < 0.01 and code[1] > 0.99 and 0.1 < code[2] < 0.9
 
 
@@ -40,9 +41,9 @@ def test_rates_equal_a_plain_projected_gradient_descent(spark, monkeypatch, shar
 
 
 def test_the_job_meets_its_targets_without_python(spark, medium_data):
-    planned = jobs.mixture_rates(spark, medium_data)
-    assert "Python" not in physical_plan(planned) and "Arrow" not in physical_plan(planned)
-    rows = planned.collect()
+    with measured(spark) as work:
+        rows = jobs.mixture_rates(spark, medium_data).collect()
+    assert not [node for node in ("Python", "Arrow", "Pandas") if node in work.plans]
     total = sum(row.n_tokens for row in rows)
     for domain, share in {"en": 0.48, "de": 0.16, "es": 0.16, "fr": 0.16, "low_quality": 0.04}.items():
         tokens = np.array([row.n_tokens * row.posteriors[domain] for row in rows]) / total

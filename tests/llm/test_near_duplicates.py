@@ -13,6 +13,7 @@ from callcast.llm.components import connected_components
 from callcast.llm.embeddings import StableHashing, embedding_groups
 from callcast.llm.jaccard import drop_near_duplicates, jaccard_groups
 from callcast.llm.part_enum import PartEnum
+from callcast.operators import joins
 from callcast.runtime import small_frame
 from tests.llm.corpus import LONG_TEXT, corpus_sql, documents, edited, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, rows_of
@@ -49,8 +50,9 @@ def test_the_join_agrees_with_sql(spark, medium_data):
 
 def test_large_groups_chains_and_boilerplate_are_linked_exactly_across_many_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
     draw, base, drifting = random.Random(1), prose(1, 120), prose(2, 400).split()
-    texts = [edited(base, *draw.sample(range(120), draw.randint(1, 3))) for _ in range(200)] + [prose(3, 30)] * 1_200
+    texts = [edited(base, *draw.sample(range(120), draw.randint(1, 3))) for _ in range(200)] + [prose(3, 30)] * 150
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{prose(4, 60)} {prose(seed, draw.randint(1, 30))}" for seed in range(100, 200)]
     texts += [None, "", "Two words", "two\tWORDS ", "two words more", "a b c d e f g h i", "a b c d e f g h"]
@@ -114,4 +116,4 @@ def test_vectors_with_null_or_repeated_ids_and_clashing_columns(spark):
     rows = [(None, [1e300, 0.0]), (4, [2.0, 0.1]), (4, [2.0, 0.1]), (4, [0.0, 1.0]), (None, None)]
     vectors = with_clashing_columns(small_frame(spark, rows, "vec_id long, embedding array<double>"))
     found = embedding_groups(vectors.withColumn("payload", F.lit(1)))
-    assert rows_of(found) == [(4, 0, 4, True), (4, 2, 4, True), (4, 2, 4, True), (None, 0, None, True), (None, 2, 4, False)]
+    assert rows_of(found) == [(4, 0, 4, True), *[(4, 2, 4, True)] * 2, (None, 0, None, True), (None, 2, 4, False)]

@@ -1,10 +1,11 @@
 import pytest
 
 import corpus_pipeline
+from callcast import cli
 from callcast.llm import jobs
 from callcast.llm.tables import DOCUMENTS, read_columns
 from tests.llm.corpus import ODD_ROWS, edited, insulting, prose, with_clashing_columns, write_corpus
-from tests.support import physical_plan, rows_of
+from tests.support import SLOW_PLANS, measured, rows_of
 
 pytestmark = pytest.mark.usefixtures("coalescing")
 
@@ -14,19 +15,7 @@ CLEAN = [(number, prose(number, 64), "en" if number % 4 else "de") for number in
 TOXIC = [(number, insulting(number), "en") for number in range(300, 360)]
 LABELS = [(number, 1, int(number >= 300)) for number in range(100, 350)]
 
-JOBS = [
-    jobs.language_model_scores,
-    jobs.deduplicated_lines,
-    jobs.licence_findings,
-    jobs.benchmark_leaks,
-    jobs.mixture_rates,
-    jobs.embedding_duplicates,
-    jobs.near_duplicates,
-    jobs.toxicity_scores,
-    jobs.main_texts,
-    jobs.predicted_languages,
-    corpus_pipeline.run,
-]
+JOBS = [*cli.jobs([jobs]).values(), corpus_pipeline.run]
 
 
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -65,6 +54,6 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stag
 
 @pytest.mark.parametrize("job", JOBS)
 def test_a_job_takes_empty_tables_and_plans_no_cross_join(spark, tmp_path, job):
-    result = job(spark, write_corpus(tmp_path))
-    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if slow in physical_plan(result)]
-    assert result.collect() == []
+    with measured(spark) as work:
+        assert job(spark, write_corpus(tmp_path)).collect() == []
+    assert work.plans and not [slow for slow in SLOW_PLANS if slow in work.plans]

@@ -38,7 +38,7 @@ def test_shingle_sets_overlap_as_the_shingles_do(texts):
 
 
 def test_chunks_cover_all_rows_and_only_a_single_row_may_exceed_the_limit():
-    assert [(rows.start, rows.stop) for rows in chunks(np.array([4, 6, 30, 1, 9, 1]), 10)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert list(chunks(np.array([4, 6, 30, 1, 9, 1]), 10)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 def test_broken_utf8_reaches_a_task_repaired(spark):

@@ -46,7 +46,8 @@ def test_unknown_insults_are_learned_but_not_the_words_of_a_text_that_is_copied(
     rows = [(prose(seed, 64), 0) for seed in range(300)] + [(insulting(seed), 1) for seed in range(300, 380)]
     rows += [(f"{prose(999, 60)} zuxwad zuxwad", 1)] * 200 + [(None, 1), ("no label", None), ("stray label", 7)]
     model = fit_toxicity(examples(spark, rows), max_examples=350)
-    new = documents(spark, [insulting(1_000), insulting(1_001).replace("grob", "GR0B"), prose(1_002, 64), prose(999, 60)])
+    toxic = [insulting(1_000), insulting(1_001).replace("grob", "GR0B")]
+    new = documents(spark, [*toxic, prose(1_002, 64), prose(999, 60)])
     scores = [score for _, score in rows_of(new.select("doc_id", model.score("text").alias("score")))]
     assert min(scores[:2]) > THRESHOLD and max(scores[2:]) < 0.1
 
