@@ -22,7 +22,9 @@ _SECONDS_FROM_YEAR_1_TO_1970 = 62_135_596_800
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 PLAIN_TIME_TEXT = rf"\A{_DATE}( {_MINUTE}:[0-5][0-9])?\z"
-ISO_TIME_TEXT = rf"\A{_DATE}([ T]{_MINUTE}(:[0-5][0-9](\.[0-9]+)?)?)?\z"
+_ISO_TIME = rf"[ T]{_MINUTE}(:[0-5][0-9](\.[0-9]+)?)?"
+ISO_TIME_TEXT = rf"\A{_DATE}({_ISO_TIME})?\z"
+_ISO_INSTANT_TEXT = rf"\A{_DATE}{_ISO_TIME}(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)\z"
 
 
 def _after_1970(amount: Column, unit: str) -> Column:
@@ -34,10 +36,16 @@ def parse_wall_clock(text: Column, pattern: str = PLAIN_TIME_TEXT) -> Column:
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 
-def as_wall_clock(value: Column, data_type: DataType) -> Column:
-    """A stored time as a wall clock. Text is read as ISO, and a zoned timestamp as it shows in UTC."""
+def as_wall_clock(value: Column, data_type: DataType, zone: str | Column = "UTC") -> Column:
+    """A stored time as a wall clock. A zoned timestamp is read as it shows in UTC.
+
+    Text is read as ISO, and is null if it is not. Text with an offset gives what clocks in ``zone`` then show.
+    """
     if isinstance(data_type, StringType):
-        return parse_wall_clock(value, ISO_TIME_TEXT)
+        # Spark reads an offset only after seconds.
+        instant = F.regexp_replace(value, r"\A(.{16})([Z+-])", "$1:00$2").try_cast("timestamp_ltz")
+        shown = as_wall_clock(F.from_utc_timestamp(instant, zone), TimestampType())
+        return F.coalesce(parse_wall_clock(value, ISO_TIME_TEXT), F.when(value.rlike(_ISO_INSTANT_TEXT), shown))
     if isinstance(data_type, TimestampType):
         return _after_1970(F.unix_micros(value), "MICROSECOND")
     return value.cast("timestamp_ntz")
