@@ -8,7 +8,6 @@ as it was before a write or after it, also on object stores. A table takes one w
 from __future__ import annotations
 
 import json
-import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import islice
@@ -137,6 +136,13 @@ def _is_compaction(label: str) -> bool:
     return label == SNAPSHOT or label.startswith(MERGED_FROM)
 
 
+def _oldest_held(version: Version) -> int:
+    """The number of the oldest version whose rows this one holds, so that no version from there on is needed."""
+    if version.label.startswith(MERGED_FROM):
+        return int(version.label.removeprefix(MERGED_FROM))
+    return version.number
+
+
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the rows changed since, each in order of the key.
 
@@ -154,14 +160,12 @@ class KeyedTable:
 
     def _in_use(self) -> list[Version]:
         """The changes, newest first, and then the snapshot if there is one."""
-        in_use, merged_from = [], math.inf
+        in_use = []
         for version in self.table.newest_first():
-            if version.number < merged_from:
+            if not in_use or version.number < _oldest_held(in_use[-1]):
                 in_use.append(version)
-                if version.label == SNAPSHOT:
-                    break
-                if version.label.startswith(MERGED_FROM):
-                    merged_from = int(version.label.removeprefix(MERGED_FROM))
+            if version.label == SNAPSHOT:
+                break
         return in_use
 
     def has(self, label: str) -> bool:
@@ -195,7 +199,8 @@ class KeyedTable:
         while taken < len(sizes) and sizes[taken] <= 2 * sum(sizes[:taken]):
             taken += 1
         if taken < len(sizes):
-            self._write(self._current(in_use[:taken], self.table.load), f"{MERGED_FROM}{in_use[taken - 1].number}")
+            label = f"{MERGED_FROM}{_oldest_held(in_use[taken - 1])}"
+            self._write(self._current(in_use[:taken], self.table.load), label)
         else:
             self._write(self._undeleted(self._current(in_use, self.table.load)), SNAPSHOT)
 
@@ -213,14 +218,14 @@ class KeyedTable:
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``within``, only those whose first key, an integer, is in its column of that name."""
-        load, key = self.table.load, self.keys[0]
-        if within is not None:
+        load, key, in_use = self.table.load, self.keys[0], self._in_use()
+        if in_use and within is not None:
             wanted, nearby = broadcast_if_small(within.select(key)), covering_ranges(within, key)
 
             def load(versions: Sequence[Version]) -> DataFrame:
                 return self.table.load(versions).where(nearby).join(wanted, key, "left_semi")
 
-        rows = self._undeleted(self._current(self._in_use(), load))
+        rows = self._undeleted(self._current(in_use, load))
         return rows.drop(self.deleted) if self.deleted else rows
 
 
