@@ -91,14 +91,18 @@ class Ragged:
         places = np.flatnonzero(keep)
         return Ragged(self.values[places], np.searchsorted(places, self.bounds))
 
-    def distinct(self) -> Ragged:
-        """Each row's distinct values, in rising order."""
+    def counted(self) -> tuple[Ragged, np.ndarray]:
+        """Each row's distinct values, in rising order, and how often each occurs in it."""
         values = self.values.copy()
         for start, stop in zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist(), strict=True):
             values[start:stop].sort()
         first = run_starts(values)
         first[self.bounds[:-1][self.lengths > 0]] = True
-        return Ragged(values, self.bounds).where(first)
+        places = np.flatnonzero(first)
+        return Ragged(values[places], np.searchsorted(places, self.bounds)), np.diff(places, append=len(values))
+
+    def distinct(self) -> Ragged:
+        return self.counted()[0]
 
     def sums(self) -> np.ndarray:
         """Each row's sum, which for truth values is a count."""

@@ -27,8 +27,9 @@ MAX_EXAMPLES = 20_000
 MAX_TERMS = 100_000
 FOLDS = 5
 THRESHOLD = 0.7
-# A term is taken to occur in this many clean examples besides those counted, so that a rare one stays weak.
-DOUBT = 2
+# One example counts for at most so many uses of a term, and each term is given some clean uses that were never seen.
+# So a term needs several examples to become strong.
+MAX_USES, DOUBT = 8, 6
 
 
 @dataclass(frozen=True)
@@ -59,18 +60,18 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
     """The lexicon of the examples outside each fold, and last that of all examples."""
 
     def term_rows(chunk: pa.RecordBatch) -> dict:
-        found = terms(chunk["text"])
-        owners = chunk.select(["fold", "label"]).take(found.owners)
-        return {"term": found.values.view(np.int64), "fold": owners["fold"], "label": owners["label"]}
+        found, counts = terms(chunk["text"])
+        owners, uses = chunk.select(["fold", "label"]).take(found.owners), np.minimum(counts, MAX_USES)
+        return {"term": found.values.view(np.int64), "uses": uses, "fold": owners["fold"], "label": owners["label"]}
 
     base_rate = examples.agg(F.zeroifnull(F.sum("label")) / (F.count("*") + DOUBT)).first()[0]
 
     def strength(without_fold: int) -> Column:
-        counted = F.col("fold") != without_fold
-        toxic_share = F.count_if(counted & (F.col("label") == 1)) / (F.count_if(counted) + DOUBT)
+        uses = F.when(F.col("fold") != without_fold, F.col("uses")).otherwise(0)
+        toxic_share = F.sum(uses * F.col("label")) / (F.sum(uses) + DOUBT)
         return (toxic_share - base_rate) / (1 - base_rate)
 
-    counted = map_texts(examples, term_rows, "term long, fold int, label int").groupBy("term")
+    counted = map_texts(examples, term_rows, "term long, uses long, fold int, label int").groupBy("term")
     counted = counted.agg(F.sum("label").alias("toxic"), F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
     best = F.array_max("strengths")
     strong = counted.where((F.col("toxic") > 1) & (best >= STRENGTHS[0])).orderBy(best.desc(), "term")

@@ -27,7 +27,7 @@ SECOND_PERSON = (
 DISGUISES, DISGUISED = b"013457@$!", b"oieastasi"
 
 STEM_BYTES = (5, 6, 7)
-STRENGTHS = (0.3, 0.55, 0.8)
+STRENGTHS = (0.3, 0.45, 0.6, 0.8)
 NEARBY_WORDS = 3
 
 _PLAIN = np.frombuffer(bytes.maketrans(DISGUISES, DISGUISED), np.uint8)
@@ -53,11 +53,12 @@ def _stems(words: Words) -> list[np.ndarray]:
     return [np.where(words.sizes >= size, mix(words.heads & LOW_BYTES[size]), whole) for size in STEM_BYTES]
 
 
-def terms(texts: pa.Array) -> Ragged:
-    """Each text's distinct words and stems, as hashes. Stems carry what is learned over to other forms of a word."""
+def terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct words and stems, as hashes, and their counts. A stem covers a word's other forms."""
     words = Words.of_bytes(_undisguised(texts)[0], alphanumeric)
     table = np.stack([words.hashes.values, *_stems(words)], axis=1)
-    return Ragged(table.ravel(), table.shape[1] * words.hashes.bounds).distinct()
+    long_enough = words.sizes[:, None] >= [0, *STEM_BYTES]
+    return Ragged(table.ravel(), table.shape[1] * words.hashes.bounds).where(long_enough.ravel()).counted()
 
 
 @dataclass(frozen=True)

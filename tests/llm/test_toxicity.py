@@ -66,7 +66,7 @@ def test_held_out_documents_are_ranked_well_and_their_labels_change_nothing(spar
     labelled = corpus_sql("FROM labels", medium_data).to_pandas().merge(scored)
     test = labelled[labelled.held_out]
     assert len(scored) == 1_000 and (scored.predicted == (scored.score >= 0.7)).all()
-    assert brute_force_auc(test.score, test.toxic) > 0.85 and test[test.predicted == 1].toxic.mean() > 0.9
+    assert brute_force_auc(test.score, test.toxic) > 0.9 and test[test.predicted == 1].toxic.mean() > 0.9
 
     flipped = zip(labelled.doc_id, labelled.quality, labelled.toxic.mask(labelled.held_out, 1 - labelled.toxic))
     docs = rows_of(corpus_sql("SELECT doc_id, text, 'xx' FROM documents", medium_data))
