@@ -6,38 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.operators.joins import lookup_join
-from callcast.runtime import checkpoint
+from callcast.runtime import stored
 
 
 def _ordered(one: Column | str, other: Column | str) -> list[Column]:
     return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """Move every edge towards the smallest node of its component, and say whether it ``moved``.
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``parent``: its smallest neighbour, if that is smaller than itself. Also its number of ``edges``."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg(F.nullif(F.min("low"), F.col("node")).alias("parent"), F.count("*").alias("edges"))
 
-    A node's parent is its smallest neighbour, if that is smaller than itself. The edge to a parent moves on to the
-    grandparent, and any other edge moves to the parents of its two ends. Paths halve, and no edge is added.
+
+def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """Move every edge towards the smallest node of its component.
+
+    The edge to a parent moves on to the grandparent, and any other edge moves to the parents of its two ends. Paths
+    halve, and no edge is added.
     """
-    parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     # Stars grow around their smallest node, so it is the low end that may be hot.
-    ends = lookup_join(edges.select("high", "low"), parents.toDF("low", "low_parent"), ["low"]).join(parents, "high")
-    to_parent = F.col("low") == F.col("parent")
-    moved = ends.select(
-        *_ordered(F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")),
-        (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
-    )
-    return moved.where("high != low").groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    ends = lookup_join(edges, parents.toDF("low", "low_parent"), ["low"]).join(parents.toDF("high", "parent"), "high")
+    moved = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent"))
+    return ends.select(*_ordered(moved, F.coalesce("low_parent", "low"))).where("high != low").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two columns of nodes, each ``node`` with the smallest one that it can reach, its ``root``.
+    """For a stored table of two columns of nodes, each ``node`` with the smallest one that it reaches, its ``root``.
 
-    Roots themselves get no row. The number of rounds grows with the logarithm of the longest path, and each round
-    is checkpointed.
+    Roots themselves get no row. Edges are contracted until every component is a star. The number of rounds grows
+    with the logarithm of the longest path, and each round is written to the shared folder.
     """
     edges = edges.select(*_ordered(*edges.columns)).where("high != low")
     while True:
-        edges = checkpoint(_contract(edges))
-        if not edges.where("moved").count():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        children = stored(_nodes(edges).dropna())
+        if children.where("edges > 1").isEmpty():
+            return children.select("node", F.col("parent").alias("root"))
+        edges = stored(_contract(edges, children.drop("edges")))

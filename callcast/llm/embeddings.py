@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callcast.llm.arrays import Ragged, mix
 from callcast.llm.linking import count_copies, find_links, label_groups
 from callcast.llm.rows import KEY
-from callcast.runtime import checkpoint
+from callcast.runtime import stored
 
 # A step is this many times the greatest distance that links.
 STEP_IN_RADII = 4
@@ -48,7 +48,8 @@ class StableHashing:
         step = STEP_IN_RADII * radius
         near, unrelated = collision_probability(radius, step), collision_probability(math.sqrt(2), step)
         projections = math.ceil(math.log(4 * max(vectors, 1)) / -math.log(min(unrelated, 0.5)))
-        return cls(threshold, step, projections, math.ceil(math.log1p(-recall) / math.log1p(-(near**projections))), seed)
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))
+        return cls(threshold, step, projections, tables, seed)
 
     def decode(self, payloads: pa.Array) -> Ragged:
         """Unit vectors in double precision. Dividing by the largest component first keeps the squares finite."""
@@ -116,12 +117,12 @@ def embedding_groups(
         F.xxhash64(group, F.size(vector)).alias("scope"),
         vector.alias("payload"),
     )
-    described = checkpoint(described)
+    described = stored(described)
     copies = count_copies(described, "scope")
     largest_scope = copies.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
 
     items = described.select("item", "payload").dropna().dropDuplicates(["item"]).join(copies.drop("first"), "item")
-    items = checkpoint(items.withColumn("bytes", 8 * F.size("payload")))
+    items = stored(items.withColumn("bytes", 8 * F.size("payload")))
     links = find_links(items, StableHashing.tuned(threshold, recall, largest_scope, seed))
     groups = label_groups(described.select(*KEY, "item"), copies, links)
     return groups.select(F.col("id").alias(id_col), "n_links", "component_id", "kept")

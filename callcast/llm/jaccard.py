@@ -20,7 +20,7 @@ from callcast.llm.part_enum import PartEnum
 from callcast.llm.rows import KEY, key_schema, keyed, unpacked
 from callcast.llm.text import map_texts
 from callcast.operators.joins import broadcast_if_small, null_safe_join
-from callcast.runtime import checkpoint
+from callcast.runtime import stored
 
 _SEVERAL_OWNERS = 0
 
@@ -63,21 +63,21 @@ def _without_loners(items: DataFrame, texts: DataFrame, method: PartEnum, reach:
     private = owners.where("item = last").groupBy("item").agg(F.count("*").alias("private"))
     shared, whole = method.threshold.as_integer_ratio()
     in_reach = whole * (F.col("n_shingles") - F.zeroifnull("private")) >= shared * F.col("n_shingles")
-    return checkpoint(items.join(private, "item", "left").where(in_reach).drop("private"))
+    return stored(items.join(private, "item", "left").where(in_reach).drop("private"))
 
 
 def _groups(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
     method = PartEnum(Fraction(threshold).limit_denominator(10_000), shingle_words)
-    rows = checkpoint(_describe(docs, method))
+    rows = stored(_describe(docs, method))
     copies = count_copies(rows, "n_shingles")
 
     # Part of the hashes is enough to clear a text that is mostly its own. The rest are then judged by all.
     suspects = _without_loners(copies, docs, method, reach=1.5 * (1 - threshold))
     firsts = broadcast_if_small(suspects.select("first.id", "first.digest", "item", "copies"))
     texts = null_safe_join(docs, firsts, KEY, "inner").select("item", "copies", "text")
-    texts = checkpoint(texts.dropDuplicates(["item"]))
+    texts = stored(texts.dropDuplicates(["item"]))
     suspects = broadcast_if_small(_without_loners(suspects, texts, method, reach=1).select("item"))
 
     items = texts.join(suspects, "item", "left_semi").withColumnRenamed("text", "payload")

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.llm.arrays import Ragged, bounds_of, chunks
+from callcast.llm.arrays import Ragged, bounds_of, chunks, run_starts
 from callcast.llm.components import connected_components
 from callcast.llm.rows import KEY
 from callcast.operators.joins import lookup_join
-from callcast.runtime import checkpoint
+from callcast.runtime import stored
 
 BLOCK_BYTES = 1 << 21
 BLOCK_ITEMS = 512
@@ -60,51 +60,57 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def _hash_rows(chunk: pa.RecordBatch, name: str, hashes: Ragged) -> pa.RecordBatch:
-    """A row per hash with the ``name`` and weight of its owner. Hashes of different scopes are made to differ."""
-    owners = chunk.select([name, "weight", "scope"]).take(hashes.owners)
-    scoped = hashes.values.view(np.int64) ^ owners["scope"].to_numpy()
-    return pa.record_batch({name: owners[name], "weight": owners["weight"], "hash": scoped})
+def _scoped(hashes: Ragged, scopes: pa.Array) -> pa.Array:
+    """Rows of hashes as Arrow lists, made to differ between scopes."""
+    return pa.ListArray.from_arrays(hashes.bounds, hashes.values.view(np.int64) ^ scopes.to_numpy()[hashes.owners])
 
 
-def _landmark_rows(similarity: Similarity, items: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _landmarks(similarity: Similarity, items: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunked(items):
-        yield _hash_rows(chunk, "item", similarity.landmarks(similarity.decode(chunk["payload"]), LANDMARKS))
+        landmarks = similarity.landmarks(similarity.decode(chunk["payload"]), LANDMARKS)
+        yield pa.record_batch({"item": chunk["item"], "landmarks": _scoped(landmarks, chunk["scope"])})
 
 
-def _signature_rows(similarity: Similarity, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunked(blocks):
-        members = chunk["members"]
-        per_item = similarity.signatures(similarity.decode(members.flatten().field("payload")))
-        per_block = Ragged(per_item.values, per_item.bounds[bounds_of(members.value_lengths().to_numpy())])
-        yield _hash_rows(chunk, "block", per_block.distinct())
+def _blocks(similarity: Similarity, items_by_home: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block for each home in each chunk, named after its first item."""
+    for chunk in _chunked(items_by_home):
+        starts = np.flatnonzero(run_starts(chunk["home"].to_numpy()))
+        bounds, per_item = np.append(starts, len(chunk)), similarity.signatures(similarity.decode(chunk["payload"]))
+        per_block = Ragged(per_item.values, per_item.bounds[bounds]).distinct()
+        blocks = {
+            "block": chunk["item"].take(starts),
+            "weight": np.add.reduceat(chunk["weight"].to_numpy(), starts),
+            "members": pa.ListArray.from_arrays(bounds, chunk.select(["item", "copies", "payload"]).to_struct_array()),
+            "signatures": _scoped(per_block, chunk["scope"].take(starts)),
+        }
+        yield pa.record_batch(blocks)
 
 
 def _pack(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Blocks of about ``BLOCK_ITEMS`` items and ``BLOCK_BYTES`` at most.
+    """Blocks of at most ``BLOCK_ITEMS`` items and ``BLOCK_BYTES``, unless one item is larger, with their signatures.
 
-    An item's home is the smallest item with which it shares a crowded landmark. A home that is too large for one
-    block is split by hash.
+    An item's home is the smallest item with which it shares a crowded landmark. Blocks are cut from the items in
+    order of their homes, so a home of any size is spread over blocks and tasks.
     """
-    items = items.withColumn("weight", F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_ITEMS)).cast("long"))
-    marks = items.select("item", "weight", "scope", "payload")
-    marks = checkpoint(marks.mapInArrow(partial(_landmark_rows, similarity), "item long, weight long, hash long"))
-    crowds = marks.groupBy("hash").agg(F.min("item").alias("head"), F.count("*").alias("size"))
-    marks = lookup_join(marks, crowds.where(F.col("size") >= similarity.crowd), ["hash"])
-    homes = checkpoint(marks.groupBy("item", "weight").agg(F.min(F.coalesce("head", "item")).alias("home")))
-    pieces = homes.groupBy("home").agg(F.ceil(F.sum("weight") / BLOCK_BYTES).alias("pieces"))
-    block = F.xxhash64("home", F.pmod("item", "pieces")).alias("block")
-    placed = items.join(lookup_join(homes, pieces, ["home"]).select("item", block), "item")
-    members = F.collect_list(F.struct("item", "copies", "payload")).alias("members")
-    return placed.groupBy("block", "scope").agg(F.sum("weight").alias("weight"), members)
-
-
-def _meetings(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    weight = F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_ITEMS)).cast("long").alias("weight")
+    items = items.select("item", "scope", "copies", "payload", weight)
+    marks = stored(items.mapInArrow(partial(_landmarks, similarity), "item long, landmarks array<long>"))
+    marks = marks.select("item", F.explode("landmarks").alias("landmark"))
+    crowds = marks.groupBy("landmark").agg(F.min("item").alias("head"), F.count("*").alias("size"))
+    marks = lookup_join(marks, stored(crowds.where(F.col("size") >= similarity.crowd)), ["landmark"])
+    homes = marks.groupBy("item").agg(F.min(F.coalesce("head", "item")).alias("home"))
+    in_order = items.join(homes, "item").sort("home", "item")
+    member = f"struct<item: long, copies: long, payload: {items.schema['payload'].dataType.simpleString()}>"
+    schema = f"block long, weight long, members array<{member}>, signatures array<long>"
+    return in_order.mapInArrow(partial(_blocks, similarity), schema)
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
     """Every block as a ``host``, followed by the lighter blocks that share a signature with it."""
-    signed = blocks.mapInArrow(partial(_signature_rows, similarity), "block long, weight long, hash long")
-    hosts = signed.toDF("host", "host_weight", "hash")
-    pairs = signed.join(hosts, "hash").where("weight < host_weight OR weight = host_weight AND block < host")
-    guests = blocks.join(pairs.select("block", "host").distinct(), "block")
+    signed = blocks.select("block", "weight", F.explode("signatures").alias("signature"))
+    pairs = signed.join(signed.toDF("host", "host_weight", "signature"), "signature")
+    pairs = pairs.where("weight < host_weight OR weight = host_weight AND block < host").select("block", "host")
+    guests = blocks.join(pairs.distinct(), "block")
     meetings = blocks.withColumn("host", F.col("block")).unionByName(guests).repartition("host")
     is_guest = (F.col("block") != F.col("host")).alias("is_guest")
     return meetings.select("host", is_guest, "weight", "members").sortWithinPartitions("host", "is_guest")
@@ -156,9 +162,9 @@ def _precedence() -> Column:
 
 
 def count_copies(rows: DataFrame, *facts: str) -> DataFrame:
-    """Each ``item`` among ``rows``, with some ``facts`` about it, its number of ``copies`` and the ``first`` one's key."""
+    """Each ``item`` among ``rows``, with ``facts`` about it, its number of ``copies`` and the ``first`` one's key."""
     named = rows.where(F.col("item").isNotNull()).groupBy("item", *facts)
-    return checkpoint(named.agg(F.count("*").alias("copies"), F.min(_precedence()).alias("first")))
+    return stored(named.agg(F.count("*").alias("copies"), F.min(_precedence()).alias("first")))
 
 
 def find_links(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -167,19 +173,22 @@ def find_links(items: DataFrame, similarity: Similarity) -> DataFrame:
     Only items of the same scope can link. The result has a row per comparison in which an ``item`` found ``links``,
     with the smallest item that it ``reaches`` there.
     """
-    meetings = _meetings(checkpoint(_pack(items, similarity)), similarity)
-    return checkpoint(meetings.mapInArrow(partial(_compare, similarity), "item long, reaches long, links long"))
+    meetings = _meetings(stored(_pack(items, similarity)))
+    return stored(meetings.mapInArrow(partial(_compare, similarity), "item long, reaches long, links long"))
 
 
 def label_groups(rows: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept`` to ``rows``. A row without an item is a group of its own."""
     roots = connected_components(links.select("item", "reaches")).withColumnRenamed("node", "item")
-    items = copies.join(links.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
-    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    items = items.join(roots, "item", "left").select("item", "first", n_links, F.coalesce("root", "item").alias("root"))
-    items = checkpoint(items.where("n_links > 0"))
-    leaders = items.groupBy("root").agg(F.min("first").alias("leader"))
-    grouped = lookup_join(items, leaders, ["root"]).select("item", "n_links", "leader")
+    facts = copies.unionByName(links, allowMissingColumns=True).unionByName(roots, allowMissingColumns=True)
+    items = facts.groupBy("item").agg(
+        F.min("first").alias("first"),
+        (F.sum(F.coalesce("copies", "links")) - 1).alias("n_links"),
+        F.coalesce(F.min("root"), "item").alias("root"),
+    )
+    items = stored(items.where("n_links > 0"))
+    leaders = stored(items.groupBy("root").agg(F.min("first").alias("leader")))
+    grouped = stored(lookup_join(items, leaders, ["root"]).select("item", "n_links", "leader"))
     leader = F.coalesce("leader", _precedence())
     results = {"n_links": F.zeroifnull("n_links"), "component_id": leader["id"], "kept": leader == _precedence()}
     return lookup_join(rows, grouped, ["item"]).withColumns(results).drop("leader")
