@@ -12,13 +12,26 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Scores are clipped to this size instead of being shifted by their maximum, which would take another pass.
-_LARGEST_SCORE = 30.0
+_BITS_PER_NAT = 1 / math.log(2)
+_LARGEST_EXPONENT = 40.0
+
+
+def _power_of_two(exponents: np.ndarray) -> np.ndarray:
+    """In place. Rare extremes are clipped, which is much cheaper than shifting every row by its maximum."""
+    if max(exponents.max(), -exponents.min()) > _LARGEST_EXPONENT:
+        exponents.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents)
+    return np.exp2(exponents, out=exponents)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of the last axes, summed over windows and positions. Many small products are fastest."""
+    left, right = (values.reshape(values.shape[1], -1, values.shape[2]) for values in (left, right))
+    return (left.mT @ right).sum(axis=0)
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of a network. The defaults let one core train on over a million tokens a second."""
+    """The sizes of a network. With the defaults, one core trains on about a million tokens a second."""
 
     inputs: int = 1024
     classes: int = 96
@@ -37,9 +50,9 @@ class Architecture:
             "embedding": (self.inputs, self.width),
             "query": (self.width, self.width),
             "distance": (self.window,),
-            "own": (self.hidden, self.width),
-            "gathered": (self.hidden, self.width),
-            "output": (self.classes, self.hidden),
+            "own": (self.width, self.hidden),
+            "gathered": (self.width, self.hidden),
+            "output": (self.hidden, self.classes),
         }
 
     def unpack(self, parameters: np.ndarray) -> dict[str, np.ndarray]:
@@ -54,7 +67,7 @@ class Architecture:
         named = self.unpack(parameters)
         named["distance"][:] = -np.log1p(np.abs(np.arange(self.window) - 1))
         named["output"] *= 0.1
-        named["output"][:, 0] = np.log(class_shares)
+        named["output"][0] = np.log(class_shares)
         return parameters
 
 
@@ -69,55 +82,59 @@ class Network:
         self._distances, self._visible = np.maximum(distances, 0), (distances >= 0).astype(parameters.dtype)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        named, (windows, size), width = self._named, inputs.shape, self.architecture.width
+        """The network's values. Neither softmax is normalised, as it is cheaper to divide what is derived from it."""
+        named = self._named
         tokens = named["embedding"].take(inputs, axis=0)
-        keys = tokens.transpose(0, 2, 1).copy()
-        own = tokens[:, self.architecture.overlap :].reshape(-1, width)
-        queries = (own @ named["query"]).reshape(windows, -1, width)
-
-        attention = queries @ keys
-        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
+        keys, own = tokens.mT.copy(), tokens[:, self.architecture.overlap :].copy()
+        queries = own @ (_BITS_PER_NAT * named["query"])
+        attention = _power_of_two(queries @ keys)
         attention *= np.exp(named["distance"])[self._distances] * self._visible
-        attention /= (attention.reshape(-1, size) @ np.ones(size, tokens.dtype)).reshape(windows, -1, 1)
-        gathered = (attention @ tokens).reshape(-1, width)
-
-        # From here on positions run along the rows, so that sums over units and classes are vector operations.
-        hidden = named["own"] @ own.T
-        hidden += named["gathered"] @ gathered.T
-        hidden.clip(0, np.inf, out=hidden)
-        hidden[0] = 1
-        odds = named["output"] @ hidden
-        np.exp(odds.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=odds), out=odds)
-        return tokens, keys, own, queries, attention, gathered, hidden, odds
+        attended, gathered = attention @ np.ones_like(tokens[0]), attention @ tokens
+        gathered /= attended
+
+        hidden = own @ named["own"]
+        hidden += gathered @ named["gathered"]
+        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        hidden[:, :, 0] = 1
+        odds = _power_of_two(hidden @ (_BITS_PER_NAT * named["output"]))
+        return tokens, keys, own, queries, attention, attended, gathered, hidden, odds, odds @ np.ones_like(odds[0, 0])
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        return targets + self.architecture.classes * np.arange(targets.size).reshape(targets.shape)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        odds = self._forward(inputs)[-1]
-        return np.log(odds[targets.ravel(), np.arange(targets.size)] / odds.sum(axis=0)).reshape(targets.shape)
+        *_, odds, all_odds = self._forward(inputs)
+        return np.log(odds.take(self._cells(targets)) / all_odds)
 
     def backward(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
         """Set ``gradient`` to that of the negative log-likelihood, summed over the ``counted`` targets."""
-        tokens, keys, own, queries, attention, gathered, hidden, errors = self._forward(inputs)
-        named, slopes, counted = self._named, self._slopes, counted.ravel().astype(tokens.dtype)
-        errors *= counted / errors.sum(axis=0)
-        errors[targets.ravel(), np.arange(targets.size)] -= counted
-        slopes["output"][:] = errors @ hidden.T
-        by_hidden = named["output"].T @ errors
-        by_hidden *= hidden > 0
-        by_hidden[0] = 0
-        slopes["own"][:], slopes["gathered"][:] = by_hidden @ own, by_hidden @ gathered
-
-        by_gathered = (by_hidden.T @ named["gathered"]).reshape(queries.shape)
+        tokens, keys, own, queries, attention, attended, gathered, hidden, errors, all_odds = self._forward(inputs)
+        slopes = self._slopes
+        back = {name: self._named[name].T.copy() for name in ("query", "own", "gathered", "output")}
+        errors.ravel()[self._cells(targets)] -= all_odds
+        gate = np.repeat(counted / all_odds, hidden.shape[2]).reshape(hidden.shape)
+        gate *= hidden > 0
+        hidden *= gate
+        slopes["output"][:] = _summed_outer(hidden, errors)
+        back["output"][:, 0] = 0
+        by_hidden = errors @ back["output"]
+        by_hidden *= gate
+        slopes["own"][:], slopes["gathered"][:] = _summed_outer(own, by_hidden), _summed_outer(gathered, by_hidden)
+
+        by_gathered = by_hidden @ back["gathered"]
+        by_gathered /= attended
         by_score = by_gathered @ keys
-        by_score -= np.einsum("wpd,wpd->wp", by_gathered, gathered.reshape(queries.shape))[:, :, None]
+        by_score -= (by_gathered * gathered) @ np.ones_like(keys[0])
         by_score *= attention
         slopes["distance"][:] = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
-        by_query = (by_score @ tokens).reshape(own.shape)
-        slopes["query"][:] = own.T @ by_query
-
-        by_token = attention.transpose(0, 2, 1) @ by_gathered
-        by_token += by_score.transpose(0, 2, 1) @ queries
-        by_own = by_hidden.T @ named["own"] + by_query @ named["query"].T
-        by_token[:, self.architecture.overlap :] += by_own.reshape(queries.shape)
+        by_query = by_score @ tokens
+        slopes["query"][:] = _summed_outer(own, by_query)
+
+        by_token = attention.mT @ by_gathered
+        by_token += by_score.mT @ (queries * math.log(2))
+        by_own = by_hidden @ back["own"]
+        by_own += by_query @ back["query"]
+        by_token[:, self.architecture.overlap :] += by_own
         # Read as complex numbers, two neighbouring entries are added at once.
         pair_type = np.result_type(by_token, np.complex64)
         pairs = slopes["embedding"].view(pair_type)
@@ -131,4 +148,5 @@ class Network:
         self._energy *= memory
         # The small constant keeps the unused rows of the embedding from decaying into slow, subnormal numbers.
         self._energy += self.gradient**2 + 1e-6
-        self.parameters -= rate * math.sqrt((1 - memory**self._steps) / (1 - memory)) * self.gradient / np.sqrt(self._energy)
+        remembered_steps = (1 - memory**self._steps) / (1 - memory)
+        self.parameters -= rate * math.sqrt(remembered_steps) * self.gradient / np.sqrt(self._energy)

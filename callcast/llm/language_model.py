@@ -22,11 +22,11 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.llm.arrays import Ragged, bounds_of, chunks, ranges
+from callcast.llm.arrays import CHUNK_BYTES, Ragged, bounds_of, chunks, ranges
 from callcast.llm.attention import Architecture, Network
 from callcast.llm.rows import uniform
-from callcast.llm.text import ROW_BYTES, bytes_of, not_space, text_column
-from callcast.runtime import scratch_folder
+from callcast.llm.text import ROW_BYTES, bytes_of, text_column
+from callcast.runtime import stored
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Merges stay inside a word, and a very long word is cut, since merging takes more than linear time.
@@ -50,24 +50,26 @@ class Subwords:
         """Packed ids of a text's words, each lower-cased in A-Z and led by one space, and then of the end."""
         encoding = tiktoken.Encoding("subwords", pat_str=_PIECES, mergeable_ranks=self.ranks, special_tokens={})
         id_type, end = self.id_type, np.array(self.end, self.id_type).tobytes()
+        opens_word = np.isin(np.arange(self.end), [rank for token, rank in self.ranks.items() if token[:1] == b" "])
 
         def encoded(texts: pa.Array) -> pa.Array:
-            padded = bytes_of(pc.ascii_lower(texts), b" ")
-            led = np.roll(padded.values, 1)
-            in_word = not_space(led)
-            spaced = Ragged(np.where(in_word, led, ord(" ")), padded.bounds).where(in_word | np.roll(in_word, -1))
-            words = (row.tobytes().decode() for row in np.split(spaced.values, spaced.bounds[1:-1]))
-            ids = (encoding.encode_to_numpy(row, disallowed_special=()) for row in words)
-            return pa.array([row.astype(id_type).tobytes() + end for row in ids], pa.binary())
+            # Each distinct word of a chunk is encoded once. The split leaves empty words at a text's edges.
+            words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+            coded = words.flatten().dictionary_encode()
+            listed = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")
+            ids = encoding.encode_to_numpy(f" {listed[0].as_py()}", disallowed_special=()).astype(id_type)
+            starts = np.append(np.flatnonzero(opens_word[ids]), len(ids)) * id_type.itemsize
+            offsets = starts[bounds_of(pc.binary_length(coded.dictionary).to_numpy() > 0)].astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, ids))])
+            joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed.take(coded.indices)), b"")
+            return pc.binary_join_element_wise(joined, end, b"")
 
-        return text_column(encoded, text, "binary")
+        return text_column(encoded, text, "binary", 16 * CHUNK_BYTES)
 
 
 def store_encoded(docs: DataFrame, subwords: Subwords, text_col: str = "text") -> DataFrame:
-    """``docs`` with packed ``subwords`` in place of the text, written once to the shared folder for all later passes."""
-    path = scratch_folder(docs.sparkSession)
-    docs.withColumn("subwords", subwords.encode(text_col)).drop(text_col).write.parquet(path, compression="zstd")
-    return docs.sparkSession.read.parquet(path)
+    """``docs`` with packed ``subwords`` in place of the text, written once for all later passes."""
+    return stored(docs.withColumn("subwords", subwords.encode(text_col)).drop(text_col))
 
 
 def _unpacked(packed: pa.Array, id_type: np.dtype) -> Iterator[Ragged]:
@@ -143,8 +145,8 @@ class LanguageModel:
                         network.backward(inputs, self.classes[ids], counted)
                         network.step(rate)
             if tokens:
-                places = np.arange(len(self.parameters))
-                yield pa.record_batch({"at": places, "value": network.parameters, "tokens": np.full_like(places, tokens)})
+                at = np.arange(len(self.parameters))
+                yield pa.record_batch({"at": at, "value": network.parameters, "tokens": np.full_like(at, tokens)})
 
         copies = encoded.select("subwords").mapInArrow(train, "at long, value float, tokens long")
         mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")

@@ -28,11 +28,13 @@ def _text_chunks(texts: pa.Array, limit: int) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
-def text_column(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
+def text_column(
+    function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """A column of type ``kind``, which ``function`` computes from a bounded chunk of texts at a time."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _text_chunks(texts, CHUNK_BYTES)])
+        return pa.concat_arrays([function(texts[rows]) for rows in _text_chunks(texts, chunk_bytes)])
 
     return F.arrow_udf(over_chunks, kind)(readable(text))
 
