@@ -95,7 +95,7 @@ def approx_capacity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_with_saved_mappings(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Turn every current score into a probability by saved mappings, without reading any label."""
-    scores = checkpoint(current_scores(read_table(spark, data_dir, CALL_SCORES)))
+    scores = checkpoint(current_scores(read_table(spark, data_dir, CALL_SCORES)).select(MODEL, KEY, "score"))
     return calibrate(scores, Outputs(spark, model_dir).table(MAPPINGS_TABLE).read())
 
 

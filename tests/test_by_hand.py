@@ -161,7 +161,7 @@ def test_a_report_equals_its_hand_worked_rows(spark, data_dir, name):
     (condition, expected), found = EXPECTED[name], cli.jobs()[name](spark, data_dir)
     if condition:
         found = found.where(condition).drop(found.columns[0])
-    assert rows_of(found) == list(map(pytest.approx, expected))
+    assert rows_of(found) == [tuple(pytest.approx(x) if isinstance(x, float) else x for x in row) for row in expected]
 
 
 def test_a_level_is_pure_from_thirty_calls_of_one_class_on(spark, tmp_path):
