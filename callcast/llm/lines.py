@@ -73,4 +73,6 @@ def remove_repeated_lines(
         "n_removed_lines": F.size(covered).cast("long"),
         "removed_spans": _merged_spans(covered),
     }
-    return unpacked(marked, results)
+    # A later filter cannot pass a generator. Pushed down, it would split the text again for every line.
+    cut = F.explode(F.array(F.struct(*(value.alias(name) for name, value in results.items()))))
+    return unpacked(marked.select("row", cut.alias("cut")), {name: F.col("cut")[name] for name in results})

@@ -40,3 +40,8 @@ def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
 def test_a_hot_window_is_reduced_before_the_shuffle_and_no_python_runs(spark):
     plan = physical_plan(remove_repeated_lines(documents(spark, ["a"])))
     assert "partial_min" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_filter_on_the_result_does_not_split_the_texts_again(spark):
+    found = remove_repeated_lines(documents(spark, ["a"]))
+    assert physical_plan(found.where("n_removed_lines > 0")).count("split(") == physical_plan(found).count("split(")
