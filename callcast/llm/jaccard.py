@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcast.llm.arrays import Ragged, mix, run_starts
@@ -20,6 +20,7 @@ from callcast.llm.part_enum import PartEnum
 from callcast.llm.rows import KEY, key_schema, keyed, unpacked
 from callcast.llm.text import map_texts
 from callcast.operators.joins import broadcast_if_small, null_safe_join
+from callcast.operators.records import latest_per_key
 from callcast.runtime import stored
 
 _SEVERAL_OWNERS = 0
@@ -109,10 +110,11 @@ def drop_near_duplicates(
     Wordless documents link with nothing, and so stay. Of rows equal in id and text, a hash of the row picks one.
     """
     rows = keyed(docs, id_col, text_col)
-    kept = _groups(rows, threshold, shingle_words).where("kept").select(*KEY).distinct()
-    # One null-free key lets the window and the join share a shuffle. Repeats are cut to one per task before it.
-    key = F.struct(*KEY).alias("key")
-    others = F.col("row").dropFields(text_col).cast("string")
-    number = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(others)))
-    once = rows.select(key, "row").withColumn("number", number).where("number = 1")
-    return unpacked(once.join(kept.select(key), "key", "left_semi"))
+    by_key = _groups(rows, threshold, shingle_words).groupBy(*KEY, "kept").count()
+    affected = stored(by_key.where("NOT kept OR count > 1"))
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return null_safe_join(rows.drop("text"), broadcast_if_small(keys.select(*KEY)), KEY, how)
+
+    repeated = joined(affected.where("kept"), "left_semi").withColumn("pick", F.xxhash64(F.col("row").cast("string")))
+    return unpacked(joined(affected, "left_anti").union(latest_per_key(repeated, KEY, ["pick"]).drop("pick")))
