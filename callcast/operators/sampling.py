@@ -88,8 +88,8 @@ def random_parts(rows: DataFrame, draw: Column, ends: Callable[[int], Sequence[i
         histogram = _histogram(draws, 64 - _HISTOGRAM_BITS)
         ranks = ends(sum(size for _, size in histogram))
         last_draws = _draws_at(draws, histogram, [rank for rank in ranks if rank])
-    empty_parts = len(ranks) - len(last_draws)
-    return sum(((draw > last).cast("int") for last in last_draws), F.lit(empty_parts))
+    empty_parts = [float("-inf")] * (len(ranks) - len(last_draws))
+    return sum(((draw > last).cast("int") for last in empty_parts + last_draws), F.lit(0))
 
 
 def three_way_split(
