@@ -56,18 +56,19 @@ def _is_link_list(line: Line) -> bool:
 
 
 def _named_content(blocks: Sequence[Block], lines: Sequence[Line]) -> Block | None:
-    """The article with the page's headline, or else its main element, or else a form around the headline and most text.
+    """The article with the page's headline, or else its main element, or else a wrapper of it and most text.
 
     Neither it nor what encloses it can be furniture, whatever they are called.
     """
-    headlines = np.cumsum([0, *(line.block.tag == "h1" for line in lines)])
-    chars = np.cumsum([0, *(len(line.text) for line in lines)])
+    headlines = np.cumsum([0, *(line.is_headline for line in lines)])
+    chars = np.cumsum([0, *(len(line.text) - line.link_chars for line in lines)])
     headed = [block for block in blocks if headlines[block.stop] > headlines[block.start]]
     articles = [block for block in headed if block.tag == "article"]
+    wrappers = [block for block in reversed(headed) if block.furniture and block.tag in REGIONS]
     named = [
         *(articles if len(articles) == 1 else []),
         *(block for block in blocks if block.tag == "main" and block.stop > block.start),
-        *(block for block in headed if block.tag == "form" and chars[block.stop] - chars[block.start] > chars[-1] / 2),
+        *(block for block in wrappers if chars[block.stop] - chars[block.start] > chars[-1] / 2),
         None,
     ]
     for block in _ancestry(named[0]):
@@ -116,13 +117,12 @@ def _article_regions(lines: Sequence[Line], regions: Sequence[Block | None], den
     votes = Counter()
     for number in np.flatnonzero(dense):
         votes[regions[number]] += dense[number]
-    headlines = [number for number, line in enumerate(lines) if line.block.tag == "h1" and regions[number]]
+    headlines = [number for number, line in enumerate(lines) if line.is_headline and regions[number]]
     headed = {region for number in headlines for region in regions[number : number + 2]}
     best = max(votes, key=lambda region: votes[region] * (HEADLINE_BONUS if region in headed else 1))
     if best.tag == "article" or not (best.classes or best.tag == "section"):
         return {best}
-    style = (best.parent, best.tag, best.classes)
-    return {region for region in regions if region and (region.parent, region.tag, region.classes) == style}
+    return {region for region in regions if region and region.style == best.style}
 
 
 def extract(html: str) -> list[str]:
@@ -138,16 +138,13 @@ def extract(html: str) -> list[str]:
 
     chosen = _article_regions(lines, regions, dense)
     usable = [number for number, line in enumerate(lines) if regions[number] and not _is_link_list(line)]
-    own = [
-        number
-        for number in usable
-        if regions[number] in chosen
-        and (dense[number] or lines[number].block.tag in PROSE or lines[number].block is regions[number])
-    ]
+    inside = [number for number in usable if regions[number] in chosen]
+    styles = {region.style for region in chosen} | {lines[number].block.style for number in inside if dense[number]}
+    own = [number for number in inside if (block := lines[number].block).tag in PROSE or block.style in styles]
     if not own:
         return []
-    headline = [number for number in usable if own[0] - 3 <= number < own[0] and lines[number].block.tag == "h1"]
-    if any(lines[number].block.tag == "h1" for number in own):
+    headline = [number for number in usable if own[0] - 3 <= number < own[0] and lines[number].is_headline]
+    if any(lines[number].is_headline for number in own):
         headline = []
     return [lines[number].text for number in headline[-1:] + [at for at in usable if own[0] <= at <= own[-1]]]
 

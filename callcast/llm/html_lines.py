@@ -49,14 +49,23 @@ class Block:
     start: int
     stop: int = 0
 
+    @property
+    def style(self) -> tuple:
+        """What siblings that play the same part have in common."""
+        return self.parent, self.tag, self.classes
+
 
 class Line(NamedTuple):
-    """The text between two block boundaries, the tags since the line before, and how much of it is link text."""
+    """The text between two block boundaries, the tags since the line before, and how much of it is link text.
+
+    A headline is a first-level heading, or any heading with which the page's title begins.
+    """
 
     text: str
     tags: int
     link_chars: int
     block: Block
+    is_headline: bool
 
 
 class _Open(NamedTuple):
@@ -87,11 +96,13 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.blocks, self.lines = [Block("", "", None, False, 0)], []
         self._stack, self._open_by_tag = [_Open("", self.blocks[0], False, False)], defaultdict(list)
-        self._pieces, self._tags, self._link_chars = [], 0, 0
+        self._title, self._pieces, self._tags, self._link_chars = "", [], 0, 0
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._tags, min(self._link_chars, len(text)), self._stack[-1].block))
+            block = self._stack[-1].block
+            is_headline = block.tag == "h1" or (block.tag in HEADINGS and self._title.startswith(text))
+            self.lines.append(Line(text, self._tags, min(self._link_chars, len(text)), block, is_headline))
             self._tags = 0
         self._pieces, self._link_chars = [], 0
 
@@ -135,6 +146,8 @@ class _LineReader(HTMLParser):
         if not inside.muted:
             self._pieces.append(data)
             self._link_chars += inside.in_link * len(data)
+        elif inside.tag == "title" and not self._title:
+            self._title = " ".join(data.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do. The base class raises an error for unknown kinds."""

@@ -33,6 +33,9 @@ LAYOUTS = {
     f"<article><p>{REMARK}</p></article><footer>{SMALL_PRINT}</footer></article>",
     "form around all": f"<form>{MENU}<div class=sidebar-layout><div role=main>{STORY}</div></div></form>",
     "form around unnamed": f"<form><div>{MENU}</div><div>{STORY}</div><div>{SMALL_PRINT}</div></form>",
+    "misnamed": f"<div class=left-sidebar>{MENU}<div class=ad-supported>{STORY}</div></div><div>{SMALL_PRINT}</div>",
+    "titled": f"<title>A headline | Site</title><div><h2>A headline</h2>{BODY}</div><div><p>{REMARK * 5}</p></div>",
+    "no paragraphs": f"{MENU}<div>{''.join(f'<div class=t>{line}</div>' for line in ARTICLE)}</div>{MENU}",
     "teasers": f"<div>{f'<article><a href=x>More</a><p>{SMALL_PRINT}</p></article>' * 3}</div><div>{STORY}</div>",
 }
 
