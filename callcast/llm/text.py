@@ -24,17 +24,25 @@ def readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _text_chunks(texts: pa.Array, limit: int) -> Iterator[slice]:
+def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return chunks(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
+def _release_memory() -> None:
+    """A worker lives on after its task, and would otherwise hold as much as its largest batch ever took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_column(
     function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A column of type ``kind``, which ``function`` computes from a bounded chunk of texts at a time."""
 
     def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in _text_chunks(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(texts[rows]) for rows in text_chunks(texts, chunk_bytes)])
+        _release_memory()
+        return results
 
     return F.arrow_udf(over_chunks, kind)(readable(text))
 
@@ -46,8 +54,9 @@ def map_texts(
 
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _text_chunks(batch["text"], chunk_bytes):
+            for chunk in text_chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch(function(batch[chunk]))
+        _release_memory()
 
     return rows.withColumn("text", readable("text")).mapInArrow(over_chunks, schema)
 
