@@ -13,20 +13,29 @@ from dataclasses import dataclass
 import numpy as np
 
 _BITS_PER_NAT = 1 / math.log(2)
-_LARGEST_EXPONENT = 40.0
+_LARGEST_POWER = 2.0**60
 
 
 def _power_of_two(exponents: np.ndarray) -> np.ndarray:
-    """In place. Rare extremes are clipped, which is much cheaper than shifting every row by its maximum."""
-    if max(exponents.max(), -exponents.min()) > _LARGEST_EXPONENT:
-        exponents.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents)
-    return np.exp2(exponents, out=exponents)
+    """In place. Clipping the rare results that leave the range is much cheaper than shifting every row first."""
+    try:
+        with np.errstate(over="raise", under="raise"):
+            return np.exp2(exponents, out=exponents)
+    except FloatingPointError:
+        return exponents.clip(1 / _LARGEST_POWER, _LARGEST_POWER, out=exponents)
+
+
+def _in_runs(values: np.ndarray) -> np.ndarray:
+    """The positions of eight windows at a time. Products of that size need no packing, and are twice as fast."""
+    return values.reshape(-1, math.gcd(len(values), 8) * values.shape[1], values.shape[2])
+
+
+def _dense(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return (_in_runs(values) @ weights).reshape(len(values), values.shape[1], -1)
 
 
 def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The outer products of the last axes, summed over windows and positions. Many small products are fastest."""
-    left, right = (values.reshape(values.shape[1], -1, values.shape[2]) for values in (left, right))
-    return (left.mT @ right).sum(axis=0)
+    return (_in_runs(left).mT @ _in_runs(right)).sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -80,31 +89,40 @@ class Network:
         self._named, self._slopes = architecture.unpack(self.parameters), architecture.unpack(self.gradient)
         distances = np.arange(architecture.overlap, architecture.window)[:, None] - np.arange(architecture.window)
         self._distances, self._visible = np.maximum(distances, 0), (distances >= 0).astype(parameters.dtype)
+        # A product with ones sums short rows faster than NumPy's own sum does.
+        self._over_window = np.ones((architecture.window, architecture.width), parameters.dtype)
+        self._over_classes = np.ones(architecture.classes, parameters.dtype)
+        self._zeros = np.zeros((architecture.stride, architecture.hidden), parameters.dtype)
+        # Read as complex numbers, two neighbouring entries of the embedding are added to at once.
+        self._pairs = self._slopes["embedding"].view(np.result_type(parameters, np.complex64))
+        self._pair_numbers = np.arange(self._pairs.size).reshape(self._pairs.shape)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The network's values. Neither softmax is normalised, as it is cheaper to divide what is derived from it."""
         named = self._named
         tokens = named["embedding"].take(inputs, axis=0)
         keys, own = tokens.mT.copy(), tokens[:, self.architecture.overlap :].copy()
-        queries = own @ (_BITS_PER_NAT * named["query"])
+        queries = _dense(own, _BITS_PER_NAT * named["query"])
         attention = _power_of_two(queries @ keys)
-        attention *= np.exp(named["distance"])[self._distances] * self._visible
-        attended, gathered = attention @ np.ones_like(tokens[0]), attention @ tokens
+        attention *= np.exp(named["distance"]).take(self._distances) * self._visible
+        attended, gathered = _dense(attention, self._over_window), attention @ tokens
         gathered /= attended
 
-        hidden = own @ named["own"]
-        hidden += gathered @ named["gathered"]
-        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        hidden = _dense(own, named["own"])
+        hidden += _dense(gathered, named["gathered"])
+        # The first unit is held at 1, and so gives each class a bias.
         hidden[:, :, 0] = 1
-        odds = _power_of_two(hidden @ (_BITS_PER_NAT * named["output"]))
-        return tokens, keys, own, queries, attention, attended, gathered, hidden, odds, odds @ np.ones_like(odds[0, 0])
+        np.maximum(hidden, self._zeros, out=hidden)
+        odds = _power_of_two(_dense(hidden, _BITS_PER_NAT * named["output"]))
+        all_odds = odds.reshape(-1, len(self._over_classes)) @ self._over_classes
+        return tokens, keys, own, queries, attention, attended, gathered, hidden, odds, all_odds
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
-        return targets + self.architecture.classes * np.arange(targets.size).reshape(targets.shape)
+        return targets.ravel() + np.arange(0, targets.size * self.architecture.classes, self.architecture.classes)
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         *_, odds, all_odds = self._forward(inputs)
-        return np.log(odds.take(self._cells(targets)) / all_odds)
+        return np.log(odds.take(self._cells(targets)) / all_odds).reshape(targets.shape)
 
     def backward(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
         """Set ``gradient`` to that of the negative log-likelihood, summed over the ``counted`` targets."""
@@ -112,35 +130,33 @@ class Network:
         slopes = self._slopes
         back = {name: self._named[name].T.copy() for name in ("query", "own", "gathered", "output")}
         errors.ravel()[self._cells(targets)] -= all_odds
-        gate = np.repeat(counted / all_odds, hidden.shape[2]).reshape(hidden.shape)
-        gate *= hidden > 0
+        gate = np.einsum("wph,wp->wph", (hidden > 0).astype(hidden.dtype), counted / all_odds.reshape(counted.shape))
         hidden *= gate
         slopes["output"][:] = _summed_outer(hidden, errors)
         back["output"][:, 0] = 0
-        by_hidden = errors @ back["output"]
+        by_hidden = _dense(errors, back["output"])
         by_hidden *= gate
         slopes["own"][:], slopes["gathered"][:] = _summed_outer(own, by_hidden), _summed_outer(gathered, by_hidden)
 
-        by_gathered = by_hidden @ back["gathered"]
+        by_gathered = _dense(by_hidden, back["gathered"])
         by_gathered /= attended
+        gathered *= by_gathered
         by_score = by_gathered @ keys
-        by_score -= (by_gathered * gathered) @ np.ones_like(keys[0])
+        by_score -= _dense(gathered, self._over_window.reshape(keys.shape[1:]))
         by_score *= attention
         slopes["distance"][:] = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
         by_query = by_score @ tokens
         slopes["query"][:] = _summed_outer(own, by_query)
 
+        queries *= math.log(2)
         by_token = attention.mT @ by_gathered
-        by_token += by_score.mT @ (queries * math.log(2))
-        by_own = by_hidden @ back["own"]
-        by_own += by_query @ back["query"]
+        by_token += by_score.mT @ queries
+        by_own = _dense(by_hidden, back["own"])
+        by_own += _dense(by_query, back["query"])
         by_token[:, self.architecture.overlap :] += by_own
-        # Read as complex numbers, two neighbouring entries are added at once.
-        pair_type = np.result_type(by_token, np.complex64)
-        pairs = slopes["embedding"].view(pair_type)
-        pairs[:] = 0
-        cells = np.arange(pairs.size).reshape(pairs.shape).take(inputs.ravel(), axis=0)
-        np.add.at(pairs.ravel(), cells.ravel(), by_token.view(pair_type).ravel())
+        self._pairs[:] = 0
+        numbers = self._pair_numbers.take(inputs, axis=0)
+        np.add.at(self._pairs.ravel(), numbers.ravel(), by_token.view(self._pairs.dtype).ravel())
 
     def step(self, rate: float, memory: float = 0.99) -> None:
         """Move against ``gradient``, each parameter in units of its recent gradients (RMSProp)."""

@@ -111,8 +111,9 @@ class LanguageModel:
         """The network's inputs, the ids to predict, and which of them belong to a text."""
         places = np.arange(self.architecture.stride)
         for start in range(0, len(windows), WINDOWS_PER_BATCH):
-            batch, counts = windows[start : start + WINDOWS_PER_BATCH], scored[start : start + WINDOWS_PER_BATCH]
-            yield self.rows.take(batch[:, :-1]), batch[:, -len(places) :].astype(np.intp), places < counts[:, None]
+            batch = windows[start : start + WINDOWS_PER_BATCH].astype(np.intp)
+            counted = places < scored[start : start + WINDOWS_PER_BATCH, None]
+            yield self.rows.take(batch[:, :-1]), batch[:, -len(places) :].copy(), counted
 
     def _windows(self, packed: pa.Array) -> Iterator[tuple[np.ndarray, Ragged]]:
         for texts in _unpacked(packed, self.id_type):
@@ -126,7 +127,7 @@ class LanguageModel:
             for windows, scored in self._windows(packed):
                 sums = []
                 for inputs, ids, counted in self._batches(windows, scored.values):
-                    logs = network.log_probabilities(inputs, self.classes[ids]) + self.log_shares[ids]
+                    logs = network.log_probabilities(inputs, self.classes.take(ids)) + self.log_shares.take(ids)
                     sums.append((logs * counted).sum(axis=1))
                 totals.append(Ragged(np.concatenate(sums), scored.bounds).sums())
             return pa.array(np.concatenate(totals) / math.log(10))
@@ -142,7 +143,7 @@ class LanguageModel:
                 for windows, scored in self._windows(batch["subwords"]):
                     order, tokens = random.permutation(len(windows)), tokens + scored.values.sum()
                     for inputs, ids, counted in self._batches(windows[order], scored.values[order]):
-                        network.backward(inputs, self.classes[ids], counted)
+                        network.backward(inputs, self.classes.take(ids), counted)
                         network.step(rate)
             if tokens:
                 at = np.arange(len(self.parameters))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callcast.llm.arrays import CHUNK_BYTES, Ragged
 from callcast.llm.rows import KEY, key_schema
-from callcast.llm.text import Words, map_texts
+from callcast.llm.text import Words, map_texts, text_chunks
 from callcast.operators.joins import null_safe_join
 from callcast.runtime import checkpoint
 
@@ -23,11 +23,12 @@ def count_words(texts: DataFrame) -> DataFrame:
     """Each ``word`` of the column ``text``, as a 64-bit hash, with its ``count``. A null word is the end of a text."""
 
     def count(chunk: pa.RecordBatch) -> dict:
-        words, counts = np.unique(Words.of(chunk["text"]).hashes.values.view(np.int64), return_counts=True)
+        hashes = np.concatenate([Words.of(chunk["text"][rows]).hashes.values for rows in text_chunks(chunk["text"])])
+        words, counts = np.unique(hashes.view(np.int64), return_counts=True)
         with_end = pa.concat_arrays([pa.array(words), pa.nulls(1, pa.int64())])
         return {"word": with_end, "count": np.append(counts, len(chunk))}
 
-    counts = map_texts(texts.select("text"), count, "word long, count long", 4 * CHUNK_BYTES)
+    counts = map_texts(texts.select("text"), count, "word long, count long", 16 * CHUNK_BYTES)
     return checkpoint(counts.groupBy("word").agg(F.sum("count").alias("count")))
 
 

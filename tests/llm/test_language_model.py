@@ -60,6 +60,11 @@ def test_predictions_sum_to_one_and_depend_on_earlier_tokens_only(network):
     assert np.isclose(logs[:, 0], logs[:, 1]).all(axis=0).tolist() == [True, True, False, False, False]
 
 
+def test_extreme_weights_still_give_finite_scores(network):
+    extreme = Network(TINY, 30 * network.parameters.astype(np.float32))
+    assert np.isfinite(extreme.log_probabilities(np.array([[1, 2, 3, 4, 5, 6, 7]]), np.arange(5)[None])).all()
+
+
 def test_windows_score_every_token_once_with_context_from_its_own_text():
     lengths = [1, 5, 6, 23]
     windows, scored = overlapping_windows(Ragged(np.arange(1, 36), bounds_of(lengths)), TINY, end=0)
