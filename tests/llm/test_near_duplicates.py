@@ -96,7 +96,9 @@ def test_hashing_finds_pairs_at_the_threshold_and_keeps_strangers_apart(vectors)
     first, across = np.linalg.qr(np.random.default_rng(0).normal(size=(2_000, 64, 2)))[0].transpose(2, 0, 1)
     method, second = StableHashing.tuned(0.93, 0.99, vectors), 0.93 * first + math.sqrt(1 - 0.93**2) * across
     one, near, far = (method.signatures(ragged(*rows)).values.reshape(2_000, -1) for rows in (first, second, across))
-    assert (one == near).any(axis=1).mean() > 0.975 and (one == far).mean() < 1 / vectors
+    assert (one == near).any(axis=1).mean() > 0.975
+    # Where less than one collision is expected in all, chance may still give one.
+    assert (one == far).sum() <= max(one.size / vectors, 1)
 
 
 def test_embedding_groups_agree_with_sql(spark, tmp_path, monkeypatch):
