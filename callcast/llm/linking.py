@@ -1,10 +1,10 @@
 """From hashed candidates to groups of near duplicates, without a row for any pair of documents.
 
-Near copies share many signatures, and may come by the million. So copies are first counted into one *item*, and
-items that look alike are packed into bounded *blocks*. A block states each of its signatures once. Two blocks that
-share one are compared exactly, as a matrix, which yields only each item's number of links and a spanning forest.
-Every pair of items meets in at most one such comparison, so the numbers add up. The packing saves work, and
-never loses a candidate.
+Near copies share many signatures, and may come by the million. So copies are first counted into one *item*, items
+that look alike are given the same *home*, and each home is cut into bounded *blocks*. A home states each of its
+signatures once. The blocks of homes that share one are compared exactly, as matrices, which yields only each item's
+number of links and a spanning forest. Every pair of items meets in at most one such comparison, so the numbers add
+up. Homes and blocks save work, and never lose a candidate.
 """
 
 from __future__ import annotations
@@ -78,6 +78,7 @@ def _blocks(similarity: Similarity, items_by_home: Iterator[pa.RecordBatch]) ->
         bounds, per_item = np.append(starts, len(chunk)), similarity.signatures(similarity.decode(chunk["payload"]))
         per_block = Ragged(per_item.values, per_item.bounds[bounds]).distinct()
         blocks = {
+            "home": chunk["home"].take(starts),
             "block": chunk["item"].take(starts),
             "weight": np.add.reduceat(chunk["weight"].to_numpy(), starts),
             "members": pa.ListArray.from_arrays(bounds, chunk.select(["item", "copies", "payload"]).to_struct_array()),
@@ -101,16 +102,19 @@ def _pack(items: DataFrame, similarity: Similarity) -> DataFrame:
     homes = marks.groupBy("item").agg(F.min(F.coalesce("head", "item")).alias("home"))
     in_order = items.join(homes, "item").sort("home", "item")
     member = f"struct<item: long, copies: long, payload: {items.schema['payload'].dataType.simpleString()}>"
-    schema = f"block long, weight long, members array<{member}>, signatures array<long>"
+    schema = f"home long, block long, weight long, members array<{member}>, signatures array<long>"
     return in_order.mapInArrow(partial(_blocks, similarity), schema)
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
-    """Every block as a ``host``, followed by the lighter blocks that share a signature with it."""
-    signed = blocks.select("block", "weight", F.explode("signatures").alias("signature"))
-    pairs = signed.join(signed.toDF("host", "host_weight", "signature"), "signature")
-    pairs = pairs.where("weight < host_weight OR weight = host_weight AND block < host").select("block", "host")
-    guests = blocks.join(pairs.distinct(), "block")
+    """Every block as a ``host``, followed by the lighter blocks of its home and of homes that share a signature."""
+    signed = blocks.select("home", F.explode("signatures").alias("signature")).repartition("signature").distinct()
+    neighbours = signed.join(signed.toDF("host_home", "signature"), "signature").where("home != host_home")
+    homes = neighbours.select("home", "host_home").union(blocks.select("home", "home")).distinct()
+    sizes = blocks.select("home", "block", "weight")
+    pairs = homes.join(sizes, "home").join(sizes.toDF("host_home", "host", "host_weight"), "host_home")
+    pairs = pairs.where("weight < host_weight OR weight = host_weight AND block < host")
+    guests = blocks.join(pairs.select("block", "host"), "block")
     meetings = blocks.withColumn("host", F.col("block")).unionByName(guests).repartition("host")
     is_guest = (F.col("block") != F.col("host")).alias("is_guest")
     return meetings.select("host", is_guest, "weight", "members").sortWithinPartitions("host", "is_guest")
