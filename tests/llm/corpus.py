@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -75,10 +74,3 @@ def write_corpus(folder, docs=(), labels=(), benchmark=(), pages=(), embeddings=
         table = pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], pa.schema(schema))
         pq.write_table(table, Path(folder) / f"{name}.parquet")
     return str(folder)
-
-
-def corpus_sql(sql, data_dir):
-    with duckdb.connect() as database:
-        for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.sql(sql).to_arrow_table()

@@ -6,8 +6,8 @@ from callcast.llm import jobs
 from callcast.llm.decontamination import ItemIndex, LeakSearch, drop_contaminated, find_leaks
 from callcast.llm.simhash import HammingIndex, fingerprints, running_votes
 from callcast.runtime import small_frame
-from tests.llm.corpus import LONG_TEXT, corpus_sql, documents, edited, prose
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import LONG_TEXT, documents, edited, prose
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def leaks(items, texts):
@@ -58,7 +58,7 @@ def test_the_job_flags_the_documents_that_contain_an_item(spark, medium_data):
     literal = "SELECT DISTINCT doc_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
     found = jobs.benchmark_leaks(spark, medium_data).toArrow()
     assert len(found) == 1_000
-    assert_same_rows(found.filter(found["contaminated"]).select(["doc_id"]), corpus_sql(literal, medium_data))
+    assert_same_rows(found.filter(found["contaminated"]).select(["doc_id"]), run_sql(literal, medium_data))
 
 
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(index_bytes=700)])

@@ -9,8 +9,8 @@ from hypothesis import given, settings, strategies
 
 from callcast.llm import jobs
 from callcast.llm.extraction import cluster_threshold, extract, main_text, smoothed
-from tests.llm.corpus import LONG_TEXT, corpus_sql, prose
-from tests.support import rows_of
+from tests.llm.corpus import LONG_TEXT, prose
+from tests.support import rows_of, run_sql
 
 FIRST, SECOND, REMARK, SMALL_PRINT = prose(1, 70), prose(2, 50), prose(3, 45), prose(4, 14)
 ARTICLE = ["A headline", FIRST, "Short.", "One", "Two", SECOND, "The end."]
@@ -82,6 +82,6 @@ def test_the_job_returns_each_article(spark, medium_data):
         markup = re.search("(?s)<article>(.*)</article>", page)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
-    pages = rows_of(corpus_sql("FROM pages", medium_data))
+    pages = rows_of(run_sql("FROM pages", medium_data))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert rows_of(jobs.main_texts(spark, medium_data)) == expected

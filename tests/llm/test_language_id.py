@@ -8,8 +8,8 @@ import pytest
 from callcast.llm import jobs
 from callcast.llm.language_id import FEATURES, Ftrl, fit_language_identifier, gram_counts, tf_idf
 from callcast.runtime import small_frame
-from tests.llm.corpus import corpus_sql, documents, prose
-from tests.support import rows_of
+from tests.llm.corpus import documents, prose
+from tests.support import rows_of, run_sql
 
 SYLLABLES = {"latin": ("ka", "lo", "mi", "ren"), "cyrillic": ("да", "ни", "жу", "бр"), "han": ("山", "水", "人", "口")}
 
@@ -53,7 +53,7 @@ def test_the_temperature_makes_scores_match_noisy_labels(spark):
 
 
 def test_held_out_documents_get_their_language(spark, medium_data):
-    known = corpus_sql("SELECT doc_id, lang FROM documents", medium_data).to_pandas()
+    known = run_sql("SELECT doc_id, lang FROM documents", medium_data).to_pandas()
     found = jobs.predicted_languages(spark, medium_data).toPandas().merge(known)
     assert found.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 3 == 1 for doc_id in found.doc_id]
     assert len(found) == len(known) and found.score.between(0, 1).all()

@@ -13,8 +13,8 @@ from callcast.llm.attention import Architecture, Network
 from callcast.llm.language_model import Subwords, fit_language_model, overlapping_windows, store_encoded
 from callcast.llm.rows import keyed
 from callcast.llm.unigrams import count_words, unigram_scores
-from tests.llm.corpus import ODD_ROWS, corpus_sql, documents, prose
-from tests.support import rows_of
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.support import rows_of, run_sql
 
 TINY = Architecture(inputs=9, classes=5, width=4, hidden=6, window=7, overlap=2)
 
@@ -107,7 +107,7 @@ def test_unigram_scores_of_odd_documents_are_the_same_however_many_words_are_sen
 
 
 def test_the_job_learns_only_from_its_training_documents(spark, small_data):
-    ids, texts = zip(*rows_of(corpus_sql("SELECT doc_id, text FROM documents", small_data)), strict=True)
+    ids, texts = zip(*rows_of(run_sql("SELECT doc_id, text FROM documents", small_data)), strict=True)
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in ids]
     expected = plain_unigram_scores(texts, [text for text, held in zip(texts, held_out, strict=True) if not held])
     found = jobs.language_model_scores(spark, small_data).sort("doc_id").collect()

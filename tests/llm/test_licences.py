@@ -7,8 +7,8 @@ from callcast.llm import jobs, jobs_sql
 from callcast.llm.automaton import SuffixAutomaton
 from callcast.llm.licence_texts import NOTICES
 from callcast.llm.licences import LicenceScanner
-from tests.llm.corpus import LONG_TEXT, corpus_sql, documents, edited, prose, write_corpus
-from tests.support import assert_same_rows
+from tests.llm.corpus import LONG_TEXT, documents, edited, prose, write_corpus
+from tests.support import assert_same_rows, run_sql
 
 TOKENS = strategies.lists(strategies.integers(0, 2), max_size=12)
 
@@ -58,7 +58,7 @@ def test_the_base_phrases_agree_with_sql(spark, small_data, tmp_path):
     texts = [None, "", *(" ".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(300)), *NOTICES.values()]
     for data_dir in (small_data, write_corpus(tmp_path, [(n, text, "en") for n, text in enumerate(texts)])):
         found = jobs.licence_findings(spark, data_dir).toArrow()
-        expected = corpus_sql(jobs_sql.BASE_LICENCE_PHRASES, data_dir)
+        expected = run_sql(jobs_sql.BASE_LICENCE_PHRASES, data_dir)
         assert_same_rows(found.select(expected.column_names), expected)
         for row in found.to_pylist():
             assert set(row["base_labels"].split(",")) <= {"", *row["labels"].split(",")}

@@ -2,8 +2,8 @@ import random
 
 from callcast.llm import jobs, jobs_sql
 from callcast.llm.lines import remove_repeated_lines
-from tests.llm.corpus import corpus_sql, documents, write_corpus
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.llm.corpus import documents, write_corpus
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 
 
 def test_later_windows_go_and_overlapping_ones_merge_into_one_span(spark):
@@ -23,7 +23,7 @@ def test_the_job_agrees_with_sql(spark, medium_data, tmp_path):
     texts = [None, "", *("\n".join(draw.choices([*"abcdefg", " a", ""], k=draw.randrange(12))) for _ in range(200))]
     for data_dir in (medium_data, write_corpus(tmp_path, [(n, text, "en") for n, text in enumerate(texts)])):
         found = jobs.deduplicated_lines(spark, data_dir).drop("removed_spans")
-        assert_same_rows(found, corpus_sql(jobs_sql.DEDUPLICATED_LINES, data_dir))
+        assert_same_rows(found, run_sql(jobs_sql.DEDUPLICATED_LINES, data_dir))
 
 
 def test_odd_rows_and_their_other_columns_come_back_unchanged(odd_documents):

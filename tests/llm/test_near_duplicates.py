@@ -15,8 +15,8 @@ from callcast.llm.jaccard import drop_near_duplicates, jaccard_groups
 from callcast.llm.part_enum import PartEnum
 from callcast.operators import joins
 from callcast.runtime import small_frame
-from tests.llm.corpus import LONG_TEXT, corpus_sql, documents, edited, prose, with_clashing_columns, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import LONG_TEXT, documents, edited, prose, with_clashing_columns, write_corpus
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def ragged(*rows):
@@ -45,7 +45,7 @@ def test_unrelated_sets_share_no_signature():
 
 
 def test_the_join_agrees_with_sql(spark, medium_data):
-    assert_same_rows(jobs.near_duplicates(spark, medium_data), corpus_sql(jobs_sql.NEAR_DUPLICATES, medium_data))
+    assert_same_rows(jobs.near_duplicates(spark, medium_data), run_sql(jobs_sql.NEAR_DUPLICATES, medium_data))
 
 
 def test_large_groups_chains_and_boilerplate_are_linked_exactly_across_many_blocks(spark, tmp_path, monkeypatch):
@@ -58,7 +58,7 @@ def test_large_groups_chains_and_boilerplate_are_linked_exactly_across_many_bloc
     texts += [None, "", "Two words", "two\tWORDS ", "two words more", "a b c d e f g h i", "a b c d e f g h"]
     draw.shuffle(texts)
     data_dir = write_corpus(tmp_path, [(number, text, "en") for number, text in enumerate(texts)])
-    assert_same_rows(jobs.near_duplicates(spark, data_dir), corpus_sql(jobs_sql.NEAR_DUPLICATES, data_dir))
+    assert_same_rows(jobs.near_duplicates(spark, data_dir), run_sql(jobs_sql.NEAR_DUPLICATES, data_dir))
 
 
 @pytest.mark.usefixtures("coalescing")
@@ -110,7 +110,7 @@ def test_embedding_groups_agree_with_sql(spark, tmp_path, monkeypatch):
     rows += [(centres[0].tolist(), label) for label in (2, None, None)] + [([1.0, 0.0], 1), ([3e38, 1e-30], 1)]
     rows += [(odd, 1) for odd in (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]) * 2]
     data_dir = write_corpus(tmp_path, embeddings=[(int(n), *row) for n, row in zip(draw.permutation(len(rows)), rows)])
-    assert_same_rows(jobs.embedding_duplicates(spark, data_dir), corpus_sql(jobs_sql.EMBEDDING_DUPLICATES, data_dir))
+    assert_same_rows(jobs.embedding_duplicates(spark, data_dir), run_sql(jobs_sql.EMBEDDING_DUPLICATES, data_dir))
 
 
 @pytest.mark.usefixtures("coalescing")

@@ -8,8 +8,8 @@ from callcast.llm.boosting import fit_boosted_trees, fit_isotonic
 from callcast.llm.toxicity import THRESHOLD, fit_toxicity
 from callcast.llm.toxicity_features import Lexicon, features
 from callcast.runtime import small_frame
-from tests.llm.corpus import corpus_sql, documents, insulting, prose, write_corpus
-from tests.support import brute_force_auc, rows_of
+from tests.llm.corpus import documents, insulting, prose, write_corpus
+from tests.support import brute_force_auc, rows_of, run_sql
 
 
 def examples(spark, rows):
@@ -63,12 +63,12 @@ def test_nothing_is_flagged_without_a_toxic_example(spark, size):
 
 def test_held_out_documents_are_ranked_well_and_their_labels_change_nothing(spark, medium_data, tmp_path):
     scored = jobs.toxicity_scores(spark, medium_data).toPandas()
-    labelled = corpus_sql("FROM labels", medium_data).to_pandas().merge(scored)
+    labelled = run_sql("FROM labels", medium_data).to_pandas().merge(scored)
     test = labelled[labelled.held_out]
     assert len(scored) == 1_000 and (scored.predicted == (scored.score >= 0.7)).all()
     assert brute_force_auc(test.score, test.toxic) > 0.9 and test[test.predicted == 1].toxic.mean() > 0.9
 
     flipped = zip(labelled.doc_id, labelled.quality, labelled.toxic.mask(labelled.held_out, 1 - labelled.toxic))
-    docs = rows_of(corpus_sql("SELECT doc_id, text, 'xx' FROM documents", medium_data))
+    docs = rows_of(run_sql("SELECT doc_id, text, 'xx' FROM documents", medium_data))
     again = jobs.toxicity_scores(spark, write_corpus(tmp_path, docs, flipped)).toPandas()
     assert again.sort_values("doc_id").score.tolist() == scored.sort_values("doc_id").score.tolist()
