@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from callcast.functions.literals import is_one_of
 from callcast.operators.joins import null_safe_join
 from callcast.runtime import checkpoint, shuffle_tasks
 
@@ -40,13 +41,19 @@ def _order_columns(order: Sequence[Column | str]) -> dict[str, Column]:
     return {f"_order_{place}": F.col(key) if isinstance(key, str) else key for place, key in enumerate(order)}
 
 
-def _cuts(rows: DataFrame, place: Column, slices: int) -> Column:
-    """A constant array of up to ``slices - 1`` places. Any would give right results, and these give even slices."""
+def _cuts(rows: DataFrame, place: Column, slices: int) -> tuple[Column, list[int]]:
+    """A constant array of up to ``slices - 1`` places, and the hashes of their groups.
+
+    Any places would give right results, also after losing precision as JSON. These give even slices.
+    """
     sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * slices / (rows.count() or 1)), seed=0)
     places = sample.agg(F.sort_array(F.collect_list(place)).alias("places"))
     shares = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), lambda number: number / slices)
     cuts = F.array_compact(F.transform(shares, lambda share: F.get("places", (share * F.size("places")).cast("int"))))
-    return F.sort_array(F.from_json(F.lit(places.select(F.to_json(cuts)).first()[0]), places.schema[0].dataType))
+    kind = places.schema[0].dataType
+    hashes = F.transform(F.from_json(F.to_json(cuts), kind), lambda cut: F.xxhash64(cut["_order_0"]))
+    text, groups = places.select(F.to_json(cuts), hashes).first()
+    return F.sort_array(F.from_json(F.lit(text), kind)), groups
 
 
 def _corrections(
@@ -73,13 +80,13 @@ def _in_slices(
     if slices > 1:
         group = _packed(by)
         place = _packed([group, *order])
-        cuts, sliced = _cuts(rows, place, slices), sliced.withColumn("_place_in_order", place)
+        cuts, cut_groups = _cuts(rows, place, slices)
+        sliced = sliced.withColumn("_place_in_order", place)
         for step in (1 << bit for bit in reversed(range((slices - 1).bit_length()))):
             beyond = F.col("_place_in_order") > F.get(cuts, F.col(SLICE) + step - 1)
             sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(beyond, step).otherwise(0))
         sliced = sliced.drop("_place_in_order")
-        cut_groups = cuts["_order_0"]
-        at_cuts = sliced.where((group == F.get(cut_groups, F.col(SLICE) - 1)) | (group == F.get(cut_groups, SLICE)))
+        at_cuts = sliced.withColumn("_group", F.xxhash64(group)).where(is_one_of("_group", cut_groups))
         shuffled = sliced.repartitionById(slices, SLICE)
     windowed = shuffled.withColumns(_order_columns(order)).withColumns(local).drop(*_order_columns(order))
     return null_safe_join(windowed, _corrections(at_cuts, by, per_slice, outside), [SLICE, *by], "left")

@@ -58,6 +58,13 @@ def test_nulls_count_alike_in_one_slice_or_many(spark, slices):
     assert [value for _, value in previous] == [None] * 41 + [40] + [41] * 58
 
 
+def test_the_plan_stays_small_with_hundreds_of_slices(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "300"}):
+        ranked = rank_rows(spark.range(3_000, numPartitions=300).withColumn("odd", F.col("id") % 2), ["odd"], ["id"])
+        assert physical_plan(ranked).count("CASE WHEN") <= 2 * 9
+        assert rows_of(ranked, "id", "rank") == [(number, number // 2 + 1) for number in range(3_000)]
+
+
 def test_ordered_rows_are_shuffled_once(spark, skewed):
     with measured(spark) as work:
         running_totals(skewed, ["key"], ["id"], ["amount"]).toArrow()
