@@ -59,7 +59,10 @@ class Block(NamedTuple):
         """How often a tree's sample takes a row of each cell."""
         if self.tracked:
             return np.diff(self.row_draws(seed, tree).cumsum(dtype=np.int64).take(self.rows.cumsum() - 1), prepend=0)
-        return seeded(seed, tree, self.number).poisson(self.rows)
+        random, larger = seeded(seed, tree, self.number), np.flatnonzero(self.rows > 1)
+        draws = _POISSON_1.take(random.integers(2**16, size=len(self.rows), dtype=np.uint16)).astype(np.int64)
+        draws[larger] = random.poisson(self.rows.take(larger))
+        return draws
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -208,11 +209,14 @@ def trees_to_arrow(trees: Sequence[Tree], numbers: Sequence[int]) -> pa.Table:
 
 
 def trees_from_arrow(table: pa.Table) -> list[Tree]:
-    def tree(*values: pa.Scalar) -> Tree:
-        *by_node, class_weights = (own.values.to_numpy() for own in values[:-1])
-        return Tree(*by_node, class_weights.reshape(-1, 2), np.frombuffer(values[-1].as_py(), np.uint8))
-
-    return list(map(tree, *table.select(Tree._fields).columns))
+    def by_tree(name: str) -> list[np.ndarray]:
+        lists = table[name].combine_chunks()
+        values = lists.values.to_numpy()
+        return [values[start:stop] for start, stop in pairwise(lists.offsets.to_numpy().tolist())]
+
+    class_weights = (values.reshape(-1, 2) for values in by_tree("class_weights"))
+    goes_right = (np.frombuffer(bits, np.uint8) for bits in table["goes_right"].to_pylist())
+    return list(map(Tree, *map(by_tree, Tree._fields[:-2]), class_weights, goes_right))
 
 
 def _look_up_votes(index: np.ndarray, first_bins: np.ndarray, bins: np.ndarray) -> np.ndarray:
