@@ -44,7 +44,14 @@ def test_unrelated_sets_share_no_signature():
     assert len(set(signatures)) == len(signatures)
 
 
-def test_the_join_agrees_with_sql(spark, medium_data):
+def test_the_join_agrees_with_sql_though_all_shuffle_output_is_lost_between_steps(spark, medium_data, monkeypatch):
+    executor, store = spark._jvm.org.apache.spark.SparkEnv.get(), linking.stored
+
+    def lose_and_store(rows):
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        return store(rows)
+
+    monkeypatch.setattr(linking, "stored", lose_and_store)
     assert_same_rows(jobs.near_duplicates(spark, medium_data), run_sql(jobs_sql.NEAR_DUPLICATES, medium_data))
 
 
