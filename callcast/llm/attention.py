@@ -158,8 +158,12 @@ class Network:
         numbers = self._pair_numbers.take(inputs, axis=0)
         np.add.at(self._pairs.ravel(), numbers.ravel(), by_token.view(self._pairs.dtype).ravel())
 
-    def step(self, rate: float, memory: float = 0.99) -> None:
-        """Move against ``gradient``, each parameter in units of its recent gradients (RMSProp)."""
+    def step(self, rate: float, memory: float = 0.99, settling_steps: int = 100) -> None:
+        """Move against ``gradient``, each parameter in units of its recent gradients (RMSProp).
+
+        The rate falls with the square root of the steps taken, so that one rate suits short and long runs.
+        """
+        rate /= math.sqrt(1 + self._steps / settling_steps)
         self._steps += 1
         self._energy *= memory
         # The small constant keeps the unused rows of the embedding from decaying into slow, subnormal numbers.

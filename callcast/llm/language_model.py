@@ -3,7 +3,7 @@
 The corpus is turned into subword ids once and kept in the shared folder. Training passes over all training tokens,
 in a few rounds: every task improves its own copy of the network on its part of the round's documents, and Spark
 averages the copies. A softmax over the whole vocabulary would cost far more than the attention, so the network
-predicts a token's class, and the token's share of its class comes from counts over the training documents.
+predicts a token's class. The classes, and each token's share of its own, come from counts over the training documents.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -26,6 +26,7 @@ from callcast.llm.arrays import CHUNK_BYTES, Ragged, bounds_of, chunks, ranges
 from callcast.llm.attention import Architecture, Network
 from callcast.llm.rows import uniform
 from callcast.llm.text import ROW_BYTES, bytes_of, text_column
+from callcast.llm.token_classes import context_classes, frequency_classes
 from callcast.runtime import stored
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -33,8 +34,8 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 _PIECES = r" ?[^ ]{1,100}"
 
 WINDOWS_PER_BATCH = 64
-# For each round, the share of the training documents used by its end, and its learning rate.
-ROUNDS = ((0.1, 0.01), (0.4, 0.006), (1.0, 0.003))
+# For each round, the share of the training documents used by its end, and the learning rate that it begins with.
+ROUNDS = ((0.1, 0.06), (0.4, 0.04), (1.0, 0.025))
 
 
 class Subwords:
@@ -155,26 +156,30 @@ class LanguageModel:
         return replace(self, parameters=means["value"].to_numpy()) if len(means) else self
 
 
-def _token_counts(encoded: DataFrame, subwords: Subwords) -> np.ndarray:
-    size, id_type = subwords.end + 1, subwords.id_type
+def _counts(encoded: DataFrame, id_type: np.dtype, events: Callable[[Ragged], np.ndarray], size: int) -> np.ndarray:
+    """How often each number below ``size`` is among the ``events`` of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
         for batch in batches:
-            counts = sum(np.bincount(texts.values, minlength=size) for texts in _unpacked(batch["subwords"], id_type))
-            yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
+            for texts in _unpacked(batch["subwords"], id_type):
+                counts += np.bincount(events(texts), minlength=size)
+        yield pa.record_batch({"event": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    table = encoded.select("subwords").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
+    partial = encoded.select("subwords").mapInArrow(count, "event long, count long")
+    table = partial.groupBy("event").sum("count").toArrow()
     return np.bincount(table[0].to_numpy(), table[1].to_numpy(), size)
 
 
-def _frequency_classes(falling_counts: np.ndarray, classes: int) -> np.ndarray:
-    """Classes of about equal mass, in which a token that is frequent enough is alone."""
-    before, numbers, start = np.append(0, np.cumsum(falling_counts)), np.zeros(len(falling_counts), np.intp), 0
-    for number in range(1, classes):
-        fair_share = (before[-1] - before[start]) / (classes - number + 1)
-        start = max(start + 1, np.searchsorted(before, before[start] + fair_share, "right") - 1)
-        numbers[start:] = number
-    return numbers
+def _pair_counts(encoded: DataFrame, id_type: np.dtype, rows: np.ndarray, size: int) -> np.ndarray:
+    """How often a token of each of the embedding's ``size`` rows follows one of each other."""
+
+    def pairs(texts: Ragged) -> np.ndarray:
+        # Every text closes with the end token, which is also what a text's first token follows.
+        own = rows.take(texts.values)
+        return own * size + np.roll(own, 1)
+
+    return _counts(encoded, id_type, pairs, size * size).reshape(size, size)
 
 
 def fit_language_model(
@@ -185,18 +190,19 @@ def fit_language_model(
     Every id keeps some probability, and without any row the model is uniform. The parameters depend on the seed
     and on how the table is partitioned, but not on which tasks had to run again.
     """
-    counts = _token_counts(encoded, subwords) + 0.01
+    counts = _counts(encoded, subwords.id_type, lambda texts: texts.values, subwords.end + 1) + 0.01
     by_frequency = np.argsort(-counts, kind="stable")
-    ranks = np.argsort(by_frequency)
-    classes = _frequency_classes(counts[by_frequency], architecture.classes)[ranks]
+    # A frequent token has a row of the embedding to itself, and rare ones share theirs.
+    rows = frequency_classes(counts[by_frequency], architecture.inputs)[np.argsort(by_frequency)]
+    pairs = _pair_counts(encoded, subwords.id_type, rows, architecture.inputs)
+    row_counts = np.bincount(rows, counts, architecture.inputs)
+    classes = context_classes(pairs, frequency_classes(row_counts, architecture.classes))[rows]
     class_counts = np.bincount(classes, counts)
-    # Rare tokens share the embedding of their class.
-    own_rows = architecture.inputs - architecture.classes
     model = LanguageModel(
         architecture,
         architecture.initial(class_counts / counts.sum(), seed),
         subwords.id_type,
-        np.where(ranks < own_rows, ranks, own_rows + classes),
+        rows,
         classes,
         np.log(counts / class_counts[classes]),
     )

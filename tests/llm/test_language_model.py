@@ -12,6 +12,7 @@ from callcast.llm.arrays import Ragged, bounds_of
 from callcast.llm.attention import Architecture, Network
 from callcast.llm.language_model import Subwords, fit_language_model, overlapping_windows, store_encoded
 from callcast.llm.rows import keyed
+from callcast.llm.token_classes import context_classes, frequency_classes
 from callcast.llm.unigrams import count_words, unigram_scores
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of, run_sql
@@ -73,6 +74,17 @@ def test_windows_score_every_token_once_with_context_from_its_own_text():
     assert windows[2:4].tolist() == [[0, 0, 0, 7, 8, 9, 10, 11], [9, 10, 11, 12, 0, 0, 0, 0]]
 
 
+def test_frequent_tokens_get_classes_of_their_own():
+    assert frequency_classes(np.array([50, 20, 3, 3, 2, 2, 1, 1]), 4).tolist() == [0, 1, 2, 2, 3, 3, 3, 3]
+
+
+def test_tokens_that_follow_the_same_tokens_come_to_share_a_class():
+    pairs = np.array([[9, 1, 0, 0], [0, 0, 5, 5], [4, 1, 0, 0], [0, 0, 2, 3], [0, 0, 0, 0]], float)
+    first, second, like_first, like_second, unseen = context_classes(pairs, np.array([0, 0, 1, 1, 1]))
+    assert first == like_first != second == like_second and unseen == 1
+    assert set(context_classes(np.ones((4, 4)), np.array([0, 1, 2, 2]))) == {0, 1, 2}
+
+
 def test_subwords_spell_the_lower_cased_words_and_an_untrained_model_is_uniform(odd_documents, subwords):
     encoded = store_encoded(odd_documents.withColumn("original", F.col("text")), subwords)
     model = fit_language_model(encoded.limit(0), subwords)
