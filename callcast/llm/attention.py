@@ -8,21 +8,32 @@ bias for their distance. The embedding and what it gathered pass through one hid
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_BITS_PER_NAT = 1 / math.log(2)
-_LARGEST_POWER = 2.0**60
+_LARGEST_EXPONENT = 40.0
+# The bits of a single-precision 1, and what doubling a number adds to its bits.
+_BITS_OF_ONE, _BITS_PER_DOUBLING = 127 << 23, 1 << 23
 
 
-def _power_of_two(exponents: np.ndarray) -> np.ndarray:
-    """In place. Clipping the rare results that leave the range is much cheaper than shifting every row first."""
-    try:
-        with np.errstate(over="raise", under="raise"):
-            return np.exp2(exponents, out=exponents)
-    except FloatingPointError:
-        return exponents.clip(1 / _LARGEST_POWER, _LARGEST_POWER, out=exponents)
+def quick_exp(exponents: np.ndarray) -> np.ndarray:
+    """``exp`` along straight lines between the powers of two (Schraudolph, 1999). It overwrites ``exponents``.
+
+    The result is at most 6.2% too large, and a softmax of it still sums to one. NumPy's own ``exp`` is not vectorised
+    on every processor, and there takes as long as all the rest of the network.
+    """
+    exponents.clip(-_LARGEST_EXPONENT, _LARGEST_EXPONENT, out=exponents)
+    exponents *= _BITS_PER_DOUBLING / math.log(2)
+    bits = exponents.astype(np.int32)
+    bits += _BITS_OF_ONE
+    return bits.view(np.float32)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the last axis. A product with ones adds up short rows faster than NumPy's own sum does."""
+    return (values.reshape(-1, values.shape[2]) @ np.ones(values.shape[2], values.dtype)).reshape(values.shape[:2])
 
 
 def _in_runs(values: np.ndarray) -> np.ndarray:
@@ -40,7 +51,7 @@ def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of a network. With the defaults, one core trains on about a million tokens a second."""
+    """The sizes of a network. With the defaults, training takes one core one or two microseconds a token."""
 
     inputs: int = 1024
     classes: int = 96
@@ -83,15 +94,12 @@ class Architecture:
 class Network:
     """Works on batches: ``inputs`` has a window per row, and ``targets`` the next class at each scored position."""
 
-    def __init__(self, architecture: Architecture, parameters: np.ndarray):
-        self.architecture, self.parameters = architecture, parameters.copy()
+    def __init__(self, architecture: Architecture, parameters: np.ndarray, exp: Callable = quick_exp):
+        self.architecture, self.parameters, self._exp = architecture, parameters.copy(), exp
         self.gradient, self._energy, self._steps = np.zeros_like(parameters), np.zeros_like(parameters), 0
         self._named, self._slopes = architecture.unpack(self.parameters), architecture.unpack(self.gradient)
         distances = np.arange(architecture.overlap, architecture.window)[:, None] - np.arange(architecture.window)
         self._distances, self._visible = np.maximum(distances, 0), (distances >= 0).astype(parameters.dtype)
-        # A product with ones sums short rows faster than NumPy's own sum does.
-        self._over_window = np.ones((architecture.window, architecture.width), parameters.dtype)
-        self._over_classes = np.ones(architecture.classes, parameters.dtype)
         self._zeros = np.zeros((architecture.stride, architecture.hidden), parameters.dtype)
         # Read as complex numbers, two neighbouring entries of the embedding are added to at once.
         self._pairs = self._slopes["embedding"].view(np.result_type(parameters, np.complex64))
@@ -102,20 +110,19 @@ class Network:
         named = self._named
         tokens = named["embedding"].take(inputs, axis=0)
         keys, own = tokens.mT.copy(), tokens[:, self.architecture.overlap :].copy()
-        queries = _dense(own, _BITS_PER_NAT * named["query"])
-        attention = _power_of_two(queries @ keys)
+        queries = _dense(own, named["query"])
+        attention = self._exp(queries @ keys)
         attention *= np.exp(named["distance"]).take(self._distances) * self._visible
-        attended, gathered = _dense(attention, self._over_window), attention @ tokens
-        gathered /= attended
+        scale, gathered = np.repeat(1 / _row_sums(attention), own.shape[2]).reshape(own.shape), attention @ tokens
+        gathered *= scale
 
         hidden = _dense(own, named["own"])
         hidden += _dense(gathered, named["gathered"])
         # The first unit is held at 1, and so gives each class a bias.
         hidden[:, :, 0] = 1
         np.maximum(hidden, self._zeros, out=hidden)
-        odds = _power_of_two(_dense(hidden, _BITS_PER_NAT * named["output"]))
-        all_odds = odds.reshape(-1, len(self._over_classes)) @ self._over_classes
-        return tokens, keys, own, queries, attention, attended, gathered, hidden, odds, all_odds
+        odds = self._exp(_dense(hidden, named["output"]))
+        return tokens, keys, own, queries, attention, scale, gathered, hidden, odds, _row_sums(odds).ravel()
 
     def _cells(self, targets: np.ndarray) -> np.ndarray:
         return targets.ravel() + np.arange(0, targets.size * self.architecture.classes, self.architecture.classes)
@@ -126,11 +133,12 @@ class Network:
 
     def backward(self, inputs: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> None:
         """Set ``gradient`` to that of the negative log-likelihood, summed over the ``counted`` targets."""
-        tokens, keys, own, queries, attention, attended, gathered, hidden, errors, all_odds = self._forward(inputs)
+        tokens, keys, own, queries, attention, scale, gathered, hidden, errors, all_odds = self._forward(inputs)
         slopes = self._slopes
         back = {name: self._named[name].T.copy() for name in ("query", "own", "gathered", "output")}
         errors.ravel()[self._cells(targets)] -= all_odds
-        gate = np.einsum("wph,wp->wph", (hidden > 0).astype(hidden.dtype), counted / all_odds.reshape(counted.shape))
+        gate = np.repeat(counted.ravel() / all_odds, hidden.shape[2]).reshape(hidden.shape)
+        gate *= (hidden > 0).astype(hidden.dtype)
         hidden *= gate
         slopes["output"][:] = _summed_outer(hidden, errors)
         back["output"][:, 0] = 0
@@ -139,16 +147,15 @@ class Network:
         slopes["own"][:], slopes["gathered"][:] = _summed_outer(own, by_hidden), _summed_outer(gathered, by_hidden)
 
         by_gathered = _dense(by_hidden, back["gathered"])
-        by_gathered /= attended
+        by_gathered *= scale
         gathered *= by_gathered
         by_score = by_gathered @ keys
-        by_score -= _dense(gathered, self._over_window.reshape(keys.shape[1:]))
+        by_score -= _row_sums(gathered)[:, :, None]
         by_score *= attention
         slopes["distance"][:] = np.bincount(self._distances.ravel(), by_score.sum(axis=0).ravel())
         by_query = by_score @ tokens
         slopes["query"][:] = _summed_outer(own, by_query)
 
-        queries *= math.log(2)
         by_token = attention.mT @ by_gathered
         by_token += by_score.mT @ queries
         by_own = _dense(by_hidden, back["own"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callcast.llm import jobs
 from callcast.llm.arrays import Ragged, bounds_of
-from callcast.llm.attention import Architecture, Network
+from callcast.llm.attention import Architecture, Network, quick_exp
 from callcast.llm.language_model import Subwords, fit_language_model, overlapping_windows, store_encoded
 from callcast.llm.rows import keyed
 from callcast.llm.token_classes import context_classes, frequency_classes
@@ -47,11 +47,21 @@ def test_the_gradient_equals_finite_differences(network):
     inputs, targets, counted = draw.integers(9, size=(3, 7)), draw.integers(5, size=(3, 5)), draw.random((3, 5)) < 0.8
 
     def loss(shift):
-        return -(Network(TINY, network.parameters + shift).log_probabilities(inputs, targets) * counted).sum()
+        return -(Network(TINY, network.parameters + shift, np.exp).log_probabilities(inputs, targets) * counted).sum()
 
-    network.backward(inputs, targets, counted)
+    exact = Network(TINY, network.parameters, np.exp)
+    exact.backward(inputs, targets, counted)
     numeric = [(loss(shift) - loss(-shift)) / 2e-6 for shift in 1e-6 * np.eye(len(network.parameters))]
-    assert np.allclose(network.gradient, numeric, atol=1e-6)
+    assert np.allclose(exact.gradient, numeric, atol=1e-6)
+    network.backward(inputs, targets, counted)
+    assert np.linalg.norm(network.gradient - numeric) < 0.05 * np.linalg.norm(numeric)
+
+
+def test_the_quick_exponential_rises_and_stays_close_to_the_exact_one():
+    exponents = np.linspace(-40, 40, 20_001, dtype=np.float32)
+    quick = quick_exp(exponents.copy())
+    ratios = quick / np.exp(exponents)
+    assert (np.diff(quick) > 0).all() and 0.9999 < ratios.min() and ratios.max() < 1.062
 
 
 def test_predictions_sum_to_one_and_depend_on_earlier_tokens_only(network):
