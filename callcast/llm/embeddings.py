@@ -79,6 +79,14 @@ class StableHashing:
     def linked(self, left: Ragged, right: Ragged) -> np.ndarray:
         return left.values.reshape(len(left), -1) @ right.values.reshape(len(right), -1).T >= self.threshold
 
+    def centre(self, items: Ragged) -> np.ndarray:
+        return items.values.reshape(len(items), -1).mean(axis=0)
+
+    def central(self, items: Ragged, centre: np.ndarray) -> np.ndarray:
+        """The angle is a distance. A small margin leaves whatever rounding could decide to the exact comparison."""
+        least_cosine = math.cos(math.acos(self.threshold) / 2) + 1e-9
+        return items.values.reshape(len(items), -1) @ centre > least_cosine * np.linalg.norm(centre)
+
 
 def _has_direction(vector: Column) -> Column:
     """Whether a vector is finite, complete and not zero. Spark orders NaN above infinity."""

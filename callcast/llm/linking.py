@@ -5,6 +5,10 @@ that look alike are given the same *home*, and each home is cut into bounded *bl
 signatures once. The blocks of homes that share one are compared exactly, as matrices, which yields only each item's
 number of links and a spanning forest. Every pair of items meets in at most one such comparison, so the numbers add
 up. Homes and blocks save work, and never lose a candidate.
+
+Comparing all blocks of a large home would take quadratic time. So the items within half the linking distance of its
+centre move to a home of their own, its *core*. By the triangle inequality they all link with each other, and the
+links between a core's blocks are counted without a comparison.
 """
 
 from __future__ import annotations
@@ -21,12 +25,14 @@ from pyspark.sql import functions as F
 from callcast.llm.arrays import Ragged, bounds_of, chunks, run_starts
 from callcast.llm.components import connected_components
 from callcast.llm.rows import KEY
-from callcast.operators.joins import lookup_join
+from callcast.operators.joins import broadcast_if_small, lookup_join
 from callcast.runtime import stored
 
 BLOCK_BYTES = 1 << 21
 BLOCK_ITEMS = 512
 LANDMARKS = 8
+# A home that fills no more blocks than this is cheaper to compare than to take a core from.
+SMALL_HOME_BLOCKS = 16
 
 
 class Similarity(Protocol):
@@ -47,6 +53,12 @@ class Similarity(Protocol):
     def linked(self, left: Ragged, right: Ragged) -> np.ndarray:
         """The exact verdict on every left item against every right item."""
 
+    def centre(self, items: Ragged) -> np.ndarray:
+        """The numbers of an imagined item that lies amid the given ones."""
+
+    def central(self, items: Ragged, centre: np.ndarray) -> np.ndarray:
+        """Whether each item lies within half the linking distance of ``centre``. Any two that do are linked."""
+
 
 class _Block(NamedTuple):
     items: np.ndarray
@@ -79,6 +91,7 @@ def _blocks(similarity: Similarity, items_by_home: Iterator[pa.RecordBatch]) ->
         per_block = Ragged(per_item.values, per_item.bounds[bounds]).distinct()
         blocks = {
             "home": chunk["home"].take(starts),
+            "core": chunk["core"].take(starts),
             "block": chunk["item"].take(starts),
             "weight": np.add.reduceat(chunk["weight"].to_numpy(), starts),
             "members": pa.ListArray.from_arrays(bounds, chunk.select(["item", "copies", "payload"]).to_struct_array()),
@@ -87,30 +100,66 @@ def _blocks(similarity: Similarity, items_by_home: Iterator[pa.RecordBatch]) ->
         yield pa.record_batch(blocks)
 
 
-def _pack(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Blocks of at most ``BLOCK_ITEMS`` items and ``BLOCK_BYTES``, unless one item is larger, with their signatures.
-
-    An item's home is the smallest item with which it shares a crowded landmark. Blocks are cut from the items in
-    order of their homes, so a home of any size is spread over blocks and tasks.
-    """
-    weight = F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_ITEMS)).cast("long").alias("weight")
-    items = items.select("item", "scope", "copies", "payload", weight)
+def _homes(items: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each item's ``home``: the smallest item with which it shares a crowded landmark."""
     marks = stored(items.mapInArrow(partial(_landmarks, similarity), "item long, landmarks array<long>"))
     marks = marks.select("item", F.explode("landmarks").alias("landmark"))
     crowds = marks.groupBy("landmark").agg(F.min("item").alias("head"), F.count("*").alias("size"))
     marks = lookup_join(marks, stored(crowds.where(F.col("size") >= similarity.crowd)), ["landmark"])
-    homes = marks.groupBy("item").agg(F.min(F.coalesce("head", "item")).alias("home"))
+    return marks.groupBy("item").agg(F.min(F.coalesce("head", "item")).alias("home"), F.lit(False).alias("core"))
+
+
+def _pack(items: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Blocks of at most ``BLOCK_ITEMS`` items and ``BLOCK_BYTES``, unless one item is larger, with their signatures.
+
+    Blocks are cut from the items in order of their homes, so a home of any size is spread over blocks and tasks.
+    """
     in_order = items.join(homes, "item").sort("home", "item")
     member = f"struct<item: long, copies: long, payload: {items.schema['payload'].dataType.simpleString()}>"
-    schema = f"home long, block long, weight long, members array<{member}>, signatures array<long>"
-    return in_order.mapInArrow(partial(_blocks, similarity), schema)
+    schema = f"home long, core boolean, block long, weight long, members array<{member}>, signatures array<long>"
+    return stored(in_order.mapInArrow(partial(_blocks, similarity), schema))
+
+
+def _centres(similarity: Similarity, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunked(blocks):
+        contents = (similarity.decode(members.values.field("payload")) for members in chunk["members"])
+        yield pa.record_batch({"home": chunk["home"], "centre": [similarity.centre(own).tobytes() for own in contents]})
+
+
+def _core_members(similarity: Similarity, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks:
+        for home, members, centre in zip(batch["home"], batch["members"], batch["centre"], strict=True):
+            items, contents = members.values.field("item"), similarity.decode(members.values.field("payload"))
+            core = similarity.central(contents, np.frombuffer(centre.as_py(), contents.values.dtype))
+            yield pa.record_batch({"item": items, "home": pa.repeat(home, len(items)), "core": core})
+
+
+def _split_homes(blocks: DataFrame, large: DataFrame, similarity: Similarity) -> DataFrame:
+    """Where the items of the ``large`` homes live once each home has a core, around the centre of its first block."""
+    firsts = blocks.join(broadcast_if_small(large.select("block")), "block", "left_semi")
+    centres = stored(firsts.drop("signatures").mapInArrow(partial(_centres, similarity), "home long, centre binary"))
+    centred = lookup_join(blocks.select("home", "members"), centres, ["home"], "inner")
+    members = stored(centred.mapInArrow(partial(_core_members, similarity), "item long, home long, core boolean"))
+    return members.withColumn("home", F.when(F.col("core"), F.xxhash64("home")).otherwise(F.col("home")))
+
+
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """The links of each item of a core with the rows of all the core's other blocks."""
+    rows = F.aggregate("members.copies", F.lit(0).cast("long"), lambda total, copies: total + copies)
+    cores = stored(blocks.where("core").select("home", "block", "members.item", rows.alias("rows")))
+    totals = cores.groupBy("home").agg(F.min("block").alias("reaches"), F.sum("rows").alias("all_rows"))
+    links = (F.col("all_rows") - F.col("rows")).alias("links")
+    return lookup_join(cores, totals, ["home"]).select(F.explode("item").alias("item"), "reaches", links)
 
 
 def _meetings(blocks: DataFrame) -> DataFrame:
-    """Every block as a ``host``, followed by the lighter blocks of its home and of homes that share a signature."""
+    """Every block as a ``host``, followed by the lighter blocks of its home and of homes that share a signature.
+
+    The blocks of one core do not meet.
+    """
     signed = blocks.select("home", F.explode("signatures").alias("signature")).repartition("signature").distinct()
     neighbours = signed.join(signed.toDF("host_home", "signature"), "signature").where("home != host_home")
-    homes = neighbours.select("home", "host_home").union(blocks.select("home", "home")).distinct()
+    homes = neighbours.select("home", "host_home").union(blocks.where("NOT core").select("home", "home")).distinct()
     sizes = blocks.select("home", "block", "weight")
     pairs = homes.join(sizes, "home").join(sizes.toDF("host_home", "host", "host_weight"), "host_home")
     pairs = pairs.where("weight < host_weight OR weight = host_weight AND block < host")
@@ -161,6 +210,10 @@ def _compare(similarity: Similarity, meetings: Iterator[pa.RecordBatch]) -> Iter
             yield pa.record_batch(list(np.hstack(found)), names=["item", "reaches", "links"])
 
 
+def _compared_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    return _meetings(blocks).mapInArrow(partial(_compare, similarity), "item long, reaches long, links long")
+
+
 def _precedence() -> Column:
     return F.struct(F.col("id").isNull().alias("unnamed"), *KEY)
 
@@ -174,11 +227,20 @@ def count_copies(rows: DataFrame, *facts: str) -> DataFrame:
 def find_links(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the candidates among distinct ``items``: rows of item, scope, copies, payload and its size in bytes.
 
-    Only items of the same scope can link. The result has a row per comparison in which an ``item`` found ``links``,
-    with the smallest item that it ``reaches`` there.
+    Only items of the same scope can link. The result has a row per comparison or core in which an ``item`` found
+    ``links``, with the smallest item that it ``reaches`` there.
     """
-    meetings = _meetings(stored(_pack(items, similarity)))
-    return stored(meetings.mapInArrow(partial(_compare, similarity), "item long, reaches long, links long"))
+    weight = F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_ITEMS)).cast("long").alias("weight")
+    items = items.select("item", "scope", "copies", "payload", weight)
+    blocks = _pack(items, _homes(items, similarity), similarity)
+    sizes = blocks.groupBy("home").agg(F.min("block").alias("block"), F.sum("weight").alias("weight"))
+    large = stored(sizes.where(F.col("weight") > SMALL_HOME_BLOCKS * BLOCK_BYTES))
+    if large.isEmpty():
+        return stored(_compared_links(blocks, similarity))
+
+    split = _pack(items, _split_homes(blocks, large, similarity), similarity)
+    blocks = blocks.join(broadcast_if_small(large.select("home")), "home", "left_anti").unionByName(split)
+    return stored(_compared_links(blocks, similarity).unionByName(_core_links(split)))
 
 
 def label_groups(rows: DataFrame, copies: DataFrame, links: DataFrame) -> DataFrame:

@@ -89,6 +89,17 @@ class PartEnum:
         common = _intersection_sizes(left, right)
         return whole * common >= shared * (left.lengths[:, None] + right.lengths - common)
 
+    def centre(self, items: Ragged) -> np.ndarray:
+        """The shingles that most of the sets hold."""
+        shingles, holders = np.unique(items.values, return_counts=True)
+        return shingles[2 * holders > len(items)]
+
+    def central(self, items: Ragged, centre: np.ndarray) -> np.ndarray:
+        """One minus the Jaccard similarity is a distance."""
+        shared, whole = ((1 + self.threshold) / 2).as_integer_ratio()
+        common = Ragged(np.isin(items.values, centre), items.bounds).sums()
+        return whole * common >= shared * (items.lengths + len(centre) - common)
+
 
 def _intersection_sizes(left: Ragged, right: Ragged) -> np.ndarray:
     """How many values each left set shares with each right set, by multiplying slabs of their incidence matrices."""

@@ -3,6 +3,7 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
@@ -23,6 +24,22 @@ def ragged(*rows):
     return Ragged(np.concatenate(rows), bounds_of([len(row) for row in rows]))
 
 
+@pytest.fixture
+def guests(monkeypatch):
+    """Make blocks and homes tiny, and record for each join how many comparisons between two blocks it makes."""
+    counts, meetings = [], linking._meetings
+
+    def counted(blocks):
+        counts.append(meetings(blocks).where("is_guest").count())
+        return meetings(blocks)
+
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(linking, "SMALL_HOME_BLOCKS", 2)
+    monkeypatch.setattr(linking, "_meetings", counted)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    return counts
+
+
 @settings(database=None, deadline=None, max_examples=400)
 @given(strategies.integers(1, 400), strategies.floats(0, 1), strategies.integers(5, 10), strategies.integers(0, 9_999))
 def test_sets_right_at_the_threshold_always_share_a_signature(common, lopsided, tenths, seed):
@@ -57,6 +74,7 @@ def test_the_join_agrees_with_sql_though_all_shuffle_output_is_lost_between_step
 
 def test_large_groups_chains_and_boilerplate_are_linked_exactly_across_many_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(linking, "SMALL_HOME_BLOCKS", 8)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 50)
     draw, base, drifting = random.Random(1), prose(1, 120), prose(2, 400).split()
     texts = [edited(base, *draw.sample(range(120), draw.randint(1, 3))) for _ in range(200)] + [prose(3, 30)] * 150
@@ -68,6 +86,22 @@ def test_large_groups_chains_and_boilerplate_are_linked_exactly_across_many_bloc
     assert_same_rows(jobs.near_duplicates(spark, data_dir), run_sql(jobs_sql.NEAR_DUPLICATES, data_dir))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_blocks(spark, guests):
+    texts = [edited(prose(1, 400), place) for place in range(400)] + [prose(1, 400)] * 5
+    found = jaccard_groups(documents(spark, texts))
+    assert rows_of(found, "component_id", "n_links") == [(0, 404)] * 405 and guests == [0]
+
+
+def test_any_two_central_items_are_linked():
+    draw = np.random.default_rng(4)
+    texts = [edited(prose(1, 300), *draw.integers(300, size=draw.integers(8))) for _ in range(200)]
+    vectors = draw.normal(size=3) + draw.normal(0, 0.3, (200, 3))
+    for method, payloads in ((PartEnum(), texts), (StableHashing.tuned(0.93, 0.99, 200), vectors.tolist())):
+        items = method.decode(pa.array(payloads))
+        core = items.take(np.flatnonzero(method.central(items, method.centre(items))))
+        assert 20 < len(core) < 180 and method.linked(core, core).all()
+
+
 @pytest.mark.usefixtures("coalescing")
 def test_odd_documents_are_grouped_and_thinned(spark, odd_documents):
     copies = documents(spark, [(10, edited(LONG_TEXT, 5)), (11, prose(8, 40))])
@@ -110,9 +144,11 @@ def test_hashing_finds_pairs_at_the_threshold_and_keeps_strangers_apart(vectors)
 
 def test_embedding_groups_agree_with_sql(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(linking, "SMALL_HOME_BLOCKS", 4)
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(150, 32))
     spread = [centres, centres[:60] + draw.normal(0, 0.38, (60, 32)), centres[0] + draw.normal(0, 0.1, (120, 32))]
+    spread += [centres[0] + draw.normal(0, 0.3, (60, 32)), centres[2] + draw.normal(0, 0.1, (50, 32))]
     rows = [(vector.tolist(), 1) for vector in np.vstack(spread)] + [(centres[1].tolist(), 1)] * 40
     rows += [(centres[0].tolist(), label) for label in (2, None, None)] + [([1.0, 0.0], 1), ([3e38, 1e-30], 1)]
     rows += [(odd, 1) for odd in (None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]) * 2]
