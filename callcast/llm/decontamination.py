@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents.
 
-A window about as long as an item slides over every text, word by word. Where its SimHash lies within a Hamming
-radius of the item's, the passage is checked exactly against the item's weighted shingles.
+A window one shingle long slides over every text, word by word. Where its SimHash is that of a window of an item, the
+passages around it are checked exactly against the item's weighted shingles. Trimming or editing can move the
+fingerprint of a whole item by any number of bits, but not that of a shingle which is left, so no leak is passed over.
 
 The corpus is never shuffled: an index of the benchmark goes to its tasks. A benchmark too large for one index is
 measured and cut into several, each of which takes one scan.
@@ -21,14 +22,12 @@ from pyspark.sql import functions as F
 
 from callcast.llm.arrays import Ragged, bounds_of, chunks, mix, ranges, run_starts
 from callcast.llm.rows import KEY, key_schema, keyed, unpacked
-from callcast.llm.simhash import MAX_WINDOW, PAIRS_AT_ONCE, HammingIndex, fingerprints, running_votes
+from callcast.llm.simhash import PAIRS_AT_ONCE, HammingIndex, fingerprints, running_votes
 from callcast.llm.text import ROW_BYTES, Words, alphanumeric, map_texts, readable, shingle_hashes
 from callcast.operators.joins import broadcast_if_small, null_safe_join
 from callcast.runtime import checkpoint
 
 WORDS_AT_ONCE = 1 << 14
-# A fingerprint may match a few words off the best passage, so the neighbouring passages are checked too.
-SHIFTS = range(-2, 3)
 
 
 @dataclass(frozen=True)
@@ -36,24 +35,15 @@ class LeakSearch:
     """What counts as a leak, and how it is looked for.
 
     A passage's similarity to an item is the share of the item's distinct shingles that it holds, each weighted by
-    the bytes of its words, since long words say more than short ones. A literal copy is always found. An edited one
-    is found if its fingerprint has moved by at most ``radius`` of its 64 bits.
+    the bytes of its words, since long words say more than short ones. A passage has at most as many words as the
+    item. Every item to which some passage is ``threshold`` similar is found, be it literal, trimmed or edited.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 7
     index_bytes: int = 4 << 20
 
 
-def _window_sizes(item_words: np.ndarray) -> np.ndarray:
-    """Item lengths, rounded down by less than a fifth to one of a few sizes, so that few windows have to slide."""
-    ladder = [1]
-    while ladder[-1] < MAX_WINDOW:
-        ladder.append(min(math.ceil(1.25 * ladder[-1]), MAX_WINDOW))
-    return np.array(ladder)[np.searchsorted(ladder, item_words, "right") - 1]
-
-
 class ItemIndex:
     """The fingerprints and weighted shingles of some benchmark items."""
 
@@ -63,59 +53,69 @@ class ItemIndex:
 
         counts = np.maximum(self.lengths - width + 1, 0)
         item, at = np.repeat(np.arange(len(texts)), counts), ranges(starts, counts)
-        self.shingles, first = np.unique(shingle_hashes(words.hashes.values, width)[at] ^ mix(item), return_index=True)
+        shingles = shingle_hashes(words.hashes.values, width)
+        first = np.sort(np.unique(shingles[at] ^ mix(item), return_index=True)[1])
+        # An entry is a distinct shingle of an item, and the entries of an item lie together.
+        self.items, at = item[first], at[first]
         bytes_before = bounds_of(words.sizes)
-        self.weights = (bytes_before[at + width] - bytes_before[at])[first]
-        self.item_weights = np.bincount(item[first], self.weights, len(texts))
-
-        # An item is fingerprinted at its start, middle and end, and a very long one all along.
-        votes, usable, self.windows = running_votes(words.hashes.values), np.flatnonzero(counts), []
-        sizes = _window_sizes(self.lengths[usable])
-        for size in np.unique(sizes).tolist():
-            items = usable[sizes == size]
-            steps = self.lengths[items] // size + 1
-            item = np.repeat(items, steps + 1)
-            offset = (self.lengths[item] - size) * ranges(0, steps + 1) // np.repeat(steps, steps + 1)
-            item, offset = np.stack([item, offset])[:, run_starts(item, offset)]
-            at = starts[item] + offset
-            index = HammingIndex(fingerprints(votes[at + size] - votes[at], size), search.radius)
-            self.windows.append((size, index, item, offset))
-
-    def _candidates(self, words: Ragged) -> Iterator[np.ndarray]:
-        """Batches of three rows: a text, an item, and the word at which the item would begin."""
+        self.shingles, self.weights = shingles[at], bytes_before[at + width] - bytes_before[at]
+        self.item_weights = self._by_item(self.weights)
+
+        votes = running_votes(words.hashes.values)
+        self.windows = HammingIndex(np.unique(fingerprints(votes[at + width] - votes[at], width)), radius=0)
+
+    def _by_item(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.items, values, len(self.lengths)).astype(np.int64)
+
+    def _candidates(self, words: Ragged) -> np.ndarray:
+        """The first words of the windows that lie inside one text and have a fingerprint of some item."""
+        width, matched = self.search.shingle_words, np.zeros(len(words.values), bool)
         for start in range(0, len(words.values), WORDS_AT_ONCE):
-            votes = running_votes(words.values[start : start + WORDS_AT_ONCE + MAX_WINDOW])
-            for size, index, item, offset in self.windows:
-                for at, entry in index.near(fingerprints(votes[size:] - votes[:-size], size)[:WORDS_AT_ONCE]):
-                    text = np.searchsorted(words.bounds, start + at, "right") - 1
-                    inside = start + at + size <= words.bounds[text + 1]
-                    aligned = np.stack([text, item[entry], start + at - offset[entry]])[:, inside]
-                    yield np.hstack([aligned + [[0], [0], [shift]] for shift in SHIFTS])
-
-    def _weight_held(self, shingles: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        """For each passage, the weight of its item's shingles that it holds."""
-        counts = np.maximum(stop - start - self.search.shingle_words + 1, 0)
-        passage = np.repeat(np.arange(len(item)), counts)
-        wanted = shingles[ranges(start, counts)] ^ mix(item)[passage]
-        at = np.searchsorted(self.shingles, wanted) % len(self.shingles)
-        passage, at = np.divmod(np.unique((passage << 32 | at)[self.shingles[at] == wanted]), 1 << 32)
-        return np.bincount(passage, self.weights[at], len(item)).astype(np.int64)
+            votes = running_votes(words.values[start : start + WORDS_AT_ONCE + width - 1])
+            for at, _ in self.windows.near(fingerprints(votes[width:] - votes[:-width], width)):
+                matched[start + at] = True
+        at = np.flatnonzero(matched)
+        return at[at + width <= words.bounds[np.searchsorted(words.bounds, at, "right")]]
+
+    def _matches(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Entries and the words at which they begin, in that order, in bounded batches of whole items."""
+        at = self._candidates(words)
+        shingles = shingle_hashes(words.values, self.search.shingle_words)
+        at = at[np.argsort(shingles[at], kind="stable")]
+        starts, stops = (np.searchsorted(shingles[at], self.shingles, side) for side in ("left", "right"))
+        # No passage holds more of an item than all the texts together, so a phrase that items share costs little.
+        held = self._by_item(self.weights * (stops > starts))
+        counts = (stops - starts) * (held[self.items] / self.item_weights[self.items] >= self.search.threshold)
+        for some in chunks(self._by_item(counts), PAIRS_AT_ONCE):
+            entries = np.arange(*np.searchsorted(self.items, [some.start, some.stop]))
+            yield np.repeat(entries, counts[entries]), at[ranges(starts[entries], counts[entries])]
+
+    def _passages(self, words: Ragged, entry: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Five rows for the passages that end with a match: text, item, minus the weight held, start and stop."""
+        width, item = self.search.shingle_words, self.items[entry]
+        text = np.searchsorted(words.bounds, at, "right") - 1
+        # A match counts until the passage has slid past it, its text ends, or the same entry comes again.
+        until = np.minimum(at + self.lengths[item] - width + 1, words.bounds[text + 1])
+        again = np.flatnonzero(~run_starts(entry))
+        until[again - 1] = np.minimum(until[again - 1], at[again])
+
+        def weight_so_far(places: np.ndarray) -> np.ndarray:
+            keys = item << 32 | places
+            order = np.argsort(keys)
+            return bounds_of(self.weights[entry[order]])[np.searchsorted(keys[order], item << 32 | at, "right")]
+
+        start = np.maximum(at + width - self.lengths[item], words.bounds[text])
+        return np.stack([text, item, weight_so_far(until) - weight_so_far(at), start, at + width])
 
     def leaks(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """For each text and item that it holds, the most similar passage, and the first of those that tie."""
-        words = Words.of(texts, alphanumeric).hashes
-        shingles, best = shingle_hashes(words.values, self.search.shingle_words), np.empty((5, 0), np.int64)
-        for candidates in self._candidates(words):
-            for some in chunks(self.lengths[candidates[1]], PAIRS_AT_ONCE):
-                text, item, begin = candidates[:, some]
-                start = np.maximum(begin, words.bounds[text])
-                stop = np.minimum(begin + self.lengths[item], words.bounds[text + 1])
-                held = self._weight_held(shingles, item, start, stop)
-                similar = held / self.item_weights[item] >= self.search.threshold
-                if similar.any():
-                    best = np.hstack([best, np.stack([text, item, -held, start, stop])[:, similar]])
-                    best = best[:, np.lexsort(best[::-1])]
-                    best = best[:, run_starts(best[0], best[1])]
+        words, best = Words.of(texts, alphanumeric).hashes, np.empty((5, 0), np.int64)
+        for entry, at in self._matches(words):
+            passages = self._passages(words, entry, at)
+            similar = -passages[2] / self.item_weights[passages[1]] >= self.search.threshold
+            best = np.hstack([best, passages[:, similar]])
+            best = best[:, np.lexsort(best[::-1])]
+            best = best[:, run_starts(best[0], best[1])]
         text, item, minus_held, start, stop = best
         return {
             "text": text,

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from callcast.llm import jobs
+from callcast.llm import decontamination, jobs
 from callcast.llm.decontamination import ItemIndex, LeakSearch, drop_contaminated, find_leaks
 from callcast.llm.simhash import HammingIndex, fingerprints, running_votes
 from callcast.runtime import small_frame
@@ -54,6 +54,42 @@ def test_edited_items_get_their_exact_weighted_similarity_and_fragments_are_left
     assert leaks(items, [*halves, " ".join(sorted(items[1].split()))]) == []
 
 
+def leaks_by_brute_force(items, texts):
+    def runs(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def weight(shingles):
+        return sum(len("".join(run)) for run in shingles)
+
+    for text, words in enumerate(map(str.split, texts)):
+        for item, own in enumerate(map(str.split, items)):
+            wanted, spans = runs(own), [(max(stop - len(own), 0), stop) for stop in range(len(words) + 1)]
+            start, stop = max(spans, key=lambda span: weight(wanted & runs(words[slice(*span)])))
+            if (similarity := weight(wanted & runs(words[start:stop])) / weight(wanted)) >= 0.8:
+                yield text, item, start, stop - 1, similarity
+
+
+@pytest.mark.parametrize("length", [15, 19, 24, 30, 38, 48, 55, 60])
+def test_every_trimmed_or_edited_copy_that_is_similar_enough_is_found(length):
+    # The items and their damaged copies are made up for the test.
+    for seed in range(10):
+        item, cut, half = prose(seed, length), length // 10, length // 2
+        words = item.split()
+        copies = [words[:-cut], words[cut:], words[1:-cut], edited(item, half).split()]
+        copies += [words[:half] + words[half + 1 :], [*words[:half], "added", *words[half:]]]
+        texts = [f"{prose(100, 20)} {' '.join(copy)} {prose(101, 20)}" for copy in copies]
+        assert leaks([item], texts) == list(leaks_by_brute_force([item], texts)) != []
+
+
+def test_repeated_and_shared_shingles_count_once_in_batches_of_any_size(monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(decontamination, "PAIRS_AT_ONCE", 500)
+    draw = np.random.default_rng(0)
+    items = [" ".join(draw.choice(["a", "long"], length)) for length in range(5, 25)]
+    texts = [" ".join(draw.choice(["a", "long"], length)) for length in range(50)]
+    assert leaks(items, texts) == list(leaks_by_brute_force(items, texts))
+
+
 def test_the_job_flags_the_documents_that_contain_an_item(spark, medium_data):
     literal = "SELECT DISTINCT doc_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
     found = jobs.benchmark_leaks(spark, medium_data).toArrow()
