@@ -38,14 +38,15 @@ class Mixture:
     """The mixture wanted, and how closely it is fitted.
 
     ``weights`` are relative, and a domain that is not named has ``other_weight``. A name that the classifier does
-    not know is ignored. The mixture has ``size`` times the corpus's tokens, and draws no document more than
-    ``max_rate`` times on average. Fitting ends when no domain misses its target by ``tolerance`` of all tokens.
+    not know is ignored. The mixture has ``size`` times the corpus's tokens. A rare domain is repeated as often as
+    its target takes, unless a ``max_rate`` is given, which may put the target out of reach. Fitting ends when no
+    domain misses its target by ``tolerance`` of all tokens.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
     other_weight: float = 1.0
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     tolerance: float = 1e-3
     max_steps: int = 100
     seed: int = 0
@@ -134,7 +135,8 @@ def fit_rates(members: DataFrame, shares: Sequence[float], mixture: Mixture) ->
         return [total or 0.0 for total in drawn.agg(*(F.sum(F.col("tokens") * p) for p in posteriors)).first()]
 
     def clipped(rate: Column) -> Column:
-        return F.least(F.greatest(rate, F.lit(0.0)), F.signum("n_tokens") * mixture.max_rate)
+        ceiling = F.when(F.col("n_tokens") > 0, float(mixture.max_rate)).otherwise(0.0)
+        return F.least(F.greatest(rate, F.lit(0.0)), ceiling)
 
     supply = expected_tokens(members, F.lit(1.0))
     budget = mixture.size * sum(supply)

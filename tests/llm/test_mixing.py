@@ -40,6 +40,15 @@ def test_rates_equal_a_plain_projected_gradient_descent(spark, monkeypatch, shar
     assert np.allclose(found, rates) and (found.min() == 0 or found.max() == 2)
 
 
+def test_a_rare_domain_is_repeated_until_it_has_its_share(spark, classifier):
+    docs = documents(spark, [prose(0, 100, CODE), *(prose(seed, 100) for seed in range(49)), ""])
+    planned = plan_mixture(docs, classifier, Mixture()).sort("doc_id").collect()
+    for domain in classifier.domains:
+        assert sum(row.rate * row.n_tokens * row.posteriors[domain] for row in planned) == pytest.approx(2_500, abs=5)
+    assert planned[0].rate == pytest.approx(25, abs=0.1) and planned[-1].rate == 0
+    assert draw_mixture(docs, classifier, Mixture()).where("doc_id = 0").count() == planned[0].copies
+
+
 def test_the_job_meets_its_targets_without_python(spark, medium_data):
     with measured(spark) as work:
         rows = jobs.mixture_rates(spark, medium_data).collect()
