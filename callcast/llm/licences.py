@@ -2,8 +2,8 @@
 
 One pass over a text gives, at every word, the longest run ending there that some template holds. A *phrase* is
 found where such a run spans all of it. A *notice* may have been edited, so its long runs are chained, in order and
-across short gaps, and it is found where a chain covers enough of it. The cost per word does not depend on the
-number of templates.
+across short gaps, and it is found where a chain covers enough of it. Notices share much wording, so the words
+in long runs are matched again with each notice alone. For all others the cost does not depend on the templates.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 
+from callcast.llm.arrays import ranges
 from callcast.llm.automaton import SuffixAutomaton
-from callcast.llm.licence_texts import NOTICES, PHRASES
+from callcast.llm.licence_texts import NOTICES, PHRASES, QUOTE_WORDS
 from callcast.llm.text import Words, alphanumeric, text_column
 
 _FINDING_DDL = "first_word: long, last_word: long, label: string, phrase: string, coverage: double"
@@ -43,7 +44,8 @@ class LicenceScanner:
     """Finds ``phrases``, each mapped to its label, and ``notices``, each given under its label.
 
     A notice is found where runs of ``min_run`` words or more, at most ``max_gap`` words apart in the text, cover
-    ``min_coverage`` of it. Of overlapping notices only the best covered is reported.
+    ``min_coverage`` of it, or as many words as ``quote_words`` has for its label. Of overlapping notices the one with
+    the most words covered is reported, and of those the shortest.
     """
 
     def __init__(
@@ -53,13 +55,16 @@ class LicenceScanner:
         min_run: int = 4,
         max_gap: int = 12,
         min_coverage: float = 0.6,
+        quote_words: Mapping[str, int] = QUOTE_WORDS,
     ):
         self.min_run, self.max_gap, self.min_coverage = min_run, max_gap, min_coverage
         self.phrases, self.labels = list(phrases), [*phrases.values(), *notices]
         words = Words.of(pa.array([*phrases, *notices.values()], pa.string()), alphanumeric).hashes
         vocabulary, tokens = np.unique(words.values, return_inverse=True)
         self.vocabulary, self.sizes = pd.Index(vocabulary), words.lengths.tolist()
-        self.automaton = SuffixAutomaton([template.tolist() for template in np.split(tokens, words.bounds[1:-1])])
+        templates = [template.tolist() for template in np.split(tokens, words.bounds[1:-1])]
+        self.automaton, self.quote_words = SuffixAutomaton(templates), quote_words
+        self.by_notice = {own: SuffixAutomaton([templates[own]]) for own in range(len(phrases), len(self.labels))}
         self.shortest = min([min_run, *self.sizes[: len(phrases)]])
 
         # The phrases that a state's longest substring ends in: its own, and those of its suffix link.
@@ -72,41 +77,48 @@ class LicenceScanner:
                 if template < len(phrases) and longest[links[state]] < stop == self.sizes[template] <= longest[state]
             ]
 
-    def _notices(self, runs: Iterable[tuple[int, int, int]]) -> Iterator[Finding]:
-        """Every chain of one text's maximal runs that covers enough of a notice, ordered by its last word."""
-        in_reach = defaultdict(list)
-        for last_word, state, length in runs:
-            for template, stop in sorted(self.automaton.ends[state], reverse=True):
-                if template < len(self.phrases):
-                    break
-                chains = [chain for chain in in_reach[template] if last_word - length - chain.last_word <= self.max_gap]
+    def _match(self, automaton: SuffixAutomaton, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The places read, and for each its state, the length of its run, and whether that is long and maximal."""
+        streamed = np.flatnonzero((tokens >= 0) | (np.roll(tokens, 1) >= 0))
+        states, lengths = (np.array(own, int) for own in automaton.matching_statistics(tokens[streamed].tolist()))
+        return streamed, states, lengths, lengths >= np.maximum(np.roll(lengths, -1), self.min_run)
+
+    def _chains(self, automaton: SuffixAutomaton, tokens: np.ndarray) -> Iterator[_Chain]:
+        """For each maximal run of one notice in one text, the best chain that ends with it."""
+        *runs, maximal = self._match(automaton, tokens)
+        chains = []
+        for last_word, state, length in np.column_stack(runs)[maximal].tolist():
+            chains = [chain for chain in chains if last_word - length - chain.last_word <= self.max_gap]
+            for _, stop in automaton.ends[state]:
                 best = _Chain(length, last_word - length + 1, last_word, stop)
                 for chain in chains:
                     gain = min(length, stop - chain.template_stop, last_word - chain.last_word)
                     if gain > 0:
                         best = max(best, _Chain(chain.covered + gain, chain.first_word, last_word, stop))
-                in_reach[template] = [*chains, best]
-                if (coverage := best.covered / self.sizes[template]) >= self.min_coverage:
-                    yield Finding(best.first_word, last_word, self.labels[template], None, coverage)
-
-    @staticmethod
-    def _best_apart(findings: Iterable[Finding]) -> list[Finding]:
-        kept = []
-        for finding in findings:
-            if not kept or kept[-1].last_word < finding.first_word:
-                kept.append(finding)
-            elif finding.coverage > kept[-1].coverage:
-                kept[-1] = finding
-        return kept
+                chains.append(best)
+                yield best
+
+    def _notices(self, tokens: np.ndarray, runs: Iterable[tuple[int, int]]) -> Iterator[Finding]:
+        """The notices within one text's runs, each given by its first word and length. No two overlap."""
+        inside, quoted, found = ranges(*np.array(runs).T), np.full(len(tokens), -1), []
+        quoted[inside] = tokens[inside]
+        for template, automaton in self.by_notice.items():
+            label, size = self.labels[template], self.sizes[template]
+            for covered, first_word, last_word, _ in self._chains(automaton, quoted):
+                if covered / size >= self.min_coverage or covered >= self.quote_words.get(label, np.inf):
+                    found.append((-covered, size, Finding(first_word, last_word, label, None, covered / size)))
+        taken = np.zeros(len(tokens), bool)
+        for *_, finding in sorted(found):
+            if not (span := taken[finding.first_word : finding.last_word + 1]).any():
+                span[:] = True
+                yield finding
 
     def _scan(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts, alphanumeric).hashes
         # A token that matches nothing goes between texts, and one stands for each stretch of unknown words.
         tokens = np.insert(self.vocabulary.get_indexer(words.values), words.bounds[1:], -1)
         starts = words.bounds + np.arange(len(words.bounds))
-        streamed = np.flatnonzero((tokens >= 0) | (np.roll(tokens, 1) >= 0))
-        states, lengths = (np.array(own, int) for own in self.automaton.matching_statistics(tokens[streamed].tolist()))
-        maximal = lengths >= np.maximum(np.roll(lengths, -1), self.min_run)
+        streamed, states, lengths, maximal = self._match(self.automaton, tokens)
 
         long = np.flatnonzero(lengths >= self.shortest)
         owners = np.searchsorted(starts, streamed[long], "right") - 1
@@ -118,9 +130,9 @@ class LicenceScanner:
                     finding = Finding(word - size + 1, word, self.labels[phrase], self.phrases[phrase], 1.0)
                     findings[text].append(finding)
             if is_maximal:
-                runs[text].append((word, state, length))
+                runs[text].append((word - length + 1, length))
         for text, own in runs.items():
-            findings[text] += self._best_apart(self._notices(own))
+            findings[text] += self._notices(tokens[starts[text] : starts[text + 1]], own)
 
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.float64()]
         ordered = [sorted(own, key=lambda finding: finding[:3]) for own in findings]

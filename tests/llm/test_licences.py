@@ -35,6 +35,30 @@ def test_each_notice_is_told_from_those_like_it(spark):
     assert [[(f.label, f.coverage) for f in scan.findings] for scan in found] == [[(label, 1)] for label in NOTICES]
 
 
+def test_spans_and_coverage_refer_to_the_whole_licence(spark):
+    opening = " ".join(NOTICES["mit"].split()[:40])
+    disclaimer = (
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+        "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN "
+        "AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE "
+        "OR OTHER DEALINGS IN THE SOFTWARE."
+    )
+    whole = f"{NOTICES['mit'].removesuffix(disclaimer)} {disclaimer}"
+    # This made-up variant ends in the very words of the Unlicense.
+    reworded = whole.replace(" OR COPYRIGHT HOLDERS", "")
+    found = scans(documents(spark, [whole, opening, disclaimer, reworded]), LicenceScanner())
+    for scan in found:
+        assert scan.findings == [(0, scan.n_words - 1, "mit", None, scan.n_words / found[0].n_words)]
+
+
+def test_notices_in_a_row_are_each_found_whole_or_by_their_opening(spark):
+    openings = [" ".join(notice.split()[:25]) for notice in NOTICES.values()]
+    found = scans(documents(spark, [" ".join(NOTICES.values()), (" gap " * 13).join(openings)]), LicenceScanner({}))
+    assert [(f.label, f.coverage) for f in found[0].findings] == [(label, 1) for label in NOTICES]
+    assert [f.label for f in found[1].findings] == list(NOTICES)
+
+
 def test_runs_are_chained_across_edits_but_not_out_of_order_or_far_apart(spark):
     notice = prose(1, 40)
     first, second = " ".join(notice.split()[:20]), " ".join(notice.split()[20:])
