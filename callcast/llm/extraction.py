@@ -2,8 +2,9 @@
 
 An article has much text per tag, and its surroundings little. Each line's ratio is smoothed over its neighbours
 with a Gaussian, and two-means clustering sets the page's threshold between dense and sparse lines. The region with
-the most dense text is the article. It is widened to the edges of its element, so that headings and short paragraphs
-are not lost. Where the markup itself says that a line is a menu, advert or comment, that lowers the line's ratio.
+the most dense text is the article, together with the other dense regions of the same content element. Each is widened
+to the edges of its element, so that headings and short paragraphs are not lost.
+Where the markup itself says that a line is a menu, advert or comment, that lowers the line's ratio.
 """
 
 from __future__ import annotations
@@ -112,17 +113,36 @@ def _dense_lines(lines: Sequence[Line], regions: Sequence[Block | None], content
     return weights * (np.maximum(around, ratios) >= min(cluster_threshold(around), ratios.max()))
 
 
+def _enclosing_content(region: Block, headline_blocks: Sequence[Block]) -> Block:
+    """The main element around a region, or else the nearest part of the page with a headline, or else the region."""
+    around = [block for block in _ancestry(region) if block.parent and block.tag not in ("html", "body")]
+    headed = {block.parent for block in headline_blocks}
+    mains = [block for block in around if block.tag == "main"]
+    return (mains or [block for block in around if block in headed] or [region])[0]
+
+
+def _is_remark(region: Block, lines: Sequence[Line]) -> bool:
+    """Whether a region is a comment or teaser: an article of its own, or text that follows a lone link."""
+    opening = lines[region.start : min(region.start + 2, region.stop)]
+    return region.tag == "article" or [_is_link_list(line) for line in opening] == [True, False]
+
+
 def _article_regions(lines: Sequence[Line], regions: Sequence[Block | None], dense: np.ndarray) -> set[Block]:
-    """The region with the most dense text, and those of its siblings that are styled alike, and so continue it."""
+    """The region with the most dense text, its siblings that are styled alike, and the dense regions beside it."""
     votes = Counter()
     for number in np.flatnonzero(dense):
         votes[regions[number]] += dense[number]
     headlines = [number for number, line in enumerate(lines) if line.is_headline and regions[number]]
     headed = {region for number in headlines for region in regions[number : number + 2]}
     best = max(votes, key=lambda region: votes[region] * (HEADLINE_BONUS if region in headed else 1))
-    if best.tag == "article" or not (best.classes or best.tag == "section"):
+    if best.tag == "article":
         return {best}
-    return {region for region in regions if region and region.style == best.style}
+    content = _enclosing_content(best, [lines[number].block for number in headlines])
+    beside = {regions[number] for number in range(content.start, content.stop) if dense[number]}
+    chosen = {best} | {region for region in beside if region in headed or not _is_remark(region, lines)}
+    if best.classes or best.tag == "section":
+        chosen |= {region for region in regions if region and region.style == best.style}
+    return chosen
 
 
 def extract(html: str) -> list[str]:

@@ -45,6 +45,15 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert extract(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("content", ["main", "div"])
+@pytest.mark.parametrize("second", ["<div>{}</div>", "<div class=more>{}</div>", "<section><div>{}</div></section>"])
+def test_an_article_split_over_divisions_is_kept_whole(content, second):
+    a, b, c, d = (prose(seed, 50) for seed in range(10, 14))
+    parts = f"<div><p>{a}</p><p>{b}</p></div><aside><p>{REMARK}</p></aside>" + second.format(f"<p>{c}</p><p>{d}</p>")
+    page = f"{MENU}<{content}><h1>T</h1>{parts}<div>{COMMENTS}</div></{content}><div><p>{SMALL_PRINT}</p></div>"
+    assert extract(page) == ["T", a, b, c, d]
+
+
 def test_text_is_decoded_and_spaced_and_what_no_reader_sees_is_left_out():
     page = """<title>Tab</title><script>x = "</p>"</script><article><p><b>Fish &amp;\n chi</b>ps&#33;<br>caf&eacute;
         <span class=ad>Buy</span><span hidden>secret</span><style>p {}</style><!-- note --><p>1 < 2"""
