@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ class StableHashing:
     tables: int
     seed: int = 0
     crowd: int = 8
+    n_landmarks: int = 8
+    stray_share: float = 0.0
+    least_overlap: Fraction = Fraction(0)
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, vectors: int, seed: int = 0) -> StableHashing:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcast.llm.arrays import Ragged, mix, run_starts
+from callcast.llm.buckets import BUCKET_SCHEMA, bucket_count, contents_of, into_buckets
 from callcast.llm.linking import count_copies, find_links, label_groups
 from callcast.llm.part_enum import PartEnum
 from callcast.llm.rows import KEY, key_schema, keyed, unpacked
@@ -41,6 +42,17 @@ def _describe(docs: DataFrame, method: PartEnum) -> DataFrame:
     return map_texts(docs.select(*KEY, "text"), describe, f"{key_schema(docs)}, n_shingles long, item long")
 
 
+def _owners(shingles: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in rising order, each with the one item that holds it, or else ``_SEVERAL_OWNERS``."""
+    order = np.argsort(shingles)
+    shingles, items = shingles[order], items[order]
+    first = run_starts(shingles)
+    starts = np.flatnonzero(first)
+    owners = items[starts]
+    owners[np.searchsorted(starts, np.flatnonzero(run_starts(items) & ~first)) - 1] = _SEVERAL_OWNERS
+    return shingles[starts], owners
+
+
 def _without_loners(items: DataFrame, texts: DataFrame, method: PartEnum, reach: float) -> DataFrame:
     """The ``items`` that may have a partner among ``texts``, judged by the share ``reach`` of all shingle hashes.
 
@@ -48,20 +60,27 @@ def _without_loners(items: DataFrame, texts: DataFrame, method: PartEnum, reach:
     """
     total = items.agg(F.sum("n_shingles")).first()[0] or 0
     spare_bits = max(0, 59 - total.bit_length())
+    buckets = bucket_count(items.sparkSession, reach * total)
 
     def owned_shingles(chunk: pa.RecordBatch) -> dict:
         sets = method.decode(chunk["text"])
         seen = sets.where((sets.values & 0xFF) < 256 * reach)
-        order = np.argsort(seen.values)
-        shingle, owner = seen.values[order] >> spare_bits << spare_bits, _fingerprints(sets)[seen.owners[order]]
-        starts = np.flatnonzero(run_starts(shingle))
-        sole = np.minimum.reduceat(owner, starts) == np.maximum.reduceat(owner, starts)
-        return {"shingle": shingle[starts].view(np.int64), "item": np.where(sole, owner[starts], _SEVERAL_OWNERS)}
-
-    # A chunk states a shingle once. Nearly all the others are unique, so a second, partial aggregate would not pay.
-    owned = map_texts(texts.select("text"), owned_shingles, "shingle long, item long").repartition("shingle")
-    owners = owned.groupBy("shingle").agg(F.min("item").alias("item"), F.max("item").alias("last"))
-    private = owners.where("item = last").groupBy("item").agg(F.count("*").alias("private"))
+        holders = np.repeat(_fingerprints(sets).view(np.uint64), seen.lengths)
+        return into_buckets(*_owners(seen.values >> spare_bits << spare_bits, holders), buckets)
+
+    def count_private(bucket: pa.Table) -> pa.Table:
+        _, owners = _owners(*contents_of(bucket))
+        return pa.table(into_buckets(*np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True), buckets))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, counts = contents_of(bucket)
+        owners, place = np.unique(owners, return_inverse=True)
+        return pa.table({"item": owners.view(np.int64), "private": np.bincount(place, counts).astype(np.int64)})
+
+    # A chunk states a shingle once, and a bucket an item, so neither a common phrase nor a long text swells a bucket.
+    owned = map_texts(texts.select("text"), owned_shingles, BUCKET_SCHEMA)
+    counted = owned.groupBy("bucket").applyInArrow(count_private, BUCKET_SCHEMA)
+    private = counted.groupBy("bucket").applyInArrow(add_up, "item long, private long")
     shared, whole = method.threshold.as_integer_ratio()
     in_reach = whole * (F.col("n_shingles") - F.zeroifnull("private")) >= shared * F.col("n_shingles")
     return stored(items.join(private, "item", "left").where(in_reach).drop("private"))

@@ -4,7 +4,8 @@ Near copies share many signatures, and may come by the million. So copies are fi
 that look alike are given the same *home*, and each home is cut into bounded *blocks*. A home states each of its
 signatures once. The blocks of homes that share one are compared exactly, as matrices, which yields only each item's
 number of links and a spanning forest. Every pair of items meets in at most one such comparison, so the numbers add
-up. Homes and blocks save work, and never lose a candidate.
+up. Homes and blocks save work, and never lose a link. A home whose contents are provably too much its own for any link
+with another meets none, whatever signatures a common line makes them share.
 
 Comparing all blocks of a large home would take quadratic time. So the items within half the linking distance of its
 centre move to a home of their own, its *core*. By the triangle inequality they all link with each other, and the
@@ -13,7 +14,8 @@ links between a core's blocks are counted without a comparison.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from fractions import Fraction
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcast.llm.arrays import Ragged, bounds_of, chunks, run_starts
+from callcast.llm.buckets import BUCKET_SCHEMA, bucket_count, contents_of, from_binary, into_buckets, to_binary
 from callcast.llm.components import connected_components
 from callcast.llm.rows import KEY
 from callcast.operators.joins import broadcast_if_small, lookup_join
@@ -30,7 +33,7 @@ from callcast.runtime import stored
 
 BLOCK_BYTES = 1 << 21
 BLOCK_ITEMS = 512
-LANDMARKS = 8
+BYTES_PER_HASH = 6
 # A home that fills no more blocks than this is cheaper to compare than to take a core from.
 SMALL_HOME_BLOCKS = 16
 
@@ -40,6 +43,12 @@ class Similarity(Protocol):
 
     #: How many items must share a landmark to be packed together.
     crowd: int
+    #: How many landmarks an item has at most.
+    n_landmarks: int
+    #: The share of an item's landmarks that unrelated items may hold too, and that must not decide its home.
+    stray_share: float
+    #: The share of an item's numbers that are hashes which every partner holds too, or 0 if nothing is known.
+    least_overlap: Fraction
 
     def decode(self, payloads: pa.Array) -> Ragged:
         """The numbers that stand for each payload in the other methods."""
@@ -66,47 +75,63 @@ class _Block(NamedTuple):
     contents: Ragged
 
 
+class _Homes(NamedTuple):
+    """All ``blocks``, and each ``home`` with every ``signature`` by which it may meet another."""
+
+    blocks: DataFrame
+    signed: DataFrame
+
+
 def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["weight"].to_numpy(), BLOCK_BYTES):
             yield batch[rows]
 
 
-def _scoped(hashes: Ragged, scopes: pa.Array) -> pa.Array:
-    """Rows of hashes as Arrow lists, made to differ between scopes."""
-    return pa.ListArray.from_arrays(hashes.bounds, hashes.values.view(np.int64) ^ scopes.to_numpy()[hashes.owners])
+def _scoped(hashes: Ragged, scopes: pa.Array) -> Ragged:
+    """Rows of hashes, made to differ between scopes."""
+    return Ragged(hashes.values.view(np.int64) ^ scopes.to_numpy()[hashes.owners], hashes.bounds)
 
 
 def _landmarks(similarity: Similarity, items: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunked(items):
-        landmarks = similarity.landmarks(similarity.decode(chunk["payload"]), LANDMARKS)
-        yield pa.record_batch({"item": chunk["item"], "landmarks": _scoped(landmarks, chunk["scope"])})
+        landmarks = similarity.landmarks(similarity.decode(chunk["payload"]), similarity.n_landmarks)
+        lists = pa.ListArray.from_arrays(landmarks.bounds, _scoped(landmarks, chunk["scope"]).values)
+        yield pa.record_batch({"item": chunk["item"], "landmarks": lists})
 
 
 def _blocks(similarity: Similarity, items_by_home: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block for each home in each chunk, named after its first item."""
     for chunk in _chunked(items_by_home):
-        starts = np.flatnonzero(run_starts(chunk["home"].to_numpy()))
-        bounds, per_item = np.append(starts, len(chunk)), similarity.signatures(similarity.decode(chunk["payload"]))
+        starts, contents = np.flatnonzero(run_starts(chunk["home"].to_numpy())), similarity.decode(chunk["payload"])
+        bounds, per_item = np.append(starts, len(chunk)), similarity.signatures(contents)
         per_block = Ragged(per_item.values, per_item.bounds[bounds]).distinct()
         blocks = {
             "home": chunk["home"].take(starts),
             "core": chunk["core"].take(starts),
             "block": chunk["item"].take(starts),
             "weight": np.add.reduceat(chunk["weight"].to_numpy(), starts),
+            "shortest": np.minimum.reduceat(contents.lengths, starts),
             "members": pa.ListArray.from_arrays(bounds, chunk.select(["item", "copies", "payload"]).to_struct_array()),
-            "signatures": _scoped(per_block, chunk["scope"].take(starts)),
+            "n_signatures": per_block.lengths,
+            "signatures": to_binary(_scoped(per_block, chunk["scope"].take(starts))),
         }
         yield pa.record_batch(blocks)
 
 
 def _homes(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each item's ``home``: the smallest item with which it shares a crowded landmark."""
+    """Each item's ``home``: the smallest item with which it shares a crowded landmark, stray landmarks aside.
+
+    The largest crowds tend to have the smallest heads, so those are the ones passed over. Otherwise one common line
+    would gather unrelated texts into a home that grows with the corpus, and all of them would be compared.
+    """
     marks = stored(items.mapInArrow(partial(_landmarks, similarity), "item long, landmarks array<long>"))
     marks = marks.select("item", F.explode("landmarks").alias("landmark"))
     crowds = marks.groupBy("landmark").agg(F.min("item").alias("head"), F.count("*").alias("size"))
     marks = lookup_join(marks, stored(crowds.where(F.col("size") >= similarity.crowd)), ["landmark"])
-    return marks.groupBy("item").agg(F.min(F.coalesce("head", "item")).alias("home"), F.lit(False).alias("core"))
+    heads = marks.groupBy("item").agg(F.sort_array(F.collect_list(F.coalesce("head", "item"))).alias("heads"))
+    home = F.get("heads", ((F.size("heads") - 1) * similarity.stray_share).cast("int"))
+    return heads.select("item", home.alias("home"), F.lit(False).alias("core"))
 
 
 def _pack(items: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,8 +141,8 @@ def _pack(items: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFra
     """
     in_order = items.join(homes, "item").sort("home", "item")
     member = f"struct<item: long, copies: long, payload: {items.schema['payload'].dataType.simpleString()}>"
-    schema = f"home long, core boolean, block long, weight long, members array<{member}>, signatures array<long>"
-    return stored(in_order.mapInArrow(partial(_blocks, similarity), schema))
+    schema = f"home long, core boolean, block long, weight long, shortest long, members array<{member}>"
+    return stored(in_order.mapInArrow(partial(_blocks, similarity), f"{schema}, n_signatures long, signatures binary"))
 
 
 def _centres(similarity: Similarity, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,12 +177,69 @@ def _core_links(blocks: DataFrame) -> DataFrame:
     return lookup_join(cores, totals, ["home"]).select(F.explode("item").alias("item"), "reaches", links)
 
 
-def _meetings(blocks: DataFrame) -> DataFrame:
+def _by_bucket(hashes: Ragged, homes: pa.Array, buckets: int) -> pa.RecordBatch:
+    order, holders = np.argsort(hashes.values), np.repeat(homes.to_numpy(), hashes.lengths)
+    return pa.record_batch(into_buckets(hashes.values[order], holders[order], buckets))
+
+
+def _signatures(buckets: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunked(blocks):
+        yield _by_bucket(from_binary(chunk["signatures"]), chunk["home"], buckets)
+
+
+def _contents(similarity: Similarity, buckets: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _chunked(blocks):
+        contents = similarity.decode(chunk["members"].flatten().field("payload"))
+        bounds = contents.bounds[bounds_of(chunk["members"].value_lengths().to_numpy())]
+        yield _by_bucket(Ragged(contents.values, bounds).distinct(), chunk["home"], buckets)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    again = ~run_starts(values)
+    return again | np.roll(again, -1)
+
+
+def _in_several_homes(bucket: pa.Table) -> pa.Table:
+    hashes, homes = (values.view(np.int64) for values in contents_of(bucket))
+    order = np.argsort(hashes)
+    order = order[_repeated(hashes[order])]
+    order = order[np.lexsort((homes[order], hashes[order]))]
+    order = order[run_starts(hashes[order], homes[order])]
+    order = order[_repeated(hashes[order])]
+    return pa.table({"home": homes[order], "hash": hashes[order]})
+
+
+def _shared(blocks: DataFrame, hashes: Callable, size: Column | str) -> DataFrame:
+    """Each ``home`` with every ``hash`` that another has too. A block has about ``size`` of these ``hashes``."""
+    buckets = bucket_count(blocks.sparkSession, blocks.agg(F.sum(size)).first()[0] or 0)
+    stated = blocks.mapInArrow(partial(hashes, buckets), BUCKET_SCHEMA)
+    return stated.groupBy("bucket").applyInArrow(_in_several_homes, "home long, hash long")
+
+
+def _signed(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``home`` with every ``signature`` that it shares, unless other homes hold too little of it for a link.
+
+    Some signatures fall wholly within a common line, and would have all the homes that quote it meet each other.
+    """
+    signed = _shared(blocks.select("home", "weight", "n_signatures", "signatures"), _signatures, "n_signatures")
+    signed = stored(signed.toDF("home", "signature"))
+    if not similarity.least_overlap:
+        return signed
+
+    suspects = blocks.join(broadcast_if_small(stored(signed.select("home").distinct())), "home", "left_semi")
+    contents = suspects.select("home", "weight", "members")
+    held = _shared(contents, partial(_contents, similarity), F.col("weight") / BYTES_PER_HASH).groupBy("home").count()
+    homes = suspects.groupBy("home").agg(F.min("shortest").alias("shortest")).join(held, "home")
+    shared, whole = similarity.least_overlap.as_integer_ratio()
+    return stored(signed.join(homes.where(whole * F.col("count") >= shared * F.col("shortest")), "home", "left_semi"))
+
+
+def _meetings(known: _Homes) -> DataFrame:
     """Every block as a ``host``, followed by the lighter blocks of its home and of homes that share a signature.
 
     The blocks of one core do not meet.
     """
-    signed = blocks.select("home", F.explode("signatures").alias("signature")).repartition("signature").distinct()
+    blocks, signed = known.blocks, known.signed.repartition("signature")
     neighbours = signed.join(signed.toDF("host_home", "signature"), "signature").where("home != host_home")
     homes = neighbours.select("home", "host_home").union(blocks.where("NOT core").select("home", "home")).distinct()
     sizes = blocks.select("home", "block", "weight")
@@ -195,10 +277,14 @@ def _summary(host: _Block, guest: _Block, linked: np.ndarray) -> np.ndarray:
 def _compare(similarity: Similarity, meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     host = None
     for chunk in _chunked(meetings):
-        members, bounds = chunk["members"].flatten(), bounds_of(chunk["members"].value_lengths().to_numpy()).tolist()
+        members, bounds = chunk["members"].flatten(), bounds_of(chunk["members"].value_lengths().to_numpy())
         items, copies = members.field("item").to_numpy(), members.field("copies").to_numpy()
         contents, found = similarity.decode(members.field("payload")), []
-        for is_guest, start, stop in zip(chunk["is_guest"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
+        # A comparison reads the whole host however small the guest, so a host's guests in one chunk go together.
+        guests = chunk["is_guest"].to_numpy(zero_copy_only=False)
+        parties = np.flatnonzero(run_starts(chunk["host"].to_numpy(), guests))
+        bounds = [*bounds[parties].tolist(), len(items)]
+        for is_guest, start, stop in zip(guests[parties], bounds[:-1], bounds[1:], strict=True):
             block = _Block(items[start:stop], copies[start:stop], contents.rows(start, stop))
             if is_guest:
                 linked = similarity.linked(host.contents, block.contents)
@@ -211,7 +297,8 @@ def _compare(similarity: Similarity, meetings: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _compared_links(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    return _meetings(blocks).mapInArrow(partial(_compare, similarity), "item long, reaches long, links long")
+    meetings = _meetings(_Homes(blocks, _signed(blocks, similarity)))
+    return meetings.mapInArrow(partial(_compare, similarity), "item long, reaches long, links long")
 
 
 def _precedence() -> Column:
@@ -232,7 +319,7 @@ def find_links(items: DataFrame, similarity: Similarity) -> DataFrame:
     """
     weight = F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_ITEMS)).cast("long").alias("weight")
     items = items.select("item", "scope", "copies", "payload", weight)
-    blocks = _pack(items, _homes(items, similarity), similarity)
+    blocks = _pack(items, stored(_homes(items, similarity)), similarity)
     sizes = blocks.groupBy("home").agg(F.min("block").alias("block"), F.sum("weight").alias("weight"))
     large = stored(sizes.where(F.col("weight") > SMALL_HOME_BLOCKS * BLOCK_BYTES))
     if large.isEmpty():

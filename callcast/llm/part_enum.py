@@ -30,6 +30,12 @@ class PartEnum:
     shingle_words: int = 5
     cells: int = 3
     crowd: int = 2
+    n_landmarks: int = 16
+    stray_share: float = 0.5
+
+    @property
+    def least_overlap(self) -> Fraction:
+        return self.threshold
 
     def decode(self, payloads: pa.Array) -> Ragged:
         return shingle_sets(payloads, self.shingle_words)

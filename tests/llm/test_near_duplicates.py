@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from callcast.llm import jobs, jobs_sql, linking
+from callcast.llm import buckets, jaccard, jobs, jobs_sql, linking
 from callcast.llm.arrays import Ragged, bounds_of
 from callcast.llm.components import connected_components
 from callcast.llm.embeddings import StableHashing, embedding_groups
 from callcast.llm.jaccard import drop_near_duplicates, jaccard_groups
 from callcast.llm.part_enum import PartEnum
+from callcast.llm.rows import keyed
 from callcast.operators import joins
 from callcast.runtime import small_frame
 from tests.llm.corpus import LONG_TEXT, documents, edited, prose, with_clashing_columns, write_corpus
@@ -92,6 +93,31 @@ def test_a_crowd_of_near_copies_is_linked_without_comparing_its_blocks(spark, gu
     assert rows_of(found, "component_id", "n_links") == [(0, 404)] * 405 and guests == [0]
 
 
+def test_a_common_line_does_not_make_unrelated_texts_meet(spark, guests):
+    texts = [f"{prose(0, 30)} {prose(seed, 200)} {ending}" for seed in range(1, 151) for ending in ("one", "other")]
+    found = jaccard_groups(documents(spark, texts))
+    assert rows_of(found, "component_id", "n_links") == [(number - number % 2, 1) for number in range(300)]
+    assert guests == [0]
+
+
+def test_the_small_guests_of_a_host_are_compared_with_it_at_once(monkeypatch):
+    sizes, linked = [], PartEnum.linked
+    monkeypatch.setattr(PartEnum, "linked", lambda *sides: sizes.append(len(sides[2])) or linked(*sides))
+    members = [[{"item": item, "copies": 1, "payload": edited(prose(1, 200), item)}] for item in range(41)]
+    meeting = [{"host": 0, "is_guest": own is not members[0], "weight": 4_096, "members": own} for own in members]
+    [found] = linking._compare(PartEnum(), [pa.RecordBatch.from_pylist(meeting)])
+    assert found["links"].to_pylist() == [40] + [1] * 40 and sizes == [1, 40]
+
+
+def test_loners_are_let_off_across_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "HASHES_PER_BUCKET", 20)
+    texts = [prose(1, 100), prose(1, 110), None, *(prose(seed // 2, 60) for seed in range(10, 30))]
+    docs = keyed(documents(spark, texts), "doc_id", "text").repartition(5)
+    items = linking.count_copies(jaccard._describe(docs, PartEnum()), "n_shingles")
+    assert rows_of(jaccard._without_loners(items, docs, PartEnum(), reach=1), "n_shingles") == [(96,), (106,)]
+    assert jaccard._without_loners(items, docs, PartEnum(), reach=0).count() == 12
+
+
 def test_any_two_central_items_are_linked():
     draw = np.random.default_rng(4)
     texts = [edited(prose(1, 300), *draw.integers(300, size=draw.integers(8))) for _ in range(200)]
