@@ -1,8 +1,10 @@
 """Finding benchmark items inside documents.
 
-A window one shingle long slides over every text, word by word. Where its SimHash is that of a window of an item, the
-passages around it are checked exactly against the item's weighted shingles. Trimming or editing can move the
-fingerprint of a whole item by any number of bits, but not that of a shingle which is left, so no leak is passed over.
+Windows of a few sizes slide over every text, word by word. Where a window's SimHash lies within a Hamming radius of a
+fingerprint of an item, the passages around it are checked exactly against the item's weighted shingles.
+
+No leak is passed over. An item's windows are no longer than a run of words that every leak of it must have left whole,
+and its fingerprints are chosen so that each of its windows lies within the radius of one.
 
 The corpus is never shuffled: an index of the benchmark goes to its tasks. A benchmark too large for one index is
 measured and cut into several, each of which takes one scan.
@@ -22,7 +24,15 @@ from pyspark.sql import functions as F
 
 from callcast.llm.arrays import Ragged, bounds_of, chunks, mix, ranges, run_starts
 from callcast.llm.rows import KEY, key_schema, keyed, unpacked
-from callcast.llm.simhash import PAIRS_AT_ONCE, HammingIndex, fingerprints, running_votes
+from callcast.llm.simhash import (
+    MAX_WINDOW,
+    PAIRS_AT_ONCE,
+    HammingIndex,
+    covering,
+    fingerprints,
+    radius_for,
+    running_votes,
+)
 from callcast.llm.text import ROW_BYTES, Words, alphanumeric, map_texts, readable, shingle_hashes
 from callcast.operators.joins import broadcast_if_small, null_safe_join
 from callcast.runtime import checkpoint
@@ -37,11 +47,38 @@ class LeakSearch:
     A passage's similarity to an item is the share of the item's distinct shingles that it holds, each weighted by
     the bytes of its words, since long words say more than short ones. A passage has at most as many words as the
     item. Every item to which some passage is ``threshold`` similar is found, be it literal, trimmed or edited.
+
+    A window is a candidate within ``radius`` of 64 bits, which by default follows from the threshold: 10 at 0.8.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     index_bytes: int = 4 << 20
+    radius: int | None = None
+
+
+def _intact_words(words: np.ndarray, weights: np.ndarray, search: LeakSearch) -> int:
+    """How many consecutive ``words`` of an item every leak of it holds, given the weights of its distinct shingles.
+
+    A leak needs some number of the shingles, and has room for only so many others. Each break between two runs of
+    the item takes up some of that room: less, if the item repeats words on which the runs can overlap.
+    """
+    width = search.shingle_words
+    needed = 1 + np.count_nonzero(np.sort(weights)[:0:-1].cumsum() / weights.sum() < search.threshold)
+    room = len(words) - width + 1 - needed
+    for size in range(1, width):
+        runs = shingle_hashes(words, size)[: len(words) - size + 1]
+        if len(np.unique(runs)) == len(runs):
+            return math.ceil(needed / (room // (width - size) + 1)) + width - 1
+    return width
+
+
+def _window_size(words: int, least: int) -> int:
+    """A number of words, rounded down to one of a few sizes, so that few windows have to slide."""
+    size = least
+    while (larger := math.ceil(1.2 * size) | 1) <= min(words, MAX_WINDOW):
+        size = larger
+    return size
 
 
 class ItemIndex:
@@ -61,30 +98,53 @@ class ItemIndex:
         self.shingles, self.weights = shingles[at], bytes_before[at + width] - bytes_before[at]
         self.item_weights = self._by_item(self.weights)
 
-        votes = running_votes(words.hashes.values)
-        self.windows = HammingIndex(np.unique(fingerprints(votes[at + width] - votes[at], width)), radius=0)
+        self.windows = list(self._index_windows(words.hashes))
+
+    def _index_windows(self, words: Ragged) -> Iterator[tuple[int, HammingIndex, np.ndarray]]:
+        """Each size of window in use, with an index of its fingerprints and the item of each."""
+        radius = radius_for(self.search.threshold) if self.search.radius is None else self.search.radius
+        weights, by_size = Ragged(self.weights, np.searchsorted(self.items, np.arange(len(words) + 1))), {}
+        for item in np.flatnonzero(weights.lengths).tolist():
+            own, own_weights = (values.rows(item, item + 1).values for values in (words, weights))
+            size = _window_size(_intact_words(own, own_weights, self.search), self.search.shingle_words)
+            votes = running_votes(own)
+            chosen = covering(fingerprints(votes[size:] - votes[:-size], size), radius)
+            prints, items = by_size.setdefault(size, ([], []))
+            prints += chosen
+            items += [item] * len(chosen)
+        for size, (prints, items) in by_size.items():
+            yield size, HammingIndex(np.array(prints, np.uint64), radius), np.array(items)
 
     def _by_item(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.items, values, len(self.lengths)).astype(np.int64)
 
-    def _candidates(self, words: Ragged) -> np.ndarray:
-        """The first words of the windows that lie inside one text and have a fingerprint of some item."""
-        width, matched = self.search.shingle_words, np.zeros(len(words.values), bool)
+    def _near_windows(self, words: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Batches of windows within the radius of a fingerprint: their size, their first words, and the items."""
         for start in range(0, len(words.values), WORDS_AT_ONCE):
-            votes = running_votes(words.values[start : start + WORDS_AT_ONCE + width - 1])
-            for at, _ in self.windows.near(fingerprints(votes[width:] - votes[:-width], width)):
-                matched[start + at] = True
-        at = np.flatnonzero(matched)
-        return at[at + width <= words.bounds[np.searchsorted(words.bounds, at, "right")]]
+            votes = running_votes(words.values[start : start + WORDS_AT_ONCE + MAX_WINDOW])
+            for size, index, items in self.windows:
+                for at, entry in index.near(fingerprints(votes[size:] - votes[:-size], size)[:WORDS_AT_ONCE]):
+                    yield size, start + at, items[entry]
+
+    def _candidates(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The first words of the shingles in passages around a near window, and whether each item has such a window."""
+        width, places = self.search.shingle_words, np.arange(len(words.values))
+        stops, suspected = np.zeros_like(places), np.zeros(len(self.lengths), bool)
+        for size, at, item in self._near_windows(words):
+            text = np.searchsorted(words.bounds, at, "right") - 1
+            start = np.maximum(at + size - self.lengths[item], words.bounds[text])
+            np.maximum.at(stops, start, np.minimum(at + self.lengths[item], words.bounds[text + 1]))
+            suspected[item] = True
+        return np.flatnonzero(places + width <= np.maximum.accumulate(stops)), suspected
 
     def _matches(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Entries and the words at which they begin, in that order, in bounded batches of whole items."""
-        at = self._candidates(words)
+        at, suspected = self._candidates(words)
         shingles = shingle_hashes(words.values, self.search.shingle_words)
         at = at[np.argsort(shingles[at], kind="stable")]
         starts, stops = (np.searchsorted(shingles[at], self.shingles, side) for side in ("left", "right"))
         # No passage holds more of an item than all the texts together, so a phrase that items share costs little.
-        held = self._by_item(self.weights * (stops > starts))
+        held = self._by_item(self.weights * (stops > starts)) * suspected
         counts = (stops - starts) * (held[self.items] / self.item_weights[self.items] >= self.search.threshold)
         for some in chunks(self._by_item(counts), PAIRS_AT_ONCE):
             entries = np.arange(*np.searchsorted(self.items, [some.start, some.stop]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,27 @@ def fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(votes.view(np.uint8) > size // 2).view(np.uint64)
 
 
+def radius_for(share: float) -> int:
+    """The bits by which a fingerprint moves on average, rounded up, if only ``share`` of its words are left.
+
+    The cosine of the part and the whole is the root of that share, and a bit flips with probability angle / pi.
+    """
+    return math.ceil(64 * math.acos(math.sqrt(min(max(share, 0), 1))) / math.pi)
+
+
+def covering(prints: np.ndarray, radius: int) -> list[int]:
+    """Some of the fingerprints of consecutive windows, such that each of them lies within ``radius`` bits of one."""
+    chosen, run = [], []
+    for own in dict.fromkeys(prints.tolist()):
+        if run and all((own ^ other).bit_count() <= radius for other in run):
+            chosen[-1] = own
+        elif not run or (own ^ chosen[-1]).bit_count() > radius:
+            chosen.append(own)
+            run = []
+        run.append(own)
+    return chosen
+
+
 class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query (Norouzi, Punjani and Fleet, 2012).
 

@@ -5,6 +5,7 @@ import pytest
 from callcast.llm import decontamination, jobs
 from callcast.llm.decontamination import ItemIndex, LeakSearch, drop_contaminated, find_leaks
 from callcast.llm.simhash import HammingIndex, fingerprints, running_votes
+from callcast.llm.text import Words
 from callcast.runtime import small_frame
 from tests.llm.corpus import LONG_TEXT, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -90,6 +91,35 @@ def test_repeated_and_shared_shingles_count_once_in_batches_of_any_size(monkeypa
     assert leaks(items, texts) == list(leaks_by_brute_force(items, texts))
 
 
+@pytest.mark.parametrize(("threshold", "radius"), [(0.7, 12), (0.8, 10), (0.9, 7)])
+def test_the_radius_follows_the_threshold_and_reaches_every_window_of_an_item(threshold, radius):
+    item = pa.array([prose(1, 80)])
+    [(size, index, _)] = ItemIndex(item, LeakSearch(threshold)).windows
+    votes = running_votes(Words.of(item).hashes.values)
+    windows = fingerprints(votes[size:] - votes[:-size], size)
+    assert index.radius == radius and size > 5 and len(index.stored) < len(windows) / 2
+    assert {at for found, _ in index.near(windows) for at in found} == set(range(len(windows)))
+
+
+def test_a_copy_with_an_edit_in_every_window_is_a_candidate_and_a_stranger_is_not():
+    # The damaged copy is made up for the test.
+    index, damaged = ItemIndex(pa.array([prose(1, 200)]), LeakSearch()), edited(prose(1, 200), *range(0, 200, 5))
+    near, far = (index._candidates(Words.of(pa.array([text])).hashes)[0] for text in (damaged, prose(2, 200)))
+    assert len(near) == 196 and len(far) == 0
+    assert leaks([prose(1, 200)], [damaged]) == []
+
+
+@pytest.mark.parametrize("vocabulary", [4, 12, 1_000])
+def test_items_that_are_cut_up_and_rearranged_are_found_if_similar_enough(vocabulary):
+    # The items and their damaged copies are made up for the test.
+    draw = np.random.default_rng(vocabulary)
+    for length in range(10, 90, 4):
+        words = np.array([f"{'w' * (number % 9)}{number}" for number in draw.integers(vocabulary, size=length)])
+        pieces = [np.split(words, np.sort(draw.integers(length, size=copy % 5))) for copy in range(15)]
+        items, texts = [" ".join(words)], [" ".join(np.concatenate(own[::-1])) for own in pieces]
+        assert leaks(items, texts) == list(leaks_by_brute_force(items, texts)) != []
+
+
 def test_the_job_flags_the_documents_that_contain_an_item(spark, medium_data):
     literal = "SELECT DISTINCT doc_id FROM documents JOIN benchmark ON contains(documents.text, benchmark.text)"
     found = jobs.benchmark_leaks(spark, medium_data).toArrow()
