@@ -57,7 +57,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark. Null, empty and repeated clean rows all stay."""
+    """Drop the documents that hold an item of the benchmark, be it literal, trimmed or lightly edited.
+
+    Passages are found by SimHash within 10 bits, then checked exactly. Null, empty and repeated clean rows all stay.
+    """
     return drop_contaminated(spread(docs.select(COLUMNS)), read_columns(spark, sf_dir, BENCHMARK))
 
 

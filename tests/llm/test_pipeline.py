@@ -2,7 +2,8 @@ import pytest
 
 import corpus_pipeline
 from callcast import cli
-from callcast.llm import jobs
+from callcast.llm import decontamination, jobs
+from callcast.llm.simhash import HammingIndex
 from callcast.llm.tables import DOCUMENTS, read_columns
 from tests.llm.corpus import ODD_ROWS, edited, insulting, prose, with_clashing_columns, write_corpus
 from tests.support import SLOW_PLANS, measured, rows_of
@@ -39,6 +40,21 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in mixture.collect()} <= left and mixture.count() == pytest.approx(len(left), rel=0.1)
 
 
+def test_leaks_are_searched_within_a_radius_and_trimmed_or_edited_ones_are_dropped(spark, tmp_path, monkeypatch):
+    def recorded(stored, radius):
+        radii.append(radius)
+        return HammingIndex(stored, radius)
+
+    # The damaged copies of the item are made up for the test.
+    radii, words = [], ITEM.split()
+    copies = [" ".join(words[3:]), " ".join(words[:-3]), edited(ITEM, 1), " ".join(words[:15])]
+    docs = [(number, f"{prose(1, 20)} {copy} {prose(2, 20)}", "en") for number, copy in enumerate(copies)]
+    data_dir = write_corpus(tmp_path, docs, benchmark=[(1, ITEM)])
+    monkeypatch.setattr(decontamination, "HammingIndex", recorded)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, read_columns(spark, data_dir, DOCUMENTS), data_dir)
+    assert rows_of(kept, "doc_id") == [(3,)] and radii == [10]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
     data_dir = write_corpus(tmp_path, [*CLEAN, *((*row, None) for row in ODD_ROWS)], LABELS, [(1, ITEM), (None, None)])
