@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from callcast.functions.flags import binary_label
 from callcast.models.forest import Binning
-from callcast.models.trees import Sample
+from callcast.models.trees import JointBins, Sample
 from callcast.operators.encoding import Predictor
 from callcast.operators.records import repeat_rows
 from callcast.runtime import cached, checkpoint
@@ -31,6 +32,7 @@ from callcast.runtime import cached, checkpoint
 _CELLS_PER_BLOCK = 8_192
 _BLOCKS_PER_TASK = 64
 _TRACKED_ROWS_PER_CELL = 512
+_DRAWS = StructField("draws", ArrayType(BinaryType()))
 
 # The Poisson(1) quantile of every 16-bit number; a lookup is several times faster than NumPy's sampler.
 _POISSON_1 = np.searchsorted(
@@ -72,13 +74,39 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             yield Block(number.as_py(), tracked.as_py(), bins.reshape(-1, len(rows)), label, rows)
 
 
-def samples(blocks: Sequence[Block], seed: int, trees: Iterable[int]) -> Iterator[Sample]:
-    """The part of each given tree's bootstrap sample that lies in ``blocks``."""
+def with_draws(blocks: DataFrame, seed: int, trees: int) -> DataFrame:
+    """The blocks, checkpointed with each tree's ``draws``, so that no level of the trees has to draw again.
+
+    A tree's draws are the bytes per number, and then the numbers, compressed to about three bits each.
+    """
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(read_blocks([batch])):
+                draws = [_compressed(block.cell_draws(seed, tree)) for tree in range(trees)]
+                yield batch.take([row]).append_column("draws", pa.array([draws]))
+
+    return checkpoint(blocks.mapInArrow(draw, StructType([*blocks.schema, _DRAWS])))
+
+
+def _compressed(draws: np.ndarray) -> bytes:
+    narrow = draws.astype(np.min_scalar_type(draws.max()))
+    return bytes([narrow.itemsize]) + pa.compress(narrow, "zstd", asbytes=True)
+
+
+def samples(drawn: Sequence[pa.RecordBatch], widths: np.ndarray, trees: Iterable[int]) -> Iterator[Sample]:
+    """The part of each given tree's bootstrap sample in some rows of ``with_draws``. Each overwrites the one before."""
+    blocks, codec = list(read_blocks(drawn)), pa.Codec("zstd")
     bins, label = np.hstack([block.bins for block in blocks]), np.hstack([block.label for block in blocks])
+    narrow, rows = bins.astype(np.min_scalar_type(widths.max())), np.arange(len(label))
+    sample = Sample(narrow, rows, label.astype(np.uint8), np.empty(len(rows), np.int64), JointBins.of(bins, widths))
+    weights = np.split(sample.weight, np.cumsum([len(block.rows) for block in blocks])[:-1])
+    by_block = [draws.values for batch in drawn for draws in batch["draws"]]
     for tree in trees:
-        draws = np.hstack([block.cell_draws(seed, tree) for block in blocks])
-        taken = np.flatnonzero(draws > 0)
-        yield Sample(bins, taken, label.take(taken).astype(np.intp), draws.take(taken).astype(float))
+        for weight, draws in zip(weights, by_block, strict=True):
+            own = draws[tree].as_buffer()
+            weight[:] = np.frombuffer(codec.decompress(own[1:], own[0] * len(weight)), f"u{own[0]}")
+        yield sample
 
 
 @dataclass(frozen=True)

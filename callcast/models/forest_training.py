@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcast.models.forest import Forest, ForestSettings
-from callcast.models.forest_cells import Cells, read_blocks, samples, seeded
+from callcast.models.forest_cells import Cells, samples, seeded, with_draws
 from callcast.models.trees import TREE_SCHEMA, Frontier, Tree, trees_from_arrow, trees_to_arrow
 from callcast.operators.encoding import Predictor
 from callcast.runtime import require_collectable, shuffle_tasks
@@ -59,10 +59,10 @@ def _add_level(blocks: DataFrame, growth: _Growth, trees: Sequence[Tree], depth:
     shipped = broadcast_trees(blocks.sparkSession, trees, open_nodes.sum() * bytes_per_split)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (own_blocks := list(read_blocks(batches))):
+        if not (own_blocks := list(batches)):
             return
         known, places = trees_from_arrow(shipped.value), (number % growth.settings.trees for number in growing)
-        for number, sample in zip(growing, samples(own_blocks, growth.settings.seed, places), strict=True):
+        for number, sample in zip(growing, samples(own_blocks, growth.widths, places), strict=True):
             slots, counts = known[number].histogram(growth.frontier(number, known[number], depth), sample)
             columns = [np.full(len(slots), number, np.int32), slots, *counts.T]
             yield pa.record_batch(columns, ["tree", "slot", *_CLASSES])
@@ -91,8 +91,9 @@ def grow_forests(cells: Cells, settings: ForestSettings, predictors_per_split: S
     tries = predictors_per_split or [settings.predictors_per_split or math.isqrt(len(binning.predictors))]
     growth = _Growth(settings, tries, np.array([p.categorical for p in binning.predictors]), np.array(binning.sizes))
     trees = [Tree.root()] * (settings.trees * len(tries))
+    blocks = with_draws(cells.blocks, settings.seed, settings.trees)
     for depth in range(settings.max_depth):
-        trees = _add_level(cells.blocks, growth, trees, depth)
+        trees = _add_level(blocks, growth, trees, depth)
     return [
         Forest(binning, replace(settings, predictors_per_split=count), trees[first : first + settings.trees])
         for count, first in zip(tries, range(0, len(trees), settings.trees), strict=True)

@@ -5,8 +5,9 @@ Rows are given as ``bins``, an integer matrix of predictors by rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +17,10 @@ import pyarrow as pa
 LEAF = -1
 MAX_INDEX_BYTES = 128 << 20
 _ROWS_PER_LOOKUP = 128
+# Rows are counted a tile at a time, so that the work stays in the processor's cache however many a task has.
+ROWS_PER_TILE = 12_288
+_MAX_JOINT_BINS = 4_096
+_MAX_LOOKED_UP_NODES = 192
 
 TREE_SCHEMA = (
     "tree int, predictor array<long>, left array<long>, depth array<long>, width array<long>, "
@@ -23,13 +28,61 @@ TREE_SCHEMA = (
 )
 
 
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places known to be in range. Nothing wraps, but NumPy takes twice as fast in that mode."""
+    return values.take(places, mode="wrap")
+
+
+class JointBins(NamedTuple):
+    """Some rows' bins, with those of each group of neighbouring predictors combined into one of the ``codes``."""
+
+    widths: np.ndarray
+    groups: list[slice]
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, bins: np.ndarray, widths: np.ndarray) -> JointBins:
+        starts = [0]
+        for place in range(1, len(widths)):
+            if math.prod(widths[starts[-1] : place + 1].tolist()) > _MAX_JOINT_BINS:
+                starts.append(place)
+        groups = [slice(*ends) for ends in pairwise([*starts, len(widths)])]
+        return cls(widths, groups, np.array([np.ravel_multi_index(bins[group], widths[group]) for group in groups]))
+
+    def finder(self, regions: np.ndarray) -> Callable[[slice], np.ndarray]:
+        """A function from a tile of rows to the number of the region that each lies in, or to a greater one if none.
+
+        ``regions`` says of a few disjoint regions which bins lie in them, predictor after predictor.
+        """
+
+        def combined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+            return (first[:, :, None] & second[:, None, :]).reshape(len(first), -1)
+
+        bits = np.zeros((regions.shape[1], math.ceil(len(regions) / 64) * 64), bool)
+        bits[:, : len(regions)] = regions.T
+        words = np.packbits(bits, axis=1, bitorder="little").view("<u8").T.copy()
+        by_predictor = [words[:, start:stop] for start, stop in pairwise([0, *self.widths.cumsum().tolist()])]
+        tables = [reduce(combined, by_predictor[group]) for group in self.groups]
+
+        def find(tile: slice) -> np.ndarray:
+            number = 0
+            for word in reversed(range(len(words))):
+                possible = map(_pick, (table[word] for table in tables), self.codes[:, tile])
+                below = np.bitwise_count(reduce(np.bitwise_and, possible) - 1)
+                number = below + (below == 64) * np.uint8(number)
+            return number.astype(np.intp)
+
+        return find
+
+
 class Sample(NamedTuple):
-    """The columns ``rows`` of ``bins`` that a tree trains on, each with its label and weight."""
+    """The columns ``rows`` of ``bins`` that a tree trains on, each with its label, weight and perhaps joint bins."""
 
     bins: np.ndarray
     rows: np.ndarray
     label: np.ndarray
     weight: np.ndarray
+    joint: JointBins | None = None
 
 
 class Frontier(NamedTuple):
@@ -111,24 +164,64 @@ class Tree(NamedTuple):
             np.maximum(node, children.take(places, mode="clip"), out=node)
         return node
 
+    def _reaches(self, widths: Sequence[int]) -> np.ndarray:
+        """For each node, which bins lead to it, predictor after predictor."""
+        (sides, starts), first_bins = self._sides(), np.cumsum(widths) - widths
+        reaches, inner = np.ones((len(self.left), sum(widths)), bool), np.flatnonzero(self.predictor != LEAF)
+        bins = np.arange(len(sides)) + np.repeat(first_bins[self.predictor] - starts, self.width)
+        reaches[np.repeat(self.left, self.width) + ~sides, bins] = False
+        parent = np.zeros_like(self.left)
+        parent[self.left[inner]] = parent[self.left[inner] + 1] = inner
+        for start, stop in pairwise(np.searchsorted(self.depth, np.arange(2, self.depth[-1] + 2)).tolist()):
+            reaches[start:stop] &= reaches[parent[start:stop]]
+        return reaches
+
+    def _placer(self, nodes: np.ndarray, sample: Sample) -> Callable[[slice], np.ndarray]:
+        """A function from a tile of the sample to the place of each row's leaf among ``nodes``, or one past them.
+
+        A lookup costs the same at any depth. Rows walk the tree only where its tables would outweigh them.
+        """
+        if sample.joint is not None and len(nodes) <= _MAX_LOOKED_UP_NODES:
+            if 0 < (len(self.left) - 1) * sample.joint.widths.sum() <= 8 * len(sample.rows):
+                return sample.joint.finder(self._reaches(sample.joint.widths)[nodes])
+        place = np.full(len(self.left), len(nodes))
+        place[nodes] = np.arange(len(nodes))
+        return lambda tile: _pick(place, self.route(sample.bins, sample.rows[tile]))
+
+    def _counters(self, frontier: Frontier, sample: Sample, per_class: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tile and trial, the rows' slots, moved on by ``per_class`` for class 1, and their weights."""
+        # Rows in other nodes are counted past the last slot.
+        shape = frontier.tried.shape[1], len(frontier.nodes) + 64, 2
+        firsts, offsets = np.full(shape, frontier.widths.sum()), np.zeros(shape, np.intp)
+        firsts[:, : len(frontier.nodes)] = frontier.first_slots.T[:, :, None]
+        offsets[:, : len(frontier.nodes)] = frontier.tried.T[:, :, None] * sample.bins.shape[1]
+        firsts[:, :, 1] += per_class
+        places = self._placer(frontier.nodes, sample)
+        for start in range(0, len(sample.rows), ROWS_PER_TILE):
+            tile = slice(start, start + ROWS_PER_TILE)
+            kind, weight = 2 * places(tile) + sample.label[tile], sample.weight[tile].astype(np.int64, copy=False)
+            for first, offset in zip(firsts, offsets, strict=True):
+                at, slots = _pick(offset, kind), _pick(first, kind)
+                at += sample.rows[tile]
+                slots += _pick(sample.bins, at)
+                yield slots, weight
+
     def histogram(self, frontier: Frontier, sample: Sample) -> tuple[np.ndarray, np.ndarray]:
         """The slots that the sample fills, and the weight of each class in them."""
-        place = np.full(len(self.left), len(frontier.nodes))
-        place[frontier.nodes] = np.arange(len(frontier.nodes))
-        place, size = place.take(self.route(sample.bins, sample.rows)), frontier.widths.sum()
-        # Rows in other nodes are counted past the end, and cut off.
-        trials = zip(frontier.first_slots.T, frontier.tried.T * sample.bins.shape[1], strict=True)
-        filled = np.concatenate(
-            [
-                np.append(first, size).take(place) + sample.bins.take(np.append(offset, 0).take(place) + sample.rows)
-                for first, offset in trials
-            ]
-        )
-        slots, filled = np.unique(filled, return_inverse=True) if size > 8 * len(filled) else (np.arange(size), filled)
-        labels, weights = (np.tile(values, frontier.tried.shape[1]) for values in (sample.label, sample.weight))
-        counts = np.bincount(2 * filled + labels, weights, 2 * len(slots))[: 2 * len(slots)].reshape(-1, 2)
-        kept = np.flatnonzero((counts[:, 0] + counts[:, 1] > 0) & (slots < size))
-        return slots.take(kept), counts.take(kept, axis=0).astype(np.int64)
+        size = frontier.widths.sum()
+        per_class = size + int(sample.bins[0].max()) + 1
+        counters = self._counters(frontier, sample, per_class)
+        if size > 8 * len(sample.rows) * frontier.tried.shape[1]:
+            filled, weights = map(np.concatenate, zip(*counters, strict=True))
+            slots, place = np.unique(filled % per_class, return_inverse=True)
+            counters = [(filled // per_class * len(slots) + place, weights)]
+        else:
+            slots = np.arange(per_class)
+        counts = np.zeros((2, len(slots)), np.int64)
+        for filled, weights in counters:
+            np.add.at(counts.ravel(), filled, weights)
+        kept = np.flatnonzero((counts[0] + counts[1] > 0) & (slots < size))
+        return slots.take(kept), counts.take(kept, axis=1).T
 
     def split(self, frontier: Frontier, slots: np.ndarray, counts: np.ndarray, unordered: np.ndarray) -> Tree:
         """The tree one level deeper: each frontier node takes its best split, if that lowers the impurity."""
@@ -155,15 +248,11 @@ class Tree(NamedTuple):
         votes_1 = self.majority
         for inner in reversed(levels):
             votes_1[inner] = votes_1[self.left[inner]] & votes_1[self.left[inner] + 1]
-        (sides, starts), first_bins = self._sides(), np.cumsum(widths) - widths
-        reaches, largest = np.ones((len(self.left), sum(widths)), bool), votes_1.copy()
-        bins = np.arange(len(sides)) + np.repeat(first_bins[self.predictor] - starts, self.width)
-        reaches[np.repeat(self.left, self.width) + ~sides, bins] = False
+        largest = votes_1.copy()
         for inner in levels:
             for child in (self.left[inner], self.left[inner] + 1):
-                reaches[child] &= reaches[inner]
                 largest[child] &= ~votes_1[inner]
-        return reaches[largest]
+        return self._reaches(widths)[largest]
 
 
 def _impurity(class_weights: np.ndarray) -> np.ndarray:

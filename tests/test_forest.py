@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations, pairwise
 
@@ -10,10 +11,10 @@ from callcast.domain.features import CALL_TIME_PREDICTORS, LABEL
 from callcast.domain.rules_sql import CURRENT_MESSAGES, with_predictors
 from callcast.models import trees
 from callcast.models.forest import Forest, ForestSettings
-from callcast.models.forest_cells import Block, Cells
+from callcast.models.forest_cells import Block, Cells, read_blocks, samples, with_draws
 from callcast.models.forest_selection import out_of_bag_errors
 from callcast.models.forest_training import fit_forest, grow_forests
-from callcast.models.trees import Frontier, Sample, Tree
+from callcast.models.trees import Frontier, JointBins, Sample, Tree
 from callcast.operators.encoding import Predictor
 from callcast.plans import forest as jobs
 from callcast.plans.inputs import modelling_calls
@@ -56,6 +57,37 @@ def test_a_cell_is_drawn_like_the_sum_of_its_rows(tracked):
     assert np.allclose([draws.mean(axis=0), draws.var(axis=0)], [1, 400], rtol=0.1)
 
 
+def test_many_rows_are_counted_in_little_memory_and_as_if_they_walked_the_tree():
+    draw, widths, n = np.random.default_rng(0), np.array([32, 3, 32, 10, 24, 8]), 300_000
+    bins, label, weight = draw.integers(widths[:, None], size=(6, n)), draw.integers(2, size=n), draw.poisson(1, n)
+    sample, tree = Sample(bins, np.arange(n), label, weight, JointBins.of(bins, widths)), Tree.root()
+    for depth in range(11):
+        nodes = tree.open_nodes(depth)
+        tried = draw.integers(6, size=(len(nodes), 1))
+        frontier = Frontier(nodes, tried, widths[tried])
+        tracemalloc.start()
+        slots, counts = tree.histogram(frontier, sample)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < weight.nbytes
+
+        leaves, expected = tree.route(bins, sample.rows), np.zeros((frontier.widths.sum(), 2), int)
+        for node, [predictor], [first] in zip(nodes, tried, frontier.first_slots, strict=True):
+            own = np.flatnonzero(leaves == node)
+            np.add.at(expected, (first + bins[predictor, own], label[own]), weight[own])
+        assert np.array_equal(slots, np.flatnonzero(expected.any(axis=1))) and np.array_equal(counts, expected[slots])
+        tree = tree.split(frontier, slots, counts, np.ones(6, bool))
+
+
+def test_stored_draws_are_those_of_each_block_and_tree(spark):
+    rows = spark.range(100_000).select(F.least("id", F.lit(50)).alias("x"), (F.col("id") % 9 == 0).cast("int"))
+    cells = Cells.of(rows.toDF("x", "y"), "y", [Predictor("x", categorical=True)], 32)
+    drawn = with_draws(cells.blocks, 7, 3).toArrow().to_batches()
+    for tree, sample in zip([2, 0], samples(drawn, np.array(cells.binning.sizes), [2, 0]), strict=True):
+        expected = np.hstack([block.cell_draws(7, tree) for block in read_blocks(drawn)])
+        assert np.array_equal(sample.weight, expected) and expected.max() > 2**16
+
+
 def test_the_trees_depend_on_the_seed_and_not_on_how_the_work_is_divided(spark, medium_data):
     calls = modelling_calls(spark, medium_data)
     cells = Cells.of(calls, LABEL, CALL_TIME_PREDICTORS, SMALL.max_bins)
